@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 from itertools import product
 
@@ -48,10 +49,10 @@ def probing_threshold_sweep(
     facts: DataFrame, timelines: Timelines, lengths: Sequence[int] = (2, 3, 4, 5), minutes: Sequence[int] = (5, 10, 20, 60)
 ) -> DataFrame:
     """For each chain length and time limit, the facts and cards that the probing rule flags."""
-    longest = timedelta(minutes=max(minutes))
+    widest = RuleSettings(chain_length=max(lengths), probing_window=timedelta(minutes=max(minutes)))
     durations = {
         f"duration_{length}": F.when(
-            ends_chain(RuleSettings(chain_length=length, probing_window=longest)),
+            ends_chain(replace(widest, chain_length=length)),
             elapsed_micros(previous("transaction_date", length - 1), "transaction_date"),
         )
         for length in lengths
@@ -61,7 +62,7 @@ def probing_threshold_sweep(
         F.expr(f"count_if(duration_{length} <= {micros(timedelta(minutes=limit))}) AS {name}")
         for name, (length, limit) in variants.items()
     )
-    linked = timelines.annotate(facts.withColumn("amount_value", amount_value()), chain_links(max(lengths)))
+    linked = timelines.annotate(facts.withColumn("amount_value", amount_value()), chain_links(widest))
     # The end of a longer chain is the end of a shorter one too.
     chain_ends = linked.withColumns(durations).where(f"duration_{min(lengths)} IS NOT NULL")
     results = (

@@ -9,6 +9,7 @@ from tillguard.analytics.measures import fixed_rows, operations
 from tillguard.functions.times import day_of
 from tillguard.operators.facts import TRANSACTION_DETAILS, blacklist_entries
 from tillguard.operators.history import full_history
+from tillguard.operators.keys import repeated_rows
 from tillguard.schemas import TableSpec
 
 CHANGE_KINDS = ("new", "returned", "changed", "deleted")
@@ -67,7 +68,7 @@ def orphans(link_name: str, referring: DataFrame, column: str, targets: DataFram
 
 def redeliveries(transactions: DataFrame) -> DataFrame:
     """The ids that were delivered more than once, and the columns in which their copies disagree."""
-    rows = transactions.where("transaction_id IS NOT NULL")
+    rows = repeated_rows(transactions, ["transaction_id"])
     variants = rows.groupBy("transaction_id", *TRANSACTION_DETAILS).agg(
         F.count("*").alias("copies"), F.min("file_date").alias("first_date"), F.max("file_date").alias("last_date")
     )

@@ -37,8 +37,11 @@ def conflicting_repeats(staged: DataFrame, known: DataFrame) -> DataFrame:
     ids = staged.select("transaction_id").union(known.select("transaction_id")).where("transaction_id IS NOT NULL")
     repeated = ids.groupBy("transaction_id").count().where("count > 1")
     repeats = lookup(staged, repeated, "transaction_id", "left_semi").hint("rebalance")
+    # Ordering by every column keeps them all in use, which lets both sides share one shuffle of the repeats.
+    order = dict.fromkeys(["file_date", *TRANSACTION_DETAILS, *staged.columns])
+    new = first_per_key(repeats, ["transaction_id"], list(order)).join(known, "transaction_id", "left_anti")
     columns = list(TRANSACTION_COLUMNS)
-    return without_matches(repeats, unique_facts(repeats, known).select(*columns).union(known.select(*columns)), columns)
+    return without_matches(repeats, new.select(*columns).union(known.select(*columns)), columns)
 
 
 def blacklist_entries(staged: DataFrame) -> DataFrame:

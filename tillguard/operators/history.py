@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillguard.functions.times import day_of
-from tillguard.operators.keys import first_per_key, lookup
+from tillguard.operators.keys import first_per_key, lookup, repeated_rows
 from tillguard.schemas import DIM_TERMINALS, OPEN_END, TERMINAL_COLUMNS
 
 ATTRIBUTES = ("terminal_type", "terminal_city", "terminal_address")
@@ -39,9 +39,8 @@ def snapshot_rows(snapshots: DataFrame) -> DataFrame:
 
 def rejected_snapshot_rows(snapshots: DataFrame) -> DataFrame:
     """The rows that :func:`snapshot_rows` leaves out, each with its ``reason``."""
-    keys = ["terminal_id", "file_date"]
     rows = _identified(snapshots)
-    contested = lookup(rows, rows.groupBy(*keys).count().where("count > 1"), keys, "left_semi").select(*rows.columns)
+    contested = repeated_rows(rows, ["terminal_id", "file_date"])
     losers = contested.exceptAll(snapshot_rows(contested)).withColumn("reason", F.lit("repeated_key"))
     keyless = snapshots.where("terminal_id IS NULL").select(*rows.columns, F.lit("null_key").alias("reason"))
     return losers.unionByName(keyless)

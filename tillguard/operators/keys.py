@@ -27,6 +27,13 @@ def without_matches(rows: DataFrame, known: DataFrame, columns: Sequence[str]) -
     return lookup(rows, theirs, F.expr(" AND ".join(f"{name} <=> known_{name}" for name in columns)), "left_anti")
 
 
+def repeated_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose non-null key another row has too. Only the keys are shuffled to find them, if they are few."""
+    repeated = rows.groupBy(*keys).count().where("count > 1")
+    # Without the rebalance, grouping the result by the same key would keep the join from splitting a hot one.
+    return lookup(rows, repeated, list(keys), "left_semi").select(*rows.columns).hint("rebalance")
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's first row by the ``order`` columns, ascending with nulls last.
 

@@ -1,8 +1,10 @@
 """Exact window calculations along each key's rows in time, however many rows one key has.
 
 A plain window sends a settlement card's whole history to one task. Here the few busy keys are cut into
-slices of about equal size, and each slice is handed a small summary of what came before it: its direct
-predecessors, counts per instant, or a total. Ordinary keys stay whole and pay nothing for this.
+slices of about equal size; ordinary keys stay whole. A slice learns what came before it in one of two ways:
+
+* If the calculation looks back less far than a slice is long, the slices simply overlap by that much.
+* Otherwise each slice is handed a small summary: its direct predecessors, counts per instant, or a total.
 """
 
 from __future__ import annotations
@@ -26,10 +28,17 @@ SAMPLES_PER_SLICE = 20
 
 
 class Measure(Protocol):
-    """A calculation over the rows that come before each row of a timeline."""
+    """A calculation over the rows that come before each row of a timeline.
+
+    It finds each row's time in microseconds as ``_at``, and the number of its slice as ``_slice``.
+    """
+
+    @property
+    def reach(self) -> timedelta | None:
+        """How far back it has to see; None for the whole timeline."""
 
     def carried(self, busy: DataFrame, timelines: Timelines) -> DataFrame:
-        """Stand-in rows that tell each ``_slice`` of a busy key what it must know of the earlier slices."""
+        """Stand-in rows that tell each slice of a busy key about the earlier ones, maybe by a ``_carried`` number."""
 
     def columns(self, timelines: Timelines, stands_in: Column) -> dict[str, Column]:
         """The result columns. ``stands_in`` is true on this measure's stand-in rows and null on real rows."""
@@ -74,36 +83,49 @@ class Timelines:
         Rows without a key or a time lie on no timeline. They are left out, or with ``keep_unplaced`` spread
         over all tasks and given null measures.
         """
-        placed = F.expr(f"{self.key} IS NOT NULL AND _at IS NOT NULL")
+        placed = F.expr(f"{self.key} IS NOT NULL AND {self.time} IS NOT NULL")
         timed = rows.withColumn("_at", epoch_micros(self.time))
-        sliced = self.with_slice(timed if keep_unplaced else timed.where(placed), F.col("_at"), "_slice")
-        frame = sliced.withColumn("_stands_in_for", F.lit(None).cast("int"))
+        sliced = self.with_slice(timed if keep_unplaced else timed.where(placed), "_slice")
+        frame = sliced.selectExpr("*", "true AS _is_own", "int(NULL) AS _stands_in_for", "bigint(NULL) AS _carried")
+        if self.busy_keys:
+            frame = self._with_past(frame, sliced.where(placed & self._is_busy()), measures)
         if keep_unplaced:
-            anywhere = -1 - F.pmod(F.hash(rows.columns[0]), F.lit(MAX_SLICES))
-            frame = frame.withColumn("_slice", F.when(placed, F.col("_slice")).otherwise(anywhere))
-
-        results: dict[str, Column] = {}
-        for number, measure in enumerate(measures):
-            results |= measure.columns(self, F.col("_stands_in_for") == number)
-            if self.busy_keys:
-                carried = measure.carried(sliced.where(placed & self._is_busy()), self)
-                frame = frame.unionByName(carried.withColumn("_stands_in_for", F.lit(number)), allowMissingColumns=True)
+            anywhere = -1 - F.pmod(F.hash(*rows.columns[:2]), F.lit(MAX_SLICES))
+            frame = frame.withColumn("_slice", F.when(F.col("_is_own") & ~placed, anywhere).otherwise(F.col("_slice")))
         if self.busy_keys:
             # Rows that are already partitioned by the key alone would satisfy the windows, and stay together.
             frame = frame.repartition(self.key, "_slice")
-        if keep_unplaced:
-            results = {name: F.when(placed, value) for name, value in results.items()}
-        return frame.withColumns(results).where("_stands_in_for IS NULL").drop("_at", "_slice", "_stands_in_for")
 
-    def with_slice(self, rows: DataFrame, at: Column, name: str) -> DataFrame:
-        """Add the number of the slice of the row's key in which the time ``at`` falls."""
+        results = {
+            name: F.when(placed, value) if keep_unplaced else value
+            for number, measure in enumerate(measures)
+            for name, value in measure.columns(self, F.col("_stands_in_for") == number).items()
+        }
+        return frame.withColumns(results).where("_is_own").selectExpr(*rows.columns, *results)
+
+    def with_slice(self, rows: DataFrame, name: str, offset: timedelta = timedelta(0)) -> DataFrame:
+        """Add the number of the slice in which the row's time, moved on by ``offset``, falls."""
         if not self.busy_keys:
             return rows.withColumn(name, F.lit(0))
         search = Bucketizer(splits=[-math.inf, *self.cuts, math.inf], inputCol="_position", outputCol=name)
-        position = F.coalesce(F.when(self._is_busy(), at.cast("double")), F.lit(-math.inf))
-        found = search.transform(rows.withColumn("_position", position))
+        position = F.when(self._is_busy(), F.expr(f"double(_at + {micros(offset)})"))
+        found = search.transform(rows.withColumn("_position", F.coalesce(position, F.lit(-math.inf))))
         return found.withColumn(name, F.col(name).cast("int")).drop("_position")
 
+    def _with_past(self, frame: DataFrame, busy: DataFrame, measures: Sequence[Measure]) -> DataFrame:
+        """Add to each slice the rows, not its own, that stand for the slices before it."""
+        reaches = [measure.reach for measure in measures]
+        two_slices = min((later - earlier for earlier, later in zip(self.cuts, self.cuts[2:])), default=math.inf)
+        if None not in reaches and micros(max(reaches)) < two_slices:
+            copies = self.with_slice(frame, "_last_slice", max(reaches)).selectExpr(
+                "*", "explode(sequence(_slice, _last_slice)) AS _copied_to"
+            )
+            return copies.withColumns({"_is_own": F.expr("_copied_to = _slice"), "_slice": F.col("_copied_to")})
+        for number, measure in enumerate(measures):
+            stand_ins = measure.carried(busy, self).withColumn("_stands_in_for", F.lit(number))
+            frame = frame.unionByName(stand_ins, allowMissingColumns=True)
+        return frame
+
     def _is_busy(self) -> Column:
         return F.col(self.key).isin(*self.busy_keys)
 
@@ -115,14 +137,15 @@ def previous(column: str, steps: int = 1) -> str:
 
 @dataclass(frozen=True)
 class Predecessors:
-    """The ``values`` of the ``depth`` rows directly before each row, however long ago; see :func:`previous`.
+    """The ``values`` of the ``depth`` rows directly before each row; see :func:`previous`.
 
-    Rows of equal time are ordered by the ``ties`` columns.
+    Rows of equal time are ordered by the ``ties`` columns. With a ``reach``, older predecessors may come out null.
     """
 
     values: Sequence[str]
     depth: int = 1
     ties: Sequence[str] = ("transaction_id",)
+    reach: timedelta | None = None
 
     def carried(self, busy: DataFrame, timelines: Timelines) -> DataFrame:
         key, order = timelines.key, ["_at", *self.ties]
@@ -166,22 +189,23 @@ class RecentCounts:
     differing_in: str | None = None
     weight: str = "1"
 
+    @property
+    def reach(self) -> timedelta:
+        return max(self.spans.values())
+
     def carried(self, busy: DataFrame, timelines: Timelines) -> DataFrame:
-        reach = F.col("_at") + micros(max(self.spans.values()))
         labels = [self.differing_in] if self.differing_in else []
         return (
-            timelines.with_slice(busy, reach, "_last_slice")
+            timelines.with_slice(busy, "_last_slice", self.reach)
             .where("_last_slice > _slice")
             .groupBy(timelines.key, "_at", "_slice", "_last_slice", *labels)
-            .agg(F.expr(f"sum({self.weight}) AS _carried_rows"))
+            .agg(F.expr(f"sum({self.weight}) AS _carried"))
             .withColumn("_slice", F.explode(F.expr("sequence(_slice + 1, _last_slice)")))
             .drop("_last_slice")
         )
 
     def columns(self, timelines: Timelines, stands_in: Column) -> dict[str, Column]:
-        weight = F.expr(self.weight)
-        if timelines.busy_keys:
-            weight = F.when(stands_in.isNull(), weight).when(stands_in, F.col("_carried_rows"))
+        weight = F.when(stands_in.isNull(), F.expr(self.weight)).when(stands_in, F.col("_carried"))
         group = [timelines.key, "_slice"]
         if not self.differing_in:
             return {name: self._recent(weight, group, span) for name, span in self.spans.items()}
@@ -203,22 +227,24 @@ class RecentCounts:
 
 @dataclass(frozen=True)
 class RunningTotal:
-    """The sum of the ``value`` column from the start of the timeline up to and including each row."""
+    """The sum of the whole-number ``value`` column from the start of the timeline up to and including each row."""
 
     name: str
     value: str
     ties: Sequence[str] = ("transaction_id",)
+    reach = None
 
     def carried(self, busy: DataFrame, timelines: Timelines) -> DataFrame:
-        totals = busy.groupBy(timelines.key, "_slice").agg(F.sum(self.value).alias(self.value))
+        totals = busy.groupBy(timelines.key, "_slice").agg(F.sum(self.value).alias("_carried"))
         earlier = Window.partitionBy(timelines.key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        return totals.withColumn(self.value, F.sum(self.value).over(earlier))
+        return totals.withColumn("_carried", F.sum("_carried").over(earlier))
 
     def columns(self, timelines: Timelines, stands_in: Column) -> dict[str, Column]:
         # The carried total has no time, so it sorts before the slice's own rows.
         order = [F.asc_nulls_first("_at"), *map(F.asc_nulls_last, self.ties)]
         so_far = Window.partitionBy(timelines.key, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return {self.name: F.sum(F.when(F.coalesce(stands_in, F.lit(True)), F.col(self.value))).over(so_far)}
+        value = F.when(stands_in.isNull(), F.col(self.value)).when(stands_in, F.col("_carried"))
+        return {self.name: F.sum(value).over(so_far)}
 
 
 def card_timelines(transactions: DataFrame) -> Timelines:

@@ -118,13 +118,14 @@ def snapshot_days(snapshots: DataFrame) -> tuple[date | None, date | None]:
     return tuple(snapshots.agg(F.min("file_date"), F.max("file_date")).first())
 
 
-def load_transactions(warehouse: Warehouse, batch: Batch, unique: bool = True) -> int:
+def load_transactions(warehouse: Warehouse, batch: Batch, unique: bool = True, keep_conflicts: bool = True) -> int:
     """Add the transactions whose id the fact table does not hold yet, and return how many rows that made.
 
     Args:
         batch: whole deliveries, none older than those already loaded.
-        unique: keep one row per id and quarantine repeats that differ from it. Otherwise all rows of an id's
-            first delivery are kept.
+        unique: keep one row per id. Otherwise all rows of an id's first delivery are kept.
+        keep_conflicts: with ``unique``, quarantine the repeats that differ from the kept row instead of
+            dropping them. Finding them takes two more scans of the batch.
     """
     stored = warehouse.table(schemas.FACT_TRANSACTIONS)
     known = stored.read().select(*schemas.TRANSACTION_COLUMNS if unique else ["transaction_id"])
@@ -133,10 +134,11 @@ def load_transactions(warehouse: Warehouse, batch: Batch, unique: bool = True) -
         delivered_again = known.join(batch.rows.select("transaction_id").distinct(), "transaction_id", "left_semi")
         known = materialize(delivered_again if unique else delivered_again.distinct(), "known-transactions")
     rejected = _keyless(batch.rows, "transaction_id")
-    if not unique:
-        return _store(warehouse, stored.spec, first_delivery_facts(batch.rows, known), rejected, batch)
-    conflicts = conflicting_repeats(batch.rows, known).withColumn("reason", F.lit("conflicting_repeat"))
-    return _store(warehouse, stored.spec, unique_facts(batch.rows, known), rejected.unionByName(conflicts), batch)
+    if unique and keep_conflicts:
+        conflicts = conflicting_repeats(batch.rows, known).withColumn("reason", F.lit("conflicting_repeat"))
+        rejected = rejected.unionByName(conflicts)
+    new_facts = unique_facts if unique else first_delivery_facts
+    return _store(warehouse, stored.spec, new_facts(batch.rows, known), rejected, batch)
 
 
 def load_blacklist(warehouse: Warehouse, batch: Batch) -> int:

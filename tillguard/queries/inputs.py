@@ -76,15 +76,14 @@ class Extracts(ParquetSource):
             facts=facts.withColumn("transaction_day", day_of()),
             terminal_history=self.terminal_history if preset.versioned_terminals else first_seen_versions(self.snapshots),
             blacklist=blacklist_entries(self.blacklist),
-            cards=self.dimension(CARDS),
             accounts=self.dimension(ACCOUNTS),
-            clients=self.dimension(CLIENTS),
+            holders=self.owners,
             timelines=self.timelines,
         )
 
     def reusable_bank(self) -> Bank:
         """Like :meth:`bank`, with the costly tables computed once for several runs."""
-        bank, costly = self.bank(), ("facts", "terminal_history")
+        bank, costly = self.bank(), ("facts", "terminal_history", "holders")
         stored = run_together(self.spark, *(partial(materialize, getattr(bank, name), name) for name in costly))
         return replace(bank, **dict(zip(costly, stored)))
 

@@ -19,34 +19,37 @@ from tillguard.sources.tables import Warehouse
 
 @dataclass(frozen=True)
 class Bank:
-    """The rows of the six warehouse tables, stored or still to be computed, and how to cut the cards' timelines."""
+    """The warehouse's rows, stored or still to be computed.
+
+    Attributes:
+        holders: each card with its account and client; see :func:`card_owners`.
+        timelines: how to cut the timelines of the busiest cards.
+    """
 
     facts: DataFrame
     terminal_history: DataFrame
     blacklist: DataFrame
-    cards: DataFrame
     accounts: DataFrame
-    clients: DataFrame
+    holders: DataFrame
     timelines: Timelines
 
     @classmethod
     def stored(cls, warehouse: Warehouse) -> Bank:
         """What a warehouse holds now."""
-        facts = warehouse.read(schemas.FACT_TRANSACTIONS)
+        facts, accounts = warehouse.read(schemas.FACT_TRANSACTIONS), warehouse.read(schemas.DIM_ACCOUNTS)
         return cls(
             facts=facts,
             terminal_history=warehouse.read(schemas.DIM_TERMINALS),
             blacklist=warehouse.read(schemas.FACT_BLACKLIST),
-            cards=warehouse.read(schemas.DIM_CARDS),
-            accounts=warehouse.read(schemas.DIM_ACCOUNTS),
-            clients=warehouse.read(schemas.DIM_CLIENTS),
+            accounts=accounts,
+            holders=card_owners(warehouse.read(schemas.DIM_CARDS), accounts, warehouse.read(schemas.DIM_CLIENTS)),
             timelines=card_timelines(facts),
         )
 
     @cached_property
     def owners(self) -> DataFrame:
-        """Each card's account and client, with the day from which the client's passport is listed."""
-        return with_listing(card_owners(self.cards, self.accounts, self.clients), self.blacklist)
+        """The holders, with the day from which each one's passport is listed."""
+        return with_listing(self.holders, self.blacklist)
 
     def last_delivery(self) -> date | None:
         """The date of the latest delivery that changed anything."""

@@ -21,14 +21,12 @@ from tillguard.functions.times import day_of
 from tillguard.operators.dimensions import with_owner
 from tillguard.operators.history import with_city
 from tillguard.operators.keys import lookup, repeat_rows
-from tillguard.operators.timelines import Timelines
+from tillguard.operators.timelines import Predecessors, Timelines
 from tillguard.rules import definitions as rule
 from tillguard.rules.bank import Bank
 from tillguard.rules.definitions import DEFAULT_SETTINGS, RuleSettings
 from tillguard.schemas import HIT_KEY_COLUMNS, REPORT_COLUMNS
 
-# Facts may share an id here, so more columns are needed to order those of equal time.
-_PREVIOUS_OPERATION = rule.chain_links(2, ties=("transaction_id", "amount", "oper_result"))
 _ROW_IDENTITY = ("rule_code", "transaction_date", "passport", "fio", "phone")
 
 
@@ -62,14 +60,14 @@ def amount_probing(
 ) -> DataFrame:
     """The probing rule's report rows."""
     priced = _with_copies(facts, timelines).withColumn("amount_value", exact_amount())
-    successes = timelines.annotate(priced, _PREVIOUS_OPERATION).where(_follows_larger_decline(settings))
+    successes = timelines.annotate(priced, _previous_operation(settings)).where(_follows_larger_decline(settings))
     return _distinct_rows(with_owner(successes, owners), "probing")
 
 
 def counted_rows(bank: Bank, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The distinct report rows of all four rules, from one pass, each with the ``times`` that it occurs."""
     located = with_city(_with_copies(bank.facts, bank.timelines), bank.terminal_history)
-    measures = (_PREVIOUS_OPERATION, rule.uses_elsewhere(settings, "copies"))
+    measures = (_previous_operation(settings), rule.uses_elsewhere(settings, "copies"))
     measured = bank.timelines.annotate(located.withColumn("amount_value", exact_amount()), *measures, keep_unplaced=True)
     verdicts = {
         "passport": rule.blacklisted(day_of()),
@@ -114,6 +112,11 @@ def _city_pairs() -> Column:
     return F.col("earlier_count") * F.col("copies")
 
 
+def _previous_operation(settings: RuleSettings) -> Predecessors:
+    # Facts may share an id here, so it takes more columns to order those of equal time.
+    return rule.chain_links(replace(settings, chain_length=2), ties=("transaction_id", "amount", "oper_result"))
+
+
 def _follows_larger_decline(settings: RuleSettings) -> Column:
     return rule.ends_chain(replace(settings, chain_length=2))
 

@@ -44,7 +44,7 @@ def city_change(
 
 def probing_chain(facts: DataFrame, timelines: Timelines, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The successes that end a probing chain, with its ``first_dt``, ``first_amount`` and ``final_amount``."""
-    linked = timelines.annotate(facts.withColumn("amount_value", amount_value()), rule.chain_links(settings.chain_length))
+    linked = timelines.annotate(facts.withColumn("amount_value", amount_value()), rule.chain_links(settings))
     declines = settings.chain_length - 1
     return linked.where(rule.ends_chain(settings)).select(
         *facts.columns,
@@ -71,7 +71,7 @@ def judge(bank: Bank, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
     or a time is kept, and never flagged.
     """
     located = with_city(bank.facts, bank.terminal_history).withColumn("amount_value", amount_value())
-    measures = (rule.chain_links(settings.chain_length), rule.uses_elsewhere(settings))
+    measures = (rule.chain_links(settings), rule.uses_elsewhere(settings))
     measured = bank.timelines.annotate(located, *measures, keep_unplaced=True)
     verdicts = {
         "passport": rule.blacklisted(day_of()) | rule.passport_expired(day_of()),

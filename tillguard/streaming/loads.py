@@ -22,7 +22,7 @@ from tillguard.streaming.inbox import Inbox, start
 Monitor = Callable[[Warehouse], None]
 
 LOADERS = {
-    schemas.FACT_TRANSACTIONS: load_transactions,
+    schemas.FACT_TRANSACTIONS: partial(load_transactions, keep_conflicts=False),
     schemas.FACT_BLACKLIST: load_blacklist,
     schemas.DIM_TERMINALS: merge_terminal_snapshots,
 }

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from functools import partial
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,16 +15,19 @@ from tillguard.session import run_together
 from tillguard.streaming.inbox import Inbox
 
 
-def replay(inbox: Inbox, staged: Mapping[TableSpec, DataFrame], catch_up: Callable[[], StreamingQuery], waves: int = 2) -> None:
-    """Publish staged tables in ``waves`` of whole file dates, oldest first.
+def replay(
+    inbox: Inbox, staged: Mapping[TableSpec, DataFrame], catch_up: Callable[[], StreamingQuery], single_days: int = 1
+) -> None:
+    """Publish staged tables as a stream would meet them: a backlog, then the last ``single_days`` dates one by one.
 
-    After each wave ``catch_up`` starts the stream, which resumes from its checkpoint and stops when it is done.
+    After each delivery ``catch_up`` starts the stream, which resumes from its checkpoint and stops when it is done.
     """
     calendar = union_all(rows.select("file_date") for rows in staged.values()).distinct()
-    days = sorted(row.file_date for row in calendar.collect())
-    size = max(ceil(len(days) / waves), 1)
-    for offset in range(0, len(days), size):
-        last = days[offset : offset + size][-1]
-        wave = F.col("file_date").between(days[offset], last)
-        run_together(inbox.spark, *(partial(inbox.publish, spec, rows.where(wave), str(last)) for spec, rows in staged.items()))
+    last_days = calendar.orderBy(F.desc("file_date")).take(single_days + 1)
+    unpublished = F.lit(True)
+    for (day,) in reversed(last_days):
+        due = unpublished & (F.col("file_date") <= day)
+        deliveries = (partial(inbox.publish, spec, rows.where(due), str(day)) for spec, rows in staged.items())
+        run_together(inbox.spark, *deliveries)
         catch_up().awaitTermination()
+        unpublished = F.col("file_date") > day
