@@ -15,7 +15,7 @@ def violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
     entity = spec.names[0]
     checks = [
         _violation(F.col(entity).isNull(), entity, "null_key"),
-        _violation(F.col("_repeated").isNotNull(), entity, "repeated_key"),
+        _violation(F.col("_repeated"), entity, "repeated_key"),
         *(_violation(_too_long(name, width), name, "too_long") for name, width in spec.widths.items()),
     ]
     if "amount" in spec.columns:
@@ -56,7 +56,7 @@ def _violation(broken: Column, column: str, kind: str) -> Column:
 
 
 def _with_repeated_mark(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add ``_repeated``, which is not null on rows whose key another row has too."""
-    key = F.struct(*spec.key)
+    """Add ``_repeated``, which is true on rows whose key another row has too, and null on the others."""
     counts = rows.where(F.col(spec.names[0]).isNotNull()).groupBy(*spec.key).count()
-    return lookup(rows, counts.where("count > 1").select(key.alias("_repeated")), key == F.col("_repeated"), "left")
+    repeated = counts.where("count > 1").selectExpr(*spec.key, "true AS _repeated")
+    return lookup(rows, repeated, spec.key, "left", nulls_match=True)

@@ -21,15 +21,14 @@ def first_delivery_facts(staged: DataFrame, known: DataFrame | None = None) -> D
     """All rows of the earliest delivery of each transaction id that is not ``known``, repeats included."""
     rows = _as_facts(staged)
     seen_before = (
-        rows.groupBy(F.col("transaction_id").alias("seen_id"))
+        rows.groupBy("transaction_id")
         .agg(F.min("create_dt").alias("seen_dt"), F.max("create_dt").alias("last_dt"))
         .where("seen_dt < last_dt")
         .drop("last_dt")
     )
     if known is not None:
         seen_before = seen_before.union(known.select("transaction_id", F.lit(None)))
-    comes_again = F.expr("transaction_id = seen_id AND coalesce(create_dt > seen_dt, true)")
-    return lookup(rows, seen_before, comes_again, "left_anti")
+    return lookup(rows, seen_before, "transaction_id", "left_anti", F.expr("seen_dt IS NULL OR create_dt > seen_dt"))
 
 
 def conflicting_repeats(staged: DataFrame, known: DataFrame) -> DataFrame:

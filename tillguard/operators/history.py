@@ -111,9 +111,9 @@ def with_terminal(
     facts: DataFrame, history: DataFrame, attributes: Sequence[str] = ATTRIBUTES, how: str = "inner"
 ) -> DataFrame:
     """Put beside each transaction the attributes that its terminal had on the transaction's day."""
-    bookkeeping = ["terminal_id", "effective_from", "effective_to", "deleted_flg"]
-    matches = (F.col("terminal") == F.col("terminal_id")) & in_service_on(day_of())
-    return lookup(facts, history.select(*bookkeeping, *attributes), matches, how).drop(*bookkeeping)
+    validity = ["effective_from", "effective_to", "deleted_flg"]
+    versions = history.selectExpr("terminal_id AS terminal", *validity, *attributes)
+    return lookup(facts, versions, "terminal", how, in_service_on(day_of())).drop(*validity)
 
 
 def with_city(facts: DataFrame, history: DataFrame) -> DataFrame:

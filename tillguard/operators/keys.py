@@ -11,27 +11,40 @@ from pyspark.sql import functions as F
 REPEAT_CHUNK = 10_000
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
-    """Join ``rows``, where one key may be hot, to a ``table`` with few rows per key.
-
-    Adaptive execution can split a hot key across tasks only if both sides come straight from a shuffle, which
-    a table that was just grouped by that key does not. Rebalancing the table restores this, and also lets
-    Spark measure its true size: it is broadcast if that is under the session's limit, and shuffled if not.
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    where: Column | None = None,
+    nulls_match: bool = False,
+) -> DataFrame:
+    """Join ``rows``, in which one key may be hot, to a ``table`` that has few rows per key.
+
+    Spark broadcasts the table if its size is under the session's limit. Otherwise adaptive execution splits
+    the hot key across tasks, but only if no step before or after the join shares its partitioning, as a
+    grouping by the same key would. Joining on the key's hash as well rules such sharing out.
+
+    Args:
+        on: the key columns, named alike on both sides. The result has those of ``rows``.
+        where: a further condition for a match.
     """
-    return rows.join(table.hint("rebalance"), on, how)
+    ours = [on] if isinstance(on, str) else list(on)
+    theirs = [f"_their_{name}" for name in ours]
+    equal = [f"{name} {'<=>' if nulls_match else '='} {other}" for name, other in zip(ours, theirs)]
+    matches = F.expr(" AND ".join([f"xxhash64({', '.join(ours)}) = xxhash64({', '.join(theirs)})", *equal]))
+    renamed = table.withColumnsRenamed(dict(zip(ours, theirs)))
+    return rows.join(renamed, matches if where is None else matches & where, how).drop(*theirs)
 
 
 def without_matches(rows: DataFrame, known: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows that no ``known`` row equals in the given columns, a null equalling a null."""
-    theirs = known.selectExpr(*(f"{name} AS known_{name}" for name in columns))
-    return lookup(rows, theirs, F.expr(" AND ".join(f"{name} <=> known_{name}" for name in columns)), "left_anti")
+    return lookup(rows, known.select(*columns), columns, "left_anti", nulls_match=True)
 
 
 def repeated_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose non-null key another row has too. Only the keys are shuffled to find them, if they are few."""
-    repeated = rows.groupBy(*keys).count().where("count > 1")
-    # Without the rebalance, grouping the result by the same key would keep the join from splitting a hot one.
-    return lookup(rows, repeated, list(keys), "left_semi").select(*rows.columns).hint("rebalance")
+    return lookup(rows, rows.groupBy(*keys).count().where("count > 1"), keys, "left_semi")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

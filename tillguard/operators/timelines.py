@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 
 from tillguard.functions.times import epoch_micros, micros
 
-MIN_SLICE_ROWS = 32_000
+MIN_SLICE_ROWS = 16_000
 MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 20
+# A key is cut once it fills this many slices.
+BUSY_SLICES = 4
 
 
 class Measure(Protocol):
@@ -68,12 +70,13 @@ class Timelines:
         """
         total = rows.count()
         slice_rows = max(slice_rows or MIN_SLICE_ROWS, total // MAX_SLICES)
-        if total < 2 * slice_rows:
+        if total < BUSY_SLICES * slice_rows:
             return cls(key, time)
         per_slice = min(SAMPLES_PER_SLICE, slice_rows)
         sample = rows.sample(per_slice / slice_rows, seed=0).select(key, epoch_micros(time).alias("_at")).dropna()
         points = sample.collect()
-        busy = {value for value, seen in Counter(value for value, _ in points).items() if seen >= 2 * per_slice}
+        sampled = Counter(value for value, _ in points)
+        busy = {value for value, seen in sampled.items() if seen >= BUSY_SLICES * per_slice}
         cuts = sorted(float(at) for value, at in points if value in busy)[per_slice::per_slice]
         return cls(key, time, tuple(sorted(busy)), tuple(sorted(set(cuts))), crowded=len(set(cuts)) < len(cuts))
 
