@@ -1,4 +1,4 @@
-"""Comparing a DataFrame with what DuckDB gives for SQL over the same Parquet tables."""
+"""Comparing a result with what DuckDB gives for SQL over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from tillguard.sources.extracts import EXTRACT_NAMES
 
@@ -26,9 +25,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     return pa.table(connect(data_dir).sql(sql))
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any order; doubles may differ in their last digits."""
-    found = actual.toArrow()
     assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
     assert found.num_rows == expected.num_rows
     exact_first = sorted(found.schema, key=lambda field: pa.types.is_floating(field.type))
