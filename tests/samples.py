@@ -23,6 +23,7 @@ ARROW_TYPES = {
     "string": pa.string(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
+    "int": pa.int32(),
     "bigint": pa.int64(),
     "boolean": pa.bool_(),
     "binary": pa.binary(),
@@ -196,7 +197,7 @@ def awkward_tables(seed: int = 7) -> dict[TableSpec, list[tuple]]:
     days = [march(day) for day in (9, 10, 16, 17, 19, 26, 27, 28, 29, 30)]
     cards = [f"K{n}" for n in range(24)]
     terminals = [f"T{n}" for n in range(9)]
-    cities = ["Север", "Север", "Север", "СЕВЕР", "Юг ", "\U0001f3d9", "～", "", None]
+    cities = ["Север", "Север", "Север", "СЕВЕР", "Юг ", "\U0001f3d9", "\uff5e", "", None]
 
     def spoil(rows: list[tuple], nullable: int) -> list[tuple]:
         """Null some of each row's first values, and repeat some rows."""

@@ -35,7 +35,7 @@ class DropFolder:
 
         Spark's own file sources pass over files of no bytes, which have to be reported as failed.
         """
-        top = file_tasks.open_folder(self.uri).get_file_info(fs.FileSelector("", allow_not_found=True))
+        top = file_tasks.open_folder(self.uri).get_file_info(fs.FileSelector(""))
         entries = self.spark.createDataFrame(pa.table({"entry": pa.array([info.path for info in top], pa.string())}))
         return self.map_files(entries, file_tasks.files_under, "file_path string, size_bytes bigint")
 
