@@ -34,6 +34,7 @@ STATED = {
     ingestion.extract_source_tables: ingestion_sql.SOURCE_CONTROL_TOTALS,
     ingestion.pending_feed_files: ingestion_sql.FILE_QUEUE,
     warehouse.load_warehouse: warehouse_sql.WAREHOUSE_ROW_COUNTS,
+    warehouse.quarantine_summary: warehouse_sql.QUARANTINE_COUNTS,
     warehouse.dim_clients_refresh: warehouse_sql.CLIENT_DIMENSION,
     warehouse.dim_accounts_refresh: warehouse_sql.ACCOUNT_DIMENSION,
     warehouse.dim_cards_refresh: warehouse_sql.CARD_DIMENSION,
@@ -79,6 +80,7 @@ STATED = {
     quality.terminal_changes_by_day: quality_sql.TERMINAL_CHANGES,
     quality.load_counts_by_day: quality_sql.LOAD_COUNTS,
     quality.orphan_references: quality_sql.ORPHANS,
+    quality.rule_blind_spots: quality_sql.BLIND_SPOTS,
     quality.redelivery_conflicts: quality_sql.REDELIVERIES,
     quality.late_arrival_profile: quality_sql.ARRIVAL_PROFILE,
     quality.missing_feed_days: quality_sql.MISSING_DAYS,

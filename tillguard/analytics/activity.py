@@ -31,7 +31,9 @@ def with_previous_operation(facts: DataFrame, timelines: Timelines) -> DataFrame
     )
 
 
-def bursts(facts: DataFrame, timelines: Timelines, window: timedelta = BURST_WINDOW, limit: int = BURST_LIMIT) -> DataFrame:
+def bursts(
+    facts: DataFrame, timelines: Timelines, window: timedelta = BURST_WINDOW, limit: int = BURST_LIMIT
+) -> DataFrame:
     """The facts that make more than ``limit`` on their card within the window, with that ``operation_count``."""
     counted = timelines.annotate(facts, RecentCounts({"operation_count": window}, simultaneous=True))
     return counted.where(F.col("operation_count") > limit)
@@ -109,7 +111,9 @@ def city_pairs(located: DataFrame, window: timedelta) -> DataFrame:
         "period", period_start("transaction_date", window)
     )
     earlier, later = (
-        uses.selectExpr("card_num", "period", f"transaction_id AS {side}_id", f"city AS {side}_city", f"transaction_date AS {side}_dt")
+        uses.select("card_num", "period", "transaction_id", "city", "transaction_date").toDF(
+            "card_num", "period", f"{side}_id", f"{side}_city", f"{side}_dt"
+        )
         for side in ("earlier", "later")
     )
     visits = (

@@ -46,7 +46,10 @@ def city_window_sweep(
 
 
 def probing_threshold_sweep(
-    facts: DataFrame, timelines: Timelines, lengths: Sequence[int] = (2, 3, 4, 5), minutes: Sequence[int] = (5, 10, 20, 60)
+    facts: DataFrame,
+    timelines: Timelines,
+    lengths: Sequence[int] = (2, 3, 4, 5),
+    minutes: Sequence[int] = (5, 10, 20, 60),
 ) -> DataFrame:
     """For each chain length and time limit, the facts and cards that the probing rule flags."""
     widest = RuleSettings(chain_length=max(lengths), probing_window=timedelta(minutes=max(minutes)))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillguard.analytics.measures import fixed_rows, operations
+from tillguard.analytics.measures import fixed_rows, operations, success_amount
+from tillguard.functions.amounts import amount_value
 from tillguard.functions.times import day_of
 from tillguard.operators.facts import TRANSACTION_DETAILS, blacklist_entries
-from tillguard.operators.history import full_history
-from tillguard.operators.keys import repeated_rows
+from tillguard.operators.history import full_history, with_city
+from tillguard.operators.keys import lookup, repeated_rows
 from tillguard.schemas import TableSpec
 
 CHANGE_KINDS = ("new", "returned", "changed", "deleted")
@@ -34,17 +35,17 @@ def control_totals(rows: DataFrame, spec: TableSpec) -> DataFrame:
 def terminal_changes(snapshots: DataFrame) -> DataFrame:
     """Each snapshot's new, returned, changed, unchanged and deleted terminals."""
     was_deleted = F.lag("deleted_flg").over(Window.partitionBy("terminal_id").orderBy("effective_from"))
-    kind = F.when(F.col("deleted_flg"), "deleted").when(was_deleted, "returned").when(~was_deleted, "changed").otherwise("new")
-    changes = full_history(snapshots).select(F.col("effective_from").alias("file_date"), kind.alias("kind"))
-    per_day = (
-        changes.unionByName(snapshots.select("file_date"), allowMissingColumns=True)
-        .groupBy("file_date")
+    kind = F.when(F.col("deleted_flg"), "deleted").when(was_deleted, "returned").when(~was_deleted, "changed")
+    changes = (
+        full_history(snapshots)
+        .withColumn("kind", kind.otherwise("new"))
+        .groupBy(F.col("effective_from").alias("file_date"))
         .agg(*(F.expr(f"count_if(kind = '{name}') AS {name}_count") for name in CHANGE_KINDS))
     )
-    # One row a day is left here, so a single window over all of them is small.
-    listed = F.sum(F.expr("new_count + returned_count - deleted_count")).over(Window.orderBy("file_date"))
-    unchanged = (listed - F.expr("new_count + returned_count + changed_count")).alias("unchanged_count")
-    return per_day.select("file_date", "new_count", "returned_count", "changed_count", unchanged, "deleted_count")
+    sizes = snapshots.groupBy("file_date").agg(F.count_distinct("terminal_id").alias("listed"))
+    unchanged = "listed - new_count - returned_count - changed_count AS unchanged_count"
+    per_day = sizes.join(changes, "file_date", "left").fillna(0)
+    return per_day.selectExpr("file_date", "new_count", "returned_count", "changed_count", unchanged, "deleted_count")
 
 
 def load_counts(transactions: DataFrame, blacklist: DataFrame) -> DataFrame:
@@ -66,6 +67,26 @@ def orphans(link_name: str, referring: DataFrame, column: str, targets: DataFram
     return missing.select(F.lit(link_name).alias("link_name"), "*")
 
 
+def blind_spots(
+    facts: DataFrame, terminal_history: DataFrame, cards: DataFrame, accounts: DataFrame, clients: DataFrame
+) -> DataFrame:
+    """The facts and money of each delivery that some rule cannot judge, by the first ``gap`` that keeps them out."""
+    known_accounts = accounts.selectExpr("account_num", "client AS client_id", "1 AS known_account")
+    known_clients = clients.selectExpr("client_id", "passport_num", "1 AS known_client")
+    links = lookup(lookup(cards, known_accounts, "account_num", "left"), known_clients, "client_id", "left")
+    gap = F.expr("""
+        CASE WHEN transaction_date IS NULL THEN 'no_time' WHEN known_card IS NULL THEN 'no_card'
+             WHEN known_account IS NULL THEN 'no_account' WHEN known_client IS NULL THEN 'no_client'
+             WHEN passport_num IS NULL THEN 'no_passport' WHEN city IS NULL THEN 'no_city' END AS gap""")
+    return (
+        lookup(with_city(facts, terminal_history), links.withColumn("known_card", F.lit(1)), "card_num", "left")
+        .select(F.col("create_dt").alias("file_date"), gap, "oper_result", amount_value().alias("amount_value"))
+        .where("gap IS NOT NULL")
+        .groupBy("file_date", "gap")
+        .agg(operations(), success_amount())
+    )
+
+
 def redeliveries(transactions: DataFrame) -> DataFrame:
     """The ids that were delivered more than once, and the columns in which their copies disagree."""
     rows = repeated_rows(transactions, ["transaction_id"])
@@ -110,34 +131,38 @@ def missing_days(ledger: DataFrame) -> DataFrame:
     """
     loaded = ledger.where("processed_flg")
     first_day, last_day = (loaded.agg(bound("file_date")).scalar() for bound in (F.min, F.max))
+    # One row per series and day, so the windows below are bounded by the calendar.
     days = (
         ledger.groupBy(F.regexp_replace("file_name", r"_[^_]*\z", "").alias("series"), "file_date")
         .agg(F.count("*").alias("attempts"), F.expr("count_if(processed_flg) > 0 AS loaded"))
         .withColumns({"first_day": first_day, "last_day": last_day})
     )
-    # A series has one row a day here. Each loaded day begins a stretch, and so does the start of the ledger.
-    openings = days.selectExpr("series", "first_day", "last_day", "first_day - 1 AS file_date", "true AS loaded").distinct()
-    marks = days.where("file_date BETWEEN first_day AND last_day").unionByName(openings, allowMissingColumns=True)
+    # A gap follows a loaded day. Taking the eve of the ledger as loaded gives a series' first gap such a day too.
+    eves = days.selectExpr("series", "last_day", "first_day - 1 AS file_date", "true AS loaded").distinct()
     series = Window.partitionBy("series")
-    stretches = (
-        marks.withColumn("loaded_on", F.max(F.when(F.col("loaded"), F.col("file_date"))).over(series.orderBy("file_date")))
-        .groupBy("series", "loaded_on", "last_day")
+    last_loaded = F.max(F.expr("if(loaded, file_date, NULL)")).over(series.orderBy("file_date"))
+    next_loaded = F.lead("last_loaded").over(series.orderBy("last_loaded"))
+    return (
+        days.where("file_date BETWEEN first_day AND last_day")
+        .unionByName(eves, allowMissingColumns=True)
+        .withColumn("last_loaded", last_loaded)
+        .groupBy("series", "last_loaded", "last_day")
         .agg(F.expr("sum(if(loaded, 0, attempts)) AS failed_attempts"))
-        .withColumn("gap_end", F.coalesce(F.lead("loaded_on").over(series.orderBy("loaded_on")) - 1, "last_day"))
-    )
-    return stretches.where("gap_end > loaded_on").selectExpr(
-        "series", "loaded_on + 1 AS gap_start", "gap_end", "datediff(gap_end, loaded_on) AS missing_days", "failed_attempts"
+        .withColumns({"gap_start": F.col("last_loaded") + 1, "gap_end": F.coalesce(next_loaded - 1, "last_day")})
+        .withColumn("missing_days", F.datediff("gap_end", "last_loaded"))
+        .where("missing_days > 0")
+        .select("series", "gap_start", "gap_end", "missing_days", "failed_attempts")
     )
 
 
 def _account(feed: str, staged: DataFrame, key: str, inserted: DataFrame) -> DataFrame:
-    totals = staged.groupBy("file_date").agg(F.count("*").alias("staged_rows"), F.count_if(F.isnull(key)).alias("rejected_rows"))
+    totals = staged.groupBy("file_date").agg(
+        F.count("*").alias("staged_rows"), F.count_if(F.isnull(key)).alias("rejected_rows")
+    )
     insertions = inserted.groupBy("file_date").agg(F.sum("inserted").alias("inserted_rows"))
-    return totals.join(insertions, "file_date", "left").fillna({"inserted_rows": 0}).selectExpr(
-        f"'{feed}' AS feed",
-        "file_date",
-        "staged_rows",
-        "inserted_rows",
-        "staged_rows - inserted_rows - rejected_rows AS skipped_rows",
-        "rejected_rows",
+    return (
+        totals.join(insertions, "file_date", "left")
+        .fillna({"inserted_rows": 0})
+        .withColumns({"feed": F.lit(feed), "skipped_rows": F.expr("staged_rows - inserted_rows - rejected_rows")})
+        .select("feed", "file_date", "staged_rows", "inserted_rows", "skipped_rows", "rejected_rows")
     )

@@ -41,7 +41,12 @@ def backdated_exposure(facts: DataFrame, owners: DataFrame, staged_blacklist: Da
         .where((day_of() >= F.col("blind_from")) & (day_of() < F.col("known_from")))
         .withColumn("amount_value", amount_value())
         .groupBy("client_id")
-        .agg(operations(), F.min("transaction_date").alias("first_dt"), F.max("transaction_date").alias("last_dt"), success_amount())
+        .agg(
+            operations(),
+            F.min("transaction_date").alias("first_dt"),
+            F.max("transaction_date").alias("last_dt"),
+            success_amount(),
+        )
     )
 
 

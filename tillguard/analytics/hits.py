@@ -36,7 +36,9 @@ def daily_summary(judged: DataFrame) -> DataFrame:
         .agg(operations(), success_amount())
     )
     per_rule = per_client.groupBy("event_day", "rule_code").agg(
-        F.sum("operations").alias("hits"), F.count("*").alias("clients"), total_amount("success_amount").alias("success_amount")
+        F.sum("operations").alias("hits"),
+        F.count("*").alias("clients"),
+        total_amount("success_amount").alias("success_amount"),
     )
     all_facts = F.max(F.when(F.isnull("rule_code"), F.col("hits"))).over(Window.partitionBy("event_day"))
     return per_rule.withColumn("hit_share", F.col("hits") / all_facts).where("rule_code IS NOT NULL")

@@ -66,8 +66,9 @@ def fraud_core(transactions: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def _documents(clients: DataFrame) -> DataFrame:
     """Each client's passport and phone as a ``document``, marked so that the one never matches the other."""
-    held = clients.selectExpr("client_id", "stack(2, 'passport:', passport_num, 'phone:', phone) AS (kind, value)")
-    return held.where(~F.col("value").isin("", PLACEHOLDER_PHONE)).selectExpr("client_id", "kind || value AS document")
+    phone = F.nullif(F.col("phone"), F.lit(PLACEHOLDER_PHONE)).alias("phone")
+    held = clients.select("client_id", "passport_num", phone).unpivot("client_id", None, "kind", "value")
+    return held.where("value != ''").selectExpr("client_id", "kind || ':' || value AS document")
 
 
 def _uses(transactions: DataFrame) -> DataFrame:
@@ -77,7 +78,8 @@ def _uses(transactions: DataFrame) -> DataFrame:
 
 
 def _node_columns() -> list[Column]:
-    return [F.expr("substring_index(node, ':', 1) AS node_type"), F.expr("substring(node, instr(node, ':') + 1) AS node_id")]
+    kind_and_id = F.split("node", ":", limit=2)
+    return [kind_and_id[0].alias("node_type"), kind_and_id[1].alias("node_id")]
 
 
 def _search_in_tasks(holdings: DataFrame) -> DataFrame:
@@ -98,7 +100,8 @@ def _search_in_tasks(holdings: DataFrame) -> DataFrame:
         return pd.DataFrame(queue)
 
     suspect = holdings.join(holdings.where("listed").select("ring_id"), "ring_id", "left_semi")
-    return suspect.groupBy("ring_id").applyInPandas(search, "client_id string, hops int, nearest_listed string").where("hops > 0")
+    distances = suspect.groupBy("ring_id").applyInPandas(search, "client_id string, hops int, nearest_listed string")
+    return distances.where("hops > 0")
 
 
 def _search_by_joins(holdings: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tillguard.analytics.measures import operations
 from tillguard.functions.amounts import amount_value
 from tillguard.functions.times import day_of
-from tillguard.operators.keys import union_all
 from tillguard.schemas import TableSpec
 
 # 2^14 HyperLogLog registers: a standard error of 0.8%. Sketches of few cards are much smaller.
@@ -20,6 +19,8 @@ QUANTILE_SKETCH_SIZE = 8192
 # With two passports per 64-bit word and seven bits each, about 1 in 4,000 unlisted passports passes.
 PASSPORTS_PER_WORD = 2
 BITS_PER_PASSPORT = 7
+# The tasks' sketches are merged in this many groups first, so that no one task has to read them all.
+MERGE_GROUPS = 256
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 TRAFFIC_KEYS = {"card": "card_num", "terminal": "terminal"}
@@ -46,8 +47,14 @@ def active_cards(sketches: DataFrame, period: str = "week") -> DataFrame:
 def amount_quantiles(facts: DataFrame, quantiles: Mapping[str, float] = QUANTILES) -> DataFrame:
     """Quantiles of the amounts per operation type and result. Each is an amount that really occurs."""
     priced = facts.withColumn("cents", (amount_value() * 100).cast("bigint")).where("cents IS NOT NULL")
-    sketches = priced.groupBy("oper_type", "oper_result").agg(
-        operations(), F.kll_sketch_agg_bigint("cents", QUANTILE_SKETCH_SIZE).alias("sketch")
+    sketches = (
+        priced.groupBy("oper_type", "oper_result", _merge_group())
+        .agg(operations(), F.kll_sketch_agg_bigint("cents", QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .groupBy("oper_type", "oper_result")
+        .agg(
+            F.sum("operations").alias("operations"),
+            F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
     )
     amounts = {
         name: F.expr(f"CAST(kll_sketch_get_quantile_bigint(sketch, {rank}d) * 0.01 AS decimal(18,2))")
@@ -59,18 +66,21 @@ def amount_quantiles(facts: DataFrame, quantiles: Mapping[str, float] = QUANTILE
 def heavy_hitters(transactions: DataFrame, share: float = 0.002) -> DataFrame:
     """The cards and terminals on at least ``share`` of the rows, and none on less than half of that.
 
-    One scan fills a frequent-items sketch whose counts are off by under a fifth of ``share``; no row is shuffled.
+    One scan fills frequent-items sketches whose counts are off by under a fifth of ``share``; no row is shuffled.
     """
-    candidates = int(2 / share)
-
-    def frequent(key_type: str, column: str) -> DataFrame:
-        sketch = transactions.where(F.col(column).isNotNull()).agg(
-            F.count("*").alias("all_rows"), F.expr(f"approx_top_k({column}, {candidates}, {10 * candidates}) AS top")
-        )
-        items = sketch.select("all_rows", F.inline("top")).where(F.col("count") >= 0.75 * share * F.col("all_rows"))
-        return items.selectExpr(f"'{key_type}' AS key_type", "item AS key_value", "count AS estimated_rows")
-
-    return union_all(frequent(key_type, column) for key_type, column in TRAFFIC_KEYS.items())
+    candidates, tracked = int(2 / share), int(20 / share)
+    keys = transactions.select(*(F.col(column).alias(key_type) for key_type, column in TRAFFIC_KEYS.items()))
+    return (
+        keys.unpivot([], None, "key_type", "key_value")
+        .where("key_value IS NOT NULL")
+        .groupBy("key_type", _merge_group())
+        .agg(F.count("*").alias("all_rows"), F.expr(f"approx_top_k_accumulate(key_value, {tracked}) AS sketch"))
+        .groupBy("key_type")
+        .agg(F.sum("all_rows").alias("all_rows"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+        .selectExpr("key_type", "all_rows", f"inline(approx_top_k_estimate(sketch, {candidates}))")
+        .where(F.col("count") >= 0.75 * share * F.col("all_rows"))
+        .selectExpr("key_type", "item AS key_value", "count AS estimated_rows")
+    )
 
 
 def blacklist_filter(blacklist: DataFrame) -> DataFrame:
@@ -88,9 +98,14 @@ def possibly_listed(rows: DataFrame, bloom_filter: DataFrame) -> DataFrame:
     return rows.where("passport IS NOT NULL").join(bloom_filter, (F.col("word") == _word(words)) & all_set, "left_semi")
 
 
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")
+
+
 def _word(words: int) -> Column:
     return F.pmod(F.xxhash64("passport"), F.lit(words))
 
 
 def _bits() -> Column:
-    return F.expr(" | ".join(f"shiftleft(1L, int(pmod(xxhash64(passport, {n}), 64)))" for n in range(BITS_PER_PASSPORT)))
+    places = (f"int(pmod(xxhash64(passport, {salt}), 64))" for salt in range(BITS_PER_PASSPORT))
+    return F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))

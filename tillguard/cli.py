@@ -7,6 +7,7 @@ import json
 import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -94,27 +95,45 @@ def watch(warehouse: Warehouse, options: argparse.Namespace) -> dict:
 
 def live(warehouse: Warehouse, options: argparse.Namespace) -> dict:
     """load arriving deliveries and keep the live report current"""
-    stream = run_live_report(warehouse.spark, options.inbox, warehouse.location, _settings(options), options.every)
+    stream = run_live_report(
+        warehouse.spark, options.inbox, warehouse.location, _settings(options), options.every, warehouse.strict
+    )
     stream.awaitTermination()
     return {}
 
 
 def _parser() -> argparse.ArgumentParser:
-    common, drop, sources, preset, dated, rules, stream, inbox = (argparse.ArgumentParser(add_help=False) for _ in range(8))
+    option_group = partial(argparse.ArgumentParser, add_help=False)
+
+    common = option_group()
     common.add_argument("--warehouse", required=True, help="the folder that holds all tables")
     common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     common.add_argument("--strict", action="store_true", help="stop at a failed file or offending row")
+
+    drop = option_group()
     drop.add_argument("--drop-folder", required=True, help="where the branches deliver their files")
+
+    sources = option_group()
     sources.add_argument("--source", required=True, help="a Parquet folder, catalog:<namespace> or a JDBC URL")
     sources.add_argument("--jdbc-config", type=Path, help='a JSON file with "properties" and "split_points"')
-    preset.add_argument("--preset", choices=PRESETS, default=DOCUMENTED.name)
+
+    preset = option_group()
+    preset.add_argument("--preset", choices=PRESETS, default=DOCUMENTED.name, help="the edition of the rules")
+
+    dated = option_group()
     dated.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="YYYY-MM-DD; default: today")
+
+    rules = option_group()
     rules.add_argument("--city-minutes", type=_minutes, default=DEFAULT_SETTINGS.city_window)
     rules.add_argument("--probing-minutes", type=_minutes, default=DEFAULT_SETTINGS.probing_window)
     rules.add_argument("--chain-length", type=int, default=DEFAULT_SETTINGS.chain_length)
     rules.add_argument("--success-code", default=DEFAULT_SETTINGS.success)
     rules.add_argument("--failure-code", default=DEFAULT_SETTINGS.failure)
+
+    stream = option_group()
     stream.add_argument("--every", help='keep running at this interval, such as "1 minute"; default: catch up and stop')
+
+    inbox = option_group()
     inbox.add_argument("--inbox", required=True, help="where Parquet deliveries are published")
 
     parser = argparse.ArgumentParser(prog="tillguard", description="A bank's warehouse load and card-fraud report.")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillguard.analytics.measures import is_decline
@@ -27,7 +27,10 @@ def with_behaviour(facts: DataFrame, timelines: Timelines) -> DataFrame:
     * ``amount_excess``, ``haste``: how much larger, and how much sooner, it is than the card's usual, in logarithms.
     * ``card_operations``: how much the card is used.
     """
-    measures = (Predecessors(("transaction_date", "oper_result")), RecentCounts({"recent_operations": timedelta(hours=1)}))
+    measures = (
+        Predecessors(("transaction_date", "oper_result")),
+        RecentCounts({"recent_operations": timedelta(hours=1)}),
+    )
     amount = amount_value()
     described = timelines.annotate(facts, *measures, keep_unplaced=True).select(
         *facts.columns,
@@ -39,12 +42,15 @@ def with_behaviour(facts: DataFrame, timelines: Timelines) -> DataFrame:
         is_decline().alias("declined"),
         is_decline(previous("oper_result")).alias("after_decline"),
     )
-    habitual = ("log_amount", "log_gap")
-    described, bank_wide = materialize_and_measure(described, "behaviour", **{name: F.avg(name) for name in habitual})
-    usual = (
-        ((F.sum(name) + PRIOR_OPERATIONS * (bank_wide[name] or 0.0)) / (F.count(name) + PRIOR_OPERATIONS)).alias(f"usual_{name}")
-        for name in habitual
-    )
+    means = {name: F.avg(name) for name in ("log_amount", "log_gap")}
+    described, bank_wide = materialize_and_measure(described, "behaviour", **means)
+    usual = (_usual(name, bank_wide[name] or 0.0) for name in means)
     habits = described.groupBy("card_num").agg(F.count("*").alias("card_operations"), *usual)
     departures = {"amount_excess": F.expr("log_amount - usual_log_amount"), "haste": F.expr("usual_log_gap - log_gap")}
     return lookup(described, habits, "card_num", "left").withColumns(departures)
+
+
+def _usual(measure: str, bank_mean: float) -> Column:
+    """A card's mean of a measure, drawn towards the bank's the fewer operations it has."""
+    blended = (F.sum(measure) + PRIOR_OPERATIONS * bank_mean) / (F.count(measure) + PRIOR_OPERATIONS)
+    return blended.alias(f"usual_{measure}")

@@ -29,7 +29,8 @@ def city_forecast(located: DataFrame, first_day: date, last_day: date, horizon:
     """
     days = (last_day - first_day).days + 1
     known = located.where(F.col("city").isNotNull() & day_of().between(first_day, last_day))
-    daily = materialize(known.groupBy("city", F.datediff(day_of(), F.lit(first_day)).alias("day")).agg(operations()), "city-days")
+    day_number = F.datediff(day_of(), F.lit(first_day)).alias("day")
+    daily = materialize(known.groupBy("city", day_number).agg(operations()), "city-days")
     totals = np.zeros(days)
     for day, volume in daily.groupBy("day").sum("operations").collect():
         totals[day] = volume
@@ -54,7 +55,8 @@ def city_forecast(located: DataFrame, first_day: date, last_day: date, horizon:
 def _bank_forecast(totals: np.ndarray, horizon: int) -> list[float]:
     """Continue the bank's daily totals: each weekday's mean, carried forward at the usual week-on-week growth."""
     weekly_change = np.log1p(totals[WEEK:]) - np.log1p(totals[:-WEEK])
-    growth = np.clip(np.median(weekly_change) / WEEK, -MAX_DAILY_GROWTH, MAX_DAILY_GROWTH) if len(weekly_change) else 0.0
+    usual_change = np.median(weekly_change) if len(weekly_change) else 0.0
+    growth = np.clip(usual_change / WEEK, -MAX_DAILY_GROWTH, MAX_DAILY_GROWTH)
     past = np.arange(len(totals))
     forecast = []
     for day in range(len(totals), len(totals) + horizon):

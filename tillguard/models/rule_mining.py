@@ -13,7 +13,12 @@ from tillguard.scratch import materialize
 # The conditions that a rule may be made of, by topic. A rule takes at most one from each.
 CONDITIONS = {
     "time": ("hour < 6", "(hour < 7 OR hour >= 23)"),
-    "type": ("oper_type = 'WITHDRAW'", "oper_type = 'TRANSFER'", "oper_type IN ('WITHDRAW', 'TRANSFER')", "oper_type = 'PAYMENT'"),
+    "type": (
+        "oper_type = 'WITHDRAW'",
+        "oper_type = 'TRANSFER'",
+        "oper_type IN ('WITHDRAW', 'TRANSFER')",
+        "oper_type = 'PAYMENT'",
+    ),
     "result": ("declined", "NOT declined"),
     "amount": ("amount_value >= 1000", "amount_value >= 3000", "amount_value >= 10000"),
     "excess": ("amount_excess >= ln(2)", "amount_excess >= ln(4)", "amount_excess >= ln(8)"),

@@ -38,7 +38,9 @@ def train_fraud_model(behaviour: DataFrame, reviews: DataFrame, seed: int = 0) -
     if not seen["rows"]:
         return PipelineModel([SQLTransformer(statement="SELECT *, 0.5d AS fraud_score FROM __THIS__")])
     assembler = VectorAssembler(inputCols=examples.columns[1:], outputCol="features")
-    forest = RandomForestRegressor(predictionCol="fraud_score", numTrees=24, maxDepth=7, minInstancesPerNode=5, seed=seed)
+    forest = RandomForestRegressor(
+        predictionCol="fraud_score", numTrees=24, maxDepth=7, minInstancesPerNode=5, seed=seed
+    )
     return Pipeline(stages=[assembler, forest]).fit(examples)
 
 
@@ -55,9 +57,9 @@ def anomaly_scores(behaviour: DataFrame) -> DataFrame:
     by which the pause before it is shorter than usual, and how much rarer its hour is than the busiest one.
     """
     placed = behaviour.where("card_num IS NOT NULL AND transaction_date IS NOT NULL")
-    amount_spread, pace_spread, by_hour = placed.selectExpr(
-        "stddev_pop(amount_excess)", "stddev_pop(haste)", f"array({', '.join(f'count_if(hour = {h})' for h in range(24))})"
-    ).first()
+    uses_by_hour = F.array(*(F.expr(f"count_if(hour = {hour})") for hour in range(24)))
+    bank_wide = placed.agg(F.stddev_pop("amount_excess"), F.stddev_pop("haste"), uses_by_hour)
+    amount_spread, pace_spread, by_hour = bank_wide.first()
     rarity = F.lit([(max(by_hour) + 1) / (uses + 1) for uses in by_hour])
     score = (
         F.greatest(F.col("amount_excess") / max(amount_spread or 0.0, 0.1), F.lit(0.0))

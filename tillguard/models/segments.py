@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillguard.analytics.measures import is_decline, operations
@@ -38,10 +38,13 @@ def with_segment(profiles: DataFrame, segments: int = 4, attempts: int = 3) -> D
     profiles, seen = materialize_and_measure(profiles, "card-profiles", cards=F.count("*"), **moments)
     if seen["cards"] < 2:
         return profiles.withColumn("segment", F.lit(0))
-    standardised = (
-        (F.col(name) - seen[name][0]) / seen[name][1] if seen[name][1] > LEAST_SPREAD else F.lit(0.0) for name in MEASURES
-    )
+    standardised = (_standardised(name, *seen[name]) for name in MEASURES)
     points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
-    starts = (partial(KMeans(k=segments, predictionCol="segment", tol=0.01, seed=seed).fit, points) for seed in range(attempts))
-    best = min(run_together(profiles.sparkSession, *starts), key=lambda model: model.summary.trainingCost)
+    starts = (KMeans(k=segments, predictionCol="segment", tol=0.01, seed=seed) for seed in range(attempts))
+    models = run_together(profiles.sparkSession, *(partial(start.fit, points) for start in starts))
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")
+
+
+def _standardised(measure: str, mean: float, spread: float) -> Column:
+    return (F.col(measure) - mean) / spread if spread > LEAST_SPREAD else F.lit(0.0)

@@ -32,6 +32,9 @@ from tillguard.sources.tables import WHOLE_TABLE, Batch, Warehouse, Write
 
 log = logging.getLogger(__name__)
 
+# Loads a batch into one warehouse table, and returns the number of rows written.
+Loader = Callable[[Warehouse, Batch], int]
+
 # The staging table that feeds each warehouse table.
 INPUTS = {
     **{dimension.stored: dimension.staged for dimension in DIMENSIONS},
@@ -53,7 +56,7 @@ def load_warehouse(warehouse: Warehouse, preset: Preset, staged: Source | None =
     that source's tables are loaded instead. If a dimension fails, no fact is loaded.
     """
 
-    def load(target: TableSpec, loader: Callable[[Warehouse, Batch], int]) -> int:
+    def load(target: TableSpec, loader: Loader) -> int:
         source = INPUTS[target]
         batch = Batch(staged.read(source), "import") if staged else warehouse.backlog(source, target)
         return loader(warehouse, batch) if batch else 0
@@ -78,8 +81,8 @@ def load_warehouse(warehouse: Warehouse, preset: Preset, staged: Source | None =
 
 def refresh_dimension(warehouse: Warehouse, dimension: Dimension, staged: DataFrame) -> int:
     """Replace a current-state dimension and return its size. If the write fails, the old rows stay."""
-    batch = Batch(staged, WHOLE_TABLE)
-    return _store(warehouse, dimension.stored, dimension.accepted(staged), dimension.rejected(staged), batch, WHOLE_TABLE)
+    accepted, rejected = dimension.accepted(staged), dimension.rejected(staged)
+    return _store(warehouse, dimension.stored, accepted, rejected, Batch(staged, WHOLE_TABLE), WHOLE_TABLE)
 
 
 def add_new_terminals(warehouse: Warehouse, batch: Batch) -> int:
@@ -155,6 +158,15 @@ def check_constraints(warehouse: Warehouse, staged: Source) -> int:
     return warehouse.write(Write(VIOLATIONS, union_all(found), WHOLE_TABLE, is_finding=True))[0]
 
 
+def quarantine_counts(warehouse: Warehouse) -> DataFrame:
+    """How many rows the loads have set aside from each staging table, and for what reason."""
+    rejected = union_all(
+        warehouse.read(spec.quarantine).select(F.lit(spec.name).alias("table_name"), "reason")
+        for spec in INPUTS.values()
+    )
+    return rejected.groupBy("table_name", "reason").agg(F.count("*").alias("row_count"))
+
+
 def _merge_or_rebuild(warehouse: Warehouse, batch: Batch, all_snapshots: DataFrame) -> int:
     """Merge new snapshots. Rows for a day already merged, such as a branch's late file, need a rebuild."""
     first_day, _ = snapshot_days(batch.rows)

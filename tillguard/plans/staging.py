@@ -141,7 +141,8 @@ def _hold_back_incomplete_snapshots(outcomes: DataFrame) -> DataFrame:
         "reason": F.when(held, "held back: another workbook of this snapshot failed").otherwise(F.col("reason")),
     }
     # There is one incomplete snapshot a day at most.
-    return outcomes.join(F.broadcast(incomplete), ["feed", "file_date"], "left").withColumns(changes).select(*outcomes.columns)
+    marked = outcomes.join(F.broadcast(incomplete), ["feed", "file_date"], "left")
+    return marked.withColumns(changes).select(*outcomes.columns)
 
 
 def _unstaged(warehouse: Warehouse, feed: Feed, records: DataFrame, loaded: DataFrame) -> DataFrame:

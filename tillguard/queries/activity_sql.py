@@ -1,10 +1,19 @@
 """SQL for transactions in their context and for the patterns of card use."""
 
-from tillguard.queries.inputs_sql import CARD_ORDER, DECLINES, LOCATED_FACTS, OWNERS, PLACED_FACTS, SUCCESS_AMOUNT, UNIQUE_FACTS
+from tillguard.queries.inputs_sql import (
+    CARD_ORDER,
+    DECLINES,
+    LOCATED_FACTS,
+    OWNERS,
+    PLACED_FACTS,
+    SUCCESS_AMOUNT,
+    UNIQUE_FACTS,
+)
 from tillguard.queries.rules_sql import NEARBY_CITY_PAIRS
 
 FACTS_WITH_OWNER = f"""
-    SELECT transaction_id, transaction_date, amount_value, card_num, account_num, valid_to, client_id, fio, passport, phone
+    SELECT transaction_id, transaction_date, amount_value, card_num, account_num, valid_to,
+           client_id, fio, passport, phone
     FROM ({UNIQUE_FACTS}) JOIN ({OWNERS}) USING (card_num)"""
 
 FACTS_WITH_TERMINAL = f"""
@@ -26,7 +35,7 @@ BURSTS = f"""
 
 SESSIONS = f"""
     WITH marked AS (
-        SELECT *, coalesce(transaction_date > lag(transaction_date) OVER ({CARD_ORDER}) + INTERVAL 20 MINUTE, true) AS opens
+        SELECT *, transaction_date > lag(transaction_date) OVER ({CARD_ORDER}) + INTERVAL 20 MINUTE AS opens
         FROM ({PLACED_FACTS}))
     SELECT card_num, min(transaction_date) AS session_start, max(transaction_date) AS session_end,
            count(*) AS operations, {DECLINES}, count(DISTINCT terminal) AS terminals, {SUCCESS_AMOUNT}

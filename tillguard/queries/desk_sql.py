@@ -14,7 +14,7 @@ from tillguard.queries.rules_sql import CODED_REPORT, DOCUMENTED_HITS, DOCUMENTE
 
 _RULES = "['passport', 'contract', 'city', 'probing']"
 _RULES_PER_FACT = f"""
-    SELECT transaction_id, client_id, list(rule_code) AS codes FROM ({DOCUMENTED_HITS}) GROUP BY transaction_id, client_id"""
+    SELECT transaction_id, client_id, list(rule_code) AS codes FROM ({DOCUMENTED_HITS}) GROUP BY ALL"""
 
 DAILY_SUMMARY = f"""
     WITH facts AS (SELECT *, count(*) OVER (PARTITION BY event_day) AS day_facts FROM ({UNIQUE_FACTS}))
@@ -40,8 +40,9 @@ RULE_OVERLAP = f"""
     GROUP BY rule_a, rule_b"""
 
 RISKIEST_TERMINALS = f"""
-    SELECT *, row_number() OVER (PARTITION BY city ORDER BY flagged_share DESC, operations DESC, terminal)::INTEGER AS risk_rank
-    FROM (SELECT city, terminal, count(*) AS operations, count(codes) AS flagged, count(codes) / count(*) AS flagged_share
+    SELECT *, row_number() OVER (
+                  PARTITION BY city ORDER BY flagged_share DESC, operations DESC, terminal)::INTEGER AS risk_rank
+    FROM (SELECT city, terminal, count(*) AS operations, count(codes) AS flagged, flagged / operations AS flagged_share
           FROM ({LOCATED_FACTS}) LEFT JOIN ({_RULES_PER_FACT}) USING (transaction_id)
           WHERE city IS NOT NULL GROUP BY city, terminal)
     WHERE operations >= 20 AND flagged > 0 QUALIFY risk_rank <= 10"""
@@ -54,7 +55,8 @@ PRECISION_AND_RECALL = f"""
                  count(*) FILTER (NOT is_fraud) AS false_hits,
                  (SELECT count(*) FROM labelled WHERE is_fraud) - count(*) FILTER (is_fraud) AS missed
           FROM (SELECT unnest({_RULES} || ['any']) AS rule_code)
-          LEFT JOIN (SELECT transaction_id, unnest(codes || ['any']) AS rule_code FROM ({_RULES_PER_FACT})) USING (rule_code)
+          LEFT JOIN (SELECT transaction_id, unnest(codes || ['any']) AS rule_code FROM ({_RULES_PER_FACT}))
+               USING (rule_code)
           LEFT JOIN labelled USING (transaction_id)
           GROUP BY rule_code)"""
 
@@ -66,13 +68,15 @@ REPORT_DIFFERENCE = f"""
     WHERE c.n IS DISTINCT FROM d.n"""
 
 CITY_WINDOW_SWEEP = f"""
-    SELECT window_minutes, count(later_id) AS pairs, count(DISTINCT later_id) AS flagged, count(DISTINCT card_num) AS cards
+    SELECT window_minutes, count(later_id) AS pairs, count(DISTINCT later_id) AS flagged,
+           count(DISTINCT card_num) AS cards
     FROM (SELECT unnest([10, 30, 60, 120, 360]) AS window_minutes)
     LEFT JOIN ({NEARBY_CITY_PAIRS}) ON gap_seconds <= window_minutes * 60
     GROUP BY window_minutes"""
 
 _CHAIN_ENDS = " UNION ALL ".join(
-    f"""SELECT {length} AS found_length, card_num, transaction_date, lag(transaction_date, {length - 1}) OVER w AS first_dt
+    f"""SELECT {length} AS found_length, card_num, transaction_date,
+               lag(transaction_date, {length - 1}) OVER w AS first_dt
         FROM steps WINDOW w AS ({CARD_ORDER})
         QUALIFY oper_result = 'SUCCESS'
             AND count(*) FILTER (steps_down) OVER ({CARD_ORDER} ROWS {length - 2} PRECEDING) = {length - 1}"""
@@ -84,7 +88,8 @@ PROBING_THRESHOLD_SWEEP = f"""
         FROM ({PLACED_FACTS}) WINDOW w AS ({CARD_ORDER}))
     SELECT chain_length, window_minutes, count(card_num) AS flagged, count(DISTINCT card_num) AS cards
     FROM (SELECT *, unnest([5, 10, 20, 60]) AS window_minutes FROM (SELECT unnest([2, 3, 4, 5]) AS chain_length))
-    LEFT JOIN ({_CHAIN_ENDS}) ON found_length = chain_length AND transaction_date <= first_dt + to_minutes(window_minutes)
+    LEFT JOIN ({_CHAIN_ENDS})
+         ON found_length = chain_length AND transaction_date <= first_dt + to_minutes(window_minutes)
     GROUP BY chain_length, window_minutes"""
 
 CARDS_TO_BLOCK = f"""

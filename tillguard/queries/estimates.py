@@ -78,6 +78,7 @@ def city_volume_forecast(
 def learned_rule_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Short, readable rules that catch confirmed fraud which the four documented rules miss."""
     extracts = Extracts(spark, data_dir)
-    judged = documented.judge(extracts.bank()).select(*_DESCRIBED, "amount_value", documented.is_flagged().alias("flagged"))
-    behaviour = with_behaviour(materialize(judged, "judged"), extracts.timelines)
+    judged = documented.judge(extracts.bank())
+    marked = materialize(judged.select(*_DESCRIBED, "amount_value", documented.is_flagged().alias("flagged")), "judged")
+    behaviour = with_behaviour(marked, extracts.timelines)
     return rule_mining.rule_candidates(behaviour.where("NOT flagged"), extracts.reviews)

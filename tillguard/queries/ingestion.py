@@ -91,6 +91,7 @@ def _stage(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> Warehouse:
 def _nightly_report(spark: SparkSession, data_dir: str, run_date: date, preset: Preset) -> DataFrame:
     extracts, warehouse = Extracts(spark, data_dir), scratch_warehouse(spark)
     earlier_runs = [*(feed.staging for feed in feeds.FEEDS), schemas.LOAD_LEDGER]
-    folder, _ = run_together(spark, extracts.drop_folder, partial(staging.import_tables, warehouse, extracts, earlier_runs))
+    take_over = partial(staging.import_tables, warehouse, extracts, earlier_runs)
+    folder, _ = run_together(spark, extracts.drop_folder, take_over)
     run_nightly(spark, folder.uri, warehouse.location, run_date, extracts, preset)
     return warehouse.read(schemas.FRAUD_REPORT)

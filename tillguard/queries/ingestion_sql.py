@@ -14,7 +14,7 @@ FILE_QUEUE = r"""
         SELECT file_path, octet_length(file_bytes) AS size_bytes, split_part(file_path, '/', -1) AS base_name
         FROM feed_files),
     dated AS (
-        SELECT *, CASE WHEN regexp_full_match(base_name, 'transactions_\d{8}\.txt|(terminals|passport_blacklist)_\d{8}\.xlsx')
+        SELECT *, CASE WHEN base_name SIMILAR TO 'transactions_\d{8}\.txt|(terminals|passport_blacklist)_\d{8}\.xlsx'
                         AND base_name NOT LIKE '%0000.%'
                        THEN try_strptime(regexp_extract(base_name, '\d{8}'), '%d%m%Y')::DATE END AS file_date
         FROM named),

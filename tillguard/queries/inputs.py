@@ -72,9 +72,10 @@ class Extracts(ParquetSource):
     def bank(self, preset: Preset = DOCUMENTED) -> Bank:
         """The tables that loading the extracts under a preset would give, without storing them."""
         facts = self.facts if preset.unique_facts else first_delivery_facts(self.transactions)
+        history = self.terminal_history if preset.versioned_terminals else first_seen_versions(self.snapshots)
         return Bank(
             facts=facts.withColumn("transaction_day", day_of()),
-            terminal_history=self.terminal_history if preset.versioned_terminals else first_seen_versions(self.snapshots),
+            terminal_history=history,
             blacklist=blacklist_entries(self.blacklist),
             accounts=self.dimension(ACCOUNTS),
             holders=self.owners,

@@ -6,8 +6,8 @@ _TIES = f"""
     clients AS ({CLIENTS}),
     documents AS (
         SELECT * FROM (SELECT client_id, 'passport' AS kind, passport_num AS document FROM clients
-                       UNION ALL SELECT client_id, 'phone', phone FROM clients)
-        WHERE document NOT IN ('', '+7 000 000-00-00')),
+                       UNION ALL SELECT client_id, 'phone', nullif(phone, '+7 000 000-00-00') FROM clients)
+        WHERE document <> ''),
     ties AS (
         SELECT a.client_id, b.client_id AS other FROM documents a JOIN documents b USING (kind, document)
         WHERE a.client_id <> b.client_id),
@@ -40,7 +40,8 @@ PROPAGATED_RISK = f"""
         SELECT ['card', card_num] AS card, ['terminal', terminal] AS place,
                coalesce(bool_or(transaction_id IN ({CONFIRMED_IDS})), false) AS confirmed
         FROM card_transactions WHERE card_num IS NOT NULL AND terminal IS NOT NULL GROUP BY card_num, terminal),
-    arcs AS (SELECT card AS node, place AS neighbour, confirmed FROM uses UNION ALL SELECT place, card, false FROM uses),
+    arcs AS (
+        SELECT card AS node, place AS neighbour, confirmed FROM uses UNION ALL SELECT place, card, false FROM uses),
     step_0 AS (SELECT node, count(*) AS links, bool_or(confirmed)::DOUBLE AS score FROM arcs GROUP BY node),
     {_STEPS}
     SELECT node[1] AS node_type, node[2] AS node_id, score FROM step_10"""

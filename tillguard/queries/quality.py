@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillguard import schemas
 from tillguard.analytics import deliveries
+from tillguard.operators.dimensions import ACCOUNTS, CARDS, CLIENTS
 from tillguard.operators.keys import union_all
 from tillguard.queries.inputs import Extracts
 
@@ -33,10 +34,18 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The broken links that silently keep transactions out of the fraud rules."""
     read = Extracts(spark, data_dir).read
     return union_all(
-        deliveries.orphans(name, read(table), column, read(target), key) for name, (table, column, target, key) in LINKS.items()
+        deliveries.orphans(name, read(table), column, read(target), key)
+        for name, (table, column, target, key) in LINKS.items()
     )
 
 
+def rule_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many transactions of each delivery, and how much money, escape a rule for want of a time, owner or city."""
+    extracts = Extracts(spark, data_dir)
+    dimensions = map(extracts.dimension, (CARDS, ACCOUNTS, CLIENTS))
+    return deliveries.blind_spots(extracts.facts, extracts.terminal_history, *dimensions)
+
+
 def redelivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that were delivered more than once, and the fields in which their copies disagree."""
     return deliveries.redeliveries(Extracts(spark, data_dir).transactions)

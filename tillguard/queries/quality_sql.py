@@ -1,12 +1,13 @@
 """SQL for the checks on the deliveries."""
 
-from tillguard.queries.inputs_sql import UNIQUE_FACTS
+from tillguard.queries.inputs_sql import ACCOUNTS, CARDS, CLIENTS, LOCATED_FACTS, SUCCESS_AMOUNT, UNIQUE_FACTS
 from tillguard.queries.warehouse_sql import TERMINAL_STATES
 
 TERMINAL_CHANGES = f"""
     SELECT file_date, count(*) FILTER (nth = 1) AS new_count,
            count(listing) FILTER (nth > 1 AND listing_before IS NULL) AS returned_count,
-           count(listing) FILTER (listing_before IS NOT NULL AND listing IS DISTINCT FROM listing_before) AS changed_count,
+           count(listing) FILTER (
+               listing_before IS NOT NULL AND listing IS DISTINCT FROM listing_before) AS changed_count,
            count(listing) FILTER (listing IS NOT DISTINCT FROM listing_before) AS unchanged_count,
            count(listing_before) FILTER (listing IS NULL) AS deleted_count
     FROM (SELECT DISTINCT file_date FROM terminal_snapshots) LEFT JOIN ({TERMINAL_STATES}) USING (file_date)
@@ -35,6 +36,16 @@ ORPHANS = " UNION ALL ".join(
     )
 )
 
+BLIND_SPOTS = f"""
+    SELECT file_date,
+           CASE WHEN transaction_date IS NULL THEN 'no_time' WHEN k.card_num IS NULL THEN 'no_card'
+                WHEN a.account IS NULL THEN 'no_account' WHEN c.client_id IS NULL THEN 'no_client'
+                WHEN passport_num IS NULL THEN 'no_passport' WHEN city IS NULL THEN 'no_city' END AS gap,
+           count(*) AS operations, {SUCCESS_AMOUNT}
+    FROM ({LOCATED_FACTS}) f LEFT JOIN ({CARDS}) k ON k.card_num = f.card_num
+    LEFT JOIN ({ACCOUNTS}) a ON a.account = k.account LEFT JOIN ({CLIENTS}) c ON c.client_id = a.client
+    GROUP BY file_date, gap HAVING gap IS NOT NULL"""
+
 _DETAILS = ("transaction_date", "amount", "card_num", "oper_type", "oper_result", "terminal")
 _DIFFERING = ", ".join(f"CASE WHEN count(DISTINCT [{name}]) > 1 THEN '{name}' END" for name in _DETAILS)
 REDELIVERIES = f"""
@@ -60,5 +71,6 @@ MISSING_DAYS = """
         GROUP BY series, file_date HAVING count(*) FILTER (processed_flg) = 0)
     SELECT series, min(file_date) AS gap_start, max(file_date) AS gap_end, count(*)::INTEGER AS missing_days,
            sum(failures)::BIGINT AS failed_attempts
-    FROM (SELECT *, file_date - row_number() OVER (PARTITION BY series ORDER BY file_date)::INTEGER AS island FROM missed)
+    FROM (SELECT *, file_date - row_number() OVER (PARTITION BY series ORDER BY file_date)::INTEGER AS island
+          FROM missed)
     GROUP BY series, island"""

@@ -23,7 +23,8 @@ _HIT = ("transaction_id", "transaction_date AS event_dt", "client_id")
 def rule_blacklisted_passport(spark: SparkSession, data_dir: str, run_date: date = LAST_DELIVERY) -> DataFrame:
     """Coded rule: operations of clients whose passport was on the blacklist that day."""
     extracts = Extracts(spark, data_dir)
-    return _dated(coded.blacklisted_passport(first_delivery_facts(extracts.transactions), extracts.listed_owners), run_date)
+    facts = first_delivery_facts(extracts.transactions)
+    return _dated(coded.blacklisted_passport(facts, extracts.listed_owners), run_date)
 
 
 def rule_invalid_contract(spark: SparkSession, data_dir: str, run_date: date = LAST_DELIVERY) -> DataFrame:
@@ -88,7 +89,9 @@ def fraud_report_documented(spark: SparkSession, data_dir: str, run_date: date =
     return _stored_report(Extracts(spark, data_dir), run_date, DOCUMENTED)
 
 
-def fraud_report_incremental(spark: SparkSession, data_dir: str, last_run: date = LAST_DELIVERY, nights: int = 3) -> DataFrame:
+def fraud_report_incremental(
+    spark: SparkSession, data_dir: str, last_run: date = LAST_DELIVERY, nights: int = 3
+) -> DataFrame:
     """The stored report after several nightly runs, each of which adds the hits that it is the first to see."""
     bank, warehouse = Extracts(spark, data_dir).reusable_bank(), scratch_warehouse(spark)
     for nights_before in reversed(range(nights)):

@@ -44,7 +44,8 @@ DIFFERENT_CITIES_ROWS = _coded_rows(
     "city",
     f"""WITH uses AS (
             SELECT card_num, transaction_date, event_day, terminal_city
-            FROM ({FIRST_DELIVERY_FACTS}) JOIN ({FIRST_SEEN_HISTORY}) ON terminal = terminal_id AND event_day >= effective_from)
+            FROM ({FIRST_DELIVERY_FACTS})
+            JOIN ({FIRST_SEEN_HISTORY}) ON terminal = terminal_id AND event_day >= effective_from)
         SELECT b.* FROM (SELECT *, unnest([event_day, event_day + 1]) AS partner_day FROM uses) a
         JOIN uses b ON a.card_num = b.card_num AND a.partner_day = b.event_day AND a.terminal_city <> b.terminal_city
          AND b.transaction_date > a.transaction_date AND b.transaction_date <= a.transaction_date + INTERVAL 1 HOUR""",
@@ -57,8 +58,9 @@ AMOUNT_PROBING_ROWS = _coded_rows(
     f"""SELECT *, lag(oper_result) OVER w AS result_before, lag(exact_amount) OVER w AS amount_before,
                lag(transaction_date) OVER w AS time_before
         FROM (SELECT *, {EXACT_AMOUNT} AS exact_amount FROM ({FIRST_DELIVERY_FACTS}))
-        WINDOW w AS (PARTITION BY card_num
-                     ORDER BY transaction_date NULLS LAST, transaction_id, amount NULLS LAST, oper_result NULLS LAST)""",
+        WINDOW w AS (
+            PARTITION BY card_num
+            ORDER BY transaction_date NULLS LAST, transaction_id, amount NULLS LAST, oper_result NULLS LAST)""",
     """oper_result = 'SUCCESS' AND result_before = 'FAILURE' AND exact_amount < amount_before
        AND transaction_date <= time_before + INTERVAL 20 MINUTE""",
 )
@@ -102,7 +104,8 @@ CITY_CHANGES = f"""
     FROM ({NEARBY_CITY_PAIRS}) WHERE gap_seconds <= 3600 GROUP BY ALL"""
 
 CITY_CHANGE_FLAGS = f"""
-    SELECT transaction_id, event_dt, client_id, city, earlier_count FROM ({CITY_CHANGES}) JOIN ({OWNERS}) USING (card_num)"""
+    SELECT transaction_id, event_dt, client_id, city, earlier_count
+    FROM ({CITY_CHANGES}) JOIN ({OWNERS}) USING (card_num)"""
 
 PROBING_CHAINS = f"""
     SELECT transaction_id, card_num, transaction_date AS event_dt, amount_value AS final_amount,
@@ -119,7 +122,12 @@ PROBING_CHAIN_FLAGS = f"""
 
 DOCUMENTED_HITS = " UNION ALL ".join(
     f"SELECT '{code}' AS rule_code, transaction_id, event_dt, client_id FROM ({flags})"
-    for code, flags in zip(EVENT_TYPES, (BAD_PASSPORT_FLAGS, EXPIRED_CONTRACT_FLAGS, CITY_CHANGE_FLAGS, PROBING_CHAIN_FLAGS))
+    for code, flags in (
+        ("passport", BAD_PASSPORT_FLAGS),
+        ("contract", EXPIRED_CONTRACT_FLAGS),
+        ("city", CITY_CHANGE_FLAGS),
+        ("probing", PROBING_CHAIN_FLAGS),
+    )
 )
 
 REPORTABLE_HITS = f"""

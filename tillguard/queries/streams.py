@@ -59,7 +59,8 @@ def stream_blacklist_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_city_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert when a card is used in two cities within an hour, also across deliveries."""
     extracts = Extracts(spark, data_dir)
-    monitor = partial(monitors.alert_on_city_changes, terminal_history=materialize(extracts.terminal_history, "history"))
+    history = materialize(extracts.terminal_history, "terminal-history")
+    monitor = partial(monitors.alert_on_city_changes, terminal_history=history)
     return KeyedTable(_replayed(extracts, monitor), monitors.CITY_ALERTS).read()
 
 
@@ -98,7 +99,9 @@ def _scratch_inbox(spark: SparkSession) -> Inbox:
     return Inbox(spark, scratch_path(spark, "inbox"))
 
 
-def _replayed(extracts: Extracts, *watching: Monitor, tables: Sequence[TableSpec] = (schemas.FACT_TRANSACTIONS,)) -> Warehouse:
+def _replayed(
+    extracts: Extracts, *watching: Monitor, tables: Sequence[TableSpec] = (schemas.FACT_TRANSACTIONS,)
+) -> Warehouse:
     warehouse, inbox = scratch_warehouse(extracts.spark), _scratch_inbox(extracts.spark)
     staged = {INPUTS[table]: extracts.read(INPUTS[table]) for table in tables}
     replay(inbox, staged, partial(follow_deliveries, warehouse, inbox, tables, watching))

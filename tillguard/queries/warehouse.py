@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -14,7 +13,7 @@ from tillguard.operators import history
 from tillguard.operators.dimensions import ACCOUNTS, CARDS, CLIENTS, Dimension
 from tillguard.operators.keys import union_all
 from tillguard.plans import loading
-from tillguard.plans.presets import CODED
+from tillguard.plans.presets import CODED, DOCUMENTED
 from tillguard.queries.inputs import Extracts, scratch_warehouse
 from tillguard.schemas import TableSpec
 from tillguard.sources.tables import Batch, Warehouse
@@ -35,6 +34,13 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all six tables as the documented rules expect them, and count the rows set aside, by input and reason."""
+    warehouse = scratch_warehouse(spark)
+    loading.load_warehouse(warehouse, DOCUMENTED, Extracts(spark, data_dir))
+    return loading.quarantine_counts(warehouse)
+
+
 def dim_clients_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client dimension after a refresh from the source table."""
     return _refreshed(spark, data_dir, CLIENTS)
@@ -109,7 +115,7 @@ def _refreshed(spark: SparkSession, data_dir: str, dimension: Dimension) -> Data
     return warehouse.read(dimension.stored)
 
 
-def _loaded(spark: SparkSession, data_dir: str, table: TableSpec, loader: Callable[[Warehouse, Batch], int]) -> DataFrame:
+def _loaded(spark: SparkSession, data_dir: str, table: TableSpec, loader: loading.Loader) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     loader(warehouse, Batch(Extracts(spark, data_dir).read(loading.INPUTS[table]), "import"))
     return warehouse.read(table)

@@ -32,7 +32,8 @@ TERMINAL_STATES = f"""
 
 FULL_HISTORY = f"""
     SELECT terminal_id, coalesce(listing, listing_before)[1] AS terminal_type,
-           coalesce(listing, listing_before)[2] AS terminal_city, coalesce(listing, listing_before)[3] AS terminal_address,
+           coalesce(listing, listing_before)[2] AS terminal_city,
+           coalesce(listing, listing_before)[3] AS terminal_address,
            file_date AS effective_from,
            lead(file_date, 1, {OPEN_END}) OVER (PARTITION BY terminal_id ORDER BY file_date) AS effective_to,
            listing IS NULL AS deleted_flg
@@ -69,6 +70,30 @@ WAREHOUSE_ROW_COUNTS = " UNION ALL ".join(
     )
 )
 
+_DISPUTED_SOURCE_ROWS = " UNION ALL ".join(
+    f"""SELECT '{table}', CASE WHEN {key} IS NULL THEN 'null_key' ELSE 'repeated_key' END
+        FROM {source} ANTI JOIN ({accepted}) USING ({key})"""
+    for table, source, key, accepted in (
+        ("stg_clients", "bank_clients", "client_id", CLIENTS),
+        ("stg_accounts", "bank_accounts", "account", ACCOUNTS),
+        ("stg_cards", "bank_cards", "card_num", CARDS),
+    )
+)
+QUARANTINE_COUNTS = f"""
+    SELECT table_name, reason, count(*) AS row_count
+    FROM ({_DISPUTED_SOURCE_ROWS}
+          UNION ALL SELECT 'stg_passport_blacklist', 'null_key' FROM passport_blacklist WHERE passport IS NULL
+          UNION ALL
+          SELECT 'stg_terminal_snapshots', CASE WHEN terminal_id IS NULL THEN 'null_key' ELSE 'repeated_key' END
+          FROM terminal_snapshots
+          QUALIFY terminal_id IS NULL OR row_number() OVER (PARTITION BY terminal_id, file_date) > 1
+          UNION ALL
+          SELECT 'stg_transactions', CASE WHEN transaction_id IS NULL THEN 'null_key' ELSE 'conflicting_repeat' END
+          FROM (SELECT *, json_array({FEED_COLUMNS}) AS content FROM card_transactions)
+          ANTI JOIN (SELECT json_array({FEED_COLUMNS}) AS content FROM ({UNIQUE_FACTS})) USING (content)
+         ) AS rejected(table_name, reason)
+    GROUP BY ALL"""
+
 # Per table: the columns that must not repeat together, and the width of each text column.
 _CONSTRAINTS = {
     "card_transactions": (

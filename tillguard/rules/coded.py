@@ -67,8 +67,9 @@ def amount_probing(
 def counted_rows(bank: Bank, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The distinct report rows of all four rules, from one pass, each with the ``times`` that it occurs."""
     located = with_city(_with_copies(bank.facts, bank.timelines), bank.terminal_history)
+    priced = located.withColumn("amount_value", exact_amount())
     measures = (_previous_operation(settings), rule.uses_elsewhere(settings, "copies"))
-    measured = bank.timelines.annotate(located.withColumn("amount_value", exact_amount()), *measures, keep_unplaced=True)
+    measured = bank.timelines.annotate(priced, *measures, keep_unplaced=True)
     verdicts = {
         "passport": rule.blacklisted(day_of()),
         "contract": _any_contract_invalid(),

@@ -81,7 +81,8 @@ def judge(bank: Bank, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
     }
     eligible = F.expr("client_id IS NOT NULL AND transaction_date IS NOT NULL")
     flags = [(eligible & verdict).eqNullSafe(True).alias(flag(code)) for code, verdict in verdicts.items()]
-    return with_owner(measured, bank.owners, "left").select(*located.columns, "client_id", "passport", "fio", "phone", *flags)
+    owned = with_owner(measured, bank.owners, "left")
+    return owned.select(*located.columns, "client_id", "passport", "fio", "phone", *flags)
 
 
 def hits(judged: DataFrame) -> DataFrame:

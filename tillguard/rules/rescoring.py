@@ -45,7 +45,8 @@ class Scope:
 
     def _select(self, rows: DataFrame, time: str, start: Column) -> DataFrame:
         same_day = (F.col("card_num") == F.col("_card")) & (day_of(time) == F.col("_day"))
-        return rows.join(self._stretches, same_day & F.col(time).between(start, F.col("_last") + self._reach), "left_semi")
+        inside = F.col(time).between(start, F.col("_last") + self._reach)
+        return rows.join(self._stretches, same_day & inside, "left_semi")
 
 
 def touched_facts(bank: Bank, judged_until: date) -> DataFrame:
@@ -63,5 +64,5 @@ def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame
     """The rows that only one side has a key for, ``withdrawn`` telling whether that side is the old one."""
     columns = F.struct(*old.columns)
     both = old.select(*key, columns.alias("was")).join(new.select(*key, columns.alias("now")), list(key), "full")
-    changed = both.where("was IS NULL OR now IS NULL").selectExpr("coalesce(now, was) AS row", "now IS NULL AS withdrawn")
-    return changed.select("row.*", "withdrawn")
+    changed = both.where("was IS NULL OR now IS NULL").withColumn("row", F.coalesce("now", "was"))
+    return changed.selectExpr("row.*", "now IS NULL AS withdrawn")

@@ -115,7 +115,10 @@ STG_TERMINAL_SNAPSHOTS = TableSpec(
 )
 STG_TERMINALS = TableSpec("stg_terminals", TERMINAL_COLUMNS | _DELIVERY, key=("terminal_id",))
 STG_BLACKLIST = TableSpec(
-    "stg_passport_blacklist", BLACKLIST_COLUMNS | _DELIVERY, key=("passport", "entry_dt", "file_date"), defaults=_NO_FILE
+    "stg_passport_blacklist",
+    BLACKLIST_COLUMNS | _DELIVERY,
+    key=("passport", "entry_dt", "file_date"),
+    defaults=_NO_FILE,
 )
 STG_CLIENTS = TableSpec("stg_clients", CLIENT_COLUMNS | _AUDIT, key=("client_id",))
 STG_ACCOUNTS = TableSpec(

@@ -24,7 +24,8 @@ _FIELD = rf"{SEPARATOR}({_QUOTED}(?={SEPARATOR}|\z)|[^{SEPARATOR}]*)"
 
 def read_transaction_files(folder: DropFolder, files: DataFrame) -> DataFrame:
     """One record per line: ``file_path``, ``is_header``, its ``problem`` if any, and the feed's columns."""
-    headers = folder.map_files(spread(files.select("file_path")), file_tasks.first_line, "file_path string, header string")
+    paths = spread(files.select("file_path"))
+    headers = folder.map_files(paths, file_tasks.first_line, "file_path string, header string")
     lines = folder.lines(files).join(_layouts(headers), "file_path").withColumn("fields", split_fields("line"))
     raw = lines.withColumns({name: F.expr(f"get(fields, {name}_position)") for name in TRANSACTION_COLUMNS})
     texts = raw.withColumns({name: field_text(F.col(name)) for name in TRANSACTION_COLUMNS})

@@ -48,15 +48,15 @@ class DropFolder:
         hidden = F.when(F.col("file_path").rlike(_HIDDEN_FROM_SCANS), F.col("file_path"))
         names, named_outright = files.agg(F.collect_set(file_name("file_path")), F.collect_set(hidden)).first()
         roots = [self.scan_root, *(_escape_wildcards(f"{self.uri}/{path}") for path in named_outright)]
-        scan = self.spark.read.text(roots, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"{{{','.join(names)}}}")
-        return self.with_file_path(scan, "_metadata.file_path").selectExpr(
-            "file_path",
-            r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
-            "is_valid_utf8(value) AS is_utf8",
-        ).where("line != '' OR NOT is_utf8")
-
-    def with_file_path(self, rows: DataFrame, url: str) -> DataFrame:
-        """Add the relative ``file_path`` of the file that a scan names by its ``url``."""
+        any_name = "{" + ",".join(names) + "}"
+        scan = self.spark.read.text(roots, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=any_name)
+        line = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"
+        lines = self.with_file_path(scan).selectExpr("file_path", line, "is_valid_utf8(value) AS is_utf8")
+        return lines.where("line != '' OR NOT is_utf8")
+
+    def with_file_path(self, rows: DataFrame) -> DataFrame:
+        """Add to the rows of a scan of this folder the relative ``file_path`` that each came from."""
+        url = "_metadata.file_path"
         decoded = f"if(contains({url}, '%'), url_decode(replace({url}, '+', '%2B')), {url})"
         return rows.withColumn("file_path", F.expr(f"substring({decoded}, {len(self.uri) + 2})"))
 

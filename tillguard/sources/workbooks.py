@@ -25,7 +25,8 @@ DAY_ZERO = date(1899, 12, 30)
 
 Cell = str | Decimal
 
-_DAMAGE = (BadZipFile, zlib.error, EOFError, OSError, ElementTree.ParseError, LookupError, ArithmeticError, RuntimeError)
+# What the ZIP, XML and number decoders raise for a damaged, encrypted or foreign file.
+_DAMAGE = (BadZipFile, zlib.error, EOFError, OSError, SyntaxError, LookupError, ArithmeticError, RuntimeError)
 
 
 def workbook_records(folder: fs.FileSystem, path: str, columns: Mapping[str, str]) -> Iterator[tuple]:

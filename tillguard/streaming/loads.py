@@ -48,7 +48,7 @@ def watch_drop_folder(
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .load(folder.scan_root, recursiveFileLookup=True, pathGlobFilter=f"{feed.name}_*.{feed.extension}")
     )
-    return start(folder.with_file_path(files, "_metadata.file_path").select("file_path"), warehouse, feed.name, stage, every)
+    return start(folder.with_file_path(files).select("file_path"), warehouse, feed.name, stage, every)
 
 
 def follow_deliveries(
@@ -75,4 +75,5 @@ def follow_deliveries(
         run_together(warehouse.spark, *(partial(monitor, warehouse) for monitor in monitors))
 
     streams = (inbox.stream(INPUTS[table]).withColumn("target", F.lit(table.name)) for table in tables)
-    return start(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams), warehouse, name, on_batch, every)
+    combined = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
+    return start(combined, warehouse, name, on_batch, every)

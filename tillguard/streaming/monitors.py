@@ -34,10 +34,12 @@ from tillguard.sources.tables import Warehouse, Write
 _EVENT = {"transaction_id": "string", "card_num": "string", "event_dt": "timestamp_ntz"}
 
 DOCUMENT_ALERTS = TableSpec(
-    "alert_documents", {"transaction_id": "string", "reason": "string", "event_dt": "timestamp_ntz", "client_id": "string"}
+    "alert_documents",
+    {"transaction_id": "string", "reason": "string", "event_dt": "timestamp_ntz", "client_id": "string"},
 )
 BLACKLIST_ALERTS = TableSpec(
-    "alert_blacklist", {"transaction_id": "string", "event_dt": "timestamp_ntz", "client_id": "string", "passport": "string"}
+    "alert_blacklist",
+    {"transaction_id": "string", "event_dt": "timestamp_ntz", "client_id": "string", "passport": "string"},
 )
 CITY_ALERTS = TableSpec("alert_city_changes", _EVENT | {"city": "string"}, key=("transaction_id",))
 PROBING_ALERTS = TableSpec("alert_probing", _EVENT | {"final_amount": "decimal(18,2)"}, key=("transaction_id",))
@@ -47,7 +49,9 @@ CARD_BURSTS = TableSpec(
     key=("card_num", "window_start"),
 )
 LIVE_REPORT = TableSpec(
-    "rep_fraud_live", schemas.HIT_KEY_COLUMNS | schemas.REPORT_COLUMNS | {"card_num": "string"}, key=tuple(schemas.HIT_KEY_COLUMNS)
+    "rep_fraud_live",
+    schemas.HIT_KEY_COLUMNS | schemas.REPORT_COLUMNS | {"card_num": "string"},
+    key=tuple(schemas.HIT_KEY_COLUMNS),
 )
 
 
@@ -81,7 +85,9 @@ def alert_on_blacklist(warehouse: Warehouse, owners: DataFrame) -> None:
     warehouse.write(Write(BLACKLIST_ALERTS, _as_events(alerts.where(rule.blacklisted(day_of()))), notes=versions))
 
 
-def alert_on_city_changes(warehouse: Warehouse, terminal_history: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS) -> None:
+def alert_on_city_changes(
+    warehouse: Warehouse, terminal_history: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS
+) -> None:
     """Alert on each fact that follows a use of its card in another city, whichever of them arrived first."""
 
     def find(facts: DataFrame, timelines: Timelines) -> DataFrame:
@@ -148,7 +154,7 @@ def _quarantine_unreportable(warehouse: Warehouse, hits: DataFrame) -> DataFrame
     hits = materialize(hits.select(*LIVE_REPORT.names), "hits")
     quarantine = LIVE_REPORT.quarantine
     unseen = hits.where(~is_reportable()).join(warehouse.read(quarantine), list(LIVE_REPORT.key), "left_anti")
-    warehouse.append(quarantine, unseen.withColumn("reason", F.lit("no_passport")))
+    warehouse.write(Write(quarantine, unseen.withColumn("reason", F.lit("no_passport")), is_finding=True))
     return hits.where(is_reportable())
 
 
