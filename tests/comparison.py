@@ -27,7 +27,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any order; doubles may differ in their last digits."""
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
     assert found.num_rows == expected.num_rows
     exact_first = sorted(found.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in exact_first]

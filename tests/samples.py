@@ -155,7 +155,9 @@ def boundary_tables() -> dict[TableSpec, list[tuple]]:
         ],
         schemas.STG_CARDS: [(f"K{n}", "A1") for n in range(11, 17)] + [(f"K{n}", f"A{n}") for n in range(2, 7)],
         schemas.STG_BLACKLIST: [("P2", march(2), march(2))],
-        schemas.STG_TERMINAL_SNAPSHOTS: [terminal(*row, day) for day, listed in cities.items() for row in listed.items()],
+        schemas.STG_TERMINAL_SNAPSHOTS: [
+            terminal(*row, day) for day, listed in cities.items() for row in listed.items()
+        ],
         schemas.STG_TRANSACTIONS: [
             operation(1, at(1, "23:59:59"), "K2"),
             operation(2, at(2, "00:00"), "K2"),
@@ -209,14 +211,25 @@ def awkward_tables(seed: int = 7) -> dict[TableSpec, list[tuple]]:
 
     def written(amount: float) -> str:
         usual = f"{amount:.2f}".replace(".", ",")
-        odd = [f" {amount:.3f} ", f"+{amount:.0f}", f"-{usual}", f"{amount:.25f}", f"{usual}\n", "1 000,00", "NA", "", "9" * 15 + ",995"]
+        odd = [
+            f" {amount:.3f} ",
+            f"+{amount:.0f}",
+            f"-{usual}",
+            f"{amount:.25f}",
+            f"{usual}\n",
+            "1 000,00",
+            "NA",
+            "",
+            "9" * 15 + ",995",
+        ]
         return dice.choice(odd) if dice.random() < 0.15 else usual
 
     transactions = []
     for _ in range(330):
         day, card = dice.choice(days), dice.choice(["K0"] * 10 + cards + ["K1 ", "unknown"])
-        start = datetime.combine(day, datetime.min.time()) + timedelta(minutes=dice.choice([-10, 110, 170, dice.randrange(1440)]))
-        time = dice.choice([start] * 30 + [datetime(1969, 12, 31, 23, 50), datetime(6000, 1, 1), datetime(1500, 2, 28, 23, 55)])
+        start = at(day.day, "00:00") + timedelta(minutes=dice.choice([-10, 110, 170, dice.randrange(1440)]))
+        extremes = [datetime(1969, 12, 31, 23, 50), datetime(6000, 1, 1), datetime(1500, 2, 28, 23, 55)]
+        time = dice.choice([start] * 30 + extremes)
         amount, length = dice.randrange(500, 900), dice.randrange(1, 7)
         for step in range(length):
             time += timedelta(seconds=dice.choice([0, 0.000001, 0.5, 60, 60, 400, 400, 400, 1200, 3600]))
@@ -225,7 +238,9 @@ def awkward_tables(seed: int = 7) -> dict[TableSpec, list[tuple]]:
             delivered = day if dice.random() < 0.9 else dice.choice(days)
             identifier = f"{dice.randrange(12_000):05d}"
             kind = dice.choice(["PAYMENT", "PAYMENT", "WITHDRAW", "я" * 151])
-            transactions.append((identifier, time, written(amount), card, kind, result, dice.choice(terminals), delivered))
+            transactions.append(
+                (identifier, time, written(amount), card, kind, result, dice.choice(terminals), delivered)
+            )
 
     snapshots, places = [], {name: dice.choice(cities) for name in terminals[1:]}
     for day in days[1:4] + days[5:]:
@@ -238,18 +253,34 @@ def awkward_tables(seed: int = 7) -> dict[TableSpec, list[tuple]]:
     passports = [f"P{n}" for n in range(15)] + [""]
     phones = [f"+7 {n}" for n in range(12)] + ["+7 000 000-00-00", "+7 000 000-00-00", "", "P1"]
     ends = [FAR_OFF] * 20 + days
-    names = [f"b_{n}/{feed}_{day:%d%m%Y}.{kind}" for n in (1, 2) for feed, kind in (("transactions", "txt"), ("terminals", "xlsx")) for day in days]
-    strays = ["transactions_31022024.txt", "b_1/Transactions_01032024.txt", "terminals_01032024.txt", "terminals_01010000.xlsx", "x"]
+    names = [
+        f"b_{n}/{feed}_{day:%d%m%Y}.{kind}"
+        for n in (1, 2)
+        for feed, kind in (("transactions", "txt"), ("terminals", "xlsx"))
+        for day in days
+    ]
+    strays = [
+        "transactions_31022024.txt",
+        "b_1/Transactions_01032024.txt",
+        "terminals_01032024.txt",
+        "terminals_01010000.xlsx",
+        "x",
+    ]
     return {
         schemas.STG_TRANSACTIONS: spoil(transactions, 7) + transactions[5:6] * 150,
         schemas.STG_TERMINAL_SNAPSHOTS: [*spoil(snapshots, 4), terminal(None, "Север", 19)],
-        schemas.STG_BLACKLIST: spoil([(dice.choice(passports[:5] + ["Q"]), dice.choice(days), dice.choice(days)) for _ in range(12)], 2),
-        schemas.STG_CLIENTS: spoil([client(f"C{n}", dice.choice(passports), dice.choice(ends), dice.choice(phones)) for n in range(18)], 8),
+        schemas.STG_BLACKLIST: spoil(
+            [(dice.choice(passports[:5] + ["Q"]), dice.choice(days), dice.choice(days)) for _ in range(12)], 2
+        ),
+        schemas.STG_CLIENTS: spoil(
+            [client(f"C{n}", dice.choice(passports), dice.choice(ends), dice.choice(phones)) for n in range(18)], 8
+        ),
         schemas.STG_ACCOUNTS: spoil([(f"A{n}", dice.choice(ends), f"C{n % 13}") for n in range(18)], 3),
         schemas.STG_CARDS: spoil([(card, f"A{n % 19}") for n, card in enumerate(cards)], 2),
         FRAUD_REVIEWS: spoil([(dice.choice(transactions)[0], march(30), dice.random() < 0.4) for _ in range(200)], 3),
         FEED_FILES: [(name, b"x" * len(name)) for name in names[::2] + strays + ["passport_blacklist_29022024.xlsx"]],
         schemas.LOAD_LEDGER: [
-            (n, dice.choice(names + ["plain"]), dice.choice(days), None, dice.choice([True, False, None])) for n in range(50)
+            (n, dice.choice(names + ["plain"]), dice.choice(days), None, dice.choice([True, False, None]))
+            for n in range(50)
         ],
     }

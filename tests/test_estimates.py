@@ -30,7 +30,8 @@ def data_dir(request) -> str:
 
 def beside(found, data_dir: str, sql: str, key: list[str]) -> pd.DataFrame:
     """A result next to exact figures, after checking that both have the same keys, each once."""
-    both = found.toArrow().to_pandas().merge(run_sql(data_dir, sql).to_pandas(), "outer", key, indicator=True, validate="1:1")
+    exact = run_sql(data_dir, sql).to_pandas()
+    both = found.toArrow().to_pandas().merge(exact, "outer", key, indicator=True, validate="1:1")
     assert len(both) and (both["_merge"] == "both").all()
     return both
 
@@ -42,7 +43,8 @@ def area_under_curve(rows: pd.DataFrame, score: str) -> float:
 
 
 def test_active_cards(spark, data_dir):
-    sql = """SELECT date_trunc('week', transaction_date)::DATE AS week_start, terminal, count(DISTINCT card_num) AS exact
+    sql = """SELECT date_trunc('week', transaction_date)::DATE AS week_start, terminal,
+                    count(DISTINCT card_num) AS exact
              FROM card_transactions WHERE card_num IS NOT NULL AND terminal IS NOT NULL AND transaction_date IS NOT NULL
              GROUP BY GROUPING SETS ((week_start, terminal), (week_start))"""
     rows = beside(estimates.approx_active_cards(spark, data_dir), data_dir, sql, ["week_start", "terminal"])
@@ -50,8 +52,10 @@ def test_active_cards(spark, data_dir):
 
 
 def test_amount_quantiles(spark, data_dir):
-    sql = f"SELECT oper_type, oper_result, list(amount_value) AS amounts FROM ({UNIQUE_FACTS}) WHERE amount_value IS NOT NULL GROUP BY ALL"
-    for row in beside(estimates.approx_amount_quantiles(spark, data_dir), data_dir, sql, ["oper_type", "oper_result"]).itertuples():
+    sql = f"""SELECT oper_type, oper_result, list(amount_value) AS amounts
+              FROM ({UNIQUE_FACTS}) WHERE amount_value IS NOT NULL GROUP BY ALL"""
+    rows = beside(estimates.approx_amount_quantiles(spark, data_dir), data_dir, sql, ["oper_type", "oper_result"])
+    for row in rows.itertuples():
         assert row.operations == len(row.amounts)
         for name, rank in sketches.QUANTILES.items():
             estimate = getattr(row, name)
@@ -60,7 +64,8 @@ def test_amount_quantiles(spark, data_dir):
 
 
 def test_heavy_hitters_among_more_keys_than_the_sketch_holds(spark):
-    card = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 750 IN (1, 2) THEN 'warm' WHEN id % 1200 = 4 THEN 'mild' ELSE string(id) END"
+    card = """CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 750 IN (1, 2) THEN 'warm'
+                   WHEN id % 1200 = 4 THEN 'mild' ELSE string(id) END"""
     rows = spark.range(300_000).selectExpr(f"{card} AS card_num", "if(id < 10, 'T1', NULL) AS terminal")
     found = {row.key_value: row.estimated_rows for row in sketches.heavy_hitters(rows).collect()}
     assert found == pytest.approx({"hot": 100_000, "warm": 800, "T1": 10}, abs=300) and found["T1"] == 10
@@ -68,12 +73,14 @@ def test_heavy_hitters_among_more_keys_than_the_sketch_holds(spark):
 
 def test_the_blacklist_filter_misses_nothing_and_passes_few_others(spark):
     passports = spark.range(100_000).selectExpr("string(id) AS passport")
-    passed = bag(sketches.possibly_listed(passports, sketches.blacklist_filter(passports.where("passport LIKE '%7'"))), "passport")
+    bloom_filter = sketches.blacklist_filter(passports.where("passport LIKE '%7'"))
+    passed = bag(sketches.possibly_listed(passports, bloom_filter), "passport")
     assert sum(passport.endswith("7") for passport in passed) == 10_000 and len(passed) < 10_000 + 180
 
 
 def test_prescreen_counts_the_rows_of_listed_clients(spark, data_dir):
-    sql = "SELECT passport_num, count(*) FROM bank_clients WHERE passport_num IN (SELECT passport FROM passport_blacklist) GROUP BY ALL"
+    sql = """SELECT passport_num, count(*) FROM bank_clients
+             WHERE passport_num IN (SELECT passport FROM passport_blacklist) GROUP BY ALL"""
     listed = {tuple(row.values()) for row in run_sql(data_dir, sql).to_pylist()}
     found = bag(estimates.blacklist_prescreen(spark, data_dir))
     assert listed and listed <= found.keys() and found.total() <= len(listed) + 3
@@ -81,13 +88,15 @@ def test_prescreen_counts_the_rows_of_listed_clients(spark, data_dir):
 
 def test_fraud_scores_rank_later_deliveries_and_the_stored_model_repeats_them(spark, medium_data, tmp_path):
     scores = estimates.fraud_score_model(spark, medium_data, model_path=str(tmp_path / "model"))
-    sql = f"SELECT transaction_id, is_fraud FROM ({UNIQUE_FACTS}) LEFT JOIN ({VERDICTS}) USING (transaction_id) WHERE file_date >= '2024-03-20'"
+    sql = f"""SELECT transaction_id, is_fraud FROM ({UNIQUE_FACTS}) LEFT JOIN ({VERDICTS}) USING (transaction_id)
+              WHERE file_date >= '2024-03-20'"""
     rows = beside(scores, medium_data, sql, ["transaction_id"])
     assert rows["fraud_score"].between(0, 1).all() and area_under_curve(rows, "fraud_score") > 0.85
 
     extracts = Extracts(spark, medium_data)
     later = with_behaviour(extracts.facts, extracts.timelines).where("create_dt >= '2024-03-20'")
-    assert dict(fraud_scores(later, PipelineModel.load(str(tmp_path / "model"))).collect()) == pytest.approx(dict(scores.collect()))
+    again = fraud_scores(later, PipelineModel.load(str(tmp_path / "model")))
+    assert dict(again.collect()) == pytest.approx(dict(scores.collect()))
 
 
 def test_fraud_scores_ignore_the_verdicts_on_what_they_score(spark, awkward_data, tmp_path):
@@ -106,9 +115,11 @@ def test_anomaly_scores_cover_all_placed_facts_and_point_to_fraud(spark, data_di
 
 
 def test_segments_are_nearly_as_tight_as_the_best_of_many_local_searches(spark, medium_data):
-    sql = f"""SELECT card_num, count(*) AS n, avg(ln(1 + abs(amount_value))) AS a, count(*) FILTER (oper_result = 'FAILURE') / n AS b,
+    sql = f"""SELECT card_num, count(*) AS n, avg(ln(1 + abs(amount_value))) AS a,
+                     count(*) FILTER (oper_result = 'FAILURE') / n AS b,
                      count(*) FILTER (oper_type = 'WITHDRAW') / n AS c
-              FROM ({UNIQUE_FACTS}) WHERE card_num IS NOT NULL AND amount_value IS NOT NULL GROUP BY card_num HAVING n >= 10"""
+              FROM ({UNIQUE_FACTS}) WHERE card_num IS NOT NULL AND amount_value IS NOT NULL
+              GROUP BY card_num HAVING n >= 10"""
     rows = beside(estimates.card_behaviour_segments(spark, medium_data), medium_data, sql, ["card_num"])
     np.testing.assert_allclose(rows[["operations", *MEASURES]], rows[["n", "a", "b", "c"]])
     points = rows[list(MEASURES)].to_numpy()
@@ -131,11 +142,13 @@ def test_segments_are_nearly_as_tight_as_the_best_of_many_local_searches(spark,
 @pytest.mark.parametrize("cards", [1, 3])
 def test_cards_that_are_all_alike_share_a_segment(spark, tmp_path, cards):
     rows = [operation(number, at(1, "10:00"), f"K{number % cards}") for number in range(30)]
-    assert bag(estimates.card_behaviour_segments(spark, write_tables(tmp_path, {schemas.STG_TRANSACTIONS: rows})), "segment") == {0: cards}
+    data_dir = write_tables(tmp_path, {schemas.STG_TRANSACTIONS: rows})
+    assert bag(estimates.card_behaviour_segments(spark, data_dir), "segment") == {0: cards}
 
 
 def test_the_forecast_beats_repeating_last_week(spark, data_dir, medium_data):
-    sql = f"""WITH volumes AS (SELECT city, event_day, count(*) AS n FROM ({LOCATED_FACTS}) WHERE city IS NOT NULL GROUP BY ALL)
+    sql = f"""WITH volumes AS (
+                  SELECT city, event_day, count(*) AS n FROM ({LOCATED_FACTS}) WHERE city IS NOT NULL GROUP BY ALL)
               SELECT g.city, forecast_day, coalesce(a.n, 0) AS actual, coalesce(b.n, 0) AS week_before
               FROM (SELECT city, DATE '2024-03-23' + unnest([0, 1, 2, 3, 4, 5, 6]) AS forecast_day
                     FROM (SELECT DISTINCT city FROM volumes WHERE event_day BETWEEN '2024-02-24' AND '2024-03-22')) g
@@ -143,7 +156,9 @@ def test_the_forecast_beats_repeating_last_week(spark, data_dir, medium_data):
               LEFT JOIN volumes b ON b.city = g.city AND b.event_day = forecast_day - 7"""
     rows = beside(estimates.city_volume_forecast(spark, data_dir), data_dir, sql, ["city", "forecast_day"])
     assert np.isfinite(rows["expected_operations"]).all() and (rows["expected_operations"] >= 0).all()
-    error, naive_error = ((rows[guess] - rows["actual"]).abs().sum() for guess in ("expected_operations", "week_before"))
+    error, naive_error = (
+        (rows[guess] - rows["actual"]).abs().sum() for guess in ("expected_operations", "week_before")
+    )
     assert data_dir != medium_data or error < naive_error
 
 

@@ -53,7 +53,13 @@ def small_skew(spark):
 
 @pytest.mark.parametrize(
     "query",
-    [rules.fraud_hit_counts, desk.rule_overlap, desk.city_window_sweep, activity.city_change_pairs, quality.missing_feed_days],
+    [
+        rules.fraud_hit_counts,
+        desk.rule_overlap,
+        desk.city_window_sweep,
+        activity.city_change_pairs,
+        quality.missing_feed_days,
+    ],
     ids=lambda query: query.__name__,
 )
 def test_no_cross_join_and_no_python(spark, small_data, plan, query):
@@ -73,7 +79,10 @@ def test_overlapping_slices_need_no_second_scan(spark, small_data, plan):
 
 
 def test_copies_of_an_id_are_cut_down_before_the_shuffle(spark, small_data, plan):
-    assert re.search(r"Exchange hashpartitioning\(transaction_id.*\n.*WindowGroupLimit.*Partial", plan(Extracts(spark, small_data).facts))
+    assert re.search(
+        r"Exchange hashpartitioning\(transaction_id.*\n.*WindowGroupLimit.*Partial",
+        plan(Extracts(spark, small_data).facts),
+    )
 
 
 def test_a_hot_key_is_split_between_two_groupings_by_that_key(spark, plan, small_skew):

@@ -44,7 +44,8 @@ def test_only_real_dates_are_read_from_file_names(spark):
 
 def test_parts_of_a_path(spark):
     paths = spark.createDataFrame([("а/б/в.txt",), ("top.txt",)], "path string")
-    assert [tuple(row) for row in paths.select(parent_folder("path"), file_name("path"), backup_path("path")).collect()] == [
+    parts = paths.select(parent_folder("path"), file_name("path"), backup_path("path"))
+    assert [tuple(row) for row in parts.collect()] == [
         ("а/б/", "в.txt", "archive/а/б/в.txt.backup"),
         ("", "top.txt", "archive/top.txt.backup"),
     ]

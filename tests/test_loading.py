@@ -15,14 +15,23 @@ from tillguard.operators.dimensions import CARDS
 from tillguard.plans import loading
 from tillguard.plans.presets import DOCUMENTED
 from tillguard.queries import warehouse_sql
-from tillguard.schemas import DIM_TERMINALS, FACT_BLACKLIST, FACT_TRANSACTIONS, OPEN_END, STG_TERMINAL_SNAPSHOTS, STG_TRANSACTIONS
+from tillguard.schemas import (
+    DIM_TERMINALS,
+    FACT_BLACKLIST,
+    FACT_TRANSACTIONS,
+    OPEN_END,
+    STG_TERMINAL_SNAPSHOTS,
+    STG_TRANSACTIONS,
+)
 from tillguard.sources.extracts import ParquetSource
 from tillguard.sources.tables import Batch
 
 VERSION = ("terminal_id", "terminal_city", "effective_from", "effective_to", "deleted_flg")
 INCREMENTAL_LOADS = {
     "unique facts": (FACT_TRANSACTIONS, loading.load_transactions, warehouse_sql.UNIQUE_FACT_TABLE),
-    "first deliveries": (FACT_TRANSACTIONS, partial(loading.load_transactions, unique=False), warehouse_sql.FIRST_DELIVERY_FACT_TABLE),
+    "first deliveries": (
+        FACT_TRANSACTIONS, partial(loading.load_transactions, unique=False), warehouse_sql.FIRST_DELIVERY_FACT_TABLE
+    ),
     "blacklist": (FACT_BLACKLIST, loading.load_blacklist, warehouse_sql.BLACKLIST_FACT_TABLE),
     "first seen": (DIM_TERMINALS, loading.add_new_terminals, warehouse_sql.FIRST_SEEN_HISTORY),
     "versions": (DIM_TERMINALS, loading.merge_terminal_snapshots, warehouse_sql.FULL_HISTORY),
@@ -46,15 +55,27 @@ def test_loading_in_several_runs_with_a_repeat_equals_loading_at_once(spark, war
 
 def test_a_dimension_rejects_null_and_disputed_keys_and_forgets_its_old_rows(spark, warehouse):
     long = "9" * 51
-    rows = [("same", "A"), ("same", "A"), ("audit", "A", march(1)), ("audit", "A"), (None, "A"), (long, None), ("я" * 50, "B")]
+    rows = [
+        ("same", "A"),
+        ("same", "A"),
+        ("audit", "A", march(1)),
+        ("audit", "A"),
+        (None, "A"),
+        (long, None),
+        ("я" * 50, "B"),
+    ]
     loading.refresh_dimension(warehouse, CARDS, frame(spark, CARDS.staged, [("gone", "A"), (None, "Z")]))
     assert loading.refresh_dimension(warehouse, CARDS, frame(spark, CARDS.staged, rows)) == 3
     assert bag(warehouse.read(CARDS.stored), "card_num") == {"same": 1, long: 1, "я" * 50: 1}
-    assert bag(warehouse.read(CARDS.staged.quarantine), "card_num", "reason") == {("audit", "repeated_key"): 2, (None, "null_key"): 1}
+    assert bag(warehouse.read(CARDS.staged.quarantine), "card_num", "reason") == {
+        ("audit", "repeated_key"): 2, (None, "null_key"): 1
+    }
     assert bag(warehouse.read(schemas.OVERLONG_VALUES)) == {("stg_cards", "card_num", long, long): 1}
 
     with pytest.raises(DataQualityError):
-        loading.refresh_dimension(replace(warehouse, strict=True), CARDS, frame(spark, CARDS.staged, [("new", "A"), (None, "A")]))
+        loading.refresh_dimension(
+            replace(warehouse, strict=True), CARDS, frame(spark, CARDS.staged, [("new", "A"), (None, "A")])
+        )
     assert warehouse.read(CARDS.stored).count() == 3
 
 
@@ -62,7 +83,10 @@ def test_only_repeats_that_differ_from_the_kept_fact_are_quarantined(spark, ware
     kept, other = operation(1, at(1, "10:00"), terminal=None), operation(2, at(1, "11:00"))
     first = [kept, kept, operation(1, at(1, "10:00"), amount="11,00"), other, operation(None, at(1, "12:00"))]
     second = [(*kept[:7], march(2)), operation(2, at(2, "11:00"), amount="12,00"), operation(3, at(2, "09:00"))]
-    added = [loading.load_transactions(warehouse, Batch(frame(spark, STG_TRANSACTIONS, rows), str(len(rows)))) for rows in (first, second)]
+    added = [
+        loading.load_transactions(warehouse, Batch(frame(spark, STG_TRANSACTIONS, rows), str(len(rows))))
+        for rows in (first, second)
+    ]
     assert added == [2, 1]
     assert bag(warehouse.read(STG_TRANSACTIONS.quarantine), "transaction_id", "amount", "reason") == {
         ("01", "11,00", "conflicting_repeat"): 1,
@@ -112,4 +136,5 @@ def test_no_fact_is_loaded_if_a_dimension_fails(spark, warehouse, small_data, st
 def test_a_strict_check_fails_and_leaves_the_offending_rows_to_look_at(spark, warehouse, awkward_data):
     with pytest.raises(DataQualityError):
         loading.check_constraints(replace(warehouse, strict=True), ParquetSource(spark, awkward_data))
-    assert not warehouse.read(loading.VIOLATIONS).where("""violation = 'bad_amount' AND record LIKE '%"amount":"NA"%'""").isEmpty()
+    records = bag(warehouse.read(loading.VIOLATIONS).where("violation = 'bad_amount'"), "record")
+    assert any('"amount":"NA"' in record for record in records)

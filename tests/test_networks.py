@@ -38,7 +38,9 @@ def test_components_of_a_long_shuffled_chain_a_hub_and_a_random_graph(spark):
     for one, other in (edge for edge in edges if edge[0] != edge[1]):
         merged = frozenset({one, other, *groups.get(one, ()), *groups.get(other, ())})
         groups |= dict.fromkeys(merged, merged)
-    assert bag(graphs.connected_components(edge_frame(spark, edges))) == {(node, min(group)): 1 for node, group in groups.items()}
+    assert bag(graphs.connected_components(edge_frame(spark, edges))) == {
+        (node, min(group)): 1 for node, group in groups.items()
+    }
 
 
 def test_the_core_keeps_cycles_and_bridges_and_loses_long_tails_quickly(spark, monkeypatch):
@@ -51,10 +53,14 @@ def test_the_core_keeps_cycles_and_bridges_and_loses_long_tails_quickly(spark, m
 @pytest.mark.parametrize("tables", ["medium_data", "awkward_data"])
 def test_fraud_core(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    frauds = run_sql(data_dir, f"SELECT card_num, terminal FROM card_transactions WHERE transaction_id IN ({CONFIRMED_IDS})")
+    frauds = run_sql(
+        data_dir, f"SELECT card_num, terminal FROM card_transactions WHERE transaction_id IN ({CONFIRMED_IDS})"
+    )
     links = {(("card", row["card_num"]), ("terminal", row["terminal"])) for row in frauds.drop_null().to_pylist()}
     in_core, in_all = (Counter(node for edge in edges for node in edge) for edges in (peeled(links), links))
-    assert in_core and bag(networks.fraud_core(spark, data_dir)) == {(*node, n, in_all[node]): 1 for node, n in in_core.items()}
+    assert in_core and bag(networks.fraud_core(spark, data_dir)) == {
+        (*node, n, in_all[node]): 1 for node, n in in_core.items()
+    }
 
 
 @pytest.mark.parametrize("small_ring", [10_000, 4], ids=["in tasks", "large rings by joins"])
@@ -74,7 +80,11 @@ def test_link_distances(spark, small_ring):
             if ways:
                 nearest[name] = min(ways)
 
-    clients = frame(spark, schemas.DIM_CLIENTS, [client(name, passport, phone=phone) for name, (passport, phone) in holdings.items()])
+    clients = frame(
+        spark,
+        schemas.DIM_CLIENTS,
+        [client(name, passport, phone=phone) for name, (passport, phone) in holdings.items()],
+    )
     blacklist = frame(spark, schemas.STG_BLACKLIST, [(passport,) for passport in [*listed, "1", None]])
     assert max(nearest.values())[0] > 3
     assert bag(link_distances(clients, blacklist, small_ring)) == {(name, *way): 1 for name, way in nearest.items()}

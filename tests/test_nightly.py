@@ -23,11 +23,15 @@ from tillguard.sources.feeds import FEEDS, TERMINALS
 
 def files_of(day: date) -> dict[str, bytes | str]:
     """The three files in which the boundary tables' rows of a day are delivered."""
-    transactions, terminals, entries = ([row for row in boundary_tables()[feed.staging] if row[-1] == day] for feed in FEEDS)
+    transactions, terminals, entries = (
+        [row for row in boundary_tables()[feed.staging] if row[-1] == day] for feed in FEEDS
+    )
     return {
         f"branch/transactions_{day:%d%m%Y}.txt": text_file(transactions),
         f"branch/terminals_{day:%d%m%Y}.xlsx": workbook([TERMINAL_HEADER, *(row[:4] for row in terminals)]),
-        f"branch/passport_blacklist_{day:%d%m%Y}.xlsx": workbook([["passport", "date"], *((row[0], str(row[1])) for row in entries)]),
+        f"branch/passport_blacklist_{day:%d%m%Y}.xlsx": workbook(
+            [["passport", "date"], *((row[0], str(row[1])) for row in entries)]
+        ),
     }
 
 
@@ -72,12 +76,19 @@ def test_a_run_that_stops_at_every_step_in_turn_ends_as_if_it_never_had(
 
 @pytest.mark.parametrize(
     "query, sql, whole_snapshots",
-    [(ingestion.daily_run, rules_sql.CODED_REPORT, False), (ingestion.daily_run_documented, rules_sql.DOCUMENTED_REPORT, True)],
+    [
+        (ingestion.daily_run, rules_sql.CODED_REPORT, False),
+        (ingestion.daily_run_documented, rules_sql.DOCUMENTED_REPORT, True),
+    ],
     ids=["coded", "documented"],
 )
-def test_the_nightly_report_equals_sql_over_the_enlarged_staging(spark, tmp_path, medium_data, warehouse, query, sql, whole_snapshots):
+def test_the_nightly_report_equals_sql_over_the_enlarged_staging(
+    spark, tmp_path, medium_data, warehouse, query, sql, whole_snapshots
+):
     extracts = Extracts(spark, medium_data)
-    unprocessed = ~F.col("file_path").isin(list(bag(extracts.read(schemas.LOAD_LEDGER).where("processed_flg"), "file_name")))
+    unprocessed = ~F.col("file_path").isin(
+        list(bag(extracts.read(schemas.LOAD_LEDGER).where("processed_flg"), "file_name"))
+    )
     outcomes = stage_files(warehouse, extracts.drop_folder()).outcomes.where(unprocessed)
     incomplete = bag(outcomes.where("feed = 'terminals' AND NOT loaded"), "file_date") if whole_snapshots else Counter()
     tables = {spec: extracts.read(spec).collect() for spec in EXTRACT_NAMES}
@@ -85,11 +96,15 @@ def test_the_nightly_report_equals_sql_over_the_enlarged_staging(spark, tmp_path
         added = warehouse.read(feed.staging).where(unprocessed).collect()
         tables[feed.staging] += [row for row in added if feed is not TERMINALS or row.file_date not in incomplete]
 
-    expected = run_sql(write_tables(tmp_path / "enlarged", tables), f"SELECT * REPLACE (DATE '2024-04-01' AS report_dt) FROM ({sql})")
+    expected = run_sql(
+        write_tables(tmp_path / "enlarged", tables), f"SELECT * REPLACE (DATE '2024-04-01' AS report_dt) FROM ({sql})"
+    )
     assert_same_rows(query(spark, medium_data).drop("id").toArrow(), expected)
 
 
-def test_the_command_line_runs_the_steps_and_reports_failed_files(spark, tmp_path, source, warehouse, capsys, monkeypatch):
+def test_the_command_line_runs_the_steps_and_reports_failed_files(
+    spark, tmp_path, source, warehouse, capsys, monkeypatch
+):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     drop = write_files(tmp_path / "drop", files_of(march(1)) | {"transactions_09032024.txt": ""})
     inputs = ["--drop-folder", drop, "--source", source.folder]

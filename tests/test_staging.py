@@ -13,7 +13,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.conftest import Stop
-from tests.samples import HEADER, TERMINAL_HEADER, at, bag, march, operation, raw_workbook, text_file, workbook, write_files
+from tests.samples import (
+    HEADER,
+    TERMINAL_HEADER,
+    at,
+    bag,
+    march,
+    operation,
+    raw_workbook,
+    text_file,
+    workbook,
+    write_files,
+)
 from tillguard import schemas
 from tillguard.errors import DataQualityError
 from tillguard.plans.staging import stage_files, staged_workbook_rows
@@ -32,7 +43,9 @@ TEXT_CASES = {
     "late header": (f"\ufeff\n\r\n{HEADER}\n{LINE}\n\n", [ROW]),
     "reordered": ("terminal;transaction_date\nT9;2024-03-10 02:30:00", [(None, at(10, "02:30"), *BLANK[:4], "T9")]),
     "quoted": ('"amount";"transaction_date";"oper_type"\n"a;""б""";"";"""";', "more fields"),
-    "quoted/whole": ('"amount";"transaction_date";"oper_type"\n"a;""б""";"";""""', [(None, None, 'a;"б"', None, '"', None, None)]),
+    "quoted/whole": (
+        '"amount";"transaction_date";"oper_type"\n"a;""б""";"";""""', [(None, None, 'a;"б"', None, '"', None, None)]
+    ),
     "inner quote": (f'{HEADER}\n5" disk;;\\N;#', [('5" disk', None, "\\N", "#", None, None, None)]),
     "long field": (f'{HEADER}\n"' + '"";' * 30_000 + '"', [('";' * 30_000, *BLANK[1:])]),
     "short lines": (f"{HEADER}\n1\n;;;\n ", [("1", *BLANK[1:]), BLANK, (" ", *BLANK[1:])]),
@@ -52,7 +65,14 @@ TEXT_CASES = {
     **{
         f"bad time {number}": (f"{HEADER}\n{LINE}\n1;{time}", "real time")
         for number, time in enumerate(
-            ["2023-02-29 10:00:00", "2024-03-01 24:00:00", "2024-03-01 10:00:60", "2024-03-01", " 2024-03-01 10:00:00", " "]
+            [
+                "2023-02-29 10:00:00",
+                "2024-03-01 24:00:00",
+                "2024-03-01 10:00:60",
+                "2024-03-01",
+                " 2024-03-01 10:00:00",
+                " ",
+            ]
         )
     },
 }
@@ -63,11 +83,15 @@ RICH_SHEET = """<row><c t="s"><v>1</v></c><c t="s"><v>0</v></c></row>
     <row><c t="s"><v>3</v></c><c s="1"/></row><row><c><v>1.23456789E9</v></c></row>"""
 BLACKLIST_CASES = {
     "mixed": (
-        workbook([["date", None, "passport"], [45352, None, "0012 3"], [], ["2024-03-02"], [None, "stray"], [None, 1, 12.0]]),
+        workbook(
+            [["date", None, "passport"], [45352, None, "0012 3"], [], ["2024-03-02"], [None, "stray"], [None, 1, 12.0]]
+        ),
         [("0012 3", march(1)), (None, march(2)), ("12", None)],
     ),
     "formatted": (raw_workbook(RICH_SHEET, RICH_STRINGS), [(" a\r&", march(1)), ("1234567890", None)]),
-    "far dates": (workbook([["date", "passport"], [0], ["9999-12-31"]]), [(None, date(1899, 12, 30)), (None, date.max)]),
+    "far dates": (
+        workbook([["date", "passport"], [0], ["9999-12-31"]]), [(None, date(1899, 12, 30)), (None, date.max)]
+    ),
     "only header": (workbook([["passport", "date"]]), []),
     "no rows": (workbook([]), "row 1"),
     "header in row two": (workbook([[], ["date", "passport"]]), "row 1"),
@@ -92,7 +116,9 @@ def terminals_file(*identifiers) -> bytes:
     return workbook([TERMINAL_HEADER, *([identifier, "POS", "North", "Main Street"] for identifier in identifiers)])
 
 
-@pytest.mark.parametrize("feed, cases", [(TRANSACTIONS, TEXT_CASES), (BLACKLIST, BLACKLIST_CASES)], ids=["text", "workbooks"])
+@pytest.mark.parametrize(
+    "feed, cases", [(TRANSACTIONS, TEXT_CASES), (BLACKLIST, BLACKLIST_CASES)], ids=["text", "workbooks"]
+)
 def test_each_file_loads_whole_or_fails_with_a_reason(warehouse, drop, feed, cases):
     cases = {f"{folder}/{feed.name}_01032024.{feed.extension}": case for folder, case in cases.items()}
     result = stage_files(warehouse, drop({path: content for path, (content, _) in cases.items()}), [feed])
@@ -104,7 +130,8 @@ def test_each_file_loads_whole_or_fails_with_a_reason(warehouse, drop, feed, cas
         if isinstance(expected, str):
             assert expected in (outcomes[path].reason or "") and not outcomes[path].loaded and not rows, path
         else:
-            assert (rows, outcomes[path].row_count, outcomes[path].reason) == (Counter(expected), len(expected), None), path
+            assert rows == Counter(expected), path
+            assert outcomes[path].row_count == len(expected) and outcomes[path].reason is None, path
 
 
 def test_a_large_file_is_read_by_several_tasks(spark, warehouse, drop):
@@ -120,7 +147,12 @@ def test_a_large_file_is_read_by_several_tasks(spark, warehouse, drop):
 
 
 def test_a_folder_without_feed_files_is_no_error(warehouse, drop):
-    strays = ["Transactions_01032024.txt", "transactions_01032024.txt.tmp", "~$terminals_01032024.xlsx", "transactions_31022024.txt"]
+    strays = [
+        "Transactions_01032024.txt",
+        "transactions_01032024.txt.tmp",
+        "~$terminals_01032024.xlsx",
+        "transactions_31022024.txt",
+    ]
     result = stage_files(warehouse, drop(dict.fromkeys(strays, HEADER)))
     assert result.succeeded and result.outcomes.isEmpty() and warehouse.read(schemas.LOAD_LEDGER).isEmpty()
 
@@ -152,7 +184,9 @@ def test_a_snapshot_is_held_back_until_all_its_workbooks_load(warehouse, drop):
     assert bag(warehouse.read(TERMINALS.staging), "terminal_id") == {"a1": 1, "a2": 1, "b2": 1}
 
 
-@pytest.mark.parametrize("table", [schemas.STG_TRANSACTIONS, schemas.FILE_OUTCOMES, schemas.LOAD_LEDGER], ids=lambda spec: spec.name)
+@pytest.mark.parametrize(
+    "table", [schemas.STG_TRANSACTIONS, schemas.FILE_OUTCOMES, schemas.LOAD_LEDGER], ids=lambda spec: spec.name
+)
 def test_a_stopped_run_resumes_and_only_failed_files_are_tried_again(warehouse, drop, stop_before_commit, table):
     good, bad = "a/transactions_01032024.txt", "a/transactions_02032024.txt"
     folder = drop({good: f"{HEADER}\n{LINE}", bad: "nonsense"})
@@ -164,7 +198,9 @@ def test_a_stopped_run_resumes_and_only_failed_files_are_tried_again(warehouse,
 
     ledger = warehouse.read(schemas.LOAD_LEDGER)
     assert bag(warehouse.read(schemas.STG_TRANSACTIONS), "file_path") == {good: 1}
-    assert bag(ledger, "file_name", "processed_flg", "backup_path") == {(good, True, f"archive/{good}.backup"): 1, (bad, False, None): 2}
+    assert bag(ledger, "file_name", "processed_flg", "backup_path") == {
+        (good, True, f"archive/{good}.backup"): 1, (bad, False, None): 2
+    }
     assert len(bag(ledger.where("load_dt IS NOT NULL"), "id")) == 3
     archived = {path: path.read_text() for path in Path(warehouse.location, "archive").rglob("*.backup")}
     assert archived == {Path(warehouse.location, f"archive/{good}.backup"): f"{HEADER}\n{LINE}"}
@@ -184,7 +220,9 @@ def read_with_the_standard_library(data_dir: str) -> Counter:
         name = re.fullmatch(r"(?:.*/)?transactions_(\d{8})\.txt", file["file_path"])
         try:
             day = datetime.strptime(name[1], "%d%m%Y").date()
-            header, *lines = csv.reader(filter(None, file["file_bytes"].decode("utf-8-sig").splitlines()), delimiter=";")
+            header, *lines = csv.reader(
+                filter(None, file["file_bytes"].decode("utf-8-sig").splitlines()), delimiter=";"
+            )
             records = [{column: text or None for column, text in zip(header, line)} for line in lines]
             for record in (record for record in records if record.get("transaction_date")):
                 text = re.fullmatch(r".{10} .{8}", record["transaction_date"])[0]
@@ -197,7 +235,9 @@ def read_with_the_standard_library(data_dir: str) -> Counter:
     return rows
 
 
-@pytest.mark.parametrize("query", [ingestion.stage_transaction_files, streams.stream_transaction_files], ids=["batch", "stream"])
+@pytest.mark.parametrize(
+    "query", [ingestion.stage_transaction_files, streams.stream_transaction_files], ids=["batch", "stream"]
+)
 def test_the_supplied_text_files_read_as_with_the_standard_library(spark, medium_data, query):
     expected = read_with_the_standard_library(medium_data)
     assert expected and bag(query(spark, medium_data)) == expected
@@ -205,11 +245,14 @@ def test_the_supplied_text_files_read_as_with_the_standard_library(spark, medium
 
 def test_outcomes_ledger_and_staged_rows_of_the_supplied_files_agree(spark, medium_data):
     outcomes = {row.file_path: row for row in ingestion.stage_all_feeds(spark, medium_data).collect()}
-    stages = (ingestion.stage_transaction_files, ingestion.stage_terminal_workbooks, ingestion.stage_blacklist_workbooks)
+    stages = (
+        ingestion.stage_transaction_files, ingestion.stage_terminal_workbooks, ingestion.stage_blacklist_workbooks
+    )
     staged = sum((bag(stage(spark, medium_data), "file_path") for stage in stages), Counter())
     assert staged == {path: row.row_count for path, row in outcomes.items() if row.row_count}
 
-    before, after = spark.read.parquet(f"{medium_data}/load_ledger.parquet"), ingestion.resume_file_ingestion(spark, medium_data)
+    before = spark.read.parquet(f"{medium_data}/load_ledger.parquet")
+    after = ingestion.resume_file_ingestion(spark, medium_data)
     processed = bag(before.where("processed_flg"), "file_name")
     assert before.exceptAll(after).isEmpty() and len(bag(after, "id")) == after.count()
     assert bag(after.exceptAll(before), "file_name", "processed_flg") == {

@@ -27,7 +27,9 @@ def inbox(spark, tmp_path) -> Inbox:
     return Inbox(spark, str(tmp_path / "inbox"))
 
 
-def test_all_monitors_on_one_stream_that_is_stopped_in_every_batch(spark, warehouse, inbox, awkward_data, stop_before_commit):
+def test_all_monitors_on_one_stream_that_is_stopped_in_every_batch(
+    spark, warehouse, inbox, awkward_data, stop_before_commit
+):
     extracts = Extracts(spark, awkward_data)
     bank = extracts.reusable_bank()
     watching = [
@@ -61,7 +63,8 @@ def test_all_monitors_on_one_stream_that_is_stopped_in_every_batch(spark, wareho
         (live_report(warehouse), rules_sql.REPORTABLE_HITS),
     ):
         assert_same_rows(stored.toArrow(), run_sql(awkward_data, sql))
-    assert warehouse.read(STG_TRANSACTIONS.quarantine).count() == extracts.transactions.where("transaction_id IS NULL").count()
+    keyless = extracts.transactions.where("transaction_id IS NULL")
+    assert warehouse.read(STG_TRANSACTIONS.quarantine).count() == keyless.count()
 
 
 def test_a_running_stream_withdraws_an_alert_when_a_late_row_breaks_its_chain(spark, warehouse, inbox):
@@ -96,7 +99,10 @@ def test_decline_rates_count_each_message_once_across_a_stop(spark, warehouse, i
 
 def test_each_arriving_file_is_attempted_once(spark, tmp_path, warehouse, stop_before_commit):
     arrivals = [
-        {"a b/transactions_02032024.txt": text_file([operation(1, at(2, "10:00"))]), "transactions_03032024.txt": "nonsense"},
+        {
+            "a b/transactions_02032024.txt": text_file([operation(1, at(2, "10:00"))]),
+            "transactions_03032024.txt": "nonsense",
+        },
         {"a b/transactions_01032024.txt": text_file([operation(2, at(1, "10:00"))]), "transactions_04032024.txt": ""},
     ]
     for files in arrivals:

@@ -77,7 +77,9 @@ def test_rows_written_by_a_stopped_job_stay_invisible(spark, warehouse, stop_bef
 
 def test_a_strict_warehouse_keeps_the_findings_and_nothing_else(spark, warehouse):
     with pytest.raises(DataQualityError, match="other"):
-        replace(warehouse, strict=True).write(Write(OTHER, notes(spark, "bad"), is_finding=True), Write(NOTES, notes(spark, "a")))
+        replace(warehouse, strict=True).write(
+            Write(OTHER, notes(spark, "bad"), is_finding=True), Write(NOTES, notes(spark, "a"))
+        )
     assert (warehouse.read(OTHER).count(), warehouse.read(NOTES).count()) == (1, 0)
 
 
@@ -102,7 +104,8 @@ def test_a_keyed_table_shows_the_latest_state_before_and_after_compaction(spark,
 
 
 def test_scratch_tables_go_to_the_shared_folder_and_a_cluster_must_name_one(spark):
-    assert scratch.shared_folder(spark).removeprefix("file:") in scratch.materialize(spark.range(3), "x").inputFiles()[0]
+    stored = scratch.materialize(spark.range(3), "numbers")
+    assert scratch.shared_folder(spark).removeprefix("file:") in stored.inputFiles()[0]
     cluster = MagicMock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
     with pytest.raises(TillguardError, match="spark.checkpoint.dir"):

@@ -13,16 +13,26 @@ from tillguard.functions.times import epoch_micros
 from tillguard.operators.timelines import Predecessors, RecentCounts, RunningTotal, Timelines
 from tillguard.schemas import TableSpec
 
-EVENTS = TableSpec("events", {"transaction_id": "string", "key": "string", "time": "timestamp_ntz", "city": "string", "size": "bigint"})
+EVENTS = TableSpec(
+    "events", {"transaction_id": "string", "key": "string", "time": "timestamp_ntz", "city": "string", "size": "bigint"}
+)
 EPOCH = datetime(1970, 1, 1)
 
 seconds = st.integers(-12, 12)
-event = st.tuples(st.sampled_from(["busy"] * 5 + ["calm", None]), seconds | seconds | st.none(), st.sampled_from(["X", "Y", None]), st.integers(1, 3))
+event = st.tuples(
+    st.sampled_from(["busy"] * 5 + ["calm", None]),
+    seconds | seconds | st.none(),
+    st.sampled_from(["X", "Y", None]),
+    st.integers(1, 3),
+)
 few_examples = settings(max_examples=15, deadline=None, derandomize=True, database=None, phases=[Phase.generate])
 
 
 def annotated(spark, events, cuts, *measures) -> list:
-    rows = [(f"{n:03d}", key, None if at is None else EPOCH + timedelta(seconds=at), *rest) for n, (key, at, *rest) in enumerate(events)]
+    rows = [
+        (f"{n:03d}", key, None if at is None else EPOCH + timedelta(seconds=at), *rest)
+        for n, (key, at, *rest) in enumerate(events)
+    ]
     timelines = Timelines("key", "time", ("busy",), tuple(sorted(cut * 1e6 for cut in cuts)))
     found = timelines.annotate(frame(spark, EVENTS, rows), *measures, keep_unplaced=True).collect()
     assert sorted(row.transaction_id for row in found) == [row[0] for row in rows]
@@ -38,12 +48,19 @@ def timeline_of(row, rows) -> list:
 @given(st.lists(event, min_size=25, max_size=50), st.sets(seconds, min_size=1, max_size=12), st.integers(0, 9))
 def test_recent_counts(spark, events, cuts, span):
     reach = timedelta(seconds=span)
-    measures = RecentCounts({"near": reach}, simultaneous=True), RecentCounts({"away": reach}, differing_in="city", weight="size")
+    measures = (
+        RecentCounts({"near": reach}, simultaneous=True),
+        RecentCounts({"away": reach}, differing_in="city", weight="size"),
+    )
     rows = annotated(spark, events, cuts, *measures)
     for row in rows:
         if row.key and row.time:
             recent = [other for other in timeline_of(row, rows) if row.time - reach <= other.time <= row.time]
-            away = [other.size for other in recent if other.time < row.time and row.city and other.city not in (row.city, None)]
+            away = [
+                other.size
+                for other in recent
+                if other.time < row.time and row.city and other.city not in (row.city, None)
+            ]
             assert (row.near, row.away) == (len(recent), sum(away))
         else:
             assert (row.near, row.away) == (None, None)
@@ -52,7 +69,11 @@ def test_recent_counts(spark, events, cuts, span):
 @few_examples
 @given(st.lists(event, min_size=25, max_size=50), st.sets(seconds, min_size=1, max_size=20))
 def test_predecessors_and_running_totals_beside_another_measure(spark, events, cuts):
-    measures = Predecessors(["transaction_id", "city"], 3), RunningTotal("total", "size"), RecentCounts({"near": timedelta(seconds=5)})
+    measures = (
+        Predecessors(["transaction_id", "city"], 3),
+        RunningTotal("total", "size"),
+        RecentCounts({"near": timedelta(seconds=5)}),
+    )
     rows = annotated(spark, events, cuts, *measures)
     for row in (row for row in rows if row.key and row.time):
         timeline = timeline_of(row, rows)
