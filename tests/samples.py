@@ -242,6 +242,8 @@ def awkward_tables(seed: int = 7) -> dict[TableSpec, list[tuple]]:
                 (identifier, time, written(amount), card, kind, result, dice.choice(terminals), delivered)
             )
 
+    crowd = [(f"c{n}", at(17, "01:55"), row[2], "K0", *row[4:]) for n, row in enumerate(transactions[:80])]
+
     snapshots, places = [], {name: dice.choice(cities) for name in terminals[1:]}
     for day in days[1:4] + days[5:]:
         for name in places:
@@ -267,7 +269,7 @@ def awkward_tables(seed: int = 7) -> dict[TableSpec, list[tuple]]:
         "x",
     ]
     return {
-        schemas.STG_TRANSACTIONS: spoil(transactions, 7) + transactions[5:6] * 150,
+        schemas.STG_TRANSACTIONS: spoil(transactions, 7) + transactions[5:6] * 150 + crowd,
         schemas.STG_TERMINAL_SNAPSHOTS: [*spoil(snapshots, 4), terminal(None, "Север", 19)],
         schemas.STG_BLACKLIST: spoil(
             [(dice.choice(passports[:5] + ["Q"]), dice.choice(days), dice.choice(days)) for _ in range(12)], 2

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -21,19 +22,28 @@ EPOCH = datetime(1970, 1, 1)
 seconds = st.integers(-12, 12)
 event = st.tuples(
     st.sampled_from(["busy"] * 5 + ["calm", None]),
-    seconds | seconds | st.none(),
+    seconds | st.sampled_from([0, 0, 0, None]),
     st.sampled_from(["X", "Y", None]),
     st.integers(1, 3),
 )
+event_lists = st.lists(event, min_size=25, max_size=50)
+time_cuts = st.sets(seconds, min_size=1, max_size=20)
+cuts_at_second_zero = st.just(()) | st.sets(st.integers(0, 30), min_size=1, max_size=5)
 few_examples = settings(max_examples=15, deadline=None, derandomize=True, database=None, phases=[Phase.generate])
 
 
-def annotated(spark, events, cuts, *measures) -> list:
+def annotated(spark, events, cuts, tie_cuts, *measures) -> list:
     rows = [
         (f"{n:03d}", key, None if at is None else EPOCH + timedelta(seconds=at), *rest)
         for n, (key, at, *rest) in enumerate(events)
     ]
-    timelines = Timelines("key", "time", ("busy",), tuple(sorted(cut * 1e6 for cut in cuts)))
+    timelines = Timelines(
+        "key",
+        "time",
+        busy_keys=("busy",),
+        cuts=tuple(sorted(cut * 1e6 for cut in cuts)),
+        tie_cuts=tuple((0, f"{number:03d}") for number in tie_cuts),
+    )
     found = timelines.annotate(frame(spark, EVENTS, rows), *measures, keep_unplaced=True).collect()
     assert sorted(row.transaction_id for row in found) == [row[0] for row in rows]
     return found
@@ -45,14 +55,14 @@ def timeline_of(row, rows) -> list:
 
 
 @few_examples
-@given(st.lists(event, min_size=25, max_size=50), st.sets(seconds, min_size=1, max_size=12), st.integers(0, 9))
-def test_recent_counts(spark, events, cuts, span):
+@given(event_lists, time_cuts, cuts_at_second_zero, st.integers(0, 9))
+def test_recent_counts(spark, events, cuts, tie_cuts, span):
     reach = timedelta(seconds=span)
     measures = (
         RecentCounts({"near": reach}, simultaneous=True),
         RecentCounts({"away": reach}, differing_in="city", weight="size"),
     )
-    rows = annotated(spark, events, cuts, *measures)
+    rows = annotated(spark, events, cuts, tie_cuts, *measures)
     for row in rows:
         if row.key and row.time:
             recent = [other for other in timeline_of(row, rows) if row.time - reach <= other.time <= row.time]
@@ -67,14 +77,14 @@ def test_recent_counts(spark, events, cuts, span):
 
 
 @few_examples
-@given(st.lists(event, min_size=25, max_size=50), st.sets(seconds, min_size=1, max_size=20))
-def test_predecessors_and_running_totals_beside_another_measure(spark, events, cuts):
+@given(event_lists, time_cuts, cuts_at_second_zero)
+def test_predecessors_and_running_totals_beside_another_measure(spark, events, cuts, tie_cuts):
     measures = (
         Predecessors(["transaction_id", "city"], 3),
         RunningTotal("total", "size"),
         RecentCounts({"near": timedelta(seconds=5)}),
     )
-    rows = annotated(spark, events, cuts, *measures)
+    rows = annotated(spark, events, cuts, tie_cuts, *measures)
     for row in (row for row in rows if row.key and row.time):
         timeline = timeline_of(row, rows)
         before = timeline[: timeline.index(row)]
@@ -84,17 +94,19 @@ def test_predecessors_and_running_totals_beside_another_measure(spark, events, c
             assert (row[f"transaction_id_back_{steps}"], row[f"city_back_{steps}"]) == expected
 
 
-def test_a_hot_key_is_cut_evenly_even_if_its_rows_fall_within_one_second(spark):
+@pytest.mark.parametrize("pause", ["60", "0.00001", "0"], ids=["over weeks", "within a second", "in one instant"])
+def test_a_hot_key_is_cut_evenly(spark, pause):
     rows = spark.range(60_000).selectExpr(
+        "string(id) AS transaction_id",
         "if(id % 3 = 0, 'hot', string(id % 500)) AS key",
-        "TIMESTAMP_NTZ'2024-03-01 00:00:00' + INTERVAL '0.00001' SECOND * id AS time",
+        f"TIMESTAMP_NTZ'2024-03-01 00:00:00' + INTERVAL '{pause}' SECOND * id AS time",
     )
     timelines = Timelines.fit(rows, "key", "time", slice_rows=1000)
     sliced = timelines.with_slice(rows.withColumn("_at", epoch_micros("time")), "slice")
-    assert timelines.busy_keys == ("hot",) and not timelines.crowded
+    assert timelines.busy_keys == ("hot",) and bool(timelines.tie_cuts) == (pause == "0")
     assert sliced.groupBy("key", "slice").count().agg(F.max("count")).first()[0] < 2500
 
 
 def test_many_copies_of_one_row_are_noticed(spark):
-    rows = spark.range(10_000).selectExpr("'hot' AS key", "TIMESTAMP_NTZ'2024-03-01 00:00:00' AS time")
-    assert Timelines.fit(rows, "key", "time", slice_rows=1000).crowded
+    copy = ("'hot' AS key", "'1' AS transaction_id", "TIMESTAMP_NTZ'2024-03-01 00:00:00' AS time")
+    assert Timelines.fit(spark.range(10_000).selectExpr(*copy), "key", "time", slice_rows=1000).tie_cuts

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,7 +62,11 @@ def busy_periods(
 
 def sessions(facts: DataFrame, timelines: Timelines, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Each card's runs of two or more facts in which none comes more than ``gap`` after the one before."""
-    linked = timelines.annotate(facts, Predecessors(("transaction_date",)))
+    return timelines.apart(facts, partial(_sessions, gap=gap))
+
+
+def _sessions(facts: DataFrame, timelines: Timelines, gap: timedelta) -> DataFrame:
+    linked = timelines.annotate(facts, Predecessors(["transaction_date"], reach=gap))
     opens = F.when(within(previous("transaction_date"), "transaction_date", gap), 0).otherwise(1)
     return (
         timelines.annotate(linked.withColumn("opens", opens), RunningTotal("session", "opens"))

@@ -133,5 +133,5 @@ def passport_histories(report: DataFrame, staged_blacklist: DataFrame, first_day
     """A stored report's rows for the passports delivered between two days, with each one's ``hit_number``."""
     wanted = staged_blacklist.where(F.col("file_date").between(first_day, last_day)).select("passport").distinct()
     rows = lookup(report, wanted, "passport", "left_semi").withColumn("one", F.lit(1))
-    numbering = RunningTotal("hit_number", "one", ties=("transaction_id", "rule_code"))
+    numbering = RunningTotal("hit_number", "one", then_by=["rule_code"])
     return Timelines.fit(report, "passport", "event_dt").annotate(rows, numbering).drop("one")

@@ -9,11 +9,13 @@ slices of about equal size; ordinary keys stay whole. A slice learns what came b
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import pairwise
 from typing import Protocol
 
 from pyspark.ml.feature import Bucketizer
@@ -51,19 +53,23 @@ class Timelines:
     """Where the timelines of ``key`` are cut. The cuts decide how work is spread, never the result.
 
     Attributes:
+        tie: the text column that orders rows of equal time.
         busy_keys: the keys that are cut.
         cuts: ascending times, in microseconds, at which a new slice starts.
-        crowded: a single instant holds more than a slice's worth of rows. An instant is never cut.
+        tie_cuts: further cuts, each a time and a ``tie``, inside instants that hold more than a slice's rows.
     """
 
     key: str
     time: str
+    tie: str = "transaction_id"
     busy_keys: tuple[str, ...] = ()
     cuts: tuple[float, ...] = ()
-    crowded: bool = False
+    tie_cuts: tuple[tuple[int, str], ...] = ()
 
     @classmethod
-    def fit(cls, rows: DataFrame, key: str, time: str, slice_rows: int | None = None) -> Timelines:
+    def fit(
+        cls, rows: DataFrame, key: str, time: str, tie: str = "transaction_id", slice_rows: int | None = None
+    ) -> Timelines:
         """Find the busy keys and their cuts from a sample of about ``MAX_SLICES * SAMPLES_PER_SLICE`` rows at most.
 
         ``rows`` is scanned twice, so it should be a stored table with the spread of the rows to be measured.
@@ -71,14 +77,17 @@ class Timelines:
         total = rows.count()
         slice_rows = max(slice_rows or MIN_SLICE_ROWS, total // MAX_SLICES)
         if total < BUSY_SLICES * slice_rows:
-            return cls(key, time)
+            return cls(key, time, tie)
         per_slice = min(SAMPLES_PER_SLICE, slice_rows)
-        sample = rows.sample(per_slice / slice_rows, seed=0).select(key, epoch_micros(time).alias("_at")).dropna()
-        points = sample.collect()
-        sampled = Counter(value for value, _ in points)
-        busy = {value for value, seen in sampled.items() if seen >= BUSY_SLICES * per_slice}
-        cuts = sorted(float(at) for value, at in points if value in busy)[per_slice::per_slice]
-        return cls(key, time, tuple(sorted(busy)), tuple(sorted(set(cuts))), crowded=len(set(cuts)) < len(cuts))
+        place = (key, epoch_micros(time).alias("_at"), F.coalesce(tie, F.lit("")).alias(tie))
+        sample = rows.sample(per_slice / slice_rows, seed=0).select(*place).dropna().collect()
+
+        seen = Counter(row[key] for row in sample)
+        busy = {value for value in seen if seen[value] >= BUSY_SLICES * per_slice}
+        starts = sorted((row["_at"], row[tie]) for row in sample if row[key] in busy)[per_slice::per_slice]
+        cuts = {float(at) for at, _ in starts}
+        tie_cuts = {start for before, start in pairwise(starts) if start[0] == before[0]}
+        return cls(key, time, tie, tuple(sorted(busy)), tuple(sorted(cuts)), tuple(sorted(tie_cuts)))
 
     def annotate(self, rows: DataFrame, *measures: Measure, keep_unplaced: bool = False) -> DataFrame:
         """Add the measures' columns to ``rows``, with one shuffle of them for all measures together.
@@ -93,7 +102,7 @@ class Timelines:
         if self.busy_keys:
             frame = self._with_past(frame, sliced.where(placed & self._is_busy()), measures)
         if keep_unplaced:
-            anywhere = -1 - F.pmod(F.hash(*rows.columns[:2]), F.lit(MAX_SLICES))
+            anywhere = -1 - F.pmod(F.hash(self.tie, self.time), F.lit(MAX_SLICES))
             frame = frame.withColumn("_slice", F.when(F.col("_is_own") & ~placed, anywhere).otherwise(F.col("_slice")))
         if self.busy_keys:
             # Rows that are already partitioned by the key alone would satisfy the windows, and stay together.
@@ -106,20 +115,34 @@ class Timelines:
         }
         return frame.withColumns(results).where("_is_own").selectExpr(*rows.columns, *results)
 
-    def with_slice(self, rows: DataFrame, name: str, offset: timedelta = timedelta(0)) -> DataFrame:
-        """Add the number of the slice in which the row's time, moved on by ``offset``, falls."""
+    def apart(self, rows: DataFrame, per_key: Callable[[DataFrame, Timelines], DataFrame]) -> DataFrame:
+        """Run a calculation of several steps on the busy and the ordinary keys separately.
+
+        The ordinary keys then keep one partitioning throughout, and only the busy ones are shuffled at each step.
+        """
+        if not self.busy_keys:
+            return per_key(rows, self)
+        ordinary = per_key(rows.where(~self._is_busy()), Timelines(self.key, self.time, self.tie))
+        return ordinary.unionByName(per_key(rows.where(self._is_busy()), self))
+
+    def with_slice(self, rows: DataFrame, name: str, offset: timedelta | None = None) -> DataFrame:
+        """Add the number of the row's own slice, or of the last one that starts by the row's time plus ``offset``."""
         if not self.busy_keys:
             return rows.withColumn(name, F.lit(0))
+        at = F.col("_at") + micros(offset or timedelta(0))
+        position = F.coalesce(F.when(self._is_busy(), at.cast("double")), F.lit(-math.inf))
         search = Bucketizer(splits=[-math.inf, *self.cuts, math.inf], inputCol="_position", outputCol=name)
-        position = F.when(self._is_busy(), F.expr(f"double(_at + {micros(offset)})"))
-        found = search.transform(rows.withColumn("_position", F.coalesce(position, F.lit(-math.inf))))
-        return found.withColumn(name, F.col(name).cast("int")).drop("_position")
+        number = F.col(name).cast("int")
+        if self.tie_cuts:
+            tie = F.col(self.tie) if offset is None else F.lit(None)
+            number += F.when(self._is_busy(), self._tie_cuts_passed(at, tie)).otherwise(0)
+        return search.transform(rows.withColumn("_position", position)).withColumn(name, number).drop("_position")
 
     def _with_past(self, frame: DataFrame, busy: DataFrame, measures: Sequence[Measure]) -> DataFrame:
         """Add to each slice the rows, not its own, that stand for the slices before it."""
         reaches = [measure.reach for measure in measures]
         two_slices = min((later - earlier for earlier, later in zip(self.cuts, self.cuts[2:])), default=math.inf)
-        if None not in reaches and micros(max(reaches)) < two_slices:
+        if None not in reaches and micros(max(reaches)) < two_slices and not self.tie_cuts:
             copies = self.with_slice(frame, "_last_slice", max(reaches)).selectExpr(
                 "*", "explode(sequence(_slice, _last_slice)) AS _copied_to"
             )
@@ -129,6 +152,12 @@ class Timelines:
             frame = frame.unionByName(stand_ins, allowMissingColumns=True)
         return frame
 
+    def _tie_cuts_passed(self, at: Column, tie: Column) -> Column:
+        """How many of the cuts inside instants lie at or before a place. A null ``tie`` is the end of its instant."""
+        listed = json.dumps([{"at": cut_at, "tie": cut_tie} for cut_at, cut_tie in self.tie_cuts])
+        cuts = F.from_json(F.lit(listed), "array<struct<at: bigint, tie: string>>")
+        return F.size(F.filter(cuts, lambda cut: (cut.at < at) | ((cut.at == at) & (tie.isNull() | (cut.tie <= tie)))))
+
     def _is_busy(self) -> Column:
         return F.col(self.key).isin(*self.busy_keys)
 
@@ -142,16 +171,16 @@ def previous(column: str, steps: int = 1) -> str:
 class Predecessors:
     """The ``values`` of the ``depth`` rows directly before each row; see :func:`previous`.
 
-    Rows of equal time are ordered by the ``ties`` columns. With a ``reach``, older predecessors may come out null.
+    Rows of equal time and tie are ordered by ``then_by``. With a ``reach``, older predecessors may come out null.
     """
 
     values: Sequence[str]
     depth: int = 1
-    ties: Sequence[str] = ("transaction_id",)
+    then_by: Sequence[str] = ()
     reach: timedelta | None = None
 
     def carried(self, busy: DataFrame, timelines: Timelines) -> DataFrame:
-        key, order = timelines.key, ["_at", *self.ties]
+        key, order = timelines.key, ["_at", timelines.tie, *self.then_by]
         from_end = Window.partitionBy(key, "_slice").orderBy(*map(F.desc_nulls_first, order))
         tails = (
             busy.withColumn("_from_end", F.row_number().over(from_end))
@@ -165,7 +194,7 @@ class Predecessors:
         return inherited.select(key, "_slice", F.inline("_tail"))
 
     def columns(self, timelines: Timelines, stands_in: Column) -> dict[str, Column]:
-        order = map(F.asc_nulls_last, ["_at", *self.ties])
+        order = map(F.asc_nulls_last, ["_at", timelines.tie, *self.then_by])
         window = Window.partitionBy(timelines.key, "_slice", F.coalesce(stands_in, F.lit(True))).orderBy(*order)
         return {
             previous(name, steps): F.lag(name, steps).over(window)
@@ -198,13 +227,15 @@ class RecentCounts:
 
     def carried(self, busy: DataFrame, timelines: Timelines) -> DataFrame:
         labels = [self.differing_in] if self.differing_in else []
+        # Where an instant is cut, its rows count in the earlier slices of that instant too.
+        from_first = timelines.with_slice(busy, "_first_slice", -timedelta.resolution)
         return (
-            timelines.with_slice(busy, "_last_slice", self.reach)
-            .where("_last_slice > _slice")
-            .groupBy(timelines.key, "_at", "_slice", "_last_slice", *labels)
+            timelines.with_slice(from_first, "_last_slice", self.reach)
+            .where("_last_slice > _first_slice")
+            .groupBy(timelines.key, "_at", "_first_slice", "_slice", "_last_slice", *labels)
             .agg(F.expr(f"sum({self.weight}) AS _carried"))
-            .withColumn("_slice", F.explode(F.expr("sequence(_slice + 1, _last_slice)")))
-            .drop("_last_slice")
+            .withColumn("_slice", F.expr("explode(array_remove(sequence(_first_slice, _last_slice), _slice))"))
+            .drop("_first_slice", "_last_slice")
         )
 
     def columns(self, timelines: Timelines, stands_in: Column) -> dict[str, Column]:
@@ -234,7 +265,7 @@ class RunningTotal:
 
     name: str
     value: str
-    ties: Sequence[str] = ("transaction_id",)
+    then_by: Sequence[str] = ()
     reach = None
 
     def carried(self, busy: DataFrame, timelines: Timelines) -> DataFrame:
@@ -244,7 +275,7 @@ class RunningTotal:
 
     def columns(self, timelines: Timelines, stands_in: Column) -> dict[str, Column]:
         # The carried total has no time, so it sorts before the slice's own rows.
-        order = [F.asc_nulls_first("_at"), *map(F.asc_nulls_last, self.ties)]
+        order = [F.asc_nulls_first("_at"), *map(F.asc_nulls_last, [timelines.tie, *self.then_by])]
         so_far = Window.partitionBy(timelines.key, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         value = F.when(stands_in.isNull(), F.col(self.value)).when(stands_in, F.col("_carried"))
         return {self.name: F.sum(value).over(so_far)}

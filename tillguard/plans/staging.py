@@ -81,7 +81,11 @@ def stage_files(
     """
     ledger = warehouse.read(schemas.LOAD_LEDGER)
     waiting = waiting_files(folder.listing() if listing is None else listing, ledger)
-    files = materialize(waiting.where(F.col("feed").isin([feed.name for feed in feeds])), "waiting-files")
+    wanted = waiting.where(F.col("feed").isin([feed.name for feed in feeds]))
+    files, found = materialize_and_measure(wanted, "waiting-files", files=F.count("*"))
+    if not found["files"]:
+        log.info("staging: no file is waiting")
+        return StageResult(warehouse.read(schemas.FILE_OUTCOMES).limit(0), 0, 0)
     last_id, *records = run_together(
         warehouse.spark, partial(highest_id, ledger), *(partial(_decode, feed, folder, files) for feed in feeds)
     )

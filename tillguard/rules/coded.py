@@ -93,8 +93,8 @@ def report_rows(bank: Bank, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFr
 
 
 def _with_copies(facts: DataFrame, timelines: Timelines) -> DataFrame:
-    """Add ``copies``. Identical facts are merged into one only where they would crowd an instant."""
-    if timelines.crowded:
+    """Add ``copies``. Identical facts are merged into one only if an instant is crowded, as no cut parts them."""
+    if timelines.tie_cuts:
         return facts.groupBy(*facts.columns).agg(F.count("*").alias("copies"))
     return facts.withColumn("copies", F.lit(1))
 
@@ -115,7 +115,7 @@ def _city_pairs() -> Column:
 
 def _previous_operation(settings: RuleSettings) -> Predecessors:
     # Facts may share an id here, so it takes more columns to order those of equal time.
-    return rule.chain_links(replace(settings, chain_length=2), ties=("transaction_id", "amount", "oper_result"))
+    return rule.chain_links(replace(settings, chain_length=2), then_by=("amount", "oper_result"))
 
 
 def _follows_larger_decline(settings: RuleSettings) -> Column:

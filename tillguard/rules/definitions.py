@@ -89,10 +89,10 @@ def uses_elsewhere(settings: RuleSettings, weight: str = "1") -> RecentCounts:
     return RecentCounts({"earlier_count": settings.city_window}, differing_in="city", weight=weight)
 
 
-def chain_links(settings: RuleSettings, ties: Sequence[str] = ("transaction_id",)) -> Predecessors:
+def chain_links(settings: RuleSettings, then_by: Sequence[str] = ()) -> Predecessors:
     """Measures what :func:`ends_chain` needs under these settings, or any with a shorter chain or time."""
     values = ("amount_value", "oper_result", "transaction_date")
-    return Predecessors(values, settings.chain_length - 1, ties, settings.probing_window)
+    return Predecessors(values, settings.chain_length - 1, then_by, settings.probing_window)
 
 
 def ends_chain(settings: RuleSettings) -> Column:
