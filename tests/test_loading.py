@@ -10,7 +10,7 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.conftest import Stop
 from tests.samples import at, bag, frame, march, operation, terminal
 from tillguard import schemas
-from tillguard.errors import DataQualityError, StaleSnapshotError
+from tillguard.errors import DataQualityError, PresetMismatchError, StaleSnapshotError
 from tillguard.operators.dimensions import CARDS
 from tillguard.plans import loading
 from tillguard.plans.presets import DOCUMENTED
@@ -95,6 +95,13 @@ def test_only_repeats_that_differ_from_the_kept_fact_are_quarantined(spark, ware
     }
 
 
+def test_a_fact_table_keeps_to_one_way_of_loading(spark, warehouse):
+    batch = Batch(frame(spark, STG_TRANSACTIONS, [operation(1, at(1, "10:00"))] * 2), "first")
+    assert loading.load_transactions(warehouse, batch, unique=False) == 2
+    with pytest.raises(PresetMismatchError):
+        loading.load_transactions(warehouse, batch, unique=True)
+
+
 def test_history_records_changes_deletions_and_returns(spark, warehouse):
     rows = [terminal("A", city, day) for day, city in ((1, "X"), (2, "X"), (2, "Y"), (2, "X"), (5, None), (9, "X"))]
     loading.rebuild_terminal_history(warehouse, snapshots(spark, *rows, terminal(None, "X", 7), terminal(None, "X", 8)))

@@ -9,6 +9,10 @@ class DataQualityError(TillguardError):
     """A strict run met a failed file or a row that breaks a constraint."""
 
 
+class PresetMismatchError(TillguardError):
+    """A warehouse that was loaded under one preset was to be loaded under the other."""
+
+
 class SchemaMismatchError(TillguardError):
     """A stored table was created with other columns than its specification declares."""
 

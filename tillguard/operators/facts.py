@@ -11,36 +11,30 @@ from tillguard.schemas import OPEN_END, TRANSACTION_COLUMNS
 TRANSACTION_DETAILS = [name for name in TRANSACTION_COLUMNS if name != "transaction_id"]
 
 
-def unique_facts(staged: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """One fact per transaction id that is not ``known``: its first row by delivery date, then by its other columns."""
-    facts = first_per_key(_as_facts(staged), ["transaction_id"], ["create_dt", *TRANSACTION_DETAILS])
-    return facts if known is None else facts.join(known, "transaction_id", "left_anti")
+def as_facts(staged: DataFrame) -> DataFrame:
+    """Every staged row that has an id, in the fact table's columns."""
+    return staged.where("transaction_id IS NOT NULL").selectExpr(*TRANSACTION_COLUMNS, "file_date AS create_dt")
+
+
+def unique_facts(staged: DataFrame) -> DataFrame:
+    """One fact per transaction id: its first row by delivery date, then by its other columns."""
+    return first_per_key(as_facts(staged), ["transaction_id"], ["create_dt", *TRANSACTION_DETAILS])
 
 
-def first_delivery_facts(staged: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """All rows of the earliest delivery of each transaction id that is not ``known``, repeats included."""
-    rows = _as_facts(staged)
-    seen_before = (
+def first_delivery_facts(staged: DataFrame) -> DataFrame:
+    """All rows of each transaction id's earliest delivery, repeats within that delivery included."""
+    rows = as_facts(staged)
+    redelivered = (
         rows.groupBy("transaction_id")
-        .agg(F.min("create_dt").alias("seen_dt"), F.max("create_dt").alias("last_dt"))
-        .where("seen_dt < last_dt")
-        .drop("last_dt")
+        .agg(F.min("create_dt").alias("first_dt"), F.max("create_dt").alias("last_dt"))
+        .where("first_dt < last_dt")
     )
-    if known is not None:
-        seen_before = seen_before.union(known.select("transaction_id", F.lit(None)))
-    return lookup(rows, seen_before, "transaction_id", "left_anti", F.expr("seen_dt IS NULL OR create_dt > seen_dt"))
+    return lookup(rows, redelivered, "transaction_id", "left_anti", F.expr("create_dt > first_dt"))
 
 
-def conflicting_repeats(staged: DataFrame, known: DataFrame) -> DataFrame:
-    """The staged rows that differ from the one fact of their id, be it a ``known`` one or a new one."""
-    ids = staged.select("transaction_id").union(known.select("transaction_id")).where("transaction_id IS NOT NULL")
-    repeated = ids.groupBy("transaction_id").count().where("count > 1")
-    repeats = lookup(staged, repeated, "transaction_id", "left_semi").hint("rebalance")
-    # Ordering by every column keeps them all in use, which lets both sides share one shuffle of the repeats.
-    order = dict.fromkeys(["file_date", *TRANSACTION_DETAILS, *staged.columns])
-    new = first_per_key(repeats, ["transaction_id"], list(order)).join(known, "transaction_id", "left_anti")
-    columns = list(TRANSACTION_COLUMNS)
-    return without_matches(repeats, new.select(*columns).union(known.select(*columns)), columns)
+def conflicting_repeats(staged: DataFrame, facts: DataFrame) -> DataFrame:
+    """The staged rows that have an id and equal none of the ``facts``."""
+    return without_matches(staged.where("transaction_id IS NOT NULL"), facts, list(TRANSACTION_COLUMNS))
 
 
 def blacklist_entries(staged: DataFrame) -> DataFrame:
@@ -50,7 +44,3 @@ def blacklist_entries(staged: DataFrame) -> DataFrame:
         .groupBy("passport", "entry_dt")
         .agg(F.min("file_date").alias("effective_from"), F.lit(OPEN_END).alias("effective_to"))
     )
-
-
-def _as_facts(staged: DataFrame) -> DataFrame:
-    return staged.where("transaction_id IS NOT NULL").selectExpr(*TRANSACTION_COLUMNS, "file_date AS create_dt")

@@ -16,12 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillguard import schemas
-from tillguard.errors import StaleSnapshotError
+from tillguard.errors import PresetMismatchError, StaleSnapshotError
 from tillguard.operators import history
 from tillguard.operators.constraints import overlong_values, violations
 from tillguard.operators.dimensions import DIMENSIONS, Dimension
-from tillguard.operators.facts import blacklist_entries, conflicting_repeats, first_delivery_facts, unique_facts
-from tillguard.operators.keys import union_all, without_matches
+from tillguard.operators.facts import (
+    as_facts,
+    blacklist_entries,
+    conflicting_repeats,
+    first_delivery_facts,
+    unique_facts,
+)
+from tillguard.operators.keys import lookup, union_all, without_matches
 from tillguard.plans.presets import Preset
 from tillguard.schemas import TableSpec
 from tillguard.scratch import materialize
@@ -47,6 +53,7 @@ VIOLATIONS = TableSpec(
 )
 
 _LAST_SNAPSHOT = "last_snapshot"
+_UNIQUE_FACTS = "unique_facts"
 
 
 def load_warehouse(warehouse: Warehouse, preset: Preset, staged: Source | None = None) -> dict[str, int]:
@@ -121,27 +128,38 @@ def snapshot_days(snapshots: DataFrame) -> tuple[date | None, date | None]:
     return tuple(snapshots.agg(F.min("file_date"), F.max("file_date")).first())
 
 
-def load_transactions(warehouse: Warehouse, batch: Batch, unique: bool = True, keep_conflicts: bool = True) -> int:
+def load_transactions(warehouse: Warehouse, batch: Batch, unique: bool = True) -> int:
     """Add the transactions whose id the fact table does not hold yet, and return how many rows that made.
 
+    Nearly every row is the only one of a new id, and goes straight to the table. Only the others are stored
+    aside, ranked and compared.
+
     Args:
         batch: whole deliveries, none older than those already loaded.
-        unique: keep one row per id. Otherwise all rows of an id's first delivery are kept.
-        keep_conflicts: with ``unique``, quarantine the repeats that differ from the kept row instead of
-            dropping them. Finding them takes two more scans of the batch.
+        unique: keep one row per id and quarantine the repeats that differ from it. Otherwise all rows of an
+            id's first delivery are kept.
     """
-    stored = warehouse.table(schemas.FACT_TRANSACTIONS)
-    known = stored.read().select(*schemas.TRANSACTION_COLUMNS if unique else ["transaction_id"])
+    stored, key = warehouse.table(schemas.FACT_TRANSACTIONS), "transaction_id"
+    if stored.notes.get(_UNIQUE_FACTS, unique) != unique:
+        raise PresetMismatchError(f"{stored.path} was loaded under the other preset")
+
+    # The stored facts are scanned once, and not shuffled at all if the batch's ids are few enough to broadcast.
+    known = stored.read().select(*schemas.TRANSACTION_COLUMNS, "create_dt")
     if stored.version:
-        # The stored facts are scanned once, and not shuffled at all if the batch's ids are few enough to broadcast.
-        delivered_again = known.join(batch.rows.select("transaction_id").distinct(), "transaction_id", "left_semi")
-        known = materialize(delivered_again if unique else delivered_again.distinct(), "known-transactions")
-    rejected = _keyless(batch.rows, "transaction_id")
-    if unique and keep_conflicts:
-        conflicts = conflicting_repeats(batch.rows, known).withColumn("reason", F.lit("conflicting_repeat"))
-        rejected = rejected.unionByName(conflicts)
-    new_facts = unique_facts if unique else first_delivery_facts
-    return _store(warehouse, stored.spec, new_facts(batch.rows, known), rejected, batch)
+        known = materialize(lookup(known, batch.rows.select(key).distinct(), key, "left_semi"), "known-facts")
+    known_ids = known.select(key).distinct()
+    occurrences = batch.rows.select(key).union(known_ids).groupBy(key).count()
+    odd_ids = materialize(occurrences.where(f"count > 1 OR {key} IS NULL"), "odd-ids")
+    odd = materialize(lookup(batch.rows, odd_ids, key, "left_semi", nulls_match=True), "odd-rows")
+
+    choose = unique_facts if unique else first_delivery_facts
+    chosen = choose(lookup(odd, known_ids, key, "left_anti"))
+    rejected = _keyless(odd, key)
+    if unique:
+        conflicts = conflicting_repeats(odd, chosen.unionByName(known))
+        rejected = rejected.unionByName(conflicts.withColumn("reason", F.lit("conflicting_repeat")))
+    new = as_facts(lookup(batch.rows, odd_ids, key, "left_anti")).unionByName(chosen)
+    return _store(warehouse, stored.spec, new, rejected, batch.noting({_UNIQUE_FACTS: unique}))
 
 
 def load_blacklist(warehouse: Warehouse, batch: Batch) -> int:
@@ -181,7 +199,7 @@ def _merged_until(warehouse: Warehouse) -> date:
 
 
 def _store_history(warehouse: Warehouse, versions: DataFrame, batch: Batch, last_day: date | None) -> int:
-    marked = replace(batch, notes={**batch.notes, _LAST_SNAPSHOT: str(last_day or date.min)})
+    marked = batch.noting({_LAST_SNAPSHOT: str(last_day or date.min)})
     rejected = history.rejected_snapshot_rows(batch.rows)
     return _store(warehouse, schemas.DIM_TERMINALS, versions, rejected, marked, WHOLE_TABLE)
 

@@ -16,7 +16,7 @@ import json
 import threading
 import uuid
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any, NamedTuple
 from urllib.parse import quote
@@ -65,6 +65,10 @@ class Batch:
     label: str
     notes: Mapping[str, Any] = field(default_factory=dict)
 
+    def noting(self, notes: Mapping[str, Any]) -> Batch:
+        """The same batch with further marks."""
+        return replace(self, notes={**self.notes, **notes})
+
 
 class _Commit(NamedTuple):
     number: int
