@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import csv
+import html
+import io
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from contextlib import suppress
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
+from zipfile import BadZipFile, ZipFile
 
 import pyarrow.parquet as pq
 import pytest
@@ -243,6 +247,48 @@ def test_the_supplied_text_files_read_as_with_the_standard_library(spark, medium
     assert expected and bag(query(spark, medium_data)) == expected
 
 
+def first_sheet_by_patterns(content: bytes) -> list[dict]:
+    """The rows of a workbook by header, read with regular expressions instead of an XML parser."""
+    package = ZipFile(io.BytesIO(content))
+
+    def find(pattern: str, part: str) -> list:
+        return re.findall(pattern, package.read(f"xl/{part}").decode(), re.DOTALL)
+
+    def plain(xml: str) -> str:
+        return html.unescape(re.sub("<[^>]*>", "", xml))
+
+    link = find(r'<sheet [^>]*r:id="(\w+)"', "workbook.xml")[0]
+    sheet = find(rf'Id="{link}"[^>]*Target="([^"]*)"', "_rels/workbook.xml.rels")[0]
+    strings = [plain(item) for item in find("<si>(.*?)</si>", "sharedStrings.xml")]
+    rows = defaultdict(dict)
+    for column, row, kind, xml in find(r'<c r="([A-Z])(\d+)"([^>/]*)>(.*?)</c>', sheet):
+        value = strings[int(plain(xml))] if 't="s"' in kind else plain(xml) if "t=" in kind else int(float(plain(xml)))
+        rows[row][column] = None if value == "" else value
+    header = rows.pop("1", {})
+    return [{name: cells.get(column) for column, name in header.items()} for cells in rows.values()]
+
+
+@pytest.mark.parametrize(
+    "query, feed",
+    [(ingestion.stage_terminal_workbooks, TERMINALS), (ingestion.stage_blacklist_workbooks, BLACKLIST)],
+    ids=["terminals", "blacklist"],
+)
+def test_the_supplied_workbooks_read_as_by_other_means(spark, medium_data, query, feed):
+    def typed(value, kind: str):
+        if value is None or kind == "string":
+            return None if value is None else str(value)
+        return date(1899, 12, 30) + timedelta(value) if isinstance(value, int) else date.fromisoformat(value)
+
+    expected = Counter()
+    for file in pq.read_table(f"{medium_data}/feed_files.parquet").to_pylist():
+        if re.search(rf"/{feed.name}_\d{{8}}\.xlsx$", file["file_path"]):
+            with suppress(BadZipFile, KeyError, ValueError):
+                rows = first_sheet_by_patterns(file["file_bytes"])
+                values = [[typed(row[name], kind) for name, kind in feed.columns.items()] for row in rows]
+                expected.update((file["file_path"], *row) for row in values)
+    assert expected and bag(query(spark, medium_data).drop("file_date", "is_latest")) == expected
+
+
 def test_outcomes_ledger_and_staged_rows_of_the_supplied_files_agree(spark, medium_data):
     outcomes = {row.file_path: row for row in ingestion.stage_all_feeds(spark, medium_data).collect()}
     stages = (
