@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from tests.comparison import assert_same_rows, run_sql
 from tests.samples import at, bag, frame, march, operation, text_file, write_files
 from tillguard import schemas
-from tillguard.plans.loading import INPUTS
+from tillguard.plans.loading import INPUTS, quarantine_counts
 from tillguard.queries import rules_sql, streams_sql, warehouse_sql
 from tillguard.queries.inputs import Extracts
 from tillguard.schemas import STG_TRANSACTIONS
@@ -63,8 +63,9 @@ def test_all_monitors_on_one_stream_that_is_stopped_in_every_batch(
         (live_report(warehouse), rules_sql.REPORTABLE_HITS),
     ):
         assert_same_rows(stored.toArrow(), run_sql(awkward_data, sql))
-    keyless = extracts.transactions.where("transaction_id IS NULL")
-    assert warehouse.read(STG_TRANSACTIONS.quarantine).count() == keyless.count()
+    feeds = tuple(INPUTS[table].name for table in LOADERS)
+    set_aside = run_sql(awkward_data, f"SELECT * FROM ({warehouse_sql.QUARANTINE_COUNTS}) WHERE table_name IN {feeds}")
+    assert_same_rows(quarantine_counts(warehouse).toArrow(), set_aside)
 
 
 def test_a_running_stream_withdraws_an_alert_when_a_late_row_breaks_its_chain(spark, warehouse, inbox):

@@ -1,7 +1,9 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from pathlib import Path
 from unittest.mock import MagicMock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from tests.samples import bag, frame
 from tillguard import schemas, scratch
 from tillguard.errors import DataQualityError, SchemaMismatchError, TillguardError
 from tillguard.schemas import TableSpec
+from tillguard.session import run_together
 from tillguard.sources import keyed
 from tillguard.sources.extracts import CatalogSource, JdbcSource, key_ranges
 from tillguard.sources.tables import Write
@@ -112,6 +115,17 @@ def test_scratch_tables_go_to_the_shared_folder_and_a_cluster_must_name_one(spar
         scratch.shared_folder(cluster)
 
 
+def test_a_step_removes_the_scratch_tables_that_it_made_and_no_others(spark):
+    def stored_file() -> Path:
+        return Path(urlparse(scratch.materialize(spark.range(3), "numbers").inputFiles()[0]).path)
+
+    earlier = stored_file()
+    with scratch.step_with_scratch():
+        own = run_together(spark, stored_file, stored_file)
+        assert all(path.exists() for path in own)
+    assert earlier.exists() and not any(path.exists() for path in own)
+
+
 @pytest.mark.parametrize("split_points", [[], ["m"], ["b", "m", "o'x"]])
 def test_key_ranges_select_every_row_once(spark, split_points):
     rows = notes(spark, None, "", "a", "b", "m", "o'x", "z")

@@ -30,7 +30,7 @@ from tillguard.operators.facts import (
 from tillguard.operators.keys import lookup, union_all, without_matches
 from tillguard.plans.presets import Preset
 from tillguard.schemas import TableSpec
-from tillguard.scratch import materialize
+from tillguard.scratch import materialize, step_with_scratch
 from tillguard.session import run_together
 from tillguard.sources.extracts import EXTRACT_NAMES, Source
 from tillguard.sources.feeds import FEEDS
@@ -115,12 +115,9 @@ def merge_terminal_snapshots(warehouse: Warehouse, batch: Batch) -> int:
         StaleSnapshotError: a snapshot is older than that. Only a rebuild can fit it in.
     """
     first_day, last_day = snapshot_days(batch.rows)
-    if first_day is None:
-        return 0
-    if first_day < (merged_until := _merged_until(warehouse)):
+    if first_day and first_day < (merged_until := _merged_until(warehouse)):
         raise StaleSnapshotError(f"the snapshot of {first_day} is older than the history, which runs to {merged_until}")
-    versions = history.extend_history(warehouse.read(schemas.DIM_TERMINALS), batch.rows, first_day)
-    return _store_history(warehouse, versions, batch, last_day)
+    return _merge(warehouse, batch, first_day, last_day)
 
 
 def snapshot_days(snapshots: DataFrame) -> tuple[date | None, date | None]:
@@ -128,6 +125,7 @@ def snapshot_days(snapshots: DataFrame) -> tuple[date | None, date | None]:
     return tuple(snapshots.agg(F.min("file_date"), F.max("file_date")).first())
 
 
+@step_with_scratch()
 def load_transactions(warehouse: Warehouse, batch: Batch, unique: bool = True) -> int:
     """Add the transactions whose id the fact table does not hold yet, and return how many rows that made.
 
@@ -187,10 +185,17 @@ def quarantine_counts(warehouse: Warehouse) -> DataFrame:
 
 def _merge_or_rebuild(warehouse: Warehouse, batch: Batch, all_snapshots: DataFrame) -> int:
     """Merge new snapshots. Rows for a day already merged, such as a branch's late file, need a rebuild."""
-    first_day, _ = snapshot_days(batch.rows)
-    if first_day is None or first_day > _merged_until(warehouse):
-        return merge_terminal_snapshots(warehouse, batch)
-    return rebuild_terminal_history(warehouse, replace(batch, rows=all_snapshots))
+    first_day, last_day = snapshot_days(batch.rows)
+    if first_day and first_day <= _merged_until(warehouse):
+        return rebuild_terminal_history(warehouse, replace(batch, rows=all_snapshots))
+    return _merge(warehouse, batch, first_day, last_day)
+
+
+def _merge(warehouse: Warehouse, batch: Batch, first_day: date | None, last_day: date | None) -> int:
+    if first_day is None:
+        return 0
+    versions = history.extend_history(warehouse.read(schemas.DIM_TERMINALS), batch.rows, first_day)
+    return _store_history(warehouse, versions, batch, last_day)
 
 
 def _merged_until(warehouse: Warehouse) -> date:

@@ -17,7 +17,7 @@ from tillguard.rules.bank import Bank
 from tillguard.rules.definitions import DEFAULT_SETTINGS, RULE_CODES, RuleSettings, event_type
 from tillguard.rules.rescoring import Scope, differences, touched_facts
 from tillguard.schemas import TableSpec
-from tillguard.scratch import materialize, materialize_and_measure
+from tillguard.scratch import materialize_and_measure, step_with_scratch
 from tillguard.sources.keyed import KeyedTable
 from tillguard.sources.tables import Table, Warehouse, Write
 
@@ -37,6 +37,7 @@ def is_reportable() -> Column:
     return F.expr("event_dt IS NOT NULL AND passport IS NOT NULL")
 
 
+@step_with_scratch()
 def write_report(
     warehouse: Warehouse, bank: Bank, run_date: date, preset: Preset, settings: RuleSettings = DEFAULT_SETTINGS
 ) -> dict[str, int]:
@@ -44,6 +45,7 @@ def write_report(
     return _append(warehouse, preset.report_rows(bank, settings), run_date, preset.report_once)
 
 
+@step_with_scratch()
 def extend_report(
     warehouse: Warehouse, bank: Bank, run_date: date, settings: RuleSettings = DEFAULT_SETTINGS
 ) -> dict[str, int]:
@@ -57,6 +59,7 @@ def extend_report(
     return _append(warehouse, rows, run_date, once=True)
 
 
+@step_with_scratch()
 def rescore(warehouse: Warehouse, bank: Bank, run_date: date, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Bring the table of current hits up to the deliveries of ``run_date``, and return what was changed.
 
@@ -69,9 +72,7 @@ def rescore(warehouse: Warehouse, bank: Bank, run_date: date, settings: RuleSett
         raise ValueError(f"the hits already reflect deliveries up to {judged_until}")
     hits, scope = _hits_since(bank.as_of(run_date), judged_until, settings)
     stored = table.read(scope.covered if scope else None)
-    changes = materialize(differences(stored, hits, CURRENT_HITS.key), "hit-changes")
-    table.merge(changes, {_JUDGED_UNTIL: str(run_date)})
-    return changes
+    return table.merge(differences(stored, hits, CURRENT_HITS.key), {_JUDGED_UNTIL: str(run_date)})
 
 
 def _judged_until(table: Table) -> date | None:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,7 +16,7 @@ from tillguard.functions.text import backup_path, parent_folder
 from tillguard.operators.dimensions import DIMENSIONS
 from tillguard.operators.keys import highest_id, lookup, union_all, with_ids
 from tillguard.schemas import TableSpec
-from tillguard.scratch import materialize, materialize_and_measure
+from tillguard.scratch import materialize, materialize_and_measure, step_with_scratch
 from tillguard.session import run_together
 from tillguard.sources.drop_folder import DropFolder
 from tillguard.sources.extracts import Source
@@ -61,6 +61,7 @@ def import_tables(warehouse: Warehouse, source: Source, specs: Sequence[TableSpe
     warehouse.write(*(Write(spec, source.read(spec), "import") for spec in specs))
 
 
+@step_with_scratch()
 def stage_files(
     warehouse: Warehouse,
     folder: DropFolder,
@@ -79,42 +80,27 @@ def stage_files(
         whole_snapshots: hold back all terminal workbooks of a date on which one fails, so that the failed
             branch's terminals do not look deleted. They are attempted again with it.
     """
-    ledger = warehouse.read(schemas.LOAD_LEDGER)
-    waiting = waiting_files(folder.listing() if listing is None else listing, ledger)
+    waiting = waiting_files(folder.listing() if listing is None else listing, warehouse.read(schemas.LOAD_LEDGER))
     wanted = waiting.where(F.col("feed").isin([feed.name for feed in feeds]))
     files, found = materialize_and_measure(wanted, "waiting-files", files=F.count("*"))
     if not found["files"]:
         log.info("staging: no file is waiting")
-        return StageResult(warehouse.read(schemas.FILE_OUTCOMES).limit(0), 0, 0)
-    last_id, *records = run_together(
-        warehouse.spark, partial(highest_id, ledger), *(partial(_decode, feed, folder, files) for feed in feeds)
-    )
+        return StageResult(warehouse.table(schemas.FILE_OUTCOMES).empty(), 0, 0)
 
+    records = run_together(warehouse.spark, *(partial(_decode, feed, folder, files) for feed in feeds))
     verdicts = file_outcomes(files, union_all(rows.select("file_path", "is_header", "problem") for rows in records))
-    outcomes, tally = materialize_and_measure(
-        _hold_back_incomplete_snapshots(verdicts) if whole_snapshots else verdicts,
-        "file-outcomes",
-        loaded_files=F.count_if("loaded"),
-        failed_files=F.count_if(~F.col("loaded")),
-    )
-    result = StageResult(outcomes, **tally)
-    attempt = f"after-{warehouse.table(schemas.LOAD_LEDGER).version}"
-    if warehouse.strict and not result.succeeded:
-        warehouse.write(Write(schemas.FILE_OUTCOMES, outcomes.where("NOT loaded"), attempt))
-        raise DataQualityError(f"{result.failed_files} files failed; see {schemas.FILE_OUTCOMES.name}")
+    if whole_snapshots:
+        verdicts = _hold_back_incomplete_snapshots(verdicts)
+    outcomes, tally = materialize_and_measure(verdicts, "file-outcomes", failed=F.count_if(~F.col("loaded")))
+    failed, loaded = tally["failed"], found["files"] - tally["failed"]
+    if warehouse.strict and failed:
+        warehouse.write(_outcomes_write(warehouse, outcomes.where("NOT loaded")))
+        raise DataQualityError(f"{failed} files failed; see {schemas.FILE_OUTCOMES.name}")
 
-    loaded = outcomes.where("loaded")
-    writes = [Write(feed.staging, _unstaged(warehouse, feed, rows, loaded)) for feed, rows in zip(feeds, records)]
-    run_together(
-        warehouse.spark,
-        partial(warehouse.write, *writes, Write(schemas.FILE_OUTCOMES, outcomes, attempt)),
-        partial(folder.archive, loaded, warehouse.location),
-    )
-    closing = [Write(schemas.STG_TERMINALS, _current_terminals(warehouse), WHOLE_TABLE)] if TERMINALS in feeds else []
-    warehouse.write(*closing, Write(schemas.LOAD_LEDGER, with_ids(_ledger_entries(outcomes), last_id)))
-    level = logging.INFO if result.succeeded else logging.WARNING
-    log.log(level, "staging: %d files loaded, %d failed", result.loaded_files, result.failed_files)
-    return result
+    _store_and_archive(warehouse, folder, dict(zip(feeds, records)), outcomes)
+    log.log(logging.WARNING if failed else logging.INFO, "staging: %d files loaded, %d failed", loaded, failed)
+    stored = warehouse.table(schemas.FILE_OUTCOMES)
+    return StageResult(stored.read(after=stored.version - 1), loaded, failed)
 
 
 def staged_workbook_rows(warehouse: Warehouse) -> DataFrame:
@@ -126,8 +112,27 @@ def staged_workbook_rows(warehouse: Warehouse) -> DataFrame:
     return rows.withColumn("is_latest", F.expr("file_date = latest_date")).drop("branch", "latest_date")
 
 
-def _current_terminals(warehouse: Warehouse) -> DataFrame:
-    return staged_workbook_rows(warehouse).where("is_latest")
+def _store_and_archive(
+    warehouse: Warehouse, folder: DropFolder, records: Mapping[Feed, DataFrame], outcomes: DataFrame
+) -> None:
+    """Stage and archive the files that load, and only then enter all attempts in the ledger."""
+    loaded = outcomes.where("loaded")
+    staged = [Write(feed.staging, _unstaged(warehouse, feed, rows, loaded)) for feed, rows in records.items()]
+    last_id, *_ = run_together(
+        warehouse.spark,
+        partial(highest_id, warehouse.read(schemas.LOAD_LEDGER)),
+        partial(warehouse.write, *staged, _outcomes_write(warehouse, outcomes)),
+        partial(folder.archive, loaded, warehouse.location),
+    )
+    closing = []
+    if TERMINALS in records:
+        closing.append(Write(schemas.STG_TERMINALS, staged_workbook_rows(warehouse).where("is_latest"), WHOLE_TABLE))
+    warehouse.write(*closing, Write(schemas.LOAD_LEDGER, with_ids(_ledger_entries(outcomes), last_id)))
+
+
+def _outcomes_write(warehouse: Warehouse, outcomes: DataFrame) -> Write:
+    """A run's outcomes take the place of those of a stopped run, which did not reach the ledger."""
+    return Write(schemas.FILE_OUTCOMES, outcomes, f"after-{warehouse.table(schemas.LOAD_LEDGER).version}")
 
 
 def _decode(feed: Feed, folder: DropFolder, files: DataFrame) -> DataFrame:

@@ -34,9 +34,10 @@ class Bank:
     timelines: Timelines
 
     @classmethod
-    def stored(cls, warehouse: Warehouse) -> Bank:
-        """What a warehouse holds now."""
-        facts, accounts = warehouse.read(schemas.FACT_TRANSACTIONS), warehouse.read(schemas.DIM_ACCOUNTS)
+    def stored(cls, warehouse: Warehouse, facts: DataFrame | None = None) -> Bank:
+        """What a warehouse holds now, with other ``facts`` in the place of its own if they are given."""
+        facts = warehouse.read(schemas.FACT_TRANSACTIONS) if facts is None else facts
+        accounts = warehouse.read(schemas.DIM_ACCOUNTS)
         return cls(
             facts=facts,
             terminal_history=warehouse.read(schemas.DIM_TERMINALS),
@@ -46,6 +47,10 @@ class Bank:
             timelines=card_timelines(facts),
         )
 
+    def with_facts(self, facts: DataFrame) -> Bank:
+        """The same bank with another stored table of facts to judge."""
+        return replace(self, facts=facts, timelines=card_timelines(facts))
+
     @cached_property
     def owners(self) -> DataFrame:
         """The holders, with the day from which each one's passport is listed."""

@@ -6,15 +6,17 @@ A written table cuts the lineage, survives the loss of any executor and tells th
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillguard.errors import TillguardError
-from tillguard.sources.folders import Folder
+from tillguard.sources.folders import TemporaryFolder
 
-_RUN_FOLDER = f"tillguard-{uuid.uuid4().hex}"
+_MADE_BY_STEP: ContextVar[list[TemporaryFolder]] = ContextVar("made_by_step")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,10 +32,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside a folder that this run creates, and that goes away when the application ends."""
-    run_folder = Folder(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}")
-    run_folder.create_temporary()
-    return f"{run_folder.uri}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """An unused path in a new folder, which goes away with the current step or else with the application."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    _MADE_BY_STEP.get([]).append(folder)
+    return f"{folder.uri}/{purpose}"
+
+
+@contextmanager
+def step_with_scratch() -> Iterator[None]:
+    """Mark a step whose scratch tables are of no use once it ends, so that a long-lived job does not pile them up."""
+    made: list[TemporaryFolder] = []
+    token = _MADE_BY_STEP.set(made)
+    try:
+        yield
+    finally:
+        _MADE_BY_STEP.reset(token)
+        for folder in made:
+            folder.discard()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -24,12 +26,6 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
-    def create_temporary(self) -> None:
-        """Create the folder and have it removed when the application ends. An existing folder is left alone."""
-        if not self.exists():
-            self.create()
-            self._files.deleteOnExit(self._path)
-
     def names(self) -> list[str]:
         """The visible entries directly inside, sorted."""
         if not self.exists():
@@ -60,3 +56,19 @@ class Folder:
         target = self._new_path(self._path, name)
         if self._files.exists(target) or not self._files.rename(self._new_path(self._path, draft), target):
             raise FileExistsError(f"could not publish {name} in {self.uri}")
+
+
+class TemporaryFolder(Folder):
+    """A folder of a new, random name that is created here and lasts until the application ends at the longest.
+
+    It is the only kind of folder that this library removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/tillguard-{uuid.uuid4().hex}")
+        self.create()
+        self._files.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -30,13 +30,16 @@ class KeyedTable:
             entries = first_per_key(entries.withColumn("_age", -F.col("revision")), self.spec.key, ["_age"])
         return entries.where("NOT withdrawn").select(*self.spec.names)
 
-    def merge(self, changes: DataFrame, notes: Mapping[str, Any] | None = None) -> int:
-        """Insert or replace rows by key, and remove those whose optional ``withdrawn`` column is true."""
+    def merge(self, changes: DataFrame, notes: Mapping[str, Any] | None = None) -> DataFrame:
+        """Insert or replace rows by key, and remove those whose optional ``withdrawn`` column is true.
+
+        Returns the changes as they were stored.
+        """
         revision = self.log.version + 1
-        (changed,) = self.warehouse.write(Write(self.log.spec, self._entries(changes, revision), notes=notes or {}))
+        self.warehouse.write(Write(self.log.spec, self._entries(changes, revision), notes=notes or {}))
         if revision % COMPACT_EVERY == 0:
             self.warehouse.write(Write(self.log.spec, self._entries(self.read(), revision), WHOLE_TABLE))
-        return changed
+        return self.log.read(after=revision - 1, until=revision).drop("revision")
 
     @staticmethod
     def _entries(rows: DataFrame, revision: int) -> DataFrame:

@@ -113,9 +113,13 @@ class Table:
         """The table's rows, or only those written after one version and up to another."""
         paths = [self._part_path(commit.part) for commit in self._live(until) if commit.number > after]
         if not paths:
-            return self.spark.range(0).selectExpr(*self._typed(dict.fromkeys(self.spec.names, "NULL"))).limit(0)
+            return self.empty()
         return self.spark.read.schema(self.spec.ddl).option("basePath", self.path).parquet(*paths).drop("part")
 
+    def empty(self) -> DataFrame:
+        """No rows, in the table's columns."""
+        return self.spark.range(0).selectExpr(*self._typed(dict.fromkeys(self.spec.names, "NULL"))).limit(0)
+
     def unused_paths(self) -> list[str]:
         """Folders of replaced and unfinished writes, for a retention job to clear."""
         live = {self._part_path(commit.part) for commit in self._live()}

@@ -7,7 +7,6 @@ can be stopped, repeated or added later, and always does exactly the work that i
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
@@ -19,7 +18,7 @@ from tillguard.analytics.activity import BURST_STEP, BURST_WINDOW, busy_periods
 from tillguard.functions.times import day_of, interval
 from tillguard.operators.dimensions import with_owner
 from tillguard.operators.keys import lookup
-from tillguard.operators.timelines import Timelines, card_timelines
+from tillguard.operators.timelines import card_timelines
 from tillguard.plans.reporting import is_reportable
 from tillguard.rules import definitions as rule
 from tillguard.rules import documented
@@ -27,7 +26,7 @@ from tillguard.rules.bank import Bank
 from tillguard.rules.definitions import DEFAULT_SETTINGS, RuleSettings
 from tillguard.rules.rescoring import Scope, differences
 from tillguard.schemas import FACT_BLACKLIST, FACT_TRANSACTIONS, TableSpec
-from tillguard.scratch import materialize
+from tillguard.scratch import materialize, step_with_scratch
 from tillguard.sources.keyed import KeyedTable
 from tillguard.sources.tables import Warehouse, Write
 
@@ -90,8 +89,8 @@ def alert_on_city_changes(
 ) -> None:
     """Alert on each fact that follows a use of its card in another city, whichever of them arrived first."""
 
-    def find(facts: DataFrame, timelines: Timelines) -> DataFrame:
-        return _as_events(documented.city_change(facts, terminal_history, timelines, settings))
+    def find(facts: DataFrame) -> DataFrame:
+        return _as_events(documented.city_change(facts, terminal_history, card_timelines(facts), settings))
 
     _rejudge(warehouse, CITY_ALERTS, find, settings.city_window)
 
@@ -99,8 +98,8 @@ def alert_on_city_changes(
 def alert_on_probing(warehouse: Warehouse, settings: RuleSettings = DEFAULT_SETTINGS) -> None:
     """Alert on each success that ends a probing chain, and withdraw the alert if a late row breaks the chain."""
 
-    def find(facts: DataFrame, timelines: Timelines) -> DataFrame:
-        return _as_events(documented.probing_chain(facts, timelines, settings))
+    def find(facts: DataFrame) -> DataFrame:
+        return _as_events(documented.probing_chain(facts, card_timelines(facts), settings))
 
     _rejudge(warehouse, PROBING_ALERTS, find, settings.probing_window)
 
@@ -108,13 +107,14 @@ def alert_on_probing(warehouse: Warehouse, settings: RuleSettings = DEFAULT_SETT
 def update_live_report(warehouse: Warehouse, bank: Bank, settings: RuleSettings = DEFAULT_SETTINGS) -> None:
     """Keep the live report equal to what the documented rules give on all facts. ``bank``'s own facts are not used."""
 
-    def find(facts: DataFrame, timelines: Timelines) -> DataFrame:
-        judged = documented.judge(replace(bank, facts=facts, timelines=timelines), settings)
+    def find(facts: DataFrame) -> DataFrame:
+        judged = documented.judge(bank.with_facts(facts), settings)
         return documented.hits(judged).withColumn("event_type", rule.event_type())
 
     _rejudge(warehouse, LIVE_REPORT, find, settings.reach, partial(_quarantine_unreportable, warehouse))
 
 
+@step_with_scratch()
 def count_bursts(warehouse: Warehouse) -> None:
     """Count again each sliding period that a new fact falls in, and store those that hold a burst."""
     if not (batch := warehouse.backlog(FACT_TRANSACTIONS, CARD_BURSTS)):
@@ -129,10 +129,11 @@ def count_bursts(warehouse: Warehouse) -> None:
     KeyedTable(warehouse, CARD_BURSTS).merge(periods, batch.notes)
 
 
+@step_with_scratch()
 def _rejudge(
     warehouse: Warehouse,
     spec: TableSpec,
-    find: Callable[[DataFrame, Timelines], DataFrame],
+    find: Callable[[DataFrame], DataFrame],
     reach: timedelta,
     screen: Callable[[DataFrame], DataFrame] = lambda hits: hits,
 ) -> None:
@@ -141,11 +142,11 @@ def _rejudge(
         return
     table = KeyedTable(warehouse, spec)
     if not warehouse.progress(FACT_TRANSACTIONS, spec):
-        table.merge(screen(find(batch.rows, card_timelines(batch.rows))), batch.notes)
+        table.merge(screen(find(batch.rows)), batch.notes)
         return
     scope = Scope(batch.rows, reach)
     nearby = materialize(scope.context(warehouse.read(FACT_TRANSACTIONS)), "nearby-facts")
-    hits = screen(scope.covered(find(nearby, card_timelines(nearby))))
+    hits = screen(scope.covered(find(nearby)))
     table.merge(differences(table.read(scope.covered), hits, spec.key), batch.notes)
 
 
