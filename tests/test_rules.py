@@ -6,16 +6,19 @@ from datetime import timedelta
 import pytest
 
 from tests.conftest import Stop
-from tests.samples import at, bag, boundary_tables, client, march, operation, terminal, write_tables
+from tests.samples import at, bag, boundary_tables, client, frame, march, operation, terminal, write_tables
 from tillguard import schemas
 from tillguard.operators import keys
+from tillguard.plans.loading import load_warehouse
 from tillguard.plans.presets import CODED, DOCUMENTED
-from tillguard.plans.reporting import CURRENT_HITS, extend_report, rescore, write_report
+from tillguard.plans.reporting import CURRENT_HITS, extend_report, rescore, update_report, write_report
 from tillguard.queries.inputs import Extracts
 from tillguard.rules import coded, documented
-from tillguard.rules.definitions import RuleSettings
+from tillguard.rules.bank import Bank
+from tillguard.rules.definitions import DEFAULT_SETTINGS, RuleSettings
 from tillguard.schemas import FRAUD_REPORT
 from tillguard.sources.keyed import KeyedTable
+from tillguard.sources.tables import WHOLE_TABLE, Write
 
 HIT = ("rule_code", "transaction_id")
 DOCUMENTED_HITS = {"passport": [2, 4], "contract": [6, 8], "city": [10, 14, 15, 19], "probing": [29]}
@@ -117,6 +120,29 @@ def test_extending_the_report_keeps_undone_hits_and_survives_a_stop(extracts, wa
     assert 0 < min(bag(first, "id")) and max(bag(first, "id")) < min(bag(second, "id"))
 
 
+def test_updating_the_report_finds_all_that_a_full_run_would_whatever_has_changed(spark, warehouse):
+    def night(day: int, staged: dict, settings: RuleSettings = DEFAULT_SETTINGS) -> Counter:
+        warehouse.write(*(Write(spec, frame(spark, spec, rows), labels.get(spec)) for spec, rows in staged.items()))
+        load_warehouse(warehouse, DOCUMENTED)
+        update_report(warehouse, march(day), DOCUMENTED, settings)
+        assert write_report(warehouse, Bank.stored(warehouse), march(day), DOCUMENTED, settings)["total"] == 0
+        return bag(warehouse.read(FRAUD_REPORT).where(f"day(report_dt) = {day}"), *HIT)
+
+    tables, labels = boundary_tables(), {schemas.STG_CLIENTS: WHOLE_TABLE}
+    clients = tables[schemas.STG_CLIENTS]
+    first = night(3, tables | {schemas.STG_CLIENTS: [*clients[:4], client("C5", None)]})
+    assert first == as_bag(DOCUMENTED_HITS | {"contract": [6]})
+
+    # One client's passport is entered, another's turns out to have expired, and a past snapshot gets a late row.
+    changes = {
+        schemas.STG_CLIENTS: [*clients[:3], client("VIP-4", "P4", valid_to=march(1)), clients[4]],
+        schemas.STG_TERMINAL_SNAPSHOTS: [terminal("T2", "East", 1), terminal("T1", "East", 2)],
+    }
+    assert night(4, changes) == as_bag({"contract": [8], "passport": [6, 7], "city": [2, 4, 6]})
+    assert night(5, LATE_DELIVERY) == LATE_HITS - as_bag({"city": [4]})
+    assert night(6, {}, RuleSettings(chain_length=2)) == as_bag({"probing": [21]})
+
+
 def test_rows_are_repeated_exactly_across_chunks(spark, monkeypatch):
     monkeypatch.setattr(keys, "REPEAT_CHUNK", 3)
     rows = spark.range(1, 9).selectExpr("id", "id AS times")

@@ -16,9 +16,8 @@ from tillguard.errors import TillguardError
 from tillguard.plans.loading import check_constraints, load_warehouse
 from tillguard.plans.nightly import run_nightly
 from tillguard.plans.presets import DOCUMENTED, PRESETS
-from tillguard.plans.reporting import write_report
+from tillguard.plans.reporting import update_report
 from tillguard.plans.staging import StageResult, stage_all
-from tillguard.rules.bank import Bank
 from tillguard.rules.definitions import DEFAULT_SETTINGS, RuleSettings
 from tillguard.session import build_session
 from tillguard.sources.drop_folder import DropFolder
@@ -82,8 +81,7 @@ def load(warehouse: Warehouse, options: argparse.Namespace) -> dict:
 
 def report(warehouse: Warehouse, options: argparse.Namespace) -> dict:
     """apply the fraud rules and extend the report"""
-    bank, preset = Bank.stored(warehouse), PRESETS[options.preset]
-    return {"hits": write_report(warehouse, bank, options.run_date, preset, _settings(options))}
+    return {"hits": update_report(warehouse, options.run_date, PRESETS[options.preset], _settings(options))}
 
 
 def watch(warehouse: Warehouse, options: argparse.Namespace) -> dict:

@@ -281,6 +281,9 @@ class RunningTotal:
         return {self.name: F.sum(value).over(so_far)}
 
 
+UNCUT_CARDS = Timelines("card_num", "transaction_date")
+
+
 def card_timelines(transactions: DataFrame) -> Timelines:
     """How to cut the cards' timelines, judging by a stored table of transactions."""
-    return Timelines.fit(transactions, "card_num", "transaction_date")
+    return Timelines.fit(transactions, UNCUT_CARDS.key, UNCUT_CARDS.time)

@@ -30,11 +30,11 @@ from tillguard.operators.facts import (
 from tillguard.operators.keys import lookup, union_all, without_matches
 from tillguard.plans.presets import Preset
 from tillguard.schemas import TableSpec
-from tillguard.scratch import materialize, step_with_scratch
+from tillguard.scratch import materialize, materialize_and_measure, step_with_scratch
 from tillguard.session import run_together
 from tillguard.sources.extracts import EXTRACT_NAMES, Source
 from tillguard.sources.feeds import FEEDS
-from tillguard.sources.tables import WHOLE_TABLE, Batch, Warehouse, Write
+from tillguard.sources.tables import WHOLE_TABLE, Batch, Table, Warehouse, Write
 
 log = logging.getLogger(__name__)
 
@@ -141,10 +141,7 @@ def load_transactions(warehouse: Warehouse, batch: Batch, unique: bool = True) -
     if stored.notes.get(_UNIQUE_FACTS, unique) != unique:
         raise PresetMismatchError(f"{stored.path} was loaded under the other preset")
 
-    # The stored facts are scanned once, and not shuffled at all if the batch's ids are few enough to broadcast.
-    known = stored.read().select(*schemas.TRANSACTION_COLUMNS, "create_dt")
-    if stored.version:
-        known = materialize(lookup(known, batch.rows.select(key).distinct(), key, "left_semi"), "known-facts")
+    known = _stored_facts_of(stored, batch.rows)
     known_ids = known.select(key).distinct()
     occurrences = batch.rows.select(key).union(known_ids).groupBy(key).count()
     odd_ids = materialize(occurrences.where(f"count > 1 OR {key} IS NULL"), "odd-ids")
@@ -183,6 +180,22 @@ def quarantine_counts(warehouse: Warehouse) -> DataFrame:
     return rejected.groupBy("table_name", "reason").agg(F.count("*").alias("row_count"))
 
 
+def _stored_facts_of(stored: Table, staged: DataFrame) -> DataFrame:
+    """The stored facts whose id is delivered again.
+
+    Only the id column of the whole table is read, and not shuffled at all if the staged ids are few enough to
+    broadcast. The other columns are read just for the days on which an id was found.
+    """
+    if not stored.version:
+        return stored.empty().drop("transaction_day")
+    facts, key = stored.read(), "transaction_id"
+    day = F.coalesce(F.col("transaction_day").cast("string"), F.lit("none"))
+    matches = lookup(facts.select(key, "transaction_day"), staged.select(key).distinct(), key, "left_semi")
+    matches, found = materialize_and_measure(matches, "known-ids", days=F.collect_set(day))
+    known = lookup(facts.where(day.isin(list(found["days"]))), matches.select(key).distinct(), key, "left_semi")
+    return materialize(known.drop("transaction_day"), "known-facts")
+
+
 def _merge_or_rebuild(warehouse: Warehouse, batch: Batch, all_snapshots: DataFrame) -> int:
     """Merge new snapshots. Rows for a day already merged, such as a branch's late file, need a rebuild."""
     first_day, last_day = snapshot_days(batch.rows)

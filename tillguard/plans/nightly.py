@@ -9,9 +9,8 @@ from pyspark.sql import SparkSession
 
 from tillguard.plans.loading import load_warehouse
 from tillguard.plans.presets import DOCUMENTED, Preset
-from tillguard.plans.reporting import write_report
+from tillguard.plans.reporting import update_report
 from tillguard.plans.staging import StageResult, stage_all
-from tillguard.rules.bank import Bank
 from tillguard.rules.definitions import DEFAULT_SETTINGS, RuleSettings
 from tillguard.sources.drop_folder import DropFolder
 from tillguard.sources.extracts import Source
@@ -50,5 +49,5 @@ def run_nightly(
     warehouse.create_tables()
     staging = stage_all(warehouse, DropFolder(spark, drop_folder), source, whole_snapshots=preset.versioned_terminals)
     rows_written = load_warehouse(warehouse, preset)
-    hits = write_report(warehouse, Bank.stored(warehouse), run_date, preset, settings)
+    hits = update_report(warehouse, run_date, preset, settings)
     return NightlySummary(staging, rows_written, hits)

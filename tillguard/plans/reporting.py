@@ -3,33 +3,39 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import replace
+from collections.abc import Mapping
 from datetime import date
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillguard import schemas
+from tillguard.functions.times import day_of
 from tillguard.operators.keys import highest_id, with_ids
 from tillguard.plans.presets import Preset
 from tillguard.rules import documented
 from tillguard.rules.bank import Bank
 from tillguard.rules.definitions import DEFAULT_SETTINGS, RULE_CODES, RuleSettings, event_type
-from tillguard.rules.rescoring import Scope, differences, touched_facts
-from tillguard.schemas import TableSpec
-from tillguard.scratch import materialize_and_measure, step_with_scratch
+from tillguard.rules.rescoring import LastRun, Scope, differences
+from tillguard.schemas import FRAUD_REPORT, TableSpec
+from tillguard.scratch import materialize, materialize_and_measure, step_with_scratch
 from tillguard.sources.keyed import KeyedTable
-from tillguard.sources.tables import Table, Warehouse, Write
+from tillguard.sources.tables import PastWarehouse, Table, Warehouse, Write
 
 log = logging.getLogger(__name__)
 
+HIT_KEY = list(schemas.HIT_KEY_COLUMNS)
 CURRENT_HITS = TableSpec(
     "rep_current_hits",
     schemas.HIT_KEY_COLUMNS | {"event_dt": "timestamp_ntz", "client_id": "string", "card_num": "string"},
-    key=tuple(schemas.HIT_KEY_COLUMNS),
+    key=tuple(HIT_KEY),
 )
 
+# What a table notes about the last run that wrote it.
 _JUDGED_UNTIL = "judged_until"
+_JUDGED_VERSIONS = "judged_versions"
+_JUDGED_WITH = "judged_with"
 
 
 def is_reportable() -> Column:
@@ -41,38 +47,60 @@ def is_reportable() -> Column:
 def write_report(
     warehouse: Warehouse, bank: Bank, run_date: date, preset: Preset, settings: RuleSettings = DEFAULT_SETTINGS
 ) -> dict[str, int]:
-    """Judge all facts and add the hits to the report; return the rows added per rule and in ``total``."""
-    return _append(warehouse, preset.report_rows(bank, settings), run_date, preset.report_once)
+    """Judge all of a bank's facts and add the hits to the report; return the rows added per rule and in ``total``."""
+    reported = warehouse.read(FRAUD_REPORT) if preset.report_once else None
+    return _append(warehouse, preset.report_rows(bank, settings), run_date, reported, {})
+
+
+@step_with_scratch()
+def update_report(
+    warehouse: Warehouse, run_date: date, preset: Preset, settings: RuleSettings = DEFAULT_SETTINGS
+) -> dict[str, int]:
+    """Do what :func:`write_report` does for the warehouse's own tables, with as little work as the preset allows.
+
+    Where each hit is reported once, only facts near those that are new, or whose owner or terminal has changed
+    since the last run, are judged. That reads the dimensions as the last run saw them.
+    """
+    if not preset.report_once:
+        return write_report(warehouse, Bank.stored(warehouse), run_date, preset, settings)
+    facts, notes = warehouse.table(schemas.FACT_TRANSACTIONS), warehouse.table(FRAUD_REPORT).notes
+    if notes.get(_JUDGED_WITH) == repr(settings):
+        then = Bank.stored(PastWarehouse(warehouse, notes[_JUDGED_VERSIONS]), cut=False)
+        last_run = LastRun(then, facts.read(after=notes[_JUDGED_VERSIONS][facts.spec.name]))
+    else:
+        last_run = None
+    versions = {spec.name: warehouse.table(spec).version for spec in schemas.WAREHOUSE_TABLES}
+    marks = {_JUDGED_VERSIONS: versions, _JUDGED_WITH: repr(settings)}
+    return _add_unreported(warehouse, Bank.stored(warehouse, cut=last_run is None), last_run, run_date, settings, marks)
 
 
 @step_with_scratch()
 def extend_report(
     warehouse: Warehouse, bank: Bank, run_date: date, settings: RuleSettings = DEFAULT_SETTINGS
 ) -> dict[str, int]:
-    """Add the documented rules' unreported hits, judging only what deliveries since the last run can affect.
+    """Make up for a night's run of the documented rules, seeing only the bank's deliveries up to ``run_date``.
 
-    Deliveries dated after ``run_date`` are not seen. Use :func:`write_report` instead if the clients,
-    accounts, cards or settings have changed, or if a file came later than the run of its own date.
+    Call it night by night with the same bank and settings: each call judges only what its night changed.
     """
-    hits, _ = _hits_since(bank.as_of(run_date), _judged_until(warehouse.table(schemas.FRAUD_REPORT)), settings)
-    rows = hits.withColumn("event_type", event_type()).select(*schemas.HIT_KEY_COLUMNS, *schemas.REPORT_COLUMNS)
-    return _append(warehouse, rows, run_date, once=True)
+    judged_until, seen = _judged_until(warehouse.table(FRAUD_REPORT)), bank.as_of(run_date)
+    last_run = LastRun.on(judged_until, seen) if judged_until else None
+    return _add_unreported(warehouse, seen, last_run, run_date, settings, {_JUDGED_UNTIL: str(run_date)})
 
 
 @step_with_scratch()
 def rescore(warehouse: Warehouse, bank: Bank, run_date: date, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Bring the table of current hits up to the deliveries of ``run_date``, and return what was changed.
+    """Bring the table of current hits up to the bank's deliveries of ``run_date``, and return what was changed.
 
-    Unlike the report, this table also loses hits, as when a late row breaks a probing chain. The conditions
-    of :func:`extend_report` hold here too.
+    Unlike the report, this table also loses hits, as when a late row breaks a probing chain. As for
+    :func:`extend_report`, the bank may gain later deliveries between two calls but must not change otherwise.
     """
     table = KeyedTable(warehouse, CURRENT_HITS)
-    judged_until = _judged_until(table.log)
+    judged_until, seen = _judged_until(table.log), bank.as_of(run_date)
     if judged_until and run_date < judged_until:
         raise ValueError(f"the hits already reflect deliveries up to {judged_until}")
-    hits, scope = _hits_since(bank.as_of(run_date), judged_until, settings)
+    hits, scope = _hits_since(LastRun.on(judged_until, seen) if judged_until else None, seen, settings)
     stored = table.read(scope.covered if scope else None)
-    return table.merge(differences(stored, hits, CURRENT_HITS.key), {_JUDGED_UNTIL: str(run_date)})
+    return table.merge(differences(stored, hits, HIT_KEY), {_JUDGED_UNTIL: str(run_date)})
 
 
 def _judged_until(table: Table) -> date | None:
@@ -80,33 +108,47 @@ def _judged_until(table: Table) -> date | None:
     return date.fromisoformat(day) if day else None
 
 
-def _hits_since(bank: Bank, judged_until: date | None, settings: RuleSettings) -> tuple[DataFrame, Scope | None]:
-    """The hits wherever deliveries after a day can have made a difference, and that scope; all hits without a day."""
-    if judged_until is None:
+def _hits_since(last_run: LastRun | None, bank: Bank, settings: RuleSettings) -> tuple[DataFrame, Scope | None]:
+    """The hits wherever a verdict can differ from the last run's, and that scope; all hits if there was no run."""
+    if last_run is None:
         return documented.hits(documented.judge(bank, settings)), None
-    scope = Scope(touched_facts(bank, judged_until), settings.reach)
-    nearby = replace(bank, facts=scope.context(bank.facts))
+    scope = Scope(last_run.touched_facts(bank), settings.reach)
+    nearby = bank.with_facts(materialize(scope.context(bank.facts), "nearby-facts"))
     return scope.covered(documented.hits(documented.judge(nearby, settings))), scope
 
 
-def _append(warehouse: Warehouse, hits: DataFrame, run_date: date, once: bool) -> dict[str, int]:
-    report = warehouse.table(schemas.FRAUD_REPORT)
-    key = list(schemas.HIT_KEY_COLUMNS)
-    if once:
-        hits = hits.join(report.read(), key, "left_anti")
+def _add_unreported(
+    warehouse: Warehouse,
+    bank: Bank,
+    last_run: LastRun | None,
+    run_date: date,
+    settings: RuleSettings,
+    notes: Mapping[str, Any],
+) -> dict[str, int]:
+    hits, scope = _hits_since(last_run, bank, settings)
+    rows = hits.withColumn("event_type", event_type()).select(*HIT_KEY, *schemas.REPORT_COLUMNS)
+    reported = warehouse.read(FRAUD_REPORT).where(scope.includes(day_of("event_dt")) if scope else "true")
+    return _append(warehouse, rows, run_date, reported, notes)
+
+
+def _append(
+    warehouse: Warehouse, hits: DataFrame, run_date: date, reported: DataFrame | None, notes: Mapping[str, Any]
+) -> dict[str, int]:
+    """Add the hits that are not ``reported``. Without that check, a repeated run replaces its first attempt."""
+    if reported is not None:
+        set_aside = warehouse.read(schemas.UNREPORTABLE_HITS).select(*HIT_KEY, F.lit(False).alias("reportable"))
+        handled = reported.select(*HIT_KEY, F.lit(True).alias("reportable")).union(set_aside)
+        hits = hits.withColumn("reportable", is_reportable()).join(handled, [*HIT_KEY, "reportable"], "left_anti")
     per_rule = {code: F.count_if(is_reportable() & (F.col("rule_code") == code)) for code in RULE_CODES}
     hits, counts = materialize_and_measure(hits, "hits", **per_rule)
 
-    unreportable = hits.where(~is_reportable()).withColumn("reason", F.expr("nvl2(event_dt, 'no_passport', 'no_time')"))
-    if once:
-        unreportable = unreportable.join(warehouse.read(schemas.UNREPORTABLE_HITS), key, "left_anti")
+    report = warehouse.table(FRAUD_REPORT)
     rows = with_ids(hits.where(is_reportable()), highest_id(report.read()) if report.version else 0)
-    # Without the check against earlier rows, a run that is repeated must take the place of its first attempt.
-    label = None if once else str(run_date)
-    latest_run = max(run_date, _judged_until(report) or run_date)
+    unreportable = hits.where(~is_reportable()).withColumn("reason", F.expr("nvl2(event_dt, 'no_passport', 'no_time')"))
+    label = str(run_date) if reported is None else None
     warehouse.write(
         Write(schemas.UNREPORTABLE_HITS, unreportable, label, is_finding=True),
-        Write(report.spec, rows.withColumn("report_dt", F.lit(run_date)), label, {_JUDGED_UNTIL: str(latest_run)}),
+        Write(FRAUD_REPORT, rows.withColumn("report_dt", F.lit(run_date)), label, notes),
     )
     counts["total"] = sum(counts.values())
     log.info("report of %s: hits added %s", run_date, counts)

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tillguard import schemas
 from tillguard.operators.dimensions import card_owners
 from tillguard.operators.history import history_before
-from tillguard.operators.timelines import Timelines, card_timelines
+from tillguard.operators.timelines import UNCUT_CARDS, Timelines, card_timelines
 from tillguard.rules.definitions import with_listing
-from tillguard.sources.tables import Warehouse
+from tillguard.sources.extracts import Source
 
 
 @dataclass(frozen=True)
@@ -34,17 +34,19 @@ class Bank:
     timelines: Timelines
 
     @classmethod
-    def stored(cls, warehouse: Warehouse, facts: DataFrame | None = None) -> Bank:
-        """What a warehouse holds now, with other ``facts`` in the place of its own if they are given."""
-        facts = warehouse.read(schemas.FACT_TRANSACTIONS) if facts is None else facts
-        accounts = warehouse.read(schemas.DIM_ACCOUNTS)
+    def stored(cls, warehouse: Source, cut: bool = True) -> Bank:
+        """What a warehouse holds.
+
+        Finding where to ``cut`` the timelines scans the facts. Leave it out if only :meth:`with_facts` is to be judged.
+        """
+        facts, accounts = warehouse.read(schemas.FACT_TRANSACTIONS), warehouse.read(schemas.DIM_ACCOUNTS)
         return cls(
             facts=facts,
             terminal_history=warehouse.read(schemas.DIM_TERMINALS),
             blacklist=warehouse.read(schemas.FACT_BLACKLIST),
             accounts=accounts,
             holders=card_owners(warehouse.read(schemas.DIM_CARDS), accounts, warehouse.read(schemas.DIM_CLIENTS)),
-            timelines=card_timelines(facts),
+            timelines=card_timelines(facts) if cut else UNCUT_CARDS,
         )
 
     def with_facts(self, facts: DataFrame) -> Bank:

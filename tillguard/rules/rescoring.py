@@ -1,8 +1,9 @@
-"""Judging again only the part of the past that a delivery can have changed."""
+"""Judging again only the part of the past on which a change can have had an effect."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,36 @@ from tillguard.operators.keys import lookup
 from tillguard.rules.bank import Bank
 from tillguard.scratch import materialize_and_measure
 
+# All that the documented rules' verdicts take from a card's owner, and from a terminal's version.
+_OWNER_FACTS = ("card_num", "client_id", "passport", "passport_valid_to", "listed_from", "valid_to")
+_VERSION_FACTS = ("terminal_id", "terminal_city", "effective_from", "deleted_flg")
+
+
+@dataclass(frozen=True)
+class LastRun:
+    """The bank as the last run judged it, and the facts that have come since. The bank's own facts are not used."""
+
+    bank: Bank
+    new_facts: DataFrame
+
+    @classmethod
+    def on(cls, day: date, bank: Bank) -> LastRun:
+        """A run that saw those of the bank's deliveries that are dated up to a day."""
+        return cls(bank.as_of(day), bank.facts.where(F.col("create_dt") > F.lit(day)))
+
+    def touched_facts(self, now: Bank) -> DataFrame:
+        """The facts that are new, whose card's owner has changed, or whose terminal's place has."""
+        cards = _in_only_one(self.bank.owners, now.owners, _OWNER_FACTS).selectExpr("card_num", "true AS new_owner")
+        terminals = (
+            _in_only_one(self.bank.terminal_history, now.terminal_history, _VERSION_FACTS)
+            .groupBy(F.col("terminal_id").alias("terminal"))
+            .agg(F.min("effective_from").alias("moved_from"))
+        )
+        marked = lookup(lookup(now.facts, cards.distinct(), "card_num", "left"), terminals, "terminal", "left")
+        affected = marked.where(F.col("new_owner") | (day_of() >= F.col("moved_from")))
+        place = ("card_num", "transaction_date")
+        return affected.select(*place).union(self.new_facts.select(*place))
+
 
 class Scope:
     """The stretches of cards' timelines in which a verdict may differ because of some ``changed`` facts.
@@ -34,9 +65,13 @@ class Scope:
         self._stretches, seen = materialize_and_measure(stretches, "scope", days=F.collect_set(F.unix_date("_day")))
         self._days = sorted(seen["days"])
 
+    def includes(self, day: Column | str) -> Column:
+        """Whether any stretch lies on a day. On a partition column, this keeps the other days from being read."""
+        return F.unix_date(day).isin(self._days)
+
     def context(self, facts: DataFrame) -> DataFrame:
-        """The facts that it takes to judge the scope. Only the days concerned are read from a stored table."""
-        on_those_days = facts.where(F.unix_date("transaction_day").isin(self._days))
+        """The facts that it takes to judge the scope."""
+        on_those_days = facts.where(self.includes("transaction_day"))
         return self._select(on_those_days, "transaction_date", F.col("_first") - self._reach)
 
     def covered(self, hits: DataFrame) -> DataFrame:
@@ -49,20 +84,14 @@ class Scope:
         return rows.join(self._stretches, same_day & inside, "left_semi")
 
 
-def touched_facts(bank: Bank, judged_until: date) -> DataFrame:
-    """The facts that deliveries after a day brought, may have moved to another city, or put on the blacklist."""
-    last_judged = F.lit(judged_until)
-    new_entries = bank.blacklist.where(F.col("effective_from") > last_judged)
-    listings = new_entries.groupBy("passport").agg(F.min("entry_dt").alias("newly_listed_from"))
-    listed_cards = lookup(bank.owners, listings, "passport").select("card_num", "newly_listed_from")
-    return lookup(bank.facts, listed_cards, "card_num", "left").where(
-        (F.col("create_dt") > last_judged) | (day_of() > last_judged) | (day_of() >= F.col("newly_listed_from"))
-    )
-
-
 def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows that only one side has a key for, ``withdrawn`` telling whether that side is the old one."""
+    """What turns ``old`` into ``new``: the new and the altered rows, and those that are ``withdrawn``."""
     columns = F.struct(*old.columns)
     both = old.select(*key, columns.alias("was")).join(new.select(*key, columns.alias("now")), list(key), "full")
-    changed = both.where("was IS NULL OR now IS NULL").withColumn("row", F.coalesce("now", "was"))
+    changed = both.where("NOT was <=> now").withColumn("row", F.coalesce("now", "was"))
     return changed.selectExpr("row.*", "now IS NULL AS withdrawn")
+
+
+def _in_only_one(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows that two tables, each unique in the columns, do not share."""
+    return before.select(*columns).union(after.select(*columns)).groupBy(*columns).count().where("count = 1")

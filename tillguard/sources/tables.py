@@ -233,3 +233,14 @@ class Warehouse:
         if stopping:
             raise DataQualityError(f"stopped by offending rows, which are listed in these tables: {findings}")
         return [rows for _, rows in parts]
+
+
+@dataclass(frozen=True)
+class PastWarehouse:
+    """A warehouse's tables at earlier ``versions``, by table name, as long as their folders have not been cleared."""
+
+    warehouse: Warehouse
+    versions: Mapping[str, int]
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        return self.warehouse.table(spec).read(until=self.versions[spec.name])

@@ -29,7 +29,11 @@ LOADERS = {
 
 
 def watch_drop_folder(
-    warehouse: Warehouse, folder: DropFolder, feed: Feed = TRANSACTIONS, every: str | None = None
+    warehouse: Warehouse,
+    folder: DropFolder,
+    feed: Feed = TRANSACTIONS,
+    every: str | None = None,
+    files_per_batch: int = 50_000,
 ) -> StreamingQuery:
     """Stage, archive and record each file of a feed once, as it arrives. A failed file is listed and passed over.
 
@@ -46,6 +50,7 @@ def watch_drop_folder(
     files = (
         warehouse.spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("maxFilesPerTrigger", files_per_batch)
         .load(folder.scan_root, recursiveFileLookup=True, pathGlobFilter=f"{feed.name}_*.{feed.extension}")
     )
     return start(folder.with_file_path(files).select("file_path"), warehouse, feed.name, stage, every)

@@ -79,7 +79,9 @@ def alert_on_blacklist(warehouse: Warehouse, owners: DataFrame) -> None:
         # Older facts are caught where new entries move the start of a passport's listing back past them.
         before = entries.read(until=entries_done).groupBy("passport").agg(F.min("entry_dt").alias("alerted_from"))
         moved = lookup(listed, before, "passport", "left").where("NOT listed_from <=> alerted_from")
-        caught = with_owner(facts.read(until=facts_done), moved).where("coalesce(transaction_day < alerted_from, true)")
+        since_then = F.col("transaction_day") >= moved.agg(F.min("listed_from")).scalar()
+        older = with_owner(facts.read(until=facts_done).where(since_then), moved)
+        caught = older.where("alerted_from IS NULL OR transaction_day < alerted_from")
         alerts = alerts.unionByName(caught.drop("alerted_from"))
     warehouse.write(Write(BLACKLIST_ALERTS, _as_events(alerts.where(rule.blacklisted(day_of()))), notes=versions))
 

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillguard.rules.bank import Bank
 from tillguard.rules.definitions import DEFAULT_SETTINGS, RuleSettings
-from tillguard.schemas import FACT_TRANSACTIONS
 from tillguard.sources.keyed import KeyedTable
 from tillguard.sources.tables import Warehouse
 from tillguard.streaming.inbox import Inbox
@@ -30,8 +29,7 @@ def run_live_report(
     The dimensions, the terminal history and the blacklist are the warehouse's when the stream starts.
     """
     warehouse = Warehouse(spark, warehouse_location, strict)
-    bank = Bank.stored(warehouse, facts=warehouse.table(FACT_TRANSACTIONS).empty())
-    monitor = partial(update_live_report, bank=bank, settings=settings)
+    monitor = partial(update_live_report, bank=Bank.stored(warehouse, cut=False), settings=settings)
     return follow_deliveries(warehouse, Inbox(spark, input_folder), monitors=[monitor], every=every)
 
 
