@@ -168,5 +168,5 @@ def test_learned_rules_hold_on_cards_that_they_were_not_learned_from(spark, medi
     by_chance = run_sql(medium_data, sql)[0][0].as_py()
     rules = estimates.learned_rule_candidates(spark, medium_data).orderBy("rule_rank").collect()
     assert [rule.rule_rank for rule in rules] == list(range(1, len(rules) + 1))
-    assert all(rule.rule.count(" AND ") <= 2 for rule in rules)
+    assert all(rule.rule and rule.rule_sql.count(" AND ") <= 2 for rule in rules)
     assert rules[0].holdout_precision > 3 * by_chance and rules[-1].holdout_recall_so_far > 0.5

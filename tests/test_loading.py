@@ -54,6 +54,9 @@ def test_loading_in_several_runs_with_a_repeat_equals_loading_at_once(spark, war
 
 
 def test_a_dimension_rejects_null_and_disputed_keys_and_forgets_its_old_rows(spark, warehouse):
+    def refresh(target, rows) -> int:
+        return loading.refresh_dimension(target, Batch(frame(spark, CARDS.staged, rows), "cards"), CARDS)
+
     long = "9" * 51
     rows = [
         ("same", "A"),
@@ -64,18 +67,16 @@ def test_a_dimension_rejects_null_and_disputed_keys_and_forgets_its_old_rows(spa
         (long, None),
         ("я" * 50, "B"),
     ]
-    loading.refresh_dimension(warehouse, CARDS, frame(spark, CARDS.staged, [("gone", "A"), (None, "Z")]))
-    assert loading.refresh_dimension(warehouse, CARDS, frame(spark, CARDS.staged, rows)) == 3
+    refresh(warehouse, [("gone", "A"), (None, "Z"), ("8" * 51, "A")])
+    assert refresh(warehouse, rows) == 3
     assert bag(warehouse.read(CARDS.stored), "card_num") == {"same": 1, long: 1, "я" * 50: 1}
     assert bag(warehouse.read(CARDS.staged.quarantine), "card_num", "reason") == {
         ("audit", "repeated_key"): 2, (None, "null_key"): 1
     }
-    assert bag(warehouse.read(schemas.OVERLONG_VALUES)) == {("stg_cards", "card_num", long, long): 1}
+    assert bag(warehouse.read(CARDS.staged.overlong)) == {(long, "card_num", long): 1}
 
     with pytest.raises(DataQualityError):
-        loading.refresh_dimension(
-            replace(warehouse, strict=True), CARDS, frame(spark, CARDS.staged, [("new", "A"), (None, "A")])
-        )
+        refresh(replace(warehouse, strict=True), [("new", "A"), (None, "A")])
     assert warehouse.read(CARDS.stored).count() == 3
 
 
@@ -143,5 +144,5 @@ def test_no_fact_is_loaded_if_a_dimension_fails(spark, warehouse, small_data, st
 def test_a_strict_check_fails_and_leaves_the_offending_rows_to_look_at(spark, warehouse, awkward_data):
     with pytest.raises(DataQualityError):
         loading.check_constraints(replace(warehouse, strict=True), ParquetSource(spark, awkward_data))
-    records = bag(warehouse.read(loading.VIOLATIONS).where("violation = 'bad_amount'"), "record")
+    records = bag(warehouse.read(schemas.VIOLATIONS).where("violation = 'bad_amount'"), "record")
     assert any('"amount":"NA"' in record for record in records)

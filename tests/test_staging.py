@@ -55,6 +55,7 @@ TEXT_CASES = {
     "short lines": (f"{HEADER}\n1\n;;;\n ", [("1", *BLANK[1:]), BLANK, (" ", *BLANK[1:])]),
     "only header": (HEADER, []),
     "_old/a+b 100% [x]": (f"{HEADER}\n{LINE}", [ROW]),
+    "_old": (f"{HEADER}\n{LINE}", [ROW]),
     "филиал=7": (f"{HEADER}\n{LINE}", [ROW]),
     "no bytes": (b"", "no header"),
     "only blank lines": ("\n\r\n", "no header"),

@@ -31,7 +31,7 @@ def test_new_tables_are_empty_and_typed_and_survive_a_second_creation(spark, war
     warehouse.append(schemas.DIM_CARDS, frame(spark, schemas.DIM_CARDS, [("K1", "A1")]))
     warehouse.create_tables()
     warehouse.register_views()
-    for spec in schemas.ALL_TABLES:
+    for spec in schemas.MAIN_TABLES + schemas.FINDING_TABLES:
         assert spark.table(spec.name).dtypes == list(spec.columns.items())
         assert spark.table(spec.name).count() == (spec is schemas.DIM_CARDS)
 

@@ -10,27 +10,27 @@ from pyspark.sql import functions as F
 from tillguard.analytics.measures import fixed_rows, total, verdicts
 from tillguard.scratch import materialize
 
-# The conditions that a rule may be made of, by topic. A rule takes at most one from each.
-CONDITIONS = {
-    "time": ("hour < 6", "(hour < 7 OR hour >= 23)"),
-    "type": (
-        "oper_type = 'WITHDRAW'",
-        "oper_type = 'TRANSFER'",
-        "oper_type IN ('WITHDRAW', 'TRANSFER')",
-        "oper_type = 'PAYMENT'",
-    ),
-    "result": ("declined", "NOT declined"),
-    "amount": ("amount_value >= 1000", "amount_value >= 3000", "amount_value >= 10000"),
-    "excess": ("amount_excess >= ln(2)", "amount_excess >= ln(4)", "amount_excess >= ln(8)"),
-    "shape": ("is_even_amount",),
-    "pace": ("haste >= ln(10)", "haste >= ln(100)"),
-    "history": ("after_decline",),
-}
+# The conditions that a rule may be made of, in words and in SQL. A rule takes at most one from each group.
+CONDITIONS = (
+    {"between 00:00 and 06:00": "hour < 6", "between 23:00 and 07:00": "(hour < 7 OR hour >= 23)"},
+    {
+        "a withdrawal": "oper_type = 'WITHDRAW'",
+        "a transfer": "oper_type = 'TRANSFER'",
+        "a withdrawal or transfer": "oper_type IN ('WITHDRAW', 'TRANSFER')",
+        "a payment": "oper_type = 'PAYMENT'",
+    },
+    {"declined": "declined", "not declined": "NOT declined"},
+    {f"for {amount:,} or more": f"amount_value >= {amount}" for amount in (1000, 3000, 10000)},
+    {f"at least {times} times the card's usual amount": f"amount_excess >= ln({times})" for times in (2, 4, 8)},
+    {"for whole hundreds": "is_even_amount"},
+    {f"after at most 1/{times} of the card's usual pause": f"haste >= ln({times})" for times in (10, 100)},
+    {"directly after a decline": "after_decline"},
+)
 # One card in this many is kept out of the search, to judge the rules on.
 HOLDOUT_ONE_IN = 4
 
-_ALL_CONDITIONS = [condition for topic in CONDITIONS.values() for condition in topic]
-_BITS = {condition: 1 << place for place, condition in enumerate(_ALL_CONDITIONS)}
+_SQL = {words: sql for group in CONDITIONS for words, sql in group.items()}
+_BITS = {words: 1 << place for place, words in enumerate(_SQL)}
 
 
 def rule_candidates(
@@ -44,12 +44,12 @@ def rule_candidates(
     """Rules that catch confirmed fraud among described facts that also have an ``amount_value``.
 
     Each step takes the conjunction that catches the most fraud beyond what ``min_precision`` asks for, among
-    the facts that no earlier rule catches. A ``rule`` is SQL over the columns of
-    :func:`tillguard.models.features.with_behaviour`. ``alerts`` counts all facts that it would flag, reviewed or
-    not; the ``holdout`` figures come from cards that the search never saw.
+    the facts that no earlier rule catches. It is given in words as ``rule``, and as ``rule_sql`` over the columns
+    of :func:`tillguard.models.features.with_behaviour`. ``alerts`` counts all facts that it would flag, while
+    precision is among the reviewed ones only. The ``holdout`` figures come from cards that the search never saw.
     """
     # The search runs on counts per combination of conditions, of which there are few however many facts there are.
-    pattern = " + ".join(f"if({condition}, {bit}, 0)" for condition, bit in _BITS.items())
+    pattern = " + ".join(f"if({_SQL[words]}, {bit}, 0)" for words, bit in _BITS.items())
     tallies = (
         behaviour.join(verdicts(reviews), "transaction_id", "left")
         .groupBy(F.expr(f"{pattern} AS pattern"), F.expr(f"pmod(xxhash64(card_num), {HOLDOUT_ONE_IN}) = 0 AS holdout"))
@@ -79,8 +79,8 @@ def rule_candidates(
 
 
 def _conjunctions(max_conditions: int) -> list[int]:
-    topics = (chosen for size in range(1, max_conditions + 1) for chosen in combinations(CONDITIONS.values(), size))
-    return [sum(map(_BITS.get, conditions)) for chosen in topics for conditions in product(*chosen)]
+    groups = (chosen for size in range(1, max_conditions + 1) for chosen in combinations(CONDITIONS, size))
+    return [sum(map(_BITS.get, conditions)) for chosen in groups for conditions in product(*chosen)]
 
 
 def _matches(rules: list[int]) -> Column:
@@ -90,13 +90,15 @@ def _matches(rules: list[int]) -> Column:
 def _assess(rules: list[int]) -> dict[str, Column]:
     """The figures of the last of ``rules``."""
     fires, holdout = _matches(rules[-1:]), F.col("holdout")
+    conditions = [words for words, bit in _BITS.items() if rules and rules[-1] & bit]
 
     def count(column: str, condition: Column) -> Column:
         return total(F.when(condition, F.col(column)))
 
     return {
         "rule_rank": F.lit(len(rules)),
-        "rule": F.lit(" AND ".join(condition for condition, bit in _BITS.items() if bit & sum(rules[-1:]))),
+        "rule": F.lit("; ".join(conditions)),
+        "rule_sql": F.lit(" AND ".join(_SQL[words] for words in conditions)),
         "alerts": count("facts", fires),
         "training_frauds": count("frauds", fires & ~holdout),
         "training_precision": F.try_divide(count("frauds", fires & ~holdout), count("reviewed", fires & ~holdout)),

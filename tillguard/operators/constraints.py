@@ -39,11 +39,8 @@ def overlong_values(rows: DataFrame, spec: TableSpec) -> DataFrame:
         F.when(_too_long(name, width), F.expr(f"named_struct('column_name', '{name}', 'value', {name})"))
         for name, width in spec.widths.items()
     ]
-    return rows.where(F.coalesce(*found).isNotNull()).select(
-        F.lit(spec.name).alias("table_name"),
-        F.col(spec.names[0]).alias("key_value"),
-        F.inline(F.array_compact(F.array(*found))),
-    )
+    offending = rows.where(F.coalesce(*found).isNotNull())
+    return offending.select(F.col(spec.names[0]).alias("key_value"), F.inline(F.array_compact(F.array(*found))))
 
 
 def _too_long(column: str, width: int) -> Column:

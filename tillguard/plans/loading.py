@@ -1,7 +1,7 @@
 """Moving staged rows into the warehouse's dimensions and facts.
 
 Every load sets its rejected rows aside in ``<staging table>_quarantine`` and lists over-long values, which
-are stored unchanged, in ``meta_overlong_values``. Both are committed before the table itself.
+are stored unchanged, in ``<staging table>_overlong``. Both are committed before the table itself.
 """
 
 from __future__ import annotations
@@ -33,7 +33,6 @@ from tillguard.schemas import TableSpec
 from tillguard.scratch import materialize, materialize_and_measure, step_with_scratch
 from tillguard.session import run_together
 from tillguard.sources.extracts import EXTRACT_NAMES, Source
-from tillguard.sources.feeds import FEEDS
 from tillguard.sources.tables import WHOLE_TABLE, Batch, Table, Warehouse, Write
 
 log = logging.getLogger(__name__)
@@ -48,9 +47,6 @@ INPUTS = {
     schemas.FACT_TRANSACTIONS: schemas.STG_TRANSACTIONS,
     schemas.FACT_BLACKLIST: schemas.STG_BLACKLIST,
 }
-VIOLATIONS = TableSpec(
-    "meta_violations", dict.fromkeys(("table_name", "column_name", "violation", "key_value", "record"), "string")
-)
 
 _LAST_SNAPSHOT = "last_snapshot"
 _UNIQUE_FACTS = "unique_facts"
@@ -62,34 +58,33 @@ def load_warehouse(warehouse: Warehouse, preset: Preset, staged: Source | None =
     Of the warehouse's own staging tables only what was added since the last load is read. With ``staged``,
     that source's tables are loaded instead. If a dimension fails, no fact is loaded.
     """
-
-    def load(target: TableSpec, loader: Loader) -> int:
+    _check_way_of_loading(warehouse, preset.unique_facts)
+    all_snapshots = (staged or warehouse).read(schemas.STG_TERMINAL_SNAPSHOTS)
+    keep_versions = partial(_merge_or_rebuild, all_snapshots=all_snapshots)
+    dimensions: dict[TableSpec, Loader] = {
+        **{dimension.stored: partial(refresh_dimension, dimension=dimension) for dimension in DIMENSIONS},
+        schemas.DIM_TERMINALS: keep_versions if preset.versioned_terminals else add_new_terminals,
+    }
+    facts: dict[TableSpec, Loader] = {
+        schemas.FACT_TRANSACTIONS: partial(load_transactions, unique=preset.unique_facts),
+        schemas.FACT_BLACKLIST: load_blacklist,
+    }
+
+    def load(target: TableSpec, loader: Loader) -> tuple[str, int]:
         source = INPUTS[target]
         batch = Batch(staged.read(source), "import") if staged else warehouse.backlog(source, target)
-        return loader(warehouse, batch) if batch else 0
-
-    tables = staged or warehouse
-    if preset.versioned_terminals:
-        update_terminals = partial(_merge_or_rebuild, all_snapshots=tables.read(schemas.STG_TERMINAL_SNAPSHOTS))
-    else:
-        update_terminals = add_new_terminals
-    dimension_rows = run_together(
-        warehouse.spark,
-        *(partial(refresh_dimension, warehouse, dimension, tables.read(dimension.staged)) for dimension in DIMENSIONS),
-        partial(load, schemas.DIM_TERMINALS, update_terminals),
-    )
-    fact_rows = run_together(
-        warehouse.spark,
-        partial(load, schemas.FACT_TRANSACTIONS, partial(load_transactions, unique=preset.unique_facts)),
-        partial(load, schemas.FACT_BLACKLIST, load_blacklist),
-    )
-    return {spec.name: rows for spec, rows in zip(INPUTS, dimension_rows + fact_rows)}
+        return target.name, loader(warehouse, batch) if batch else 0
 
+    written: dict[str, int] = {}
+    for phase in (dimensions, facts):
+        written.update(run_together(warehouse.spark, *(partial(load, *table) for table in phase.items())))
+    return written
 
-def refresh_dimension(warehouse: Warehouse, dimension: Dimension, staged: DataFrame) -> int:
-    """Replace a current-state dimension and return its size. If the write fails, the old rows stay."""
-    accepted, rejected = dimension.accepted(staged), dimension.rejected(staged)
-    return _store(warehouse, dimension.stored, accepted, rejected, Batch(staged, WHOLE_TABLE), WHOLE_TABLE)
+
+def refresh_dimension(warehouse: Warehouse, batch: Batch, dimension: Dimension) -> int:
+    """Replace a dimension from its whole source table and return its size. If the write fails, the old rows stay."""
+    accepted, rejected = dimension.accepted(batch.rows), dimension.rejected(batch.rows)
+    return _store(warehouse, dimension.stored, accepted, rejected, replace(batch, label=WHOLE_TABLE), WHOLE_TABLE)
 
 
 def add_new_terminals(warehouse: Warehouse, batch: Batch) -> int:
@@ -133,14 +128,12 @@ def load_transactions(warehouse: Warehouse, batch: Batch, unique: bool = True) -
     aside, ranked and compared.
 
     Args:
-        batch: whole deliveries, none older than those already loaded.
+        batch: whole deliveries. A stored fact stays even if an older delivery of its id is loaded later.
         unique: keep one row per id and quarantine the repeats that differ from it. Otherwise all rows of an
             id's first delivery are kept.
     """
+    _check_way_of_loading(warehouse, unique)
     stored, key = warehouse.table(schemas.FACT_TRANSACTIONS), "transaction_id"
-    if stored.notes.get(_UNIQUE_FACTS, unique) != unique:
-        raise PresetMismatchError(f"{stored.path} was loaded under the other preset")
-
     known = _stored_facts_of(stored, batch.rows)
     known_ids = known.select(key).distinct()
     occurrences = batch.rows.select(key).union(known_ids).groupBy(key).count()
@@ -166,20 +159,24 @@ def load_blacklist(warehouse: Warehouse, batch: Batch) -> int:
 
 def check_constraints(warehouse: Warehouse, staged: Source) -> int:
     """Check the three feeds and three source tables, store each offending row and return the violations' number."""
-    specs = [feed.staging for feed in FEEDS] + [dimension.staged for dimension in DIMENSIONS]
-    found = (violations(staged.read(spec), replace(spec, name=EXTRACT_NAMES[spec])) for spec in specs)
-    return warehouse.write(Write(VIOLATIONS, union_all(found), WHOLE_TABLE, is_finding=True))[0]
+    found = (violations(staged.read(spec), replace(spec, name=EXTRACT_NAMES[spec])) for spec in schemas.INPUT_TABLES)
+    return warehouse.write(Write(schemas.VIOLATIONS, union_all(found), WHOLE_TABLE, is_finding=True))[0]
 
 
 def quarantine_counts(warehouse: Warehouse) -> DataFrame:
     """How many rows the loads have set aside from each staging table, and for what reason."""
     rejected = union_all(
         warehouse.read(spec.quarantine).select(F.lit(spec.name).alias("table_name"), "reason")
-        for spec in INPUTS.values()
+        for spec in schemas.INPUT_TABLES
     )
     return rejected.groupBy("table_name", "reason").agg(F.count("*").alias("row_count"))
 
 
+def _check_way_of_loading(warehouse: Warehouse, unique: bool) -> None:
+    if warehouse.table(schemas.FACT_TRANSACTIONS).notes.get(_UNIQUE_FACTS, unique) != unique:
+        raise PresetMismatchError(f"{warehouse.location} was loaded under the other preset")
+
+
 def _stored_facts_of(stored: Table, staged: DataFrame) -> DataFrame:
     """The stored facts whose id is delivered again.
 
@@ -230,10 +227,9 @@ def _store(
     warehouse: Warehouse, spec: TableSpec, rows: DataFrame, rejected: DataFrame, batch: Batch, label: str | None = None
 ) -> int:
     staging = INPUTS[spec]
-    overlong = overlong_values(batch.rows, staging)
     set_aside, too_long, written = warehouse.write(
         Write(staging.quarantine, rejected, batch.label, is_finding=True),
-        Write(schemas.OVERLONG_VALUES, overlong, f"{staging.name}-{batch.label}", is_finding=True),
+        Write(staging.overlong, overlong_values(batch.rows, staging), batch.label, is_finding=True),
         Write(spec, rows, label, batch.notes),
     )
     log.info("%s: %d rows written, %d rejected, %d values too long", spec.name, written, set_aside, too_long)

@@ -105,14 +105,12 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many staged and source rows break each key, width or format constraint, by key."""
     warehouse = scratch_warehouse(spark)
     loading.check_constraints(warehouse, Extracts(spark, data_dir))
-    found = warehouse.read(loading.VIOLATIONS).groupBy("table_name", "column_name", "violation", "key_value")
+    found = warehouse.read(schemas.VIOLATIONS).groupBy("table_name", "column_name", "violation", "key_value")
     return found.agg(F.count("*").alias("row_count"))
 
 
 def _refreshed(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
-    warehouse = scratch_warehouse(spark)
-    loading.refresh_dimension(warehouse, dimension, Extracts(spark, data_dir).read(dimension.staged))
-    return warehouse.read(dimension.stored)
+    return _loaded(spark, data_dir, dimension.stored, partial(loading.refresh_dimension, dimension=dimension))
 
 
 def _loaded(spark: SparkSession, data_dir: str, table: TableSpec, loader: loading.Loader) -> DataFrame:

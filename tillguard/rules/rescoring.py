@@ -71,17 +71,16 @@ class Scope:
 
     def context(self, facts: DataFrame) -> DataFrame:
         """The facts that it takes to judge the scope."""
-        on_those_days = facts.where(self.includes("transaction_day"))
-        return self._select(on_those_days, "transaction_date", F.col("_first") - self._reach)
+        return self._select(facts, F.col("transaction_day"), "transaction_date", F.col("_first") - self._reach)
 
     def covered(self, hits: DataFrame) -> DataFrame:
         """The hits, by ``card_num`` and ``event_dt``, that lie in the scope."""
-        return self._select(hits, "event_dt", F.col("_first"))
+        return self._select(hits, day_of("event_dt"), "event_dt", F.col("_first"))
 
-    def _select(self, rows: DataFrame, time: str, start: Column) -> DataFrame:
-        same_day = (F.col("card_num") == F.col("_card")) & (day_of(time) == F.col("_day"))
+    def _select(self, rows: DataFrame, day: Column, time: str, start: Column) -> DataFrame:
+        same_day = (F.col("card_num") == F.col("_card")) & (day == F.col("_day"))
         inside = F.col(time).between(start, F.col("_last") + self._reach)
-        return rows.join(self._stretches, same_day & inside, "left_semi")
+        return rows.where(self.includes(day)).join(self._stretches, same_day & inside, "left_semi")
 
 
 def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -65,6 +65,11 @@ class TableSpec:
         """The companion table that takes the rows set aside from this one, each with its reason."""
         return TableSpec(f"{self.name}_quarantine", {**self.columns, "reason": "string"}, defaults=self.defaults)
 
+    @property
+    def overlong(self) -> TableSpec:
+        """The companion table that lists this one's values that are longer than their column's width."""
+        return TableSpec(f"{self.name}_overlong", {"key_value": "string", "column_name": "string", "value": "string"})
+
 
 TRANSACTION_COLUMNS = {
     "transaction_id": "string",
@@ -181,22 +186,17 @@ FILE_OUTCOMES = TableSpec(
         "reason": "string",
     },
 )
-OVERLONG_VALUES = TableSpec(
-    "meta_overlong_values", {"table_name": "string", "column_name": "string", "key_value": "string", "value": "string"}
+VIOLATIONS = TableSpec(
+    "meta_violations", dict.fromkeys(("table_name", "column_name", "violation", "key_value", "record"), "string")
 )
 
+INPUT_TABLES = (STG_TRANSACTIONS, STG_TERMINAL_SNAPSHOTS, STG_BLACKLIST, STG_CLIENTS, STG_ACCOUNTS, STG_CARDS)
 WAREHOUSE_TABLES = (DIM_CLIENTS, DIM_ACCOUNTS, DIM_CARDS, DIM_TERMINALS, FACT_TRANSACTIONS, FACT_BLACKLIST)
-ALL_TABLES = (
-    STG_TRANSACTIONS,
-    STG_TERMINAL_SNAPSHOTS,
-    STG_TERMINALS,
-    STG_BLACKLIST,
-    STG_CLIENTS,
-    STG_ACCOUNTS,
-    STG_CARDS,
-    *WAREHOUSE_TABLES,
-    FRAUD_REPORT,
-    LOAD_LEDGER,
+MAIN_TABLES = (*INPUT_TABLES, STG_TERMINALS, *WAREHOUSE_TABLES, FRAUD_REPORT, LOAD_LEDGER)
+FINDING_TABLES = (
     FILE_OUTCOMES,
-    OVERLONG_VALUES,
+    VIOLATIONS,
+    UNREPORTABLE_HITS,
+    *(spec.quarantine for spec in INPUT_TABLES),
+    *(spec.overlong for spec in INPUT_TABLES),
 )

@@ -10,11 +10,11 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillguard.functions.text import backup_path, file_name
+from tillguard.functions.text import backup_path, file_name, parent_folder
 from tillguard.sources import file_tasks
 from tillguard.sources.folders import Folder
 
-# Paths that lead through a folder which Spark's file scans skip unless the file is named outright.
+# Paths that lead through a folder which Spark's file scans skip unless it is named outright.
 _HIDDEN_FROM_SCANS = r"(\A|/)[._]"
 
 
@@ -45,7 +45,7 @@ class DropFolder:
         This is a text scan, so a large file is split across tasks. Feed files differ in name only by their
         date, which keeps the list of names short however many branches deliver.
         """
-        hidden = F.when(F.col("file_path").rlike(_HIDDEN_FROM_SCANS), F.col("file_path"))
+        hidden = F.when(F.col("file_path").rlike(_HIDDEN_FROM_SCANS), parent_folder("file_path"))
         names, named_outright = files.agg(F.collect_set(file_name("file_path")), F.collect_set(hidden)).first()
         roots = [self.scan_root, *(_escape_wildcards(f"{self.uri}/{path}") for path in named_outright)]
         any_name = "{" + ",".join(names) + "}"

@@ -13,7 +13,6 @@ Nothing is ever deleted or changed in place. One job at a time may write to a wa
 from __future__ import annotations
 
 import json
-import threading
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
@@ -25,14 +24,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillguard.errors import DataQualityError, SchemaMismatchError
-from tillguard.schemas import ALL_TABLES, TableSpec
+from tillguard.schemas import FINDING_TABLES, MAIN_TABLES, TableSpec
 from tillguard.session import run_together
 from tillguard.sources.folders import Folder
 
 WHOLE_TABLE = "whole-table"
 
-_BOOKKEEPING = threading.Lock()
-
 
 @dataclass(frozen=True)
 class Write:
@@ -92,11 +89,10 @@ class Table:
     def create(self) -> None:
         """Record the schema if the table is new; refuse a stored table of another schema."""
         folder = Folder(self.spark, self.path)
-        with _BOOKKEEPING:
-            if "_schema" not in folder.names():
-                folder.write_text("_schema", self.spec.ddl)
-            elif (stored := folder.read_text("_schema")) != self.spec.ddl:
-                raise SchemaMismatchError(f"{self.path} holds ({stored}), not ({self.spec.ddl})")
+        if "_schema" not in folder.names():
+            folder.write_text("_schema", self.spec.ddl)
+        elif (stored := folder.read_text("_schema")) != self.spec.ddl:
+            raise SchemaMismatchError(f"{self.path} holds ({stored}), not ({self.spec.ddl})")
 
     @property
     def version(self) -> int:
@@ -145,9 +141,8 @@ class Table:
 
     def commit(self, part: str, label: str | None, notes: Mapping[str, Any]) -> None:
         """Make a written part visible."""
-        with _BOOKKEEPING:
-            commit = _Commit(self.version + 1, part, quote(label or part, safe=""))
-            self._markers.write_text(commit.marker, json.dumps({**self.notes, **notes}))
+        commit = _Commit(self.version + 1, part, quote(label or part, safe=""))
+        self._markers.write_text(commit.marker, json.dumps({**self.notes, **notes}))
 
     def _commits(self) -> list[_Commit]:
         fields = (name.split(".", 2) for name in self._markers.names())
@@ -188,12 +183,12 @@ class Warehouse:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
-    def create_tables(self, specs: Iterable[TableSpec] = ALL_TABLES) -> None:
+    def create_tables(self, specs: Iterable[TableSpec] = MAIN_TABLES) -> None:
         """Create the tables that are missing. Existing ones keep their rows."""
         for spec in specs:
             self.table(spec).create()
 
-    def register_views(self, specs: Iterable[TableSpec] = ALL_TABLES) -> None:
+    def register_views(self, specs: Iterable[TableSpec] = MAIN_TABLES + FINDING_TABLES) -> None:
         """Make the tables, as they are now, available to ``spark.sql`` under their names."""
         for spec in specs:
             self.read(spec).createOrReplaceTempView(spec.name)
