@@ -25,6 +25,8 @@ DAY_ZERO = date(1899, 12, 30)
 
 Cell = str | Decimal
 
+# How a workbook writes a control character, and an underscore that would look like the start of one.
+_ESCAPE = re.compile("_x(00[01][0-9A-F]|005F)_")
 # What the ZIP, XML and number decoders raise for a damaged, encrypted or foreign file.
 _DAMAGE = (BadZipFile, zlib.error, EOFError, OSError, SyntaxError, LookupError, ArithmeticError, RuntimeError)
 
@@ -60,7 +62,7 @@ def sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, Cell]]]:
         for row in _elements(package, sheet, "row"):
             number = int(row.get("r", number + 1))
             cells, column = {}, 0
-            for cell in row.iterfind("{*}c"):
+            for cell in row.findall(row.tag.removesuffix("row") + "c"):
                 column = _column_number(cell.get("r", "")) or column + 1
                 if (value := _cell_value(cell, strings)) != "":
                     cells[column] = value
@@ -87,14 +89,17 @@ def _elements(package: ZipFile, part: str, tag: str) -> Iterator[ElementTree.Ele
 
 
 def _column_number(address: str) -> int:
-    letters = address.rstrip("0123456789")
-    return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters)))
+    number = 0
+    for letter in address.rstrip("0123456789"):
+        number = 26 * number + ord(letter) - ord("A") + 1
+    return number
 
 
 def _cell_value(cell: ElementTree.Element, strings: list[str]) -> Cell:
-    kind, stored = cell.get("t", "n"), cell.findtext("{*}v", "")
+    namespace = cell.tag.removesuffix("c")
+    kind, stored = cell.get("t", "n"), cell.findtext(namespace + "v", "")
     if kind == "inlineStr":
-        return "".join(map(_rich_text, cell.iterfind("{*}is")))
+        return "".join(map(_rich_text, cell.findall(namespace + "is")))
     if kind == "s" and stored:
         return strings[int(stored)]
     if kind == "n" and stored:
@@ -103,9 +108,10 @@ def _cell_value(cell: ElementTree.Element, strings: list[str]) -> Cell:
 
 
 def _rich_text(item: ElementTree.Element) -> str:
-    """A string without its formatting and phonetic hints, its ``_xHHHH_`` escapes resolved."""
-    text = "".join(piece.text or "" for piece in (*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")))
-    return re.sub(r"_x(00[01][0-9A-F]|005F)_", lambda escape: chr(int(escape[1], 16)), text)
+    """The text of an ``si`` or ``is`` element, without its formatting and phonetic hints."""
+    namespace = item.tag[:-2]
+    text = "".join(piece.findtext(namespace + "t", "") for piece in (item, *item.findall(namespace + "r")))
+    return _ESCAPE.sub(lambda escape: chr(int(escape[1], 16)), text)
 
 
 def _as_text(cell: Cell) -> str:
