@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.samples import awkward_tables, write_tables
+from tests.samples import Stop, awkward_tables, write_tables
 from tillguard.session import build_session
 from tillguard.sources.tables import Table, Warehouse
 
@@ -52,10 +52,6 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
-class Stop(Exception):
-    """Stands for a job being killed."""
-
-
 @pytest.fixture
 def stop_before_commit(monkeypatch):
     """Call with a table's specification to have the next commit to that table fail."""

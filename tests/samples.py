@@ -32,6 +32,15 @@ HEADER = ";".join(schemas.TRANSACTION_COLUMNS)
 TERMINAL_HEADER = list(schemas.TERMINAL_COLUMNS)
 FAR_OFF = date(2030, 1, 1)
 
+HIT = ("rule_code", "transaction_id")
+# The operations of the boundary tables that each edition of the rules must flag.
+DOCUMENTED_HITS = {"passport": [2, 4], "contract": [6, 8], "city": [10, 14, 15, 19], "probing": [29]}
+CODED_HITS = {"passport": [2], "contract": [6, 7, 8], "city": [10, 14, 14, 15, 15], "probing": [21, 29]}
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
 
 def march(day: int) -> date:
     return date(2024, 3, day)
@@ -88,6 +97,11 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(row[0] if len(columns) == 1 else tuple(row) for row in found)
 
 
+def as_bag(hits: Mapping[str, Sequence[int]]) -> Counter:
+    """Operation numbers per rule, as :func:`bag` gives them for the ``HIT`` columns."""
+    return Counter((code, f"{number:02d}") for code, numbers in hits.items() for number in numbers)
+
+
 def text_file(rows: Iterable[Sequence]) -> str:
     lines = (";".join("" if value is None else str(value) for value in row[:7]) for row in rows)
     return "\n".join([HEADER, *lines]) + "\n"

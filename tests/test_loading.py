@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, run_sql
-from tests.conftest import Stop
-from tests.samples import at, bag, frame, march, operation, terminal
+from tests.samples import Stop, at, bag, frame, march, operation, terminal
 from tillguard import schemas
 from tillguard.errors import DataQualityError, PresetMismatchError, StaleSnapshotError
 from tillguard.operators.dimensions import CARDS

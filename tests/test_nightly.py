@@ -8,9 +8,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, run_sql
-from tests.conftest import Stop
-from tests.samples import TERMINAL_HEADER, bag, boundary_tables, march, text_file, workbook, write_files, write_tables
-from tests.test_rules import DOCUMENTED_HITS, HIT, as_bag
+from tests.samples import (
+    DOCUMENTED_HITS,
+    HIT,
+    TERMINAL_HEADER,
+    Stop,
+    as_bag,
+    bag,
+    boundary_tables,
+    march,
+    text_file,
+    workbook,
+    write_files,
+    write_tables,
+)
 from tillguard import cli, schemas
 from tillguard.plans.nightly import run_nightly
 from tillguard.plans.presets import CODED, DOCUMENTED

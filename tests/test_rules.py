@@ -5,8 +5,22 @@ from datetime import timedelta
 
 import pytest
 
-from tests.conftest import Stop
-from tests.samples import at, bag, boundary_tables, client, frame, march, operation, terminal, write_tables
+from tests.samples import (
+    CODED_HITS,
+    DOCUMENTED_HITS,
+    HIT,
+    Stop,
+    as_bag,
+    at,
+    bag,
+    boundary_tables,
+    client,
+    frame,
+    march,
+    operation,
+    terminal,
+    write_tables,
+)
 from tillguard import schemas
 from tillguard.operators import keys
 from tillguard.plans.loading import load_warehouse
@@ -20,14 +34,6 @@ from tillguard.schemas import FRAUD_REPORT
 from tillguard.sources.keyed import KeyedTable
 from tillguard.sources.tables import WHOLE_TABLE, Write
 
-HIT = ("rule_code", "transaction_id")
-DOCUMENTED_HITS = {"passport": [2, 4], "contract": [6, 8], "city": [10, 14, 15, 19], "probing": [29]}
-CODED_HITS = {"passport": [2], "contract": [6, 7, 8], "city": [10, 14, 14, 15, 15], "probing": [21, 29]}
-
-
-def as_bag(hits: dict[str, list[int]]) -> Counter:
-    return Counter((code, f"{number:02d}") for code, numbers in hits.items() for number in numbers)
-
 
 @pytest.fixture
 def extracts(spark, tmp_path):

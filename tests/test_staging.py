@@ -16,10 +16,10 @@ from zipfile import BadZipFile, ZipFile
 import pyarrow.parquet as pq
 import pytest
 
-from tests.conftest import Stop
 from tests.samples import (
     HEADER,
     TERMINAL_HEADER,
+    Stop,
     at,
     bag,
     march,

@@ -8,8 +8,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import Stop
-from tests.samples import bag, frame
+from tests.samples import Stop, bag, frame
 from tillguard import schemas, scratch
 from tillguard.errors import DataQualityError, SchemaMismatchError, TillguardError
 from tillguard.schemas import TableSpec

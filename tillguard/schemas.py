@@ -36,7 +36,7 @@ class TableSpec:
         key: the columns that should identify a row.
         defaults: SQL expressions for the columns that a writer may leave out.
         partition_by: the column whose values become folders.
-        cluster_by: the column whose equal values are written next to each other.
+        cluster_by: the column whose equal values are written next to each other, in files of a sensible size.
     """
 
     name: str
@@ -174,6 +174,7 @@ LOAD_LEDGER = TableSpec(
     },
     key=("id",),
     defaults={"load_dt": "localtimestamp()", "processed_flg": "false", "backup_path": "NULL"},
+    cluster_by="file_name",
 )
 FILE_OUTCOMES = TableSpec(
     "meta_file_outcomes",
@@ -185,6 +186,7 @@ FILE_OUTCOMES = TableSpec(
         "row_count": "bigint",
         "reason": "string",
     },
+    cluster_by="file_path",
 )
 VIOLATIONS = TableSpec(
     "meta_violations", dict.fromkeys(("table_name", "column_name", "violation", "key_value", "record"), "string")

@@ -31,11 +31,13 @@ class Feed:
         if self.extension == "txt":
             return read_transaction_files(folder, files)
         typed = ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
-        return folder.map_files(
+        records = folder.map_files(
             spread(files.select("file_path")),
             partial(workbook_records, columns=dict(self.columns)),
             f"file_path string, is_header boolean, problem string, {typed}",
         )
+        # Decoding takes every core but gives few rows, which would otherwise be stored as a file per core.
+        return records.hint("rebalance")
 
 
 TRANSACTIONS = Feed("transactions", "txt", schemas.TRANSACTION_COLUMNS, schemas.STG_TRANSACTIONS)
