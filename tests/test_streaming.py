@@ -104,7 +104,11 @@ def test_each_arriving_file_is_attempted_once(spark, tmp_path, warehouse, stop_b
             "a b/transactions_02032024.txt": text_file([operation(1, at(2, "10:00"))]),
             "transactions_03032024.txt": "nonsense",
         },
-        {"a b/transactions_01032024.txt": text_file([operation(2, at(1, "10:00"))]), "transactions_04032024.txt": ""},
+        {
+            "a b/transactions_01032024.txt": text_file([operation(2, at(1, "10:00"))]),
+            "a b/_late/transactions_01032024.txt": text_file([operation(3, at(1, "11:00"))]),
+            "transactions_04032024.txt": "",
+        },
     ]
     for files in arrivals:
         folder = DropFolder(spark, write_files(tmp_path / "drop", files))
@@ -112,7 +116,7 @@ def test_each_arriving_file_is_attempted_once(spark, tmp_path, warehouse, stop_b
         with pytest.raises(StreamingQueryException, match="Stop"):
             watch_drop_folder(warehouse, folder).awaitTermination()
         watch_drop_folder(warehouse, folder).awaitTermination()
-    assert bag(warehouse.read(STG_TRANSACTIONS), "transaction_id") == {"01": 1, "02": 1}
+    assert bag(warehouse.read(STG_TRANSACTIONS), "transaction_id") == {"01": 1, "02": 1, "03": 1}
     assert bag(warehouse.read(schemas.LOAD_LEDGER), "file_name", "processed_flg") == {
         (path, path.startswith("a b/")): 1 for files in arrivals for path in files
     }

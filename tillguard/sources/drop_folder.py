@@ -39,6 +39,11 @@ class DropFolder:
         entries = self.spark.createDataFrame(pa.table({"entry": pa.array([info.path for info in top], pa.string())}))
         return self.map_files(entries, file_tasks.files_under, "file_path string, size_bytes bigint")
 
+    def unscanned_files(self) -> DataFrame:
+        """The ``file_path`` of what Spark's file sources pass over: empty files and those in hidden folders."""
+        passed_over = (F.col("size_bytes") == 0) | F.col("file_path").rlike(_HIDDEN_FROM_SCANS)
+        return self.listing().where(passed_over).select("file_path")
+
     def lines(self, files: DataFrame) -> DataFrame:
         """Every non-empty ``line`` of the files that are named like one of ``files``, and whether it ``is_utf8``.
 

@@ -41,10 +41,8 @@ def watch_drop_folder(
     """
 
     def stage(arrived: DataFrame, _: int) -> None:
-        # A file source reports no file of zero bytes, so those are looked for separately.
         attempted = warehouse.read(schemas.LOAD_LEDGER).selectExpr("file_name AS file_path")
-        empty = folder.listing().where("size_bytes = 0").select("file_path")
-        unattempted = empty.union(arrived).join(attempted, "file_path", "left_anti")
+        unattempted = folder.unscanned_files().union(arrived).subtract(attempted)
         stage_files(warehouse, folder, [feed], listing=unattempted)
 
     files = (
