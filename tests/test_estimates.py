@@ -94,7 +94,7 @@ def test_fraud_scores_rank_later_deliveries_and_the_stored_model_repeats_them(sp
     assert rows["fraud_score"].between(0, 1).all() and area_under_curve(rows, "fraud_score") > 0.85
 
     extracts = Extracts(spark, medium_data)
-    later = with_behaviour(extracts.facts, extracts.timelines).where("create_dt >= '2024-03-20'")
+    later = with_behaviour(extracts.facts, extracts.timelines, ["create_dt"]).where("create_dt >= '2024-03-20'")
     again = fraud_scores(later, PipelineModel.load(str(tmp_path / "model")))
     assert dict(again.collect()) == pytest.approx(dict(scores.collect()))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +19,8 @@ from tillguard.scratch import materialize_and_measure
 PRIOR_OPERATIONS = 3
 
 
-def with_behaviour(facts: DataFrame, timelines: Timelines) -> DataFrame:
-    """Add to every fact, whatever it lacks, measures of its amount, time and pace; each is null where unknown.
+def with_behaviour(facts: DataFrame, timelines: Timelines, keep: Sequence[str] = ()) -> DataFrame:
+    """Every fact's id, card, type and ``keep`` columns, with these measures, each null where it is unknown.
 
     * ``log_amount``, ``is_even_amount``: its size, and whether it is a whole number of hundreds.
     * ``hour``, ``log_gap``, ``recent_operations``: its time, the pause before it, the card's uses in the past hour.
@@ -33,7 +34,10 @@ def with_behaviour(facts: DataFrame, timelines: Timelines) -> DataFrame:
     )
     amount = amount_value()
     described = timelines.annotate(facts, *measures, keep_unplaced=True).select(
-        *facts.columns,
+        "transaction_id",
+        "card_num",
+        "oper_type",
+        *keep,
         "recent_operations",
         F.log1p(F.abs(amount)).alias("log_amount"),
         (amount % 100 == 0).alias("is_even_amount"),

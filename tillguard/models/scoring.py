@@ -56,7 +56,7 @@ def anomaly_scores(behaviour: DataFrame) -> DataFrame:
     It adds three kinds of surprise: standard deviations by which the amount is above the card's usual, those
     by which the pause before it is shorter than usual, and how much rarer its hour is than the busiest one.
     """
-    placed = behaviour.where("card_num IS NOT NULL AND transaction_date IS NOT NULL")
+    placed = behaviour.where("card_num IS NOT NULL AND hour IS NOT NULL")
     uses_by_hour = F.array(*(F.expr(f"count_if(hour = {hour})") for hour in range(24)))
     bank_wide = placed.agg(F.stddev_pop("amount_excess"), F.stddev_pop("haste"), uses_by_hour)
     amount_spread, pace_spread, by_hour = bank_wide.first()

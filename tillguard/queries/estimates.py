@@ -16,8 +16,6 @@ from tillguard.queries.inputs import Extracts, scratch_warehouse
 from tillguard.rules import documented
 from tillguard.scratch import materialize, scratch_path
 
-_DESCRIBED = ("transaction_id", "transaction_date", "amount", "card_num", "oper_type", "oper_result")
-
 
 def approx_active_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct cards per terminal and week, and bank-wide, estimated from stored daily sketches."""
@@ -49,7 +47,7 @@ def fraud_score_model(
 ) -> DataFrame:
     """Learn from the verdicts on deliveries before a day, store the model, and score the deliveries from then on."""
     extracts = Extracts(spark, data_dir)
-    behaviour = with_behaviour(extracts.facts.select(*_DESCRIBED, "create_dt"), extracts.timelines)
+    behaviour = with_behaviour(extracts.facts, extracts.timelines, keep=["create_dt"])
     is_new = F.col("create_dt") >= F.lit(score_from)
     model = scoring.train_fraud_model(behaviour.where(~is_new), extracts.reviews)
     model.save(model_path or scratch_path(spark, "fraud-model"))
@@ -59,7 +57,7 @@ def fraud_score_model(
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each transaction is in amount, time and pace, learned without any verdict."""
     extracts = Extracts(spark, data_dir)
-    return scoring.anomaly_scores(with_behaviour(extracts.facts.select(*_DESCRIBED), extracts.timelines))
+    return scoring.anomaly_scores(with_behaviour(extracts.facts, extracts.timelines))
 
 
 def card_behaviour_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +76,8 @@ def city_volume_forecast(
 def learned_rule_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Short, readable rules that catch confirmed fraud which the four documented rules miss."""
     extracts = Extracts(spark, data_dir)
-    judged = documented.judge(extracts.bank())
-    marked = materialize(judged.select(*_DESCRIBED, "amount_value", documented.is_flagged().alias("flagged")), "judged")
-    behaviour = with_behaviour(marked, extracts.timelines)
+    judged = documented.judge(extracts.bank()).withColumn("flagged", documented.is_flagged())
+    kept = ["amount_value", "flagged"]
+    marked = materialize(judged.select(*schemas.TRANSACTION_COLUMNS, *kept), "judged")
+    behaviour = with_behaviour(marked, extracts.timelines, kept)
     return rule_mining.rule_candidates(behaviour.where("NOT flagged"), extracts.reviews)
