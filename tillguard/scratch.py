@@ -5,7 +5,7 @@ A written table cuts the lineage, survives the loss of any executor and tells th
 
 from __future__ import annotations
 
-import tempfile
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -20,15 +20,18 @@ _MADE_BY_STEP: ContextVar[list[TemporaryFolder]] = ContextVar("made_by_step")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a session that runs in a single process may leave it unset. Its scratch folders then lie beside Spark's
+    own temporary files and go away like them; the session itself is not changed.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise TillguardError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillguard-"))
-    return context.getCheckpointDir()
+    return "file:" + getattr(spark._jvm, "java.lang.System").getProperty("java.io.tmpdir")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
