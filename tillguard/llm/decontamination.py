@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillguard.llm.suffix_automaton import SuffixAutomaton
-from tillguard.llm.tasks import Shared, column, whole_text, with_results
+from tillguard.llm.tasks import Shared, other_columns, whole_text, with_new_text, with_results
 from tillguard.llm.words import PLAIN_WORD, plain_words
 from tillguard.operators.keys import lookup, union_all
 from tillguard.scratch import materialize
@@ -83,18 +83,18 @@ def find_contamination(
     fields = ", ".join(f"{name} {kind}" for name, kind in _RESULTS.items())
     inputs = [F.col(name) for name in ("content", "found_spans", "found_items")]
     judged = with_results(_with_findings(rows, earlier), inputs, fields, judge)
-    kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in _RESULTS]
-    return judged.select(*kept, *_RESULTS)
+    return judged.select(*other_columns(docs, _RESULTS, inside="row"), *_RESULTS)
 
 
 def decontaminate(
     docs: DataFrame, benchmark: DataFrame, limits: ContaminationLimits = DEFAULT_LIMITS, text: str = "text"
 ) -> DataFrame:
     """Drop the contaminated documents, and cut the hit spans out of the others. Clean rows pass unchanged."""
-    rows = docs.select(F.struct("*").alias("row"), column(text).alias("text"))
-    staying = find_contamination(rows, benchmark, limits).where("NOT contaminated")
-    values = {name: F.col("row")[name] for name in docs.columns} | {text: F.coalesce("scrubbed", "text")}
-    return staying.select(*(value.alias(name) for name, value in values.items()))
+
+    def staying(rows: DataFrame) -> DataFrame:
+        return find_contamination(rows, benchmark, limits).where("NOT contaminated")
+
+    return with_new_text(docs, text, staying, "scrubbed")
 
 
 def merged(spans: Iterable[Span]) -> list[Span]:

@@ -14,10 +14,9 @@ from typing import NamedTuple
 
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillguard.llm import checksums
-from tillguard.llm.tasks import Shared, column, whole_text, with_results
+from tillguard.llm.tasks import Shared, whole_text, with_new_text, with_results
 
 CONTEXT_BEFORE = 48
 CONTEXT_AFTER = 24
@@ -216,10 +215,7 @@ def mask_personal_data(
     docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE, text: str = "text"
 ) -> DataFrame:
     """All rows in their own columns, with the findings in the text replaced by placeholders. Null stays null."""
-    rows = docs.select(F.struct("*").alias("row"), column(text).alias("text"))
-    values = {name: F.col("row")[name] for name in docs.columns} | {text: F.coalesce("masked", "text")}
-    found = find_personal_data(rows, recognizers, min_score)
-    return found.select(*(value.alias(name) for name, value in values.items()))
+    return with_new_text(docs, text, lambda rows: find_personal_data(rows, recognizers, min_score), "masked")
 
 
 def masked(text: str, findings: Sequence[Finding]) -> str:

@@ -48,10 +48,18 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def other_columns(rows: DataFrame, taken: Iterable[str]) -> list[Column]:
-    """The columns of ``rows`` whose names are not ``taken`` by results."""
+def other_columns(rows: DataFrame, taken: Iterable[str], inside: str | None = None) -> list[Column]:
+    """The columns of ``rows`` whose names are not ``taken`` by results, perhaps from ``inside`` a struct of them."""
     names = {name.lower() for name in taken}
-    return [column(name) for name in rows.columns if name.lower() not in names]
+    kept = [name for name in rows.columns if name.lower() not in names]
+    return [F.col(inside)[name].alias(name) if inside else column(name) for name in kept]
+
+
+def with_new_text(docs: DataFrame, text: str, rewrite: Callable[[DataFrame], DataFrame], result: str) -> DataFrame:
+    """The rows that ``rewrite`` keeps, in their own columns, with its ``result`` as the text where that is not null."""
+    rewritten = rewrite(docs.select(F.struct("*").alias("row"), column(text).alias("text")))
+    values = {name: F.col("row")[name] for name in docs.columns} | {text: F.coalesce(result, "text")}
+    return rewritten.select(*(value.alias(name) for name, value in values.items()))
 
 
 def whole_text(name: str) -> Column:
