@@ -12,15 +12,26 @@ from pyspark.sql import functions as F
 from tillguard.llm.bpe import encode_texts
 from tillguard.llm.decontamination import find_contamination
 from tillguard.llm.language_model import score_documents
+from tillguard.llm.licenses import scan_licenses
+from tillguard.llm.main_text import extract_main_text, starter_pages, train_extractor
 from tillguard.llm.pii import CORE_KINDS, find_personal_data
 from tillguard.llm.quality import judge_quality
 from tillguard.llm.simhash import near_duplicate_groups
 from tillguard.llm.token_store import write_token_store
+from tillguard.llm.url_filter import ALLOW, BLOCK, judge_urls, listed_rules
 from tillguard.scratch import scratch_path
 
 FOLDS = 7
 HELD_OUT_FOLD = 2
 TUNING_FOLD = 3
+# The crawl's own rules: verdict, host and path.
+SITES = (
+    (ALLOW, "org", "/"),
+    (BLOCK, "example.org", "/es/"),
+    (BLOCK, "example.org", "/en/1"),
+    (ALLOW, "com", "/fr/"),
+    (BLOCK, "com", "/de/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,6 +56,32 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by a model that is first fitted on a bounded number of labelled pages."""
+    pages = read_table(spark, data_dir, "pages")
+    return extract_main_text(pages, train_extractor(starter_pages(pages))).select("page_id", "url", "text", "n_chars")
+
+
+def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document the places and labels of the watched phrases, then all labels found and the best score."""
+    return scan_licenses(_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.start").alias("first_word"),
+        F.array_max("phrases.start").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("phrases.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed: by the site rules, or else by the listed patterns."""
+    urls = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(urls, listed_rules(spark, SITES)).drop("url")
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a trigram model that has not seen one of seven folds."""
     fold = F.crc32(F.col("doc_id").cast("string")) % FOLDS
