@@ -126,9 +126,11 @@ class PairTable(dict):
         super().__init__()
         self._rank = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
         self._made: dict[int, tuple[int, int, int]] = {}
+        unmade = {merged for _, _, merged in merges}
         for rank, (left, right, merged) in enumerate(merges):
-            if self._stay_apart(left, right, rank):
+            if left not in unmade and right not in unmade and self._stay_apart(left, right, rank):
                 self._made[merged] = rank, left, right
+                unmade.discard(merged)
 
     def __missing__(self, pair: tuple[int, int]) -> bool:
         if len(self) >= REMEMBERED_PAIRS:
