@@ -103,12 +103,11 @@ class _Reader:
             return
         if tag in BLOCK_TAGS:
             self.end_block()
-            self._close_from(self._innermost(("p",)))
+            self._end_implied(("p",), ("button", "object", "svg", "template"))
             if self._open[-1][0] in HEADINGS and (tag == "p" or tag in HEADINGS):
                 self._close_from(len(self._open) - 1)
         if tag in IMPLIED_ENDS:
-            ended, barrier = map(self._innermost, IMPLIED_ENDS[tag])
-            self._close_from(ended if ended > barrier else 0)
+            self._end_implied(*IMPLIED_ENDS[tag])
         if tag == "br":
             self.text(" ")
         if tag in VOID_TAGS or (tag not in BLOCK_TAGS and tag != "a" and attribute_text.endswith("/")):
@@ -149,6 +148,10 @@ class _Reader:
                 self.page.blocks.append(Block(text, min(1.0, self._linked / len(text)), self._open[-1][1]))
             self._pieces, self._linked = [], 0
 
+    def _end_implied(self, tags: tuple[str, ...], barriers: tuple[str, ...]) -> None:
+        if (depth := self._innermost(tags)) and depth > self._innermost(barriers):
+            self._close_from(depth)
+
     def _innermost(self, tags: frozenset[str] | tuple[str, ...]) -> int:
         """The depth of the innermost open element of these kinds, or 0."""
         return max([depths[-1] for tag in tags if (depths := self._depths.get(tag))], default=0)

@@ -30,8 +30,8 @@ bsl-1  processor  solely in the form of machine executable object code generated
 isc  distribute  distribute this software for any purpose with or without fee is hereby granted provided that
 0bsd  distribute  distribute this software for any purpose with or without fee is hereby granted the software is
 bsd-2-clause  redistribution  (?:all rights reserved )?redistribution and use in source and binary forms
-bsd-3-clause  endorse  (?:all rights reserved )?redistribution and use in source and binary forms ~120 to endorse or promote
-bsd-4-clause  advertising  (?:all rights reserved )?redistribution and use in source ~90 all advertising materials ~70 or promote
+bsd-4-clause  advertising  (?:all rights reserved )?redistribution and use in ~90 all advertising ~70 or promote
+bsd-3-clause  endorse  (?:all rights reserved )?redistribution and use in source ~120 to endorse or promote
 apache-2  apache  licensed under the apache license <2>
 apache-2  asf  licensed to the apache software foundation asf under one or more contributor license agreements
 apache-2  january  apache license <2> january 2004
