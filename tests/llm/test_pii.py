@@ -15,6 +15,7 @@ from tillguard.llm import queries
 from tillguard.llm.pii import CORE_KINDS, Scanner, mask_personal_data
 
 SCANNER = Scanner()
+PIECES = [*"a1 .@+-_(é٣\U0001f9ed", "255.", "0256", "1.2", "4242", "0000", "a@b.c"]
 
 
 def luhn(digits: str) -> bool:
@@ -54,7 +55,7 @@ def test_the_query_equals_plain_expressions(spark, corpus, texts):
 
 
 @settings(max_examples=1500)
-@given(st.lists(st.sampled_from([*"a1 .@+-_(é٣\U0001f9ed", "255.", "0256", "1.2", "4242", "0000", "a@b.c"]), max_size=30))
+@given(st.lists(st.sampled_from(PIECES), max_size=30))
 def test_core_kinds_match_as_the_plain_expressions_do(pieces):
     text = "".join(pieces)
     assert [found[:3] for found in SCANNER.findings(text) if found.kind in CORE_KINDS] == plain_core_spans(text)
@@ -86,6 +87,11 @@ def test_validators_confirm_only_what_is_well_formed(kind, lead, valid, broken):
     assert kind not in dict(found_in(f"{lead} {broken}, or"))
 
 
+def test_a_neighbouring_number_hides_neither_a_card_nor_a_phone():
+    card, phone = "4111111111111111", "+1 (202) 555-0100"
+    assert found_in(f"{phone} {card} {card}") == [("phone_number", phone), *[("card_number", card)] * 2]
+
+
 def test_context_words_raise_and_lower_a_score():
     assert found_in("call 030 1234 5678 today") == [("local_phone", "030 1234 5678")]
     assert found_in("we sold 030 1234 5678 today") == found_in("serial 219-09-9999") == found_in(PROSE) == []

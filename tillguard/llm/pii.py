@@ -69,6 +69,7 @@ def _iban_pattern() -> str:
     return rf"\b(?=[A-Z]{{2}}[0-9])(?:{'|'.join(shapes)})\b"
 
 
+_CARD_WORDS = "amex card carte credit cvv debit karte kreditkarte mastercard tarjeta visa карта"
 _PHONE_WORDS = "call cell fax mobile phone tel telefon telephone teléfono téléphone телефон"
 
 # A match can begin only where a run of its characters does, or where the last match ended. Saying so changes no
@@ -96,7 +97,7 @@ CORE = (
         pattern="[0-9](?:[ -]?[0-9])++",
         trigger="[0-9]",
         score=0.6,
-        context="amex card carte credit cvv debit karte kreditkarte mastercard tarjeta visa карта",
+        context=_CARD_WORDS,
         confirm=checksums.is_card,
         is_core=True,
     ),
@@ -104,6 +105,16 @@ CORE = (
 )
 
 FURTHER = (
+    # The core patterns swallow neighbouring numbers and then fail. These two find the usual spellings among them.
+    Recognizer(
+        kind="card_number",
+        pattern=r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?![0-9])",
+        trigger="[0-9]",
+        score=0.6,
+        context=_CARD_WORDS,
+        confirm=checksums.is_card,
+    ),
+    Recognizer("phone_number", r"\+[0-9]{1,3} ?\([0-9]{3}\) ?[0-9]{3}-[0-9]{2}-?[0-9]{2}\b", r"\+", 0.6, _PHONE_WORDS),
     Recognizer("iban", _iban_pattern(), "[0-9]", 0.9, "account bank compte cuenta iban konto", checksums.is_iban),
     Recognizer("ssn", _alone("[0-9]{3}-[0-9]{2}-[0-9]{4}"), "-[0-9]", 0.5, "social ssn", checksums.is_us_ssn),
     Recognizer("ssn", _alone("[0-9]{3} [0-9]{2} [0-9]{4}"), "[0-9]", 0.2, "social ssn", checksums.is_us_ssn),
