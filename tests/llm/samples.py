@@ -52,7 +52,8 @@ def shuffled_prose(words: int, seed: int) -> str:
 
 def table(spark: SparkSession, rows: Sequence[tuple], fields: str) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(fields))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)).coalesce(2)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema)).coalesce(2)
 
 
 def documents(spark: SparkSession, texts: Sequence[str | None]) -> DataFrame:

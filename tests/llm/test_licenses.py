@@ -43,7 +43,7 @@ def test_the_query_equals_plain_loops(spark, tmp_path, texts):
         ("licensed under the GNU General Public License, version 3.", ["gpl-3"]),
         ("under the GNU Lesser General Public Licence", ["lgpl"]),
         ("the GNU Affero General Public License v3.0", ["agpl-3"]),
-        ("GNU Lesser General Public License as published by the Free\n * Software Foundation; version 2.1", ["lgpl-2.1"]),
+        ("GNU Lesser General Public License as published by the Free\n * Software Foundation; v2.1", ["lgpl-2.1"]),
         ("Dual licensed: GPLv2 or the Mozilla Public License, v. 2.0", ["gpl-2", "mpl-2"]),
         ("Creative Commons Attribution-NonCommercial-ShareAlike 4.0", ["cc-by-nc-sa"]),
         ("https://creativecommons.org/licenses/by-nd/4.0/", ["cc-by-nd"]),

@@ -18,7 +18,8 @@ from tillguard.llm.html_blocks import read_page
 from tillguard.llm.page_layouts import labelled_page
 
 STORY = f"""<h1>The last ferry</h1><p>{PROSE}</p><h2>Winter timetable</h2><p>From November it runs
-    <a href="/t">twice a day</a> &amp; not at all in fog.</p><ul><li>Morning: 7</li><li>Evening: 5</li></ul><p>Go.</p>"""
+    <a href="/t">twice a day</a> &amp; not at all in fog.</p>
+    <ul><li>Morning: 7</li><li>Evening: 5</li></ul><p>Go.</p>"""
 STORY_TEXT = "\n".join(
     ["The last ferry", " ".join(PROSE.split()), "Winter timetable"]
     + ["From November it runs twice a day & not at all in fog.", "Morning: 7", "Evening: 5", "Go."]
@@ -39,6 +40,8 @@ LAYOUTS = {
     "insets": f"""<article>{STORY.replace("<h2>", f'<div class="ad-slot">{REMARK}</div><h2>')}
         <form><p>Get our letter.</p><input></form><div class="comments"><p>{REMARK}</p></div></article>""",
     "form around all": f'<form id="form1"><nav>{LINKS}</nav><div>{STORY}</div><footer>By the bay.</footer></form>',
+    "teasers": f"""<div id="content">{STORY}</div><div><article><h3><a href="/1">Bridge closed</a></h3>
+        <p>Drivers face a long detour.</p></article></div>""",
     "bare": STORY,
 }
 
@@ -122,7 +125,8 @@ def test_decoding_likelihood_and_gradient_equal_trying_all_labellings(seed):
 
     def score(labels) -> float:
         steps = sum(transitions[kind][pair] for kind, pair in zip(chain.kinds[1:], pairwise(labels)))
-        return steps + sum(model.weights[name] for names, label in zip(chain.features, labels) for name in names * label)
+        active = (name for names, label in zip(chain.features, labels) if label for name in names)
+        return steps + sum(map(model.weights.get, active))
 
     labellings = list(product([0, 1], repeat=7))
     loss, gradient = likelihood.loss(parameters)

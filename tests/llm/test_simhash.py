@@ -36,7 +36,8 @@ def test_the_query_equals_comparing_all_pairs(spark, tmp_path, texts):
     corpus = write_corpus(tmp_path, texts)
     prints = [plain_fingerprint(text) for text in texts]
     numbers = range(len(texts))
-    least = groups_of(numbers, ((a, b) for a, b in combinations(numbers, 2) if (prints[a] ^ prints[b]).bit_count() <= 2))
+    close = [(a, b) for a, b in combinations(numbers, 2) if (prints[a] ^ prints[b]).bit_count() <= 2]
+    least = groups_of(numbers, close)
     found = {key: tuple(row.values())[1:] for key, row in by_id(queries.simhash_groups(spark, corpus)).items()}
     assert found == {number: (f"{prints[number]:016x}", least[number]) for number in numbers}
     assert len(set(least.values())) < len(set(prints)) < len(texts)

@@ -35,7 +35,8 @@ def test_the_query_reads_back_what_the_library_encodes(spark, corpus, texts, ids
     assert len(found) == len(texts)
     for number, text in enumerate(texts):
         ids = [*ids_of(text), 1]
-        assert tuple(found[number].values()) == (number, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)))
+        checksum = zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
+        assert tuple(found[number].values()) == (number, start, len(ids), checksum)
         start += len(ids)
 
 

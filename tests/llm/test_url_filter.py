@@ -76,7 +76,7 @@ def test_the_index_loses_no_match_of_any_pattern(spark):
 
 
 def test_ranks_ties_and_the_listed_patterns(spark):
-    sites = [("allow", "Poker.test", None), ("allow", "tie.test", "/"), ("block", "tie.test", "/"), ("block", None, "/")]
+    sites = [("allow", "Poker.test", None), ("allow", "tie.test", "/"), ("block", "tie.test", "/"), ("block", None)]
     expected = {
         "http://poker.test": "allow",
         "http://poker.testing/": "block",

@@ -91,18 +91,16 @@ def describe(page: Page) -> tuple[list[list[str]], list[int]]:
     for element in page.elements:
         containers[element] = containers[element.parent] if element.tag in TEXT_TAGS else element
     homes = [_home(block, containers) for block in page.blocks]
-    eligible = [at for at, block in enumerate(page.blocks) if above[block.element].zone != "aside"]
-    zones = {above[page.blocks[at].element].zone for at in eligible}
-    best_zone = next((zone for zone in CONTENT_LANDMARKS if zone in zones), "plain")
-    eligible = [at for at in eligible if above[page.blocks[at].element].zone == best_zone]
+    zones = [above[block.element].zone for block in page.blocks]
+    best_zone = _best_zone(page.blocks, zones)
 
     prose, linked = Counter(), Counter()
     for block, home in zip(page.blocks, homes):
         prose[home] += len(block.text) * (1 - block.link_share)
         linked[home] += len(block.text) * block.link_share
-    fullest = max((homes[at] for at in eligible), key=prose.get, default=None)
-    headlines = [at for at in eligible if page.blocks[at].element.tag == "h1"]
-    headline = max(headlines, key=lambda at: prose[homes[at]], default=None)
+    fullest = max((home for home, zone in zip(homes, zones) if zone == best_zone), key=prose.get, default=None)
+    headlines = [at for at, block in enumerate(page.blocks) if block.element.tag == "h1" and zones[at] != "aside"]
+    headline = max(headlines, key=lambda at: (zones[at] == best_zone, prose[homes[at]]), default=None)
     below_fullest = _depths_below(page, fullest)
     below_headline = _depths_below(page, None if headline is None else homes[headline])
 
@@ -123,6 +121,17 @@ def describe(page: Page) -> tuple[list[list[str]], list[int]]:
     return features, [APART, *(_relation(first, second) for first, second in pairwise(homes))]
 
 
+def _best_zone(blocks: list[Block], zones: list[str]) -> str:
+    """The most specific zone that has a headline or a fair share of the prose. Mere teasers have neither."""
+    prose, headed = Counter(), set()
+    for block, zone in zip(blocks, zones):
+        prose[zone] += len(block.text) * (1 - block.link_share)
+        if block.element.tag == "h1":
+            headed.add(zone)
+    fair_share = (prose.total() - prose["aside"]) / 4
+    return next((zone for zone in CONTENT_LANDMARKS if zone in headed or prose[zone] > fair_share), "plain")
+
+
 def _landmark(element: Element) -> str | None:
     by_tag = LANDMARK_TAGS.get(element.tag)
     if not element.names or (element.tag in HEADINGS and element.parent.tag != "html"):

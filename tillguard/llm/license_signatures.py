@@ -49,11 +49,11 @@ lgpl-3  incorporates  gnu lesser general public license incorporates the terms ~
 agpl-3  affero  gnu affero general public license as published by the free software foundation (?:either )?<3>
 agpl-3  affero  gnu affero general public license is a free copyleft license
 gfdl  invariant  with no invariant sections no front cover texts and no back cover texts
-classpath-exception  independent  give you permission to link this library with independent modules to produce an executable
+classpath-exception  independent  give you permission to link this library with independent modules
 gcc-exception  gcc  permissions described in the gcc runtime library exception
 autoconf-exception  autoconf  as part of a program that contains a configuration script generated by autoconf
 bison-exception  bison  you may create a larger work that contains part or all of the bison parser skeleton
-fsfap  royalty  copying and distribution of this file with or without modification are permitted in any medium without royalty
+fsfap  royalty  this file with or without modification are permitted in any medium without royalty
 fsful  unlimited  the free software foundation gives unlimited permission to copy
 mpl-2  mozilla  this source code form is subject to the terms of the mozilla public license <2>
 mpl-2  mpl  if a copy of the mpl was not distributed with this file
@@ -87,17 +87,17 @@ eupl  eupl  approved by the european commission subsequent versions of the eupl
 cecill  cecill  governed by the cecill (?:[bc] )?license under french law
 commons-clause  sell  the license does not grant to you the right to sell the software
 elastic-2  hosted  you may not provide the software to third parties as a hosted or managed service
-busl-1.1  anniversary  effective on the change date or the fourth anniversary of the first publicly available distribution
-cc0  neighboring  has (?:waived|dedicated) all copyright and related (?:or|and) neighboring rights(?: ~6 to the public domain)?
+busl-1.1  anniversary  effective on the change date or the fourth anniversary of the first publicly available
+cc0  neighboring  (?:waived|dedicated) all copyright and related ~1 neighboring rights(?: ~6 to the public domain)?
 cc0  deed  the person who associated a work with this deed has dedicated the work to the public domain
 cc-by  unrestricted  permits unrestricted use distribution and reproduction in any medium provided the original
 cc-by-nc  reproduction  permits (?:unrestricted )?non ?commercial use distribution and reproduction in any medium
 ogl  sector  contains public sector information licensed under the open government license
 us-government-work  government  work of the (?:u s|us|united states) (?:federal )?government ~6 not subject to copyright
-all-rights-reserved  reproduced  no part of this (?:book|publication|work|document|website|site|material) may be reproduced
+all-rights-reserved  reproduced  no part of this (?:book|publication|work|document|site) ~2 may be reproduced
 all-rights-reserved  rewritten  may not be published broadcast rewritten or redistributed
 proprietary  prohibited  unauthori[sz]ed (?:copying|use|reproduction|distribution) ~12 is strictly prohibited
-proprietary  confidential  (?:is|contains) (?:the )?(?:confidential and proprietary|proprietary and confidential) information
+proprietary  confidential  (?:confidential and proprietary|proprietary and confidential) information
 """
 
 # Names, identifiers and addresses that settle which license is meant.
@@ -325,7 +325,7 @@ freeware  freeware  (?:is|as) freeware
 shareware  shareware  (?:is|as) shareware
 unknown-license  spdx  spdx license identifier [^ ]+
 unknown-license  licensed  licensed under (?:the terms of )?(?:the |an? )?[^ ]+
-unknown-license  license,copying  see (?:the )?(?:accompanying |included )?(?:file )?(?:license|copying) (?:file|txt|md|for)
+unknown-license  license,copying  see (?:the )?(?:accompanying )?(?:file )?(?:license|copying) (?:file|txt|md|for)
 copyright  copyright  copyright (?:c |© )?(?:19|20)[0-9]{2}
 """
 

@@ -32,12 +32,14 @@ class _Composer:
     def page(self) -> str:
         column = self._some(0.15, self._crumbs, self._advert) + self._article()
         column += self._some(0.35, self._related, self._advert, self._comments, self._form)
+        column += self._some(0.1, self._teasers)
         if self._chance(0.5):
             column = self._part("main", column)
         columns = [column, self._some(0.6, self._sidebar)]
         self._random.shuffle(columns)
-        if self._chance(0.1):
-            columns = ["<table><tr>", *(f"<td>{cell}</td>" for cell in columns), "</tr></table>"]
+        if self._chance(0.05 if self._tagging else 0.2):
+            rows = [self._words(1, 4), self._links(2)], columns, [self._small_print()]
+            return "<table>" + "".join("<tr><td>" + "<td>".join(cells) for cells in rows) + "</table>"
         middle = f"<div>{''.join(columns)}</div>" if self._chance(0.4) else "".join(columns)
         top = self._some(0.3, self._notice) + self._some(0.7, self._header, self._menu) + self._some(0.3, self._advert)
         body = top + middle + self._some(0.9, self._footer) + self._some(0.15, self._notice)
@@ -121,6 +123,10 @@ class _Composer:
     def _related(self) -> str:
         return self._part("extras", self._some(0.7, self._title) + self._links(9))
 
+    def _teasers(self) -> str:
+        cards = (self._part("article", f"<h3>{self._link(8)}</h3><p>{self._prose(18)}</p>") for _ in range(2))
+        return f"<div>{''.join(cards)}</div>"
+
     def _sidebar(self) -> str:
         boxes = (self._links(7) if self._chance(0.6) else f"<p>{self._prose(50)}</p>" for _ in range(3))
         box = self._random.choice(["<div>{}</div>", "{}"])
@@ -142,10 +148,12 @@ class _Composer:
         return self._part("comments", title + (f"<ol>{thread}</ol>" if tag == "li" else thread), tag="section")
 
     def _footer(self) -> str:
-        small_print = self._random.choice(["&copy; ", "&copy; ", ""]) + self._prose(40)
-        text = f"<p>{small_print}</p>" if self._chance(0.6) else small_print
+        text = f"<p>{self._small_print()}</p>" if self._chance(0.6) else self._small_print()
         return self._part("footer", self._some(0.5, lambda: self._links(2)) + text)
 
+    def _small_print(self) -> str:
+        return self._random.choice(["&copy; ", "&copy; ", ""]) + self._prose(self._random.choice([6, 40]))
+
     def _part(self, kind: str, content: str, tag: str | None = None) -> str:
         tag = tag or (_TAGS.get(kind, "div") if kind != "notice" and self._chance(self._tagging) else "div")
         tag = "div" if tag == "section" and not self._chance(self._tagging) else tag
