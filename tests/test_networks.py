@@ -88,3 +88,15 @@ def test_link_distances(spark, small_ring):
     blacklist = frame(spark, schemas.STG_BLACKLIST, [(passport,) for passport in [*listed, "1", None]])
     assert max(nearest.values())[0] > 3
     assert bag(link_distances(clients, blacklist, small_ring)) == {(name, *way): 1 for name, way in nearest.items()}
+
+
+@pytest.mark.parametrize("small_ring", [10_000, 4], ids=["in tasks", "by joins"])
+def test_link_distances_along_a_chain_that_ends_in_a_hub(spark, monkeypatch, small_ring):
+    monkeypatch.setattr("tillguard.analytics.networks.FRONTIERS_PER_TABLE", 3)
+    chain = [client(f"chain{n}", f"P{n // 2}", phone=f"+{(n + 1) // 2}") for n in range(10)]
+    hub = [client(f"hub{n}", None, phone="+5") for n in range(2000)]
+    blacklist = frame(spark, schemas.STG_BLACKLIST, [("P0",)])
+    distances = link_distances(frame(spark, schemas.DIM_CLIENTS, chain + hub), blacklist, small_ring)
+    assert bag(distances.where("hops > 0"), "hops", "nearest_listed") == {
+        (hops, "chain1"): 2000 if hops == 9 else 1 for hops in range(1, 10)
+    }

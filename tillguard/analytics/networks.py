@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from tillguard.analytics.measures import confirmed_frauds
 from tillguard.operators.graphs import connected_components, degrees, propagate, two_core
-from tillguard.operators.keys import lookup
+from tillguard.operators.keys import lookup, union_all
 from tillguard.scratch import materialize, materialize_and_measure
 
 # Entered when a client gives no phone, so it ties nobody together.
 PLACEHOLDER_PHONE = "+7 000 000-00-00"
 # The largest ring that one task searches by itself.
 SMALL_RING = 100_000
+HOLDINGS_PER_SEARCH = 200_000
+FRONTIERS_PER_TABLE = 32
 
 
 def identity_rings(clients: DataFrame) -> DataFrame:
@@ -35,19 +37,19 @@ def link_distances(clients: DataFrame, blacklist: DataFrame, small_ring: int = S
     """The fewest ``hops`` over shared documents from each client to a blacklisted one, the ``nearest_listed``.
 
     A search by joins takes one Spark job per hop. So rings are found first, in a logarithmic number of
-    steps; each small ring is then searched inside a task, and only the larger ones by joins.
+    steps; the small rings are then searched inside tasks, many at a time, and only the larger ones by joins.
     """
     clients = materialize(clients.select("client_id", "passport_num", "phone"), "clients")
     passports = blacklist.selectExpr("passport AS passport_num").distinct()
     listed = lookup(clients, passports, "passport_num", "left_semi").selectExpr("client_id", "true AS listed")
     members = identity_rings(clients).join(listed, "client_id", "left").fillna({"listed": False})
-    holdings, rings = materialize_and_measure(
-        _documents(clients).join(members, "client_id"), "holdings", large=F.count_if(F.col("ring_size") > small_ring)
-    )
+    is_small = F.col("ring_size") <= small_ring
+    sizes = {"small": F.count_if(is_small), "large": F.count_if(~is_small)}
+    holdings, rings = materialize_and_measure(_documents(clients).join(members, "client_id"), "holdings", **sizes)
     distances = listed.selectExpr("client_id", "0 AS hops", "client_id AS nearest_listed")
-    distances = distances.union(_search_in_tasks(holdings.where(F.col("ring_size") <= small_ring)))
+    distances = distances.union(_search_in_tasks(holdings.where(is_small), rings["small"]))
     if rings["large"]:
-        distances = distances.union(_search_by_joins(holdings.where(F.col("ring_size") > small_ring)))
+        distances = distances.union(_search_by_joins(holdings.where(~is_small)))
     return distances
 
 
@@ -82,16 +84,16 @@ def _node_columns() -> list[Column]:
     return [kind_and_id[0].alias("node_type"), kind_and_id[1].alias("node_id")]
 
 
-def _search_in_tasks(holdings: DataFrame) -> DataFrame:
-    """The distances of the unlisted clients, by a breadth-first search of each ring that has a listed one."""
+def _search_in_tasks(holdings: DataFrame, size: int) -> DataFrame:
+    """The distances of the unlisted clients, by one breadth-first search for each batch of whole rings."""
 
-    def search(ring: pd.DataFrame) -> pd.DataFrame:
+    def search(rings: pd.DataFrame) -> pd.DataFrame:
         holders, documents = defaultdict(list), defaultdict(list)
-        for client, document in zip(ring["client_id"], ring["document"]):
+        for client, document in zip(rings["client_id"], rings["document"]):
             holders[document].append(client)
             documents[client].append(document)
         # The queue stays ordered by hops and origin, so whoever reaches a client first is the right one.
-        queue = [(client, 0, client) for client in sorted(set(ring["client_id"][ring["listed"]]))]
+        queue = [(client, 0, client) for client in sorted(set(rings["client_id"][rings["listed"]]))]
         reached = {client for client, _, _ in queue}
         for client, hops, origin in queue:
             found = {other for document in documents[client] for other in holders.pop(document, ())} - reached
@@ -100,19 +102,28 @@ def _search_in_tasks(holdings: DataFrame) -> DataFrame:
         return pd.DataFrame(queue)
 
     suspect = holdings.join(holdings.where("listed").select("ring_id"), "ring_id", "left_semi")
-    distances = suspect.groupBy("ring_id").applyInPandas(search, "client_id string, hops int, nearest_listed string")
+    batches = max(size // HOLDINGS_PER_SEARCH, holdings.sparkSession.sparkContext.defaultParallelism)
+    batched = suspect.withColumn("batch", F.pmod(F.xxhash64("ring_id"), F.lit(batches)))
+    distances = batched.groupBy("batch").applyInPandas(search, "client_id string, hops int, nearest_listed string")
     return distances.where("hops > 0")
 
 
 def _search_by_joins(holdings: DataFrame) -> DataFrame:
-    """The distances of the unlisted clients, one hop of all rings at a time."""
-    reached = holdings.where("listed").selectExpr("client_id", "0 AS hops", "client_id AS nearest_listed").distinct()
+    """The distances of the unlisted clients, one hop of all rings at a time.
+
+    Only each hop's frontier is stored. Its neighbours lie in it, in the frontier before it, or in the next one.
+    """
+    listed = holdings.where("listed").selectExpr("client_id", "0 AS hops", "client_id AS nearest_listed").distinct()
     holdings, nearest = holdings.select("client_id", "document"), F.min("nearest_listed").alias("nearest_listed")
+    frontier = materialize(listed, "frontier")
+    before, gathered, recent = frontier.limit(0), [frontier.limit(0)], []
     for hops in count(1):
-        leads = holdings.join(reached.where(F.col("hops") == hops - 1), "client_id").groupBy("document").agg(nearest)
+        leads = lookup(holdings, frontier, "client_id").groupBy("document").agg(nearest)
         found = lookup(holdings, leads, "document").groupBy("client_id").agg(F.lit(hops).alias("hops"), nearest)
-        reached, step = materialize_and_measure(
-            reached.union(found.join(reached, "client_id", "left_anti")), "reached", farthest=F.max("hops")
-        )
-        if step["farthest"] != hops:
-            return reached.where("hops > 0")
+        unseen = found.join(before.union(frontier).select("client_id"), "client_id", "left_anti")
+        before, (frontier, step) = frontier, materialize_and_measure(unseen, "frontier", size=F.count("*"))
+        if not step["size"]:
+            return union_all(gathered + recent)
+        recent.append(frontier)
+        if len(recent) == FRONTIERS_PER_TABLE:
+            gathered, recent = [*gathered, materialize(union_all(recent), "frontiers")], []
