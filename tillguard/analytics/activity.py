@@ -14,6 +14,7 @@ from tillguard.functions.times import day_of, elapsed, interval, period_start, w
 from tillguard.operators.history import with_city
 from tillguard.operators.keys import lookup
 from tillguard.operators.timelines import Predecessors, RecentCounts, RunningTotal, Timelines, previous
+from tillguard.rules.definitions import DEFAULT_SETTINGS, RuleSettings
 
 # A burst is more than this many operations on one card within this time.
 BURST_LIMIT = 3
@@ -41,7 +42,11 @@ def bursts(
 
 
 def busy_periods(
-    facts: DataFrame, length: timedelta = BURST_WINDOW, step: timedelta = BURST_STEP, limit: int = BURST_LIMIT
+    facts: DataFrame,
+    length: timedelta = BURST_WINDOW,
+    step: timedelta = BURST_STEP,
+    limit: int = BURST_LIMIT,
+    settings: RuleSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """The sliding periods in which a card has more than ``limit`` facts; ``length`` is a multiple of ``step``.
 
@@ -50,7 +55,7 @@ def busy_periods(
     steps = (
         facts.where("card_num IS NOT NULL AND transaction_date IS NOT NULL")
         .groupBy("card_num", period_start("transaction_date", step).alias("step_start"))
-        .agg(operations(), declines())
+        .agg(operations(), declines(settings))
     )
     return (
         steps.withColumn("steps_back", F.explode(F.lit(list(range(length // step)))))
@@ -60,12 +65,14 @@ def busy_periods(
     )
 
 
-def sessions(facts: DataFrame, timelines: Timelines, gap: timedelta = SESSION_GAP) -> DataFrame:
+def sessions(
+    facts: DataFrame, timelines: Timelines, gap: timedelta = SESSION_GAP, settings: RuleSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each card's runs of two or more facts in which none comes more than ``gap`` after the one before."""
-    return timelines.apart(facts, partial(_sessions, gap=gap))
+    return timelines.apart(facts, partial(_sessions, gap=gap, settings=settings))
 
 
-def _sessions(facts: DataFrame, timelines: Timelines, gap: timedelta) -> DataFrame:
+def _sessions(facts: DataFrame, timelines: Timelines, gap: timedelta, settings: RuleSettings) -> DataFrame:
     linked = timelines.annotate(facts, Predecessors(["transaction_date"], reach=gap))
     opens = F.when(within(previous("transaction_date"), "transaction_date", gap), 0).otherwise(1)
     return (
@@ -76,18 +83,20 @@ def _sessions(facts: DataFrame, timelines: Timelines, gap: timedelta) -> DataFra
             F.min("transaction_date").alias("session_start"),
             F.max("transaction_date").alias("session_end"),
             operations(),
-            declines(),
+            declines(settings),
             F.count_distinct("terminal").alias("terminals"),
-            success_amount(),
+            success_amount(settings),
         )
         .where("operations > 1")
         .drop("session")
     )
 
 
-def decline_runs(facts: DataFrame, timelines: Timelines, min_declines: int = 3) -> DataFrame:
+def decline_runs(
+    facts: DataFrame, timelines: Timelines, min_declines: int = 3, settings: RuleSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each card's unbroken series of declines, with the operation that ended it, if there is one."""
-    declined, follows_decline = is_decline(), is_decline(previous("oper_result"))
+    declined, follows_decline = is_decline(settings), is_decline(settings, previous("oper_result"))
     linked = timelines.annotate(facts, Predecessors(("oper_result",))).where(declined | follows_decline)
     opened = linked.withColumn("opens", (~follows_decline).cast("int"))
     return (
@@ -97,7 +106,7 @@ def decline_runs(facts: DataFrame, timelines: Timelines, min_declines: int = 3)
             F.max(F.when(~follows_decline, F.col("transaction_id"))).alias("first_id"),
             F.min("transaction_date").alias("run_start"),
             F.max(F.when(declined, F.col("transaction_date"))).alias("run_end"),
-            declines(),
+            declines(settings),
             F.max(F.when(~declined, F.col("transaction_id"))).alias("next_id"),
             F.max(F.when(~declined, F.col("oper_result"))).alias("next_result"),
         )
@@ -139,7 +148,9 @@ def city_pairs(located: DataFrame, window: timedelta) -> DataFrame:
     )
 
 
-def turnover_rollup(facts: DataFrame, terminal_history: DataFrame) -> DataFrame:
+def turnover_rollup(
+    facts: DataFrame, terminal_history: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Operations, declines and turnover by day, city and type; ``rollup_level`` counts the columns summed over."""
     levels = ("event_day", "city", "oper_type")
     # A rollup repeats its input once per level, so it is given the finest totals and not the facts.
@@ -147,7 +158,7 @@ def turnover_rollup(facts: DataFrame, terminal_history: DataFrame) -> DataFrame:
         with_city(facts.where("transaction_date IS NOT NULL"), terminal_history)
         .withColumns({"event_day": day_of(), "amount_value": amount_value()})
         .groupBy(*levels)
-        .agg(operations(), declines(), success_amount())
+        .agg(operations(), declines(settings), success_amount(settings))
     )
     totals = finest.rollup(*levels).agg(
         F.bit_count(F.grouping_id()).alias("rollup_level"),

@@ -11,6 +11,7 @@ from tillguard.functions.times import day_of
 from tillguard.operators.facts import TRANSACTION_DETAILS, blacklist_entries
 from tillguard.operators.history import full_history, with_city
 from tillguard.operators.keys import lookup, repeated_rows
+from tillguard.rules.definitions import DEFAULT_SETTINGS, RuleSettings
 from tillguard.schemas import TableSpec
 
 CHANGE_KINDS = ("new", "returned", "changed", "deleted")
@@ -68,7 +69,12 @@ def orphans(link_name: str, referring: DataFrame, column: str, targets: DataFram
 
 
 def blind_spots(
-    facts: DataFrame, terminal_history: DataFrame, cards: DataFrame, accounts: DataFrame, clients: DataFrame
+    facts: DataFrame,
+    terminal_history: DataFrame,
+    cards: DataFrame,
+    accounts: DataFrame,
+    clients: DataFrame,
+    settings: RuleSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """The facts and money of each delivery that some rule cannot judge, by the first ``gap`` that keeps them out."""
     known_accounts = accounts.selectExpr("account_num", "client AS client_id", "1 AS known_account")
@@ -83,7 +89,7 @@ def blind_spots(
         .select(F.col("create_dt").alias("file_date"), gap, "oper_result", amount_value().alias("amount_value"))
         .where("gap IS NOT NULL")
         .groupBy("file_date", "gap")
-        .agg(operations(), success_amount())
+        .agg(operations(), success_amount(settings))
     )
 
 

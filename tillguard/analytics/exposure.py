@@ -12,7 +12,7 @@ from tillguard.functions.amounts import amount_value
 from tillguard.functions.times import day_of, within
 from tillguard.operators.dimensions import with_owner
 from tillguard.operators.keys import lookup
-from tillguard.rules.definitions import blacklisted, contract_invalid, passport_expired
+from tillguard.rules.definitions import DEFAULT_SETTINGS, RuleSettings, blacklisted, contract_invalid, passport_expired
 
 
 def cards_to_block(owners: DataFrame, day: date) -> DataFrame:
@@ -28,7 +28,9 @@ def cards_to_block(owners: DataFrame, day: date) -> DataFrame:
     ).where("blacklisted OR passport_expired OR contract_invalid")
 
 
-def backdated_exposure(facts: DataFrame, owners: DataFrame, staged_blacklist: DataFrame) -> DataFrame:
+def backdated_exposure(
+    facts: DataFrame, owners: DataFrame, staged_blacklist: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """What each client did while their passport was listed and the bank did not know it yet."""
     blind_spots = (
         staged_blacklist.where("entry_dt IS NOT NULL")
@@ -45,7 +47,7 @@ def backdated_exposure(facts: DataFrame, owners: DataFrame, staged_blacklist: Da
             operations(),
             F.min("transaction_date").alias("first_dt"),
             F.max("transaction_date").alias("last_dt"),
-            success_amount(),
+            success_amount(settings),
         )
     )
 

@@ -13,7 +13,7 @@ from tillguard.functions.amounts import total_amount
 from tillguard.functions.times import day_of
 from tillguard.operators.keys import lookup
 from tillguard.operators.timelines import RunningTotal, Timelines
-from tillguard.rules.definitions import RULE_CODES
+from tillguard.rules.definitions import DEFAULT_SETTINGS, RULE_CODES, RuleSettings
 from tillguard.rules.documented import flag, is_flagged
 
 
@@ -24,7 +24,7 @@ def hit_counts(counted_rows: DataFrame) -> DataFrame:
     return fixed_rows(counted_rows, ({"rule_code": F.lit(code), "hits": rows} for code, rows in hits.items()))
 
 
-def daily_summary(judged: DataFrame) -> DataFrame:
+def daily_summary(judged: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Hits, clients and money per day and rule, and the hits' share of all that day's facts."""
     # Every fact is also counted under a null rule, which gives the day's total in the same pass.
     groups = ", ".join(f"({flag(code)} AS counts, '{code}' AS rule_code)" for code in RULE_CODES)
@@ -33,7 +33,7 @@ def daily_summary(judged: DataFrame) -> DataFrame:
         .selectExpr("*", f"inline(array((true AS counts, string(NULL) AS rule_code), {groups}))")
         .where("counts")
         .groupBy(day_of().alias("event_day"), "rule_code", F.expr("nvl2(rule_code, client_id, NULL)"))
-        .agg(operations(), success_amount())
+        .agg(operations(), success_amount(settings))
     )
     per_rule = per_client.groupBy("event_day", "rule_code").agg(
         F.sum("operations").alias("hits"),
@@ -44,7 +44,7 @@ def daily_summary(judged: DataFrame) -> DataFrame:
     return per_rule.withColumn("hit_share", F.col("hits") / all_facts).where("rule_code IS NOT NULL")
 
 
-def client_cases(judged: DataFrame) -> DataFrame:
+def client_cases(judged: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
     """One case per flagged client. A fact that several rules flag adds its money once."""
     return (
         judged.where(is_flagged())
@@ -55,7 +55,7 @@ def client_cases(judged: DataFrame) -> DataFrame:
             F.count_distinct("card_num").alias("cards"),
             F.min("transaction_date").alias("first_event_dt"),
             F.max("transaction_date").alias("last_event_dt"),
-            success_amount(),
+            success_amount(settings),
         )
     )
 

@@ -8,25 +8,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillguard.functions.amounts import total_amount
-from tillguard.rules.definitions import FAILURE, SUCCESS
+from tillguard.rules.definitions import RuleSettings
 
 
-def is_decline(result: str = "oper_result") -> Column:
+def is_decline(settings: RuleSettings, result: str = "oper_result") -> Column:
     """Whether an operation was declined; never null."""
-    return F.col(result).eqNullSafe(FAILURE)
+    return F.col(result).eqNullSafe(settings.failure)
 
 
 def operations() -> Column:
     return F.count("*").alias("operations")
 
 
-def declines() -> Column:
-    return F.count_if(is_decline()).alias("declines")
+def declines(settings: RuleSettings) -> Column:
+    return F.count_if(is_decline(settings)).alias("declines")
 
 
-def success_amount() -> Column:
+def success_amount(settings: RuleSettings) -> Column:
     """The money that went through: the sum of ``amount_value`` over successful operations."""
-    return total_amount(F.when(F.col("oper_result") == SUCCESS, F.col("amount_value"))).alias("success_amount")
+    succeeded = F.col("oper_result") == settings.success
+    return total_amount(F.when(succeeded, F.col("amount_value"))).alias("success_amount")
 
 
 def total(counts: Column | str) -> Column:

@@ -13,13 +13,16 @@ from tillguard.functions.amounts import amount_value
 from tillguard.functions.times import elapsed
 from tillguard.operators.keys import lookup
 from tillguard.operators.timelines import Predecessors, RecentCounts, Timelines, previous
+from tillguard.rules.definitions import DEFAULT_SETTINGS, RuleSettings
 from tillguard.scratch import materialize_and_measure
 
 # A card's habits start as the whole bank's, with the weight of this many operations of its own.
 PRIOR_OPERATIONS = 3
 
 
-def with_behaviour(facts: DataFrame, timelines: Timelines, keep: Sequence[str] = ()) -> DataFrame:
+def with_behaviour(
+    facts: DataFrame, timelines: Timelines, keep: Sequence[str] = (), settings: RuleSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Every fact's id, card, type and ``keep`` columns, with these measures, each null where it is unknown.
 
     * ``log_amount``, ``is_even_amount``: its size, and whether it is a whole number of hundreds.
@@ -43,8 +46,8 @@ def with_behaviour(facts: DataFrame, timelines: Timelines, keep: Sequence[str] =
         (amount % 100 == 0).alias("is_even_amount"),
         F.hour("transaction_date").alias("hour"),
         F.log1p(elapsed(previous("transaction_date"), "transaction_date", timedelta(seconds=1))).alias("log_gap"),
-        is_decline().alias("declined"),
-        is_decline(previous("oper_result")).alias("after_decline"),
+        is_decline(settings).alias("declined"),
+        is_decline(settings, previous("oper_result")).alias("after_decline"),
     )
     means = {name: F.avg(name) for name in ("log_amount", "log_gap")}
     described, bank_wide = materialize_and_measure(described, "behaviour", **means)

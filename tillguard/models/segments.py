@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillguard.analytics.measures import is_decline, operations
 from tillguard.functions.amounts import amount_value
+from tillguard.rules.definitions import DEFAULT_SETTINGS, RuleSettings
 from tillguard.scratch import materialize_and_measure
 from tillguard.session import run_together
 
@@ -20,13 +21,13 @@ CASH_OPERATION = "WITHDRAW"
 LEAST_SPREAD = 1e-9
 
 
-def card_profiles(facts: DataFrame, min_operations: int = 10) -> DataFrame:
+def card_profiles(facts: DataFrame, min_operations: int = 10, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The typical amount and the shares of declines and of cash, for each card with enough priced facts."""
     priced = facts.withColumn("amount_value", amount_value()).where("card_num IS NOT NULL AND amount_value IS NOT NULL")
     profiles = priced.groupBy("card_num").agg(
         operations(),
         F.avg(F.log1p(F.abs("amount_value"))).alias("log_amount"),
-        F.avg(is_decline().cast("int")).alias("decline_share"),
+        F.avg(is_decline(settings).cast("int")).alias("decline_share"),
         F.avg(F.col("oper_type").eqNullSafe(CASH_OPERATION).cast("int")).alias("cash_share"),
     )
     return profiles.where(F.col("operations") >= min_operations)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillguard import schemas
-from tillguard.analytics.activity import BURST_STEP, BURST_WINDOW, busy_periods
+from tillguard.analytics.activity import BURST_WINDOW, busy_periods
 from tillguard.functions.times import day_of, interval
 from tillguard.operators.dimensions import with_owner
 from tillguard.operators.keys import lookup
@@ -117,17 +117,17 @@ def update_live_report(warehouse: Warehouse, bank: Bank, settings: RuleSettings
 
 
 @step_with_scratch()
-def count_bursts(warehouse: Warehouse) -> None:
+def count_bursts(warehouse: Warehouse, settings: RuleSettings = DEFAULT_SETTINGS) -> None:
     """Count again each sliding period that a new fact falls in, and store those that hold a burst."""
     if not (batch := warehouse.backlog(FACT_TRANSACTIONS, CARD_BURSTS)):
         return
     if warehouse.progress(FACT_TRANSACTIONS, CARD_BURSTS):
         scope = Scope(batch.rows, BURST_WINDOW)
-        periods = busy_periods(scope.context(warehouse.read(FACT_TRANSACTIONS)), BURST_WINDOW, BURST_STEP)
+        periods = busy_periods(scope.context(warehouse.read(FACT_TRANSACTIONS)), settings=settings)
         last_instant = F.col("window_start") + interval(BURST_WINDOW - timedelta.resolution)
         periods = scope.covered(periods.withColumn("event_dt", last_instant))
     else:
-        periods = busy_periods(batch.rows, BURST_WINDOW, BURST_STEP)
+        periods = busy_periods(batch.rows, settings=settings)
     KeyedTable(warehouse, CARD_BURSTS).merge(periods, batch.notes)
 
 

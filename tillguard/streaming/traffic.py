@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillguard.analytics.measures import declines
 from tillguard.functions.times import day_of
+from tillguard.rules.definitions import DEFAULT_SETTINGS, RuleSettings
 from tillguard.schemas import STG_TRANSACTIONS, TableSpec
 from tillguard.sources.keyed import KeyedTable
 from tillguard.sources.tables import Warehouse
@@ -27,17 +28,19 @@ DECLINE_RATES = TableSpec(
 )
 
 
-def decline_rates(messages: DataFrame) -> DataFrame:
+def decline_rates(messages: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Messages and declines per terminal and day, repeats included. Works on a stream and on a table alike."""
     return (
         messages.where("terminal IS NOT NULL AND transaction_date IS NOT NULL")
         .groupBy("terminal", day_of().alias("event_day"))
-        .agg(F.count("*").alias("messages"), declines(), F.max("transaction_date").alias("last_seen"))
+        .agg(F.count("*").alias("messages"), declines(settings), F.max("transaction_date").alias("last_seen"))
         .withColumn("decline_share", F.expr("declines / messages"))
     )
 
 
-def follow_decline_rates(warehouse: Warehouse, inbox: Inbox, every: str | None = None) -> StreamingQuery:
+def follow_decline_rates(
+    warehouse: Warehouse, inbox: Inbox, every: str | None = None, settings: RuleSettings = DEFAULT_SETTINGS
+) -> StreamingQuery:
     """Keep the stored rates current.
 
     The state is one small row per terminal and day, so Spark's state store holds it. Each batch brings the
@@ -48,4 +51,4 @@ def follow_decline_rates(warehouse: Warehouse, inbox: Inbox, every: str | None =
     def store(changed: DataFrame, _: int) -> None:
         table.merge(changed)
 
-    return start(decline_rates(inbox.stream(STG_TRANSACTIONS)), warehouse, DECLINE_RATES.name, store, every)
+    return start(decline_rates(inbox.stream(STG_TRANSACTIONS), settings), warehouse, DECLINE_RATES.name, store, every)
