@@ -14,6 +14,7 @@ from tests.samples import at, awkward_tables, bag, operation, write_tables
 from tillguard import schemas
 from tillguard.analytics import sketches
 from tillguard.models.features import with_behaviour
+from tillguard.models.rule_mining import Conditions
 from tillguard.models.scoring import fraud_scores
 from tillguard.models.segments import MEASURES
 from tillguard.queries import estimates
@@ -170,3 +171,11 @@ def test_learned_rules_hold_on_cards_that_they_were_not_learned_from(spark, medi
     assert [rule.rule_rank for rule in rules] == list(range(1, len(rules) + 1))
     assert all(rule.rule and rule.rule_sql.count(" AND ") <= 2 for rule in rules)
     assert rules[0].holdout_precision > 3 * by_chance and rules[-1].holdout_recall_so_far > 0.5
+
+
+def test_rule_thresholds_follow_the_training_data(spark):
+    for scale in (1, 1000):
+        measures = f"(id + 1) * {scale} AS amount_value", "0d AS amount_excess", "double(NULL) AS haste"
+        learned = Conditions.learn(spark.range(100).selectExpr(*measures, "int(3 + id / 5) AS hour")).sql
+        assert {f"for {limit * scale:,} or more" for limit in (50, 75, 90)} < learned.keys()
+        assert learned["before 04:00"] == "hour < 4" and not any("haste" in sql for sql in learned.values())

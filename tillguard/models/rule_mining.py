@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
@@ -10,9 +11,8 @@ from pyspark.sql import functions as F
 from tillguard.analytics.measures import fixed_rows, total, verdicts
 from tillguard.scratch import materialize
 
-# The conditions that a rule may be made of, in words and in SQL. A rule takes at most one from each group.
-CONDITIONS = (
-    {"between 00:00 and 06:00": "hour < 6", "between 23:00 and 07:00": "(hour < 7 OR hour >= 23)"},
+# Conditions that a rule may be made of, in words and in SQL. A rule takes at most one from each group.
+KINDS = (
     {
         "a withdrawal": "oper_type = 'WITHDRAW'",
         "a transfer": "oper_type = 'TRANSFER'",
@@ -20,17 +20,51 @@ CONDITIONS = (
         "a payment": "oper_type = 'PAYMENT'",
     },
     {"declined": "declined", "not declined": "NOT declined"},
-    {f"for {amount:,} or more": f"amount_value >= {amount}" for amount in (1000, 3000, 10000)},
-    {f"at least {times} times the card's usual amount": f"amount_excess >= ln({times})" for times in (2, 4, 8)},
     {"for whole hundreds": "is_even_amount"},
-    {f"after at most 1/{times} of the card's usual pause": f"haste >= ln({times})" for times in (10, 100)},
     {"directly after a decline": "after_decline"},
 )
-# One card in this many is kept out of the search, to judge the rules on.
-HOLDOUT_ONE_IN = 4
+# Further groups, of a measure reaching a threshold: its SQL, its wording, and the quantiles that give the thresholds.
+MEASURES = (
+    ("double(amount_value)", "for {:,.10g} or more", (0.5, 0.75, 0.9)),
+    ("exp(amount_excess)", "at least {:,.10g} times the card's usual amount", (0.75, 0.9, 0.97)),
+    ("exp(haste)", "after at most 1/{:,.10g} of the card's usual pause", (0.9, 0.97)),
+)
+# For each of these shares, the hours in which the day's earliest and latest operations fall make a condition.
+ODD_HOUR_SHARES = (0.02, 0.05, 0.1)
+# One card in four is kept out of the search, to judge the rules on.
+HOLDOUT = "pmod(xxhash64(card_num), 4) = 0"
+
+
+class Conditions:
+    """Groups of conditions. A conjunction of some is a number with one bit for each."""
+
+    def __init__(self, groups: Sequence[Mapping[str, str]]):
+        self._groups = groups
+        self.sql = {words: sql for group in groups for words, sql in group.items()}
+        self._bits = {words: 1 << place for place, words in enumerate(self.sql)}
+
+    @classmethod
+    def learn(cls, training: DataFrame) -> Conditions:
+        """Take the thresholds from the quantiles of described facts, rounded to two digits to stay readable."""
+        hour_ranks = [rank for share in ODD_HOUR_SHARES for rank in (share, 1 - share / 4)]
+        measured = (F.percentile_approx(F.expr(sql), list(ranks)) for sql, _, ranks in MEASURES)
+        hours, *quantiles = training.agg(F.percentile_approx("hour", hour_ranks), *measured).first()
+        groups = [dict(_odd_hours(hours or [])), *KINDS]
+        for (sql, wording, _), values in zip(MEASURES, quantiles):
+            limits = (float(f"{value:.2g}") for value in values or [])
+            groups.append({wording.format(limit): f"{sql} >= {limit}" for limit in limits})
+        return cls(groups)
+
+    def pattern(self) -> Column:
+        """The conjunction of all conditions that a fact meets."""
+        return F.expr(" + ".join(f"if({self.sql[words]}, {bit}, 0)" for words, bit in self._bits.items()))
+
+    def conjunctions(self, longest: int) -> list[int]:
+        groups = (chosen for size in range(1, longest + 1) for chosen in combinations(self._groups, size))
+        return [sum(map(self._bits.get, conditions)) for chosen in groups for conditions in product(*chosen)]
 
-_SQL = {words: sql for group in CONDITIONS for words, sql in group.items()}
-_BITS = {words: 1 << place for place, words in enumerate(_SQL)}
+    def wordings(self, conjunction: int) -> list[str]:
+        return [words for words, bit in self._bits.items() if conjunction & bit]
 
 
 def rule_candidates(
@@ -48,16 +82,16 @@ def rule_candidates(
     of :func:`tillguard.models.features.with_behaviour`. ``alerts`` counts all facts that it would flag, while
     precision is among the reviewed ones only. The ``holdout`` figures come from cards that the search never saw.
     """
+    conditions = Conditions.learn(behaviour.where(f"NOT {HOLDOUT}"))
     # The search runs on counts per combination of conditions, of which there are few however many facts there are.
-    pattern = " + ".join(f"if({_SQL[words]}, {bit}, 0)" for words, bit in _BITS.items())
     tallies = (
         behaviour.join(verdicts(reviews), "transaction_id", "left")
-        .groupBy(F.expr(f"{pattern} AS pattern"), F.expr(f"pmod(xxhash64(card_num), {HOLDOUT_ONE_IN}) = 0 AS holdout"))
+        .groupBy(conditions.pattern().alias("pattern"), F.expr(HOLDOUT).alias("holdout"))
         .agg(F.count("*").alias("facts"), F.count_if("is_fraud").alias("frauds"), F.count("is_fraud").alias("reviewed"))
     )
     tallies = materialize(tallies, "condition-counts")
 
-    candidates = F.from_json(F.lit(str(_conjunctions(max_conditions))), "array<int>")
+    candidates = F.from_json(F.lit(str(conditions.conjunctions(max_conditions))), "array<int>")
     uncovered = tallies.where("reviewed > 0 AND NOT holdout")
     rules: list[int] = []
     while len(rules) < max_rules:
@@ -75,30 +109,33 @@ def rule_candidates(
         rules.append(best.rule)
         uncovered = uncovered.where(~_matches([best.rule]))
     # With no rule found, the empty conjunction gives the result its columns and is then left out.
-    return fixed_rows(tallies, (_assess(rules[:rank]) for rank in range(len(rules) + 1))).where("rule_rank > 0")
+    assessed = (_assess(rules[:rank], conditions) for rank in range(len(rules) + 1))
+    return fixed_rows(tallies, assessed).where("rule_rank > 0")
 
 
-def _conjunctions(max_conditions: int) -> list[int]:
-    groups = (chosen for size in range(1, max_conditions + 1) for chosen in combinations(CONDITIONS, size))
-    return [sum(map(_BITS.get, conditions)) for chosen in groups for conditions in product(*chosen)]
+def _odd_hours(quantiles: Sequence[int]) -> Iterator[tuple[str, str]]:
+    for early, late in zip(quantiles[::2], quantiles[1::2]):
+        yield f"before {early:02d}:00", f"hour < {early}"
+        if late < 23:
+            yield f"between {late + 1}:00 and {early:02d}:00", f"(hour < {early} OR hour > {late})"
 
 
 def _matches(rules: list[int]) -> Column:
     return F.expr(" OR ".join(f"pattern & {rule} = {rule}" for rule in rules) or "false")
 
 
-def _assess(rules: list[int]) -> dict[str, Column]:
+def _assess(rules: list[int], conditions: Conditions) -> dict[str, Column]:
     """The figures of the last of ``rules``."""
     fires, holdout = _matches(rules[-1:]), F.col("holdout")
-    conditions = [words for words, bit in _BITS.items() if rules and rules[-1] & bit]
+    wordings = conditions.wordings(rules[-1] if rules else 0)
 
     def count(column: str, condition: Column) -> Column:
         return total(F.when(condition, F.col(column)))
 
     return {
         "rule_rank": F.lit(len(rules)),
-        "rule": F.lit("; ".join(conditions)),
-        "rule_sql": F.lit(" AND ".join(_SQL[words] for words in conditions)),
+        "rule": F.lit("; ".join(wordings)),
+        "rule_sql": F.lit(" AND ".join(conditions.sql[words] for words in wordings)),
         "alerts": count("facts", fires),
         "training_frauds": count("frauds", fires & ~holdout),
         "training_precision": F.try_divide(count("frauds", fires & ~holdout), count("reviewed", fires & ~holdout)),
