@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import math
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -23,9 +22,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillguard.functions.times import epoch_micros, micros
+from tillguard.scratch import materialize
 
+# Slices grow with the table until there would be so many, but only between these two sizes. The setting fixes one.
+USUAL_SLICES = 20_000
 MIN_SLICE_ROWS = 16_000
-MAX_SLICES = 20_000
+MAX_SLICE_ROWS = 4_000_000
+SLICE_ROWS_SETTING = "spark.tillguard.sliceRows"
 SAMPLES_PER_SLICE = 20
 # A key is cut once it fills this many slices.
 BUSY_SLICES = 4
@@ -70,21 +73,26 @@ class Timelines:
     def fit(
         cls, rows: DataFrame, key: str, time: str, tie: str = "transaction_id", slice_rows: int | None = None
     ) -> Timelines:
-        """Find the busy keys and their cuts from a sample of about ``MAX_SLICES * SAMPLES_PER_SLICE`` rows at most.
+        """Find the busy keys and their cuts from a sample. Only one row for each of their slices is collected.
 
-        ``rows`` is scanned twice, so it should be a stored table with the spread of the rows to be measured.
+        ``rows`` is scanned up to three times, so it should be a stored table with the spread of those to be measured.
         """
         total = rows.count()
-        slice_rows = max(slice_rows or MIN_SLICE_ROWS, total // MAX_SLICES)
+        by_size = min(max(MIN_SLICE_ROWS, total // USUAL_SLICES), MAX_SLICE_ROWS)
+        slice_rows = slice_rows or int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(by_size)))
         if total < BUSY_SLICES * slice_rows:
             return cls(key, time, tie)
         per_slice = min(SAMPLES_PER_SLICE, slice_rows)
         place = (key, epoch_micros(time).alias("_at"), F.coalesce(tie, F.lit("")).alias(tie))
-        sample = rows.sample(per_slice / slice_rows, seed=0).select(*place).dropna().collect()
+        sample = rows.sample(per_slice / slice_rows, seed=0).select(*place).dropna()
+        busy = [row[key] for row in sample.groupBy(key).count().where(f"count >= {BUSY_SLICES * per_slice}").collect()]
+        if not busy:
+            return cls(key, time, tie)
 
-        seen = Counter(row[key] for row in sample)
-        busy = {value for value in seen if seen[value] >= BUSY_SLICES * per_slice}
-        starts = sorted((row["_at"], row[tie]) for row in sample if row[key] in busy)[per_slice::per_slice]
+        places = materialize(sample.where(F.col(key).isin(busy)).drop(key), "sample").orderBy("_at", tie)
+        # The lower 33 bits of this id count the rows within each sorted range.
+        numbered = places.withColumn("_number", F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) + 1)
+        starts = sorted(map(tuple, numbered.where(f"_number % {per_slice} = 0").drop("_number").collect()))
         cuts = {float(at) for at, _ in starts}
         tie_cuts = {start for before, start in pairwise(starts) if start[0] == before[0]}
         return cls(key, time, tie, tuple(sorted(busy)), tuple(sorted(cuts)), tuple(sorted(tie_cuts)))
@@ -97,12 +105,9 @@ class Timelines:
         """
         placed = F.expr(f"{self.key} IS NOT NULL AND {self.time} IS NOT NULL")
         timed = rows.withColumn("_at", epoch_micros(self.time))
-        sliced = self.with_slice(timed if keep_unplaced else timed.where(placed), "_slice")
-        frame = sliced.selectExpr("*", "true AS _is_own", "int(NULL) AS _stands_in_for", "bigint(NULL) AS _carried")
-        if self.busy_keys:
-            frame = self._with_past(frame, sliced.where(placed & self._is_busy()), measures)
+        frame = self._sliced(timed if keep_unplaced else timed.where(placed), placed, measures)
         if keep_unplaced:
-            anywhere = -1 - F.pmod(F.hash(self.tie, self.time), F.lit(MAX_SLICES))
+            anywhere = -1 - F.pmod(F.hash(self.tie, self.time), F.lit(USUAL_SLICES))
             frame = frame.withColumn("_slice", F.when(F.col("_is_own") & ~placed, anywhere).otherwise(F.col("_slice")))
         if self.busy_keys:
             # Rows that are already partitioned by the key alone would satisfy the windows, and stay together.
@@ -138,15 +143,23 @@ class Timelines:
             number += F.when(self._is_busy(), self._tie_cuts_passed(at, tie)).otherwise(0)
         return search.transform(rows.withColumn("_position", position)).withColumn(name, number).drop("_position")
 
-    def _with_past(self, frame: DataFrame, busy: DataFrame, measures: Sequence[Measure]) -> DataFrame:
-        """Add to each slice the rows, not its own, that stand for the slices before it."""
+    def _sliced(self, timed: DataFrame, placed: Column, measures: Sequence[Measure]) -> DataFrame:
+        """Put the rows in their slices, and add to each slice the rows, not its own, that stand for those before it."""
+        frame = timed.selectExpr("*", "true AS _is_own", "int(NULL) AS _stands_in_for", "bigint(NULL) AS _carried")
+        if not self.busy_keys:
+            return self.with_slice(frame, "_slice")
         reaches = [measure.reach for measure in measures]
         two_slices = min((later - earlier for earlier, later in zip(self.cuts, self.cuts[2:])), default=math.inf)
         if None not in reaches and micros(max(reaches)) < two_slices and not self.tie_cuts:
-            copies = self.with_slice(frame, "_last_slice", max(reaches)).selectExpr(
+            copies = self.with_slice(self.with_slice(frame, "_slice"), "_last_slice", max(reaches)).selectExpr(
                 "*", "explode(sequence(_slice, _last_slice)) AS _copied_to"
             )
             return copies.withColumns({"_is_own": F.expr("_copied_to = _slice"), "_slice": F.col("_copied_to")})
+
+        # Every summary reads the busy keys' rows, so those are computed, and their slices looked up, only once.
+        is_cut = placed & self._is_busy()
+        busy = materialize(self.with_slice(frame.where(is_cut), "_slice"), "busy-rows")
+        frame = frame.where(~is_cut).withColumn("_slice", F.lit(0)).unionByName(busy)
         for number, measure in enumerate(measures):
             stand_ins = measure.carried(busy, self).withColumn("_stands_in_for", F.lit(number))
             frame = frame.unionByName(stand_ins, allowMissingColumns=True)
@@ -227,13 +240,11 @@ class RecentCounts:
 
     def carried(self, busy: DataFrame, timelines: Timelines) -> DataFrame:
         labels = [self.differing_in] if self.differing_in else []
+        instants = busy.groupBy(timelines.key, "_at", "_slice", *labels).agg(F.expr(f"sum({self.weight}) AS _carried"))
         # Where an instant is cut, its rows count in the earlier slices of that instant too.
-        from_first = timelines.with_slice(busy, "_first_slice", -timedelta.resolution)
+        from_first = timelines.with_slice(instants, "_first_slice", -timedelta.resolution)
         return (
             timelines.with_slice(from_first, "_last_slice", self.reach)
-            .where("_last_slice > _first_slice")
-            .groupBy(timelines.key, "_at", "_first_slice", "_slice", "_last_slice", *labels)
-            .agg(F.expr(f"sum({self.weight}) AS _carried"))
             .withColumn("_slice", F.expr("explode(array_remove(sequence(_first_slice, _last_slice), _slice))"))
             .drop("_first_slice", "_last_slice")
         )
