@@ -44,7 +44,7 @@ def medium_data(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(), later=awkward_tables(seed=8))
 
 
 @pytest.fixture

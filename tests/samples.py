@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillguard import schemas
 from tillguard.schemas import TableSpec
-from tillguard.sources.extracts import EXTRACT_NAMES, FEED_FILES, FRAUD_REVIEWS
+from tillguard.sources.extracts import DATABASE_NAMES, EXTRACT_NAMES, FEED_FILES, FRAUD_REVIEWS
+
+Tables = Mapping[TableSpec, Iterable[Sequence]]
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -74,13 +76,16 @@ def frame(spark: SparkSession, spec: TableSpec, rows: Iterable[Sequence]) -> Dat
     return spark.createDataFrame(arrow_table(spec, rows), spec.ddl)
 
 
-def write_tables(folder: Path, tables: Mapping[TableSpec, Iterable[Sequence]]) -> str:
-    """A folder of extracts; the tables that are not given are empty."""
+def write_tables(folder: Path, tables: Tables, later: Tables | None = None) -> str:
+    """A folder of extracts. Tables that are not given are empty; source tables not given as ``later`` stay the same."""
     folder.mkdir(exist_ok=True)
     for spec, name in EXTRACT_NAMES.items():
         table = arrow_table(spec, tables.get(spec, ()))
         lineage = ["file_path"] if "file_path" in spec.defaults else []
         pq.write_table(table.drop_columns(lineage), folder / f"{name}.parquet")
+    for spec in DATABASE_NAMES:
+        rows = (later or {}).get(spec, tables.get(spec, ()))
+        pq.write_table(arrow_table(spec, rows), folder / f"{EXTRACT_NAMES[spec]}_later.parquet")
     return str(folder)
 
 

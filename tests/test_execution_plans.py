@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.samples import march
+from tests.samples import bag, march
 from tillguard import schemas
+from tillguard.functions.times import epoch_micros
+from tillguard.operators import key_sets, keys, timelines
 from tillguard.operators.keys import lookup
 from tillguard.operators.timelines import Timelines
-from tillguard.plans.loading import load_transactions
+from tillguard.plans.loading import load_transactions, load_warehouse
+from tillguard.plans.presets import DOCUMENTED
 from tillguard.queries import activity, desk, quality, rules
 from tillguard.queries.inputs import Extracts
 from tillguard.rules import documented
+from tillguard.rules.bank import Bank
 from tillguard.rules.definitions import DEFAULT_SETTINGS
-from tillguard.rules.rescoring import Scope
-from tillguard.sources.tables import Batch
+from tillguard.rules.rescoring import LastRun, Scope
+from tillguard.sources.tables import Batch, Warehouse
 
 SMALL_SKEW = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -74,8 +79,17 @@ def test_all_four_rules_share_one_scan_and_one_shuffle_by_card(spark, small_data
 
 def test_overlapping_slices_need_no_second_scan(spark, small_data, plan):
     extracts = Extracts(spark, small_data)
-    timelines = Timelines.fit(extracts.transactions, "card_num", "transaction_date", slice_rows=60)
-    assert timelines.busy_keys and plan(documented.probing_chain(extracts.facts, timelines)).count("FileScan") == 1
+    sliced = Timelines.fit(extracts.transactions, "card_num", "transaction_date", slice_rows=60)
+    assert sliced.busy_keys and plan(documented.probing_chain(extracts.facts, sliced)).count("FileScan") == 1
+
+
+def test_slices_do_not_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(timelines, "USUAL_SLICES", 2)
+    monkeypatch.setattr(timelines, "MAX_SLICE_ROWS", 1000)
+    time = "timestampadd(SECOND, id, TIMESTAMP_NTZ '1970-01-01') AS time"
+    rows = spark.range(300_000).selectExpr("string(if(id % 3 = 0, 0, id)) AS key", time, "string(id) AS transaction_id")
+    sliced = Timelines.fit(rows, "key", "time").with_slice(rows.withColumn("_at", epoch_micros("time")), "slice")
+    assert sliced.groupBy("key", "slice").count().agg(F.max("count")).first()[0] < 3000
 
 
 def test_copies_of_an_id_are_cut_down_before_the_shuffle(spark, small_data, plan):
@@ -100,6 +114,73 @@ def test_rejudging_reads_only_the_days_concerned(spark, small_data, warehouse, p
     assert re.search(r"PartitionFilters: \[.*transaction_day.* IN ", plan(scope.context(facts), "formatted"))
 
 
+def shuffled_rows(spark) -> int:
+    """All rows that the current job group has written to a shuffle, from the scheduler's own records."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = tracker.getJobIdsForGroup(spark.sparkContext.getLocalProperty("spark.jobGroup.id"))
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    attempts = map(context.statusStore().lastStageAttempt, filter(tracker.getStageInfo, stages))
+    return sum(attempt.shuffleWriteRecords() for attempt in attempts)
+
+
+def test_a_fact_load_shuffles_no_more_for_a_longer_history(spark, tmp_path, small_skew):
+    def delivery(ids, day: int) -> Batch:
+        values = {"transaction_id": F.md5(F.col("id").cast("string")), "file_date": F.lit(march(day))}
+        columns = schemas.STG_TRANSACTIONS.columns.items()
+        typed = [values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in columns]
+        return Batch(ids.select(typed), str(day))
+
+    shuffled = []
+    for history in (5_000, 200_000):
+        warehouse = Warehouse(spark, str(tmp_path / str(history)))
+        load_transactions(warehouse, delivery(spark.range(history), 1))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", warehouse.location)
+        try:
+            assert load_transactions(warehouse, delivery(spark.range(-2000, 50), 29)) == 2000
+            shuffled.append(shuffled_rows(spark))
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 2000 < shuffled[1] < 1.05 * shuffled[0]
+
+
+def test_a_filter_too_large_for_one_broadcast_is_applied_in_passes(spark, monkeypatch, small_skew):
+    monkeypatch.setattr(key_sets, "BLOCKS_PER_PASS", 40)
+    wanted, rows = key_sets.KeySet(spark.range(0, 100_000, 50), ["id"]), spark.range(-5, 100_005)
+    assert bag(wanted.matches(rows), "id") == dict.fromkeys(range(0, 100_000, 50), 1)
+    assert wanted.candidates(rows).count() < 2100
+
+
+def test_old_facts_are_read_only_where_a_change_can_reach(spark, small_data, warehouse, plan):
+    load_warehouse(warehouse, DOCUMENTED, Extracts(spark, small_data))
+    now = Bank.stored(warehouse, cut=False)
+    no_new_facts = warehouse.table(schemas.FACT_TRANSACTIONS).empty()
+    assert "Scan parquet" not in plan(LastRun(now, no_new_facts).touched_facts(now), "formatted")
+
+    uses = bag(now.facts.join(now.holders.where("valid_to > '2024-04-01'"), "card_num"), "card_num")
+    card = max(uses, key=uses.get)
+    ended = F.when(F.col("card_num") == card, march(20)).otherwise(F.col("valid_to"))
+    then = replace(now, holders=now.holders.withColumn("valid_to", ended))
+    touched = LastRun(then, no_new_facts).touched_facts(now)
+    text = plan(touched, "formatted")
+    assert re.search(r"PartitionFilters: .*transaction_day#\d+ >= 2024-03-20", text)
+    assert re.search(rf"PushedFilters: .*card_num,\[?{card}", text)
+    assert touched.count() == now.facts.where(f"card_num = '{card}' AND transaction_day >= '2024-03-20'").count()
+
+
+def test_only_rows_with_very_many_repeats_are_shuffled(spark, plan, monkeypatch):
+    monkeypatch.setattr(keys, "REPEAT_CHUNK", 4)
+    rows = spark.range(1, 14).selectExpr("id", "id AS times")
+    assert re.search(r"(?s)Exchange.*Filter \(id#\d+L > 4\)", plan(keys.repeat_rows(rows, "times")))
+    assert "Exchange" not in plan(keys.repeat_rows(rows.where("id <= 4"), "times", most=4))
+
+
+def test_ranks_run_on_across_the_sorted_ranges(spark, small_skew):
+    ranks = keys.ranked(spark.range(50_000), [F.desc("id")], "place")
+    assert bag(ranks.selectExpr("id + place")) == {(50_000,): 50_000}
+
+
 def test_report_files_lie_by_date_and_are_sorted_by_passport(spark, small_data):
     files = rules.fraud_report_documented(spark, small_data).inputFiles()
     assert files and all("/report_dt=2024-03-29/" in path for path in files)

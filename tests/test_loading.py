@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, run_sql
-from tests.samples import Stop, at, bag, frame, march, operation, terminal
+from tests.samples import Stop, at, bag, frame, march, operation, terminal, write_tables
 from tillguard import schemas
 from tillguard.errors import DataQualityError, PresetMismatchError, StaleSnapshotError
 from tillguard.operators.dimensions import CARDS
@@ -95,6 +95,21 @@ def test_only_repeats_that_differ_from_the_kept_fact_are_quarantined(spark, ware
     }
 
 
+def test_a_later_delivery_leaves_the_earlier_quarantine_and_a_repeated_one_adds_nothing(spark, warehouse, tmp_path):
+    for day in (1, 2, 2):
+        delivery = {STG_TRANSACTIONS: [operation(None, at(day, "10:00")), operation(day, at(day, "11:00"))]}
+        loading.load_warehouse(warehouse, DOCUMENTED, ParquetSource(spark, write_tables(tmp_path / str(day), delivery)))
+    assert bag(warehouse.read(STG_TRANSACTIONS.quarantine), "file_date") == {march(1): 1, march(2): 1}
+
+
+def test_snapshot_rows_in_any_order_and_grouping_give_the_same_history(spark, warehouse, awkward_data):
+    rows = ParquetSource(spark, awkward_data).read(STG_TERMINAL_SNAPSHOTS)
+    whole_day, one_branch = F.dayofmonth("file_date").isin(10, 19, 27), F.expr("(terminal_id < 'T4') IS TRUE")
+    for number, due in enumerate([~whole_day & ~one_branch, whole_day, one_branch, one_branch]):
+        loading.amend_terminal_history(warehouse, Batch(rows.where(due), str(number)))
+    assert_same_rows(warehouse.read(DIM_TERMINALS).toArrow(), run_sql(awkward_data, warehouse_sql.FULL_HISTORY))
+
+
 def test_a_fact_table_keeps_to_one_way_of_loading(spark, warehouse):
     batch = Batch(frame(spark, STG_TRANSACTIONS, [operation(1, at(1, "10:00"))] * 2), "first")
     assert loading.load_transactions(warehouse, batch, unique=False) == 2

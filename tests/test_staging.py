@@ -31,8 +31,12 @@ from tests.samples import (
 )
 from tillguard import schemas
 from tillguard.errors import DataQualityError
+from tillguard.plans.loading import load_warehouse
+from tillguard.plans.presets import DOCUMENTED
 from tillguard.plans.staging import stage_files, staged_workbook_rows
 from tillguard.queries import ingestion, streams
+from tillguard.session import with_setting
+from tillguard.sources import file_tasks
 from tillguard.sources.drop_folder import DropFolder
 from tillguard.sources.feeds import BLACKLIST, TERMINALS, TRANSACTIONS
 
@@ -142,12 +146,10 @@ def test_each_file_loads_whole_or_fails_with_a_reason(warehouse, drop, feed, cas
 def test_a_large_file_is_read_by_several_tasks(spark, warehouse, drop):
     rows = [operation(number, at(1, "10:00"), card="карта") for number in range(5000)]
     folder = drop({"transactions_01032024.txt": text_file(rows).replace("\n", "\r\n")})
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
-    try:
-        assert folder.lines(folder.listing()).rdd.getNumPartitions() > 10
+    with with_setting(spark, "spark.sql.files.maxPartitionBytes", "20k"):
+        pieces_by_task = bag(folder.text_pieces(folder.listing()).selectExpr("spark_partition_id()"))
+        assert pieces_by_task.total() > 10 and len(pieces_by_task) > 1
         stage_files(warehouse, folder, [TRANSACTIONS])
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert bag(warehouse.read(schemas.STG_TRANSACTIONS).drop("file_path")) == Counter(rows)
 
 
@@ -211,6 +213,50 @@ def test_a_stopped_run_resumes_and_only_failed_files_are_tried_again(warehouse,
     assert archived == {Path(warehouse.location, f"archive/{good}.backup"): f"{HEADER}\n{LINE}"}
 
 
+def test_a_file_that_grows_after_a_stop_is_staged_as_it_then_is(warehouse, drop, stop_before_commit):
+    path, rows = "a/transactions_01032024.txt", [operation(number, at(1, "10:00")) for number in (1, 2)]
+    folder = drop({path: text_file(rows[:1]), "a/terminals_01032024.xlsx": terminals_file("T1")})
+    stop_before_commit(schemas.LOAD_LEDGER)
+    with pytest.raises(Stop):
+        stage_files(warehouse, folder)
+    assert bag(stage_files(warehouse, drop({path: text_file(rows)}), [TRANSACTIONS]).outcomes, "row_count") == {2: 1}
+    stage_files(warehouse, folder, [TERMINALS])
+    assert bag(warehouse.read(schemas.STG_TRANSACTIONS), "transaction_id") == {"01": 1, "02": 1}
+    assert bag(warehouse.read(TERMINALS.staging), "terminal_id") == {"T1": 1}
+
+
+def test_rows_of_a_stopped_run_are_not_loaded(warehouse, drop, stop_before_commit):
+    stop_before_commit(schemas.LOAD_LEDGER)
+    with pytest.raises(Stop):
+        stage_files(warehouse, drop({"transactions_01032024.txt": f"{HEADER}\n{LINE}"}), [TRANSACTIONS])
+    assert load_warehouse(warehouse, DOCUMENTED)[schemas.FACT_TRANSACTIONS.name] == 0
+
+
+def test_a_retry_opens_only_the_failed_file(warehouse, drop, tmp_path, monkeypatch):
+    files = {f"branch{number}/transactions_01032024.txt": f"{HEADER}\n{LINE}" for number in range(20)}
+    failed, opened, read = "branch7/transactions_01032024.txt", tmp_path / "opened", file_tasks.text_stretch
+    stage_files(warehouse, drop(files | {failed: "nonsense"}), [TRANSACTIONS])
+
+    def noting_the_path(folder, path, *stretch):
+        with opened.open("a") as log:
+            print(path, file=log)
+        return read(folder, path, *stretch)
+
+    monkeypatch.setattr(file_tasks, "text_stretch", noting_the_path)
+    assert stage_files(warehouse, drop(files), [TRANSACTIONS]).loaded_files == 1
+    assert opened.read_text().split() == [failed] and warehouse.read(schemas.STG_TRANSACTIONS).count() == 20
+
+
+@pytest.mark.parametrize("length", [1, 2, 3, 7, 100])
+def test_byte_ranges_of_any_length_give_every_line_once(tmp_path, monkeypatch, length):
+    monkeypatch.setattr(file_tasks, "PIECE_BYTES", 4)
+    text = "\nзаголовок\r\na\n\n\nb;c\nlast"
+    folder = file_tasks.open_folder("file:" + write_files(tmp_path, {"file": f"\ufeff{text}"}))
+    rows = [row for start in range(0, 40, length) for row in file_tasks.text_stretch(folder, "file", start, length)]
+    assert {header for _, header, _ in rows} == {"заголовок"}
+    assert [line for *_, piece in rows for line in piece.decode().splitlines()] == text.splitlines()
+
+
 def test_a_strict_run_stages_nothing_if_a_file_fails(warehouse, drop):
     folder = drop({"transactions_01032024.txt": f"{HEADER}\n{LINE}", "transactions_02032024.txt": "nonsense"})
     with pytest.raises(DataQualityError):

@@ -120,3 +120,25 @@ def test_each_arriving_file_is_attempted_once(spark, tmp_path, warehouse, stop_b
     assert bag(warehouse.read(schemas.LOAD_LEDGER), "file_name", "processed_flg") == {
         (path, path.startswith("a b/")): 1 for files in arrivals for path in files
     }
+
+
+@pytest.mark.parametrize("every", [None, "0 seconds"], ids=["restarted", "running"])
+def test_a_file_that_was_first_seen_unfinished_is_staged_once_it_is_whole(spark, tmp_path, warehouse, every):
+    slow, broken, other = (f"transactions_0{day}032024.txt" for day in (1, 2, 3))
+    folder = DropFolder(spark, write_files(tmp_path / "drop", {slow: "", broken: "nonsense"}))
+    stream = watch_drop_folder(warehouse, folder, every=every)
+    try:
+        stream.processAllAvailable()
+        whole = {slow: text_file([operation(1, at(1, "10:00"))]), "upload": text_file([operation(3, at(3, "10:00"))])}
+        write_files(tmp_path / "drop", whole)
+        if every:
+            (tmp_path / "drop/upload").rename(tmp_path / "drop" / other)
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+        else:
+            stream.awaitTermination()
+            watch_drop_folder(warehouse, folder).awaitTermination()
+    finally:
+        stream.stop()
+    assert bag(warehouse.read(STG_TRANSACTIONS), "file_path") == dict.fromkeys([slow, other] if every else [slow], 1)
+    assert bag(warehouse.read(schemas.LOAD_LEDGER).where("NOT processed_flg"), "file_name") == {slow: 1, broken: 1}

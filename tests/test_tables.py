@@ -13,9 +13,10 @@ from tillguard import schemas, scratch
 from tillguard.errors import DataQualityError, SchemaMismatchError, TillguardError
 from tillguard.schemas import TableSpec
 from tillguard.session import run_together
-from tillguard.sources import keyed
+from tillguard.sources import keyed, tables
 from tillguard.sources.extracts import CatalogSource, JdbcSource, key_ranges
-from tillguard.sources.tables import Write
+from tillguard.sources.folders import Folder
+from tillguard.sources.tables import Warehouse, Write
 
 NOTES = TableSpec("notes", {"name": "string", "size": "int"}, key=("name",), defaults={"size": "7"})
 OTHER = replace(NOTES, name="other")
@@ -94,6 +95,47 @@ def test_the_backlog_is_what_the_target_has_not_committed(spark, warehouse):
     assert bag(warehouse.backlog(NOTES, OTHER).rows, "name") == {"b": 1}
 
 
+def test_a_batch_touches_no_more_files_after_a_thousand_commits_than_after_a_hundred(spark, warehouse, monkeypatch):
+    def calls_of_a_batch_after(commits: int) -> int:
+        table = warehouse.table(NOTES)
+        while table.version < commits:
+            table.note({})
+        calls = MagicMock()
+        with monkeypatch.context() as patch:
+            for name in ("has", "names", "read_text"):
+                patch.setattr(Folder, name, lambda *given, call=getattr(Folder, name): calls() and call(*given))
+            warehouse.append(NOTES, notes(spark, "a"))
+            warehouse.backlog(NOTES, OTHER)
+        return calls.call_count
+
+    assert calls_of_a_batch_after(10) <= calls_of_a_batch_after(100) == calls_of_a_batch_after(1000) < 15
+    assert Warehouse(spark, warehouse.location).table(NOTES).version == 1001
+
+
+def test_old_parts_are_merged_and_every_version_still_reads_right(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 4)
+    table, names = warehouse.table(NOTES), "abcdefghijk"
+    for name in names:
+        warehouse.write(Write(NOTES, notes(spark, name).coalesce(1), replaces="name = 'b'" if name == "e" else None))
+    assert len(table.read().inputFiles()) <= 4
+    for version in (0, 3, 6, 10):
+        assert sorted(bag(table.read(after=version), "name").elements()) == list(names[version:].replace("b", ""))
+    assert set(bag(table.read(after=1, until=4), "name")) == set("bcd")
+
+
+def test_a_write_can_replace_the_rows_that_meet_a_condition(spark, warehouse):
+    warehouse.append(NOTES, notes(spark, "a", "b", None))
+    warehouse.write(Write(NOTES, notes(spark, "a", "c").withColumn("size", F.lit(2)), replaces="name = 'a'"))
+    assert set(bag(warehouse.read(NOTES))) == {("b", 1), (None, 1), ("a", 2), ("c", 2)}
+    assert [set(bag(rows)) for rows in warehouse.table(NOTES).exchanged_since(1)] == [{("a", 1)}, {("a", 2), ("c", 2)}]
+
+
+def test_the_last_id_is_known_without_a_scan_and_never_falls(spark, warehouse):
+    for highest in (41, 7):
+        warehouse.replace(schemas.LOAD_LEDGER, frame(spark, schemas.LOAD_LEDGER, [(highest,), (-1,)]))
+    assert warehouse.table(schemas.LOAD_LEDGER).last_id == 41
+
+
 def test_a_keyed_table_shows_the_latest_state_before_and_after_compaction(spark, warehouse, monkeypatch):
     monkeypatch.setattr(keyed, "COMPACT_EVERY", 3)
     table, expected = keyed.KeyedTable(warehouse, NOTES), {}
@@ -109,9 +151,9 @@ def test_scratch_tables_go_to_the_shared_folder_and_a_cluster_must_name_one(spar
     stored = scratch.materialize(spark.range(3), "numbers")
     assert scratch.shared_folder(spark).removeprefix("file:") in stored.inputFiles()[0]
     cluster = MagicMock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-    cluster.sparkContext.master = "yarn"
-    with pytest.raises(TillguardError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(cluster)
+    for cluster.sparkContext.master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(TillguardError, match="spark.checkpoint.dir"):
+            scratch.shared_folder(cluster)
 
 
 def test_a_step_removes_the_scratch_tables_that_it_made_and_no_others(spark):

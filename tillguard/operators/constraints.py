@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,10 +42,15 @@ def overlong_values(rows: DataFrame, spec: TableSpec) -> DataFrame:
         F.when(_too_long(name, width), F.expr(f"named_struct('column_name', '{name}', 'value', {name})"))
         for name, width in spec.widths.items()
     ]
-    offending = rows.where(F.coalesce(*found).isNotNull())
+    offending = rows.where(has_overlong_value(spec))
     return offending.select(F.col(spec.names[0]).alias("key_value"), F.inline(F.array_compact(F.array(*found))))
 
 
+def has_overlong_value(spec: TableSpec) -> Column:
+    """Whether :func:`overlong_values` finds anything in a row."""
+    return reduce(or_, (_too_long(name, width) for name, width in spec.widths.items()))
+
+
 def _too_long(column: str, width: int) -> Column:
     # The byte count is known without reading the text, and is never below the number of code points.
     return F.expr(f"octet_length({column}) > {width} AND length({column}) > {width}")

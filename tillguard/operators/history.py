@@ -7,6 +7,7 @@ missing gets a version with ``deleted_flg`` set, so its versions never leave a g
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from datetime import date
 
@@ -69,24 +70,49 @@ def unknown_terminals(snapshots: DataFrame, history: DataFrame) -> DataFrame:
     return lookup(snapshots, unknown, "terminal_id", "left_semi")
 
 
-def full_history(snapshots: DataFrame) -> DataFrame:
-    """Every version that the snapshots show: first appearances, changes, deletions and returns."""
-    return _with_end_dates(_version_starts(_sightings(snapshots)))
+def full_history(snapshots: DataFrame, days: Sequence[date] | None = None) -> DataFrame:
+    """Every version that the snapshots show: first appearances, changes, deletions and returns.
+
+    Giving the snapshots' ``days``, in order, saves looking them up.
+    """
+    return _with_end_dates(_version_starts(_sightings(snapshots, days)))
 
 
-def extend_history(history: DataFrame, snapshots: DataFrame, first_day: date) -> DataFrame:
-    """The history after ``snapshots``, which must be all there are from ``first_day``, their earliest date, on.
+def extend_history(history: DataFrame, snapshots: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The history after the ``snapshots`` of some ``days``, which must be all there are from the first of them on.
 
     What the history already says about those days is taken back first, so applying a snapshot twice changes
     nothing. The open versions stand in for the earlier snapshots; closed ones are not shuffled at all.
     """
-    before = history_before(history, first_day)
+    before = history_before(history, days[0])
     current = before.where(is_open()).drop("effective_to")
     last_seen = current.where("NOT deleted_flg").select(
-        *TERMINAL_COLUMNS, F.col("effective_from").alias("file_date"), F.lit(first_day).alias("next_date")
+        *TERMINAL_COLUMNS, F.col("effective_from").alias("file_date"), F.lit(days[0]).alias("next_date")
     )
-    starts = _version_starts(last_seen.unionByName(_sightings(snapshots))).unionByName(current.where("deleted_flg"))
-    return before.where(~is_open()).unionByName(_with_end_dates(starts))
+    starts = _version_starts(last_seen.unionByName(_sightings(snapshots, days)))
+    return before.where(~is_open()).unionByName(_with_end_dates(starts.unionByName(current.where("deleted_flg"))))
+
+
+def amend_history(history: DataFrame, merged: Sequence[date], rows: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The history of the ``merged`` days after further snapshot ``rows`` of any ``days``, be they new or late.
+
+    The history itself tells what the merged snapshots held, so none is read again. If the rows only add to days
+    that are known, all terminals that they do not name keep their versions as they are.
+    """
+    replayed = [day for day in merged if day >= days[0]]
+    named = rows.select("terminal_id").distinct()
+    if set(days) <= set(merged):
+        affected, others = (lookup(history, named, "terminal_id", how) for how in ("left_semi", "left_anti"))
+    else:
+        affected, others = history, history.limit(0)
+    snapshots = _snapshots_in(affected, replayed).unionByName(_identified(rows))
+    return others.unionByName(extend_history(affected, snapshots, sorted({*replayed, *days})))
+
+
+def history_without(history: DataFrame, merged: Sequence[date], day: date) -> DataFrame:
+    """The history of the ``merged`` days as it would be if one of them had had no snapshot."""
+    before, later = history_before(history, day), [other for other in merged if other > day]
+    return extend_history(before, _snapshots_in(history, later), later) if later else before
 
 
 def history_before(history: DataFrame, day: date) -> DataFrame:
@@ -125,8 +151,21 @@ def _identified(snapshots: DataFrame) -> DataFrame:
     return snapshots.where("terminal_id IS NOT NULL").select(*TERMINAL_COLUMNS, "file_date")
 
 
-def _sightings(snapshots: DataFrame) -> DataFrame:
+def _snapshots_in(history: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The rows that the snapshots of some merged days had."""
+    on_each_day = history.withColumn("file_date", F.explode(_dates(days)))
+    return _identified(on_each_day.where(in_service_on(F.col("file_date")) & F.lit(bool(days))))
+
+
+def _dates(days: Sequence[date]) -> Column:
+    return F.from_json(F.lit(json.dumps(list(days), default=str)), "array<date>")
+
+
+def _sightings(snapshots: DataFrame, known_days: Sequence[date] | None) -> DataFrame:
     """Snapshot rows with the ``next_date`` on which there is a snapshot."""
+    if known_days is not None:
+        following = F.array_position(_dates(known_days), F.col("file_date")).cast("int")
+        return snapshot_rows(snapshots).withColumn("next_date", F.get(_dates(known_days), following))
     days = snapshots.select("file_date").distinct().agg(F.sort_array(F.collect_list("file_date")).alias("days"))
     calendar = days.selectExpr("inline(transform(days, (day, i) -> (day AS file_date, get(days, i + 1) AS next_date)))")
     # The calendar has one row a day at most, however many terminals there are.

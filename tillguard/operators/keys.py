@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillguard.scratch import materialize
+
 REPEAT_CHUNK = 10_000
 
 
@@ -61,17 +64,28 @@ def with_ids(rows: DataFrame, after: int) -> DataFrame:
     return rows.withColumn("id", F.monotonically_increasing_id() + (after + 1))
 
 
-def highest_id(rows: DataFrame) -> int:
-    """The id after which new rows may be numbered; at least 0."""
-    return max(rows.agg(F.max("id")).first()[0] or 0, 0)
+def ranked(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 in the given order. Each task numbers its own range; only their sizes meet in one."""
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    ordered = materialize(rows.orderBy(*order).withColumns(places), "ordered")
+    ranges = ordered.groupBy("_range").agg(F.min("_place").alias("first"), F.count("*").alias("size"))
+    shift = F.sum("size").over(Window.orderBy("_range")) - F.expr("size + first - 1")
+    shifted = lookup(ordered, ranges.select("_range", shift.alias("_shift")), "_range")
+    return shifted.select(*rows.columns, F.expr("_place + _shift").alias(name))
+
 
+def repeat_rows(rows: DataFrame, times: str, most: float = math.inf) -> DataFrame:
+    """Repeat each stored row as often as its positive ``times`` column says.
 
-def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
-    """Repeat each row as often as its positive ``times`` column says; long repeats are spread over tasks."""
-    chunks = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), times, F.lit(REPEAT_CHUNK))))
-    spread = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    last = F.least(times, F.col("_first") + (REPEAT_CHUNK - 1))
-    return spread.withColumn("_copy", F.explode(F.sequence("_first", last))).drop(times, "_first", "_copy")
+    Only the rows with very many repeats are shuffled, in chunks, so that several tasks share each. Knowing the
+    ``most`` repeats of any row saves looking for those.
+    """
+    if most > REPEAT_CHUNK:
+        is_long = F.col(times) > REPEAT_CHUNK
+        chunks = rows.where(is_long).withColumn(times, F.explode(F.sequence(times, F.lit(1), F.lit(-REPEAT_CHUNK))))
+        spread = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        rows = rows.where(~is_long).union(spread.withColumn(times, F.least(times, F.lit(REPEAT_CHUNK))))
+    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), times))).drop(times, "_copy")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -7,7 +7,7 @@ are stored unchanged, in ``<staging table>_overlong``. Both are committed before
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillguard import schemas
 from tillguard.errors import PresetMismatchError, StaleSnapshotError
 from tillguard.operators import history
-from tillguard.operators.constraints import overlong_values, violations
+from tillguard.operators.constraints import has_overlong_value, overlong_values, violations
 from tillguard.operators.dimensions import DIMENSIONS, Dimension
 from tillguard.operators.facts import (
     as_facts,
@@ -27,10 +27,12 @@ from tillguard.operators.facts import (
     first_delivery_facts,
     unique_facts,
 )
+from tillguard.operators.key_sets import KeySet
 from tillguard.operators.keys import lookup, union_all, without_matches
 from tillguard.plans.presets import Preset
+from tillguard.plans.staging import discard_stopped_attempt
 from tillguard.schemas import TableSpec
-from tillguard.scratch import materialize, materialize_and_measure, step_with_scratch
+from tillguard.scratch import materialize, step_with_scratch
 from tillguard.session import run_together
 from tillguard.sources.extracts import EXTRACT_NAMES, Source
 from tillguard.sources.tables import WHOLE_TABLE, Batch, Table, Warehouse, Write
@@ -48,7 +50,7 @@ INPUTS = {
     schemas.FACT_BLACKLIST: schemas.STG_BLACKLIST,
 }
 
-_LAST_SNAPSHOT = "last_snapshot"
+_SNAPSHOT_DAYS = "snapshot_days"
 _UNIQUE_FACTS = "unique_facts"
 
 
@@ -58,12 +60,12 @@ def load_warehouse(warehouse: Warehouse, preset: Preset, staged: Source | None =
     Of the warehouse's own staging tables only what was added since the last load is read. With ``staged``,
     that source's tables are loaded instead. If a dimension fails, no fact is loaded.
     """
-    _check_way_of_loading(warehouse, preset.unique_facts)
-    all_snapshots = (staged or warehouse).read(schemas.STG_TERMINAL_SNAPSHOTS)
-    keep_versions = partial(_merge_or_rebuild, all_snapshots=all_snapshots)
+    check_way_of_loading(warehouse, preset.unique_facts)
+    if staged is None:
+        discard_stopped_attempt(warehouse)
     dimensions: dict[TableSpec, Loader] = {
         **{dimension.stored: partial(refresh_dimension, dimension=dimension) for dimension in DIMENSIONS},
-        schemas.DIM_TERMINALS: keep_versions if preset.versioned_terminals else add_new_terminals,
+        schemas.DIM_TERMINALS: amend_terminal_history if preset.versioned_terminals else add_new_terminals,
     }
     facts: dict[TableSpec, Loader] = {
         schemas.FACT_TRANSACTIONS: partial(load_transactions, unique=preset.unique_facts),
@@ -72,7 +74,7 @@ def load_warehouse(warehouse: Warehouse, preset: Preset, staged: Source | None =
 
     def load(target: TableSpec, loader: Loader) -> tuple[str, int]:
         source = INPUTS[target]
-        batch = Batch(staged.read(source), "import") if staged else warehouse.backlog(source, target)
+        batch = batch_of(staged.read(source)) if staged else warehouse.backlog(source, target)
         return target.name, loader(warehouse, batch) if batch else 0
 
     written: dict[str, int] = {}
@@ -81,6 +83,14 @@ def load_warehouse(warehouse: Warehouse, preset: Preset, staged: Source | None =
     return written
 
 
+def batch_of(rows: DataFrame) -> Batch:
+    """Deliveries from outside staging, labelled by what they hold, so that only the same ones replace them."""
+    if "file_date" not in rows.columns:
+        return Batch(rows, WHOLE_TABLE)
+    content = F.min("file_date"), F.max("file_date"), F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))
+    return Batch(rows, "/".join(map(str, rows.agg(*content).first())))
+
+
 def refresh_dimension(warehouse: Warehouse, batch: Batch, dimension: Dimension) -> int:
     """Replace a dimension from its whole source table and return its size. If the write fails, the old rows stay."""
     accepted, rejected = dimension.accepted(batch.rows), dimension.rejected(batch.rows)
@@ -97,8 +107,8 @@ def add_new_terminals(warehouse: Warehouse, batch: Batch) -> int:
 
 def rebuild_terminal_history(warehouse: Warehouse, batch: Batch) -> int:
     """Replace the history with the one that the batch, which must be all snapshots, gives; return its size."""
-    _, last_day = snapshot_days(batch.rows)
-    return _store_history(warehouse, history.full_history(batch.rows), replace(batch, label=WHOLE_TABLE), last_day)
+    days = delivery_days(batch.rows)
+    return _store_history(warehouse, history.full_history(batch.rows, days), replace(batch, label=WHOLE_TABLE), days)
 
 
 def merge_terminal_snapshots(warehouse: Warehouse, batch: Batch) -> int:
@@ -107,17 +117,46 @@ def merge_terminal_snapshots(warehouse: Warehouse, batch: Batch) -> int:
     The history's last snapshot may come again, and then takes the place of its first delivery.
 
     Raises:
-        StaleSnapshotError: a snapshot is older than that. Only a rebuild can fit it in.
+        StaleSnapshotError: a snapshot is older than that. :func:`amend_terminal_history` fits it in.
+    """
+    merged, days = _merged_days(warehouse), delivery_days(batch.rows)
+    if not days:
+        return 0
+    if merged and days[0] < merged[-1]:
+        raise StaleSnapshotError(f"the snapshot of {days[0]} is older than the history, which runs to {merged[-1]}")
+    versions = history.extend_history(warehouse.read(schemas.DIM_TERMINALS), batch.rows, days)
+    return _store_history(warehouse, versions, batch, merged + days)
+
+
+def amend_terminal_history(warehouse: Warehouse, batch: Batch) -> int:
+    """Add new snapshots, or rows that a merged one lacked, to the stored history, and return its size.
+
+    A branch's late workbook takes back the deletions that its absence caused. Adding rows again changes nothing.
     """
-    first_day, last_day = snapshot_days(batch.rows)
-    if first_day and first_day < (merged_until := _merged_until(warehouse)):
-        raise StaleSnapshotError(f"the snapshot of {first_day} is older than the history, which runs to {merged_until}")
-    return _merge(warehouse, batch, first_day, last_day)
+    merged, days = _merged_days(warehouse), delivery_days(batch.rows)
+    if not days:
+        return 0
+    versions = history.amend_history(warehouse.read(schemas.DIM_TERMINALS), merged, batch.rows, days)
+    return _store_history(warehouse, versions, batch, merged + days)
 
 
-def snapshot_days(snapshots: DataFrame) -> tuple[date | None, date | None]:
-    """The dates of the first and the last snapshot."""
-    return tuple(snapshots.agg(F.min("file_date"), F.max("file_date")).first())
+def load_staged_snapshots(warehouse: Warehouse) -> int:
+    """Bring the terminal history alone up to what has been staged, and return its size; 0 if nothing was."""
+    discard_stopped_attempt(warehouse)
+    batch = warehouse.backlog(schemas.STG_TERMINAL_SNAPSHOTS, schemas.DIM_TERMINALS)
+    return amend_terminal_history(warehouse, batch) if batch else 0
+
+
+def withdraw_snapshot(warehouse: Warehouse, day: date) -> None:
+    """Take one day's snapshot out of the stored history, if it is in it."""
+    if day in (merged := _merged_days(warehouse)):
+        versions = history.history_without(warehouse.read(schemas.DIM_TERMINALS), merged, day)
+        warehouse.write(Write(schemas.DIM_TERMINALS, versions, WHOLE_TABLE, _days_note(set(merged) - {day})))
+
+
+def delivery_days(staged: DataFrame) -> list[date]:
+    """The distinct file dates, in order."""
+    return sorted(day for (day,) in staged.select("file_date").distinct().collect())
 
 
 @step_with_scratch()
@@ -125,20 +164,22 @@ def load_transactions(warehouse: Warehouse, batch: Batch, unique: bool = True) -
     """Add the transactions whose id the fact table does not hold yet, and return how many rows that made.
 
     Nearly every row is the only one of a new id, and goes straight to the table. Only the others are stored
-    aside, ranked and compared.
+    aside, ranked and compared. The same pass finds the over-long values.
 
     Args:
         batch: whole deliveries. A stored fact stays even if an older delivery of its id is loaded later.
         unique: keep one row per id and quarantine the repeats that differ from it. Otherwise all rows of an
             id's first delivery are kept.
     """
-    _check_way_of_loading(warehouse, unique)
+    check_way_of_loading(warehouse, unique)
     stored, key = warehouse.table(schemas.FACT_TRANSACTIONS), "transaction_id"
     known = _stored_facts_of(stored, batch.rows)
     known_ids = known.select(key).distinct()
     occurrences = batch.rows.select(key).union(known_ids).groupBy(key).count()
     odd_ids = materialize(occurrences.where(f"count > 1 OR {key} IS NULL"), "odd-ids")
-    odd = materialize(lookup(batch.rows, odd_ids, key, "left_semi", nulls_match=True), "odd-rows")
+    marked = lookup(batch.rows, odd_ids.select(key, F.lit(True).alias("is_odd")), key, "left", nulls_match=True)
+    suspects = materialize(marked.where(F.col("is_odd") | has_overlong_value(INPUTS[stored.spec])), "suspect-rows")
+    odd = suspects.where("is_odd").drop("is_odd")
 
     choose = unique_facts if unique else first_delivery_facts
     chosen = choose(lookup(odd, known_ids, key, "left_anti"))
@@ -147,7 +188,7 @@ def load_transactions(warehouse: Warehouse, batch: Batch, unique: bool = True) -
         conflicts = conflicting_repeats(odd, chosen.unionByName(known))
         rejected = rejected.unionByName(conflicts.withColumn("reason", F.lit("conflicting_repeat")))
     new = as_facts(lookup(batch.rows, odd_ids, key, "left_anti")).unionByName(chosen)
-    return _store(warehouse, stored.spec, new, rejected, batch.noting({_UNIQUE_FACTS: unique}))
+    return _store(warehouse, stored.spec, new, rejected, replace(batch, rows=suspects).noting({_UNIQUE_FACTS: unique}))
 
 
 def load_blacklist(warehouse: Warehouse, batch: Batch) -> int:
@@ -172,7 +213,8 @@ def quarantine_counts(warehouse: Warehouse) -> DataFrame:
     return rejected.groupBy("table_name", "reason").agg(F.count("*").alias("row_count"))
 
 
-def _check_way_of_loading(warehouse: Warehouse, unique: bool) -> None:
+def check_way_of_loading(warehouse: Warehouse, unique: bool) -> None:
+    """Refuse a warehouse whose facts were loaded the other way."""
     if warehouse.table(schemas.FACT_TRANSACTIONS).notes.get(_UNIQUE_FACTS, unique) != unique:
         raise PresetMismatchError(f"{warehouse.location} was loaded under the other preset")
 
@@ -180,41 +222,28 @@ def _check_way_of_loading(warehouse: Warehouse, unique: bool) -> None:
 def _stored_facts_of(stored: Table, staged: DataFrame) -> DataFrame:
     """The stored facts whose id is delivered again.
 
-    Only the id column of the whole table is read, and not shuffled at all if the staged ids are few enough to
-    broadcast. The other columns are read just for the days on which an id was found.
+    Only the id column of the whole table is read, and only the ids that are likely to match are shuffled. The
+    other columns are read just for the days on which an id was found.
     """
     if not stored.version:
         return stored.empty().drop("transaction_day")
-    facts, key = stored.read(), "transaction_id"
+    facts, ids = stored.read(), KeySet(staged.select("transaction_id").distinct(), ["transaction_id"])
     day = F.coalesce(F.col("transaction_day").cast("string"), F.lit("none"))
-    matches = lookup(facts.select(key, "transaction_day"), staged.select(key).distinct(), key, "left_semi")
-    matches, found = materialize_and_measure(matches, "known-ids", days=F.collect_set(day))
-    known = lookup(facts.where(day.isin(list(found["days"]))), matches.select(key).distinct(), key, "left_semi")
-    return materialize(known.drop("transaction_day"), "known-facts")
+    days = [found for (found,) in ids.matches(facts).select(day).distinct().collect()]
+    return materialize(ids.matches(facts.where(day.isin(days))).drop("transaction_day"), "known-facts")
 
 
-def _merge_or_rebuild(warehouse: Warehouse, batch: Batch, all_snapshots: DataFrame) -> int:
-    """Merge new snapshots. Rows for a day already merged, such as a branch's late file, need a rebuild."""
-    first_day, last_day = snapshot_days(batch.rows)
-    if first_day and first_day <= _merged_until(warehouse):
-        return rebuild_terminal_history(warehouse, replace(batch, rows=all_snapshots))
-    return _merge(warehouse, batch, first_day, last_day)
-
-
-def _merge(warehouse: Warehouse, batch: Batch, first_day: date | None, last_day: date | None) -> int:
-    if first_day is None:
-        return 0
-    versions = history.extend_history(warehouse.read(schemas.DIM_TERMINALS), batch.rows, first_day)
-    return _store_history(warehouse, versions, batch, last_day)
+def _merged_days(warehouse: Warehouse) -> list[date]:
+    """The dates of the history's snapshots. Its rows do not show them, as a snapshot may change nothing."""
+    return list(map(date.fromisoformat, warehouse.table(schemas.DIM_TERMINALS).notes.get(_SNAPSHOT_DAYS, [])))
 
 
-def _merged_until(warehouse: Warehouse) -> date:
-    """The date of the history's last snapshot. Its rows do not show it, as a snapshot may change nothing."""
-    return date.fromisoformat(warehouse.table(schemas.DIM_TERMINALS).notes.get(_LAST_SNAPSHOT, str(date.min)))
+def _days_note(days: Iterable[date]) -> dict[str, list[str]]:
+    return {_SNAPSHOT_DAYS: sorted(set(map(str, days)))}
 
 
-def _store_history(warehouse: Warehouse, versions: DataFrame, batch: Batch, last_day: date | None) -> int:
-    marked = batch.noting({_LAST_SNAPSHOT: str(last_day or date.min)})
+def _store_history(warehouse: Warehouse, versions: DataFrame, batch: Batch, days: Iterable[date]) -> int:
+    marked = batch.noting(_days_note(days))
     rejected = history.rejected_snapshot_rows(batch.rows)
     return _store(warehouse, schemas.DIM_TERMINALS, versions, rejected, marked, WHOLE_TABLE)
 

@@ -17,6 +17,7 @@ class Preset:
     """An edition of the rules together with the way of loading that it expects.
 
     Attributes:
+        report_rows: gives the hits. A row with a ``times`` column stands for that many.
         unique_facts: keep one fact per transaction id, not all rows of the id's first delivery.
         versioned_terminals: record terminals' changes and deletions, not only their first appearance.
         report_once: leave out hits that the report already has, instead of repeating them every night.
@@ -29,6 +30,6 @@ class Preset:
     report_once: bool
 
 
-CODED = Preset("coded", coded.report_rows, unique_facts=False, versioned_terminals=False, report_once=False)
+CODED = Preset("coded", coded.counted_rows, unique_facts=False, versioned_terminals=False, report_once=False)
 DOCUMENTED = Preset("documented", documented.report_rows, unique_facts=True, versioned_terminals=True, report_once=True)
 PRESETS = {preset.name: preset for preset in (CODED, DOCUMENTED)}

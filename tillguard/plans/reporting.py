@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 
 from tillguard import schemas
 from tillguard.functions.times import day_of
-from tillguard.operators.keys import highest_id, with_ids
+from tillguard.operators.key_sets import KeySet
+from tillguard.operators.keys import lookup, repeat_rows, with_ids, without_matches
 from tillguard.plans.presets import Preset
 from tillguard.rules import documented
 from tillguard.rules.bank import Bank
 from tillguard.rules.definitions import DEFAULT_SETTINGS, RULE_CODES, RuleSettings, event_type
-from tillguard.rules.rescoring import LastRun, Scope, differences
+from tillguard.rules.rescoring import LastRun, Scope, differences, hits_in
 from tillguard.schemas import FRAUD_REPORT, TableSpec
 from tillguard.scratch import materialize, materialize_and_measure, step_with_scratch
 from tillguard.sources.keyed import KeyedTable
-from tillguard.sources.tables import PastWarehouse, Table, Warehouse, Write
+from tillguard.sources.tables import WHOLE_TABLE, PastWarehouse, Table, Warehouse, Write
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +37,7 @@ CURRENT_HITS = TableSpec(
 _JUDGED_UNTIL = "judged_until"
 _JUDGED_VERSIONS = "judged_versions"
 _JUDGED_WITH = "judged_with"
+_LAST_RUN = "last_run"
 
 
 def is_reportable() -> Column:
@@ -69,7 +71,7 @@ def update_report(
         last_run = LastRun(then, facts.read(after=notes[_JUDGED_VERSIONS][facts.spec.name]))
     else:
         last_run = None
-    versions = {spec.name: warehouse.table(spec).version for spec in schemas.WAREHOUSE_TABLES}
+    versions = warehouse.as_it_is(schemas.WAREHOUSE_TABLES).versions
     marks = {_JUDGED_VERSIONS: versions, _JUDGED_WITH: repr(settings)}
     return _add_unreported(warehouse, Bank.stored(warehouse, cut=last_run is None), last_run, run_date, settings, marks)
 
@@ -103,6 +105,42 @@ def rescore(warehouse: Warehouse, bank: Bank, run_date: date, settings: RuleSett
     return table.merge(differences(stored, hits, HIT_KEY), {_JUDGED_UNTIL: str(run_date)})
 
 
+@step_with_scratch()
+def correct_report(
+    warehouse: Warehouse, before: LastRun, settings: RuleSettings, notes: Mapping[str, Any]
+) -> dict[str, int]:
+    """Make the report agree with the documented rules wherever the warehouse has changed since ``before``.
+
+    Unlike a nightly run, this also removes rows. Added ones are dated like the last run, and a report that has
+    never run stays empty. Returns the number of rows ``removed`` and ``added``.
+    """
+    report, bank = warehouse.table(FRAUD_REPORT), Bank.stored(warehouse, cut=False)
+    if _LAST_RUN not in report.notes:
+        report.note(notes)
+        return {"removed": 0, "added": 0}
+    scope = Scope(before.touched_facts(bank), settings.reach)
+    hits = materialize(_report_rows(hits_in(scope, bank, settings)), "hits")
+    events = bank.facts.where(scope.includes("transaction_day")).withColumnRenamed("transaction_date", "event_dt")
+    rejudged = scope.covered(events).select("transaction_id").union(before.new_facts.select("transaction_id"))
+    ids = KeySet(rejudged.distinct(), ["transaction_id"])
+
+    stored, size = materialize(ids.matches(report.read()), "stored-hits"), F.count("*")
+    undone, lost = materialize_and_measure(without_matches(stored, hits, hits.columns), "undone", removed=size)
+    new = without_matches(hits.where(is_reportable()), stored, hits.columns)
+    new, gained = materialize_and_measure(new, "new-hits", added=size)
+    new = with_ids(new, report.last_id).withColumn("report_dt", F.lit(date.fromisoformat(report.notes[_LAST_RUN])))
+    if lost["removed"]:
+        corrected = lookup(report.read(), undone.select("id"), "id", "left_anti").unionByName(new), WHOLE_TABLE
+    else:
+        corrected = new, None
+    set_aside = lookup(warehouse.read(schemas.UNREPORTABLE_HITS), ids.keys, "transaction_id", "left_anti")
+    warehouse.write(
+        Write(schemas.UNREPORTABLE_HITS, set_aside.unionByName(_unreportable(hits)), WHOLE_TABLE),
+        Write(FRAUD_REPORT, *corrected, notes),
+    )
+    return lost | gained
+
+
 def _judged_until(table: Table) -> date | None:
     day = table.notes.get(_JUDGED_UNTIL)
     return date.fromisoformat(day) if day else None
@@ -113,8 +151,11 @@ def _hits_since(last_run: LastRun | None, bank: Bank, settings: RuleSettings) ->
     if last_run is None:
         return documented.hits(documented.judge(bank, settings)), None
     scope = Scope(last_run.touched_facts(bank), settings.reach)
-    nearby = bank.with_facts(materialize(scope.context(bank.facts), "nearby-facts"))
-    return scope.covered(documented.hits(documented.judge(nearby, settings))), scope
+    return hits_in(scope, bank, settings), scope
+
+
+def _report_rows(hits: DataFrame) -> DataFrame:
+    return hits.withColumn("event_type", event_type()).select(*HIT_KEY, *schemas.REPORT_COLUMNS)
 
 
 def _add_unreported(
@@ -126,9 +167,8 @@ def _add_unreported(
     notes: Mapping[str, Any],
 ) -> dict[str, int]:
     hits, scope = _hits_since(last_run, bank, settings)
-    rows = hits.withColumn("event_type", event_type()).select(*HIT_KEY, *schemas.REPORT_COLUMNS)
     reported = warehouse.read(FRAUD_REPORT).where(scope.includes(day_of("event_dt")) if scope else "true")
-    return _append(warehouse, rows, run_date, reported, notes)
+    return _append(warehouse, _report_rows(hits), run_date, reported, notes)
 
 
 def _append(
@@ -139,17 +179,25 @@ def _append(
         set_aside = warehouse.read(schemas.UNREPORTABLE_HITS).select(*HIT_KEY, F.lit(False).alias("reportable"))
         handled = reported.select(*HIT_KEY, F.lit(True).alias("reportable")).union(set_aside)
         hits = hits.withColumn("reportable", is_reportable()).join(handled, [*HIT_KEY, "reportable"], "left_anti")
-    per_rule = {code: F.count_if(is_reportable() & (F.col("rule_code") == code)) for code in RULE_CODES}
-    hits, counts = materialize_and_measure(hits, "hits", **per_rule)
-
-    report = warehouse.table(FRAUD_REPORT)
-    rows = with_ids(hits.where(is_reportable()), highest_id(report.read()) if report.version else 0)
-    unreportable = hits.where(~is_reportable()).withColumn("reason", F.expr("nvl2(event_dt, 'no_passport', 'no_time')"))
+    if "times" not in hits.columns:
+        hits = hits.withColumn("times", F.lit(1))
+    per_rule = {
+        code: F.coalesce(F.sum(F.when(is_reportable() & (F.col("rule_code") == code), F.col("times"))), F.lit(0))
+        for code in RULE_CODES
+    }
+    hits, counts = materialize_and_measure(hits, "hits", most=F.max("times"), **per_rule)
+    hits = repeat_rows(hits, "times", counts.pop("most") or 0)
+
+    rows = with_ids(hits.where(is_reportable()), warehouse.table(FRAUD_REPORT).last_id)
     label = str(run_date) if reported is None else None
     warehouse.write(
-        Write(schemas.UNREPORTABLE_HITS, unreportable, label, is_finding=True),
-        Write(FRAUD_REPORT, rows.withColumn("report_dt", F.lit(run_date)), label, notes),
+        Write(schemas.UNREPORTABLE_HITS, _unreportable(hits), label, is_finding=True),
+        Write(FRAUD_REPORT, rows.withColumn("report_dt", F.lit(run_date)), label, {**notes, _LAST_RUN: str(run_date)}),
     )
     counts["total"] = sum(counts.values())
     log.info("report of %s: hits added %s", run_date, counts)
     return counts
+
+
+def _unreportable(hits: DataFrame) -> DataFrame:
+    return hits.where(~is_reportable()).withColumn("reason", F.expr("nvl2(event_dt, 'no_passport', 'no_time')"))

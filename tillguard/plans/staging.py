@@ -14,7 +14,7 @@ from tillguard import schemas
 from tillguard.errors import DataQualityError
 from tillguard.functions.text import backup_path, parent_folder
 from tillguard.operators.dimensions import DIMENSIONS
-from tillguard.operators.keys import highest_id, lookup, union_all, with_ids
+from tillguard.operators.keys import lookup, union_all, with_ids
 from tillguard.schemas import TableSpec
 from tillguard.scratch import materialize, materialize_and_measure, step_with_scratch
 from tillguard.session import run_together
@@ -58,9 +58,17 @@ def copy_source_tables(warehouse: Warehouse, source: Source) -> dict[str, int]:
 
 def import_tables(warehouse: Warehouse, source: Source, specs: Sequence[TableSpec]) -> None:
     """Take over staged rows or a ledger from an earlier system. Importing again replaces the first import."""
+    discard_stopped_attempt(warehouse)
     warehouse.write(*(Write(spec, source.read(spec), "import") for spec in specs))
 
 
+def discard_stopped_attempt(warehouse: Warehouse) -> None:
+    """Take back the rows and outcomes of a run that did not reach the ledger. Its files are still waiting."""
+    label = _attempt(warehouse)
+    for spec in (*(feed.staging for feed in FEEDS), schemas.FILE_OUTCOMES):
+        warehouse.table(spec).withdraw(label)
+
+
 @step_with_scratch()
 def stage_files(
     warehouse: Warehouse,
@@ -72,14 +80,15 @@ def stage_files(
 ) -> StageResult:
     """Load every file of the feeds that the ledger does not mark processed. A file loads whole or not at all.
 
-    The ledger is committed last. If the job stops before that, the next run attempts the same files and
-    skips the rows that staging already has.
+    The ledger is committed last. If the job stops before that, what it staged is never loaded, and the next run
+    reads the files again as they are then.
 
     Args:
-        listing: the ``file_path`` of the files to consider, if not all in the folder.
+        listing: the part of the folder's listing to consider, if not all of it.
         whole_snapshots: hold back all terminal workbooks of a date on which one fails, so that the failed
             branch's terminals do not look deleted. They are attempted again with it.
     """
+    discard_stopped_attempt(warehouse)
     waiting = waiting_files(folder.listing() if listing is None else listing, warehouse.read(schemas.LOAD_LEDGER))
     wanted = waiting.where(F.col("feed").isin([feed.name for feed in feeds]))
     files, found = materialize_and_measure(wanted, "waiting-files", files=F.count("*"))
@@ -94,7 +103,7 @@ def stage_files(
     outcomes, tally = materialize_and_measure(verdicts, "file-outcomes", failed=F.count_if(~F.col("loaded")))
     failed, loaded = tally["failed"], found["files"] - tally["failed"]
     if warehouse.strict and failed:
-        warehouse.write(_outcomes_write(warehouse, outcomes.where("NOT loaded")))
+        warehouse.write(Write(schemas.FILE_OUTCOMES, outcomes.where("NOT loaded"), _attempt(warehouse)))
         raise DataQualityError(f"{failed} files failed; see {schemas.FILE_OUTCOMES.name}")
 
     _store_and_archive(warehouse, folder, dict(zip(feeds, records)), outcomes)
@@ -116,12 +125,11 @@ def _store_and_archive(
     warehouse: Warehouse, folder: DropFolder, records: Mapping[Feed, DataFrame], outcomes: DataFrame
 ) -> None:
     """Stage and archive the files that load, and only then enter all attempts in the ledger."""
-    loaded = outcomes.where("loaded")
-    staged = [Write(feed.staging, _unstaged(warehouse, feed, rows, loaded)) for feed, rows in records.items()]
-    last_id, *_ = run_together(
+    loaded, label, last_id = outcomes.where("loaded"), _attempt(warehouse), warehouse.table(schemas.LOAD_LEDGER).last_id
+    staged = [Write(feed.staging, _data_rows(feed, rows, loaded), label) for feed, rows in records.items()]
+    run_together(
         warehouse.spark,
-        partial(highest_id, warehouse.read(schemas.LOAD_LEDGER)),
-        partial(warehouse.write, *staged, _outcomes_write(warehouse, outcomes)),
+        partial(warehouse.write, *staged, Write(schemas.FILE_OUTCOMES, outcomes, label)),
         partial(folder.archive, loaded, warehouse.location),
     )
     closing = []
@@ -130,9 +138,9 @@ def _store_and_archive(
     warehouse.write(*closing, Write(schemas.LOAD_LEDGER, with_ids(_ledger_entries(outcomes), last_id)))
 
 
-def _outcomes_write(warehouse: Warehouse, outcomes: DataFrame) -> Write:
-    """A run's outcomes take the place of those of a stopped run, which did not reach the ledger."""
-    return Write(schemas.FILE_OUTCOMES, outcomes, f"after-{warehouse.table(schemas.LOAD_LEDGER).version}")
+def _attempt(warehouse: Warehouse) -> str:
+    """The label of all writes that the next commit to the ledger will vouch for."""
+    return f"after-{warehouse.table(schemas.LOAD_LEDGER).version}"
 
 
 def _decode(feed: Feed, folder: DropFolder, files: DataFrame) -> DataFrame:
@@ -154,12 +162,8 @@ def _hold_back_incomplete_snapshots(outcomes: DataFrame) -> DataFrame:
     return marked.withColumns(changes).select(*outcomes.columns)
 
 
-def _unstaged(warehouse: Warehouse, feed: Feed, records: DataFrame, loaded: DataFrame) -> DataFrame:
-    """The data rows of the loaded files, but for files whose rows a stopped run has already staged."""
+def _data_rows(feed: Feed, records: DataFrame, loaded: DataFrame) -> DataFrame:
     files = loaded.where(F.col("feed") == feed.name).select("file_path", "file_date")
-    if warehouse.table(feed.staging).version:
-        recent = warehouse.read(feed.staging).where(F.col("file_date") >= files.agg(F.min("file_date")).scalar())
-        files = files.join(recent.select("file_path").distinct(), "file_path", "left_anti")
     return lookup(records.where("NOT is_header"), files, "file_path").withColumnsRenamed(STAGED_NAMES)
 
 

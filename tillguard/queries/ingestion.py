@@ -38,7 +38,8 @@ def daily_run_documented(spark: SparkSession, data_dir: str, run_date: date = RU
 def stage_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every feed file and the source tables, and tell how each file fared."""
     extracts = Extracts(spark, data_dir)
-    return staging.stage_all(scratch_warehouse(spark), extracts.drop_folder(), extracts).outcomes
+    result = staging.stage_all(scratch_warehouse(spark), extracts.drop_folder(), extracts)
+    return result.outcomes.drop(*schemas.FILE_STATE_COLUMNS)
 
 
 def stage_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:

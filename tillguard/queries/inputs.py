@@ -88,6 +88,10 @@ class Extracts(ParquetSource):
         stored = run_together(self.spark, *(partial(materialize, getattr(bank, name), name) for name in costly))
         return replace(bank, **dict(zip(costly, stored)))
 
+    def later_source(self) -> ParquetSource:
+        """The clients, accounts and cards as they stood at the next run."""
+        return ParquetSource(self.spark, self.folder, "_later")
+
     def drop_folder(self) -> DropFolder:
         """A new drop folder that holds the extracts' waiting files."""
         folder = DropFolder(self.spark, scratch_path(self.spark, "drop"))

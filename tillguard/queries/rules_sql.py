@@ -24,7 +24,8 @@ def _coded_rows(rule_code: str, facts: str, condition: str, quantifier: str = "D
         WHERE f.transaction_date IS NOT NULL AND o.passport IS NOT NULL AND {condition}"""
 
 
-def _delivered_by(day: str, query: str) -> str:
+def delivered_by(day: str, query: str) -> str:
+    """The query over only those feed rows that had come by a day."""
     feeds = ("card_transactions", "terminal_snapshots", "passport_blacklist")
     for feed in feeds:
         query = query.replace(f"FROM {feed}", f"FROM (SELECT * FROM {feed} WHERE file_date <= DATE '{day}')")
@@ -138,7 +139,7 @@ REPORTABLE_HITS = f"""
 DOCUMENTED_REPORT = f"SELECT *, DATE '2024-03-29' AS report_dt FROM ({REPORTABLE_HITS})"
 
 _NIGHTS = " UNION ALL ".join(
-    f"SELECT *, DATE '{day}' AS report_dt FROM ({_delivered_by(day, REPORTABLE_HITS)})"
+    f"SELECT *, DATE '{day}' AS report_dt FROM ({delivered_by(day, REPORTABLE_HITS)})"
     for day in ("2024-03-27", "2024-03-28", "2024-03-29")
 )
 INCREMENTAL_REPORT = f"""
@@ -146,7 +147,7 @@ INCREMENTAL_REPORT = f"""
 
 HIT_CHANGES = f"""
     SELECT rule_code, transaction_id, change_type, event_dt, client_id
-    FROM (SELECT *, 'withdrawn' AS change_type FROM ({_delivered_by("2024-03-28", DOCUMENTED_HITS)})
+    FROM (SELECT *, 'withdrawn' AS change_type FROM ({delivered_by("2024-03-28", DOCUMENTED_HITS)})
           UNION ALL SELECT *, 'added' FROM ({DOCUMENTED_HITS}))
     QUALIFY count(*) OVER (PARTITION BY rule_code, transaction_id) = 1"""
 

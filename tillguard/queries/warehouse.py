@@ -14,7 +14,7 @@ from tillguard.operators.dimensions import ACCOUNTS, CARDS, CLIENTS, Dimension
 from tillguard.operators.keys import union_all
 from tillguard.plans import loading
 from tillguard.plans.presets import CODED, DOCUMENTED
-from tillguard.queries.inputs import Extracts, scratch_warehouse
+from tillguard.queries.inputs import LAST_DELIVERY, Extracts, scratch_warehouse
 from tillguard.schemas import TableSpec
 from tillguard.sources.tables import Batch
 
@@ -58,7 +58,7 @@ def dim_cards_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def terminal_history_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history in which each terminal keeps the attributes that it first appeared with."""
-    return _loaded(spark, data_dir, schemas.DIM_TERMINALS, loading.add_new_terminals)
+    return _loaded_in_two_nights(spark, data_dir, schemas.DIM_TERMINALS, loading.add_new_terminals)
 
 
 def terminal_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def terminal_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def terminal_history_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions that merging the newest snapshot into the history of all earlier ones opens and closes."""
     snapshots, warehouse = Extracts(spark, data_dir).snapshots, scratch_warehouse(spark)
-    _, newest = loading.snapshot_days(snapshots)
+    newest = max(loading.delivery_days(snapshots), default=None)
     loading.rebuild_terminal_history(warehouse, Batch(snapshots.where(F.col("file_date") < F.lit(newest)), "earlier"))
     loading.merge_terminal_snapshots(warehouse, Batch(snapshots.where(F.col("file_date") == F.lit(newest)), "newest"))
     return history.versions_touched_on(warehouse.read(schemas.DIM_TERMINALS), newest)
@@ -88,17 +88,18 @@ def latest_terminal_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_transactions_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts when all rows of an id's first delivery are kept."""
     loader = partial(loading.load_transactions, unique=False)
-    return _loaded(spark, data_dir, schemas.FACT_TRANSACTIONS, loader).drop("transaction_day")
+    return _loaded_in_two_nights(spark, data_dir, schemas.FACT_TRANSACTIONS, loader).drop("transaction_day")
 
 
 def fact_transactions_unique_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts when there is exactly one per id."""
-    return _loaded(spark, data_dir, schemas.FACT_TRANSACTIONS, loading.load_transactions).drop("transaction_day")
+    facts = _loaded_in_two_nights(spark, data_dir, schemas.FACT_TRANSACTIONS, loading.load_transactions)
+    return facts.drop("transaction_day")
 
 
 def fact_blacklist_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored blacklist: each pair of passport and listing date once, from its first delivery on."""
-    return _loaded(spark, data_dir, schemas.FACT_BLACKLIST, loading.load_blacklist)
+    return _loaded_in_two_nights(spark, data_dir, schemas.FACT_BLACKLIST, loading.load_blacklist)
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +118,12 @@ def _loaded(spark: SparkSession, data_dir: str, table: TableSpec, loader: loadin
     warehouse = scratch_warehouse(spark)
     loader(warehouse, Batch(Extracts(spark, data_dir).read(loading.INPUTS[table]), "import"))
     return warehouse.read(table)
+
+
+def _loaded_in_two_nights(spark: SparkSession, data_dir: str, table: TableSpec, loader: loading.Loader) -> DataFrame:
+    """Load the backlog into an empty table, and then the last delivery into what that has stored."""
+    warehouse, staged = scratch_warehouse(spark), Extracts(spark, data_dir).read(loading.INPUTS[table])
+    is_backlog = F.col("file_date") < F.lit(LAST_DELIVERY)
+    loader(warehouse, Batch(staged.where(is_backlog), "backlog"))
+    loader(warehouse, Batch(staged.where(~is_backlog), "last-delivery"))
+    return warehouse.read(table)

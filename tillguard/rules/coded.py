@@ -26,6 +26,7 @@ from tillguard.rules import definitions as rule
 from tillguard.rules.bank import Bank
 from tillguard.rules.definitions import DEFAULT_SETTINGS, RuleSettings
 from tillguard.schemas import HIT_KEY_COLUMNS, REPORT_COLUMNS
+from tillguard.scratch import materialize_and_measure
 
 _ROW_IDENTITY = ("rule_code", "transaction_date", "passport", "fio", "phone")
 
@@ -52,7 +53,7 @@ def different_cities(
     located = with_city(_with_copies(facts, timelines), terminal_history).where("city IS NOT NULL")
     later = timelines.annotate(located, rule.uses_elsewhere(settings, "copies")).where("earlier_count > 0")
     rows = with_owner(later, owners).withColumns({"rule_code": F.lit("city"), "times": _city_pairs()})
-    return _as_report(repeat_rows(rows, "times"))
+    return _repeated(_as_report(rows, "times"))
 
 
 def amount_probing(
@@ -89,7 +90,12 @@ def counted_rows(bank: Bank, settings: RuleSettings = DEFAULT_SETTINGS) -> DataF
 
 def report_rows(bank: Bank, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The rows of all four rules together."""
-    return repeat_rows(counted_rows(bank, settings), "times")
+    return _repeated(counted_rows(bank, settings))
+
+
+def _repeated(counted: DataFrame) -> DataFrame:
+    counted, seen = materialize_and_measure(counted, "counted-rows", most=F.max("times"))
+    return repeat_rows(counted, "times", seen["most"] or 0)
 
 
 def _with_copies(facts: DataFrame, timelines: Timelines) -> DataFrame:

@@ -5,23 +5,28 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillguard.functions.times import day_of, interval
-from tillguard.operators.keys import lookup
+from tillguard.operators.key_sets import KeySet
+from tillguard.operators.keys import union_all
+from tillguard.rules import documented
 from tillguard.rules.bank import Bank
-from tillguard.scratch import materialize_and_measure
+from tillguard.rules.definitions import RuleSettings
+from tillguard.scratch import materialize
+from tillguard.session import run_together
 
-# All that the documented rules' verdicts take from a card's owner, and from a terminal's version.
-_OWNER_FACTS = ("card_num", "client_id", "passport", "passport_valid_to", "listed_from", "valid_to")
+# All that the documented rules' verdicts take from a terminal's version.
 _VERSION_FACTS = ("terminal_id", "terminal_city", "effective_from", "deleted_flg")
+_EARLIEST_DAY = "DATE '0001-01-01'"
 
 
 @dataclass(frozen=True)
 class LastRun:
-    """The bank as the last run judged it, and the facts that have come since. The bank's own facts are not used."""
+    """The bank as the last run judged it, and the facts that have come or gone since. Its own facts are not used."""
 
     bank: Bank
     new_facts: DataFrame
@@ -32,17 +37,22 @@ class LastRun:
         return cls(bank.as_of(day), bank.facts.where(F.col("create_dt") > F.lit(day)))
 
     def touched_facts(self, now: Bank) -> DataFrame:
-        """The facts that are new, whose card's owner has changed, or whose terminal's place has."""
-        cards = _in_only_one(self.bank.owners, now.owners, _OWNER_FACTS).selectExpr("card_num", "true AS new_owner")
-        terminals = (
-            _in_only_one(self.bank.terminal_history, now.terminal_history, _VERSION_FACTS)
-            .groupBy(F.col("terminal_id").alias("terminal"))
-            .agg(F.min("effective_from").alias("moved_from"))
-        )
-        marked = lookup(lookup(now.facts, cards.distinct(), "card_num", "left"), terminals, "terminal", "left")
-        affected = marked.where(F.col("new_owner") | (day_of() >= F.col("moved_from")))
-        place = ("card_num", "transaction_date")
-        return affected.select(*place).union(self.new_facts.select(*place))
+        """The facts that are new, and those on which a change of their card's owner or their terminal's place bears.
+
+        Old facts are read only if there is such a change, and only from the first day that one can affect.
+        """
+        changes = {
+            "card_num": _changed_cards(self.bank.owners, now.owners),
+            "terminal": _moved_terminals(self.bank.terminal_history, now.terminal_history),
+        }
+        since = F.min("changed_from").cast("string")
+        stored = (partial(KeySet, keys, [column], since=since) for column, keys in changes.items())
+        touched = [self.new_facts]
+        for keys in run_together(now.facts.sparkSession, *stored):
+            if keys.size:
+                recent = now.facts.where(f"transaction_day >= DATE '{keys.measured['since']}'")
+                touched.append(keys.matches(recent, F.expr("transaction_day >= changed_from")))
+        return union_all(facts.select("card_num", "transaction_date") for facts in touched)
 
 
 class Scope:
@@ -57,13 +67,12 @@ class Scope:
         time = F.col("transaction_date")
         days = F.sequence((time - self._reach).cast("date"), (time + self._reach).cast("date"))
         stretches = (
-            changed.where("card_num IS NOT NULL")
-            .select(F.col("card_num").alias("_card"), F.explode(days).alias("_day"), time)
-            .groupBy("_card", "_day")
+            changed.select("card_num", F.explode(days).alias("_day"), time)
+            .groupBy("card_num", "_day")
             .agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
         )
-        self._stretches, seen = materialize_and_measure(stretches, "scope", days=F.collect_set(F.unix_date("_day")))
-        self._days = sorted(seen["days"])
+        self._stretches = KeySet(stretches, ["card_num", "_day"], days=F.collect_set(F.unix_date("_day")))
+        self._days = sorted(self._stretches.measured["days"])
 
     def includes(self, day: Column | str) -> Column:
         """Whether any stretch lies on a day. On a partition column, this keeps the other days from being read."""
@@ -78,9 +87,14 @@ class Scope:
         return self._select(hits, day_of("event_dt"), "event_dt", F.col("_first"))
 
     def _select(self, rows: DataFrame, day: Column, time: str, start: Column) -> DataFrame:
-        same_day = (F.col("card_num") == F.col("_card")) & (day == F.col("_day"))
         inside = F.col(time).between(start, F.col("_last") + self._reach)
-        return rows.where(self.includes(day)).join(self._stretches, same_day & inside, "left_semi")
+        return self._stretches.matches(rows.where(self.includes(day)).withColumn("_day", day), inside).drop("_day")
+
+
+def hits_in(scope: Scope, bank: Bank, settings: RuleSettings) -> DataFrame:
+    """The documented rules' hits within a scope, for which only the facts in and just before it are judged."""
+    nearby = bank.with_facts(materialize(scope.context(bank.facts), "nearby-facts"))
+    return scope.covered(documented.hits(documented.judge(nearby, settings)))
 
 
 def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -91,6 +105,20 @@ def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame
     return changed.selectExpr("row.*", "now IS NULL AS withdrawn")
 
 
-def _in_only_one(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows that two tables, each unique in the columns, do not share."""
-    return before.select(*columns).union(after.select(*columns)).groupBy(*columns).count().where("count = 1")
+def _changed_cards(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each card that the rules see differently now, with the first day on which a verdict can differ."""
+    # A contract without an end is never valid, whereas a passport without one of its dates is always good.
+    seen = f"""struct(struct(client_id, passport) AS owner, listed_from, passport_valid_to,
+                      coalesce(valid_to, {_EARLIEST_DAY}) AS valid_to)"""
+    was, now = before.selectExpr("card_num", f"{seen} AS was"), after.selectExpr("card_num", f"{seen} AS now")
+    dates = ("listed_from", "passport_valid_to", "valid_to")
+    moved = ", ".join(f"if(was.{name} <=> now.{name}, NULL, least(was.{name}, now.{name}))" for name in dates)
+    first_day = f"if(was.owner <=> now.owner, least({moved}), {_EARLIEST_DAY}) AS changed_from"
+    return was.join(now, "card_num", "full").where("NOT was <=> now").selectExpr("card_num", first_day)
+
+
+def _moved_terminals(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each terminal with a version that the two histories do not share, and the start of the first such version."""
+    versions = before.select(*_VERSION_FACTS).union(after.select(*_VERSION_FACTS)).groupBy(*_VERSION_FACTS).count()
+    unshared = versions.where("count = 1").withColumnRenamed("terminal_id", "terminal")
+    return unshared.groupBy("terminal").agg(F.min("effective_from").alias("changed_from"))

@@ -37,6 +37,7 @@ class TableSpec:
         defaults: SQL expressions for the columns that a writer may leave out.
         partition_by: the column whose values become folders.
         cluster_by: the column whose equal values are written next to each other, in files of a sensible size.
+        sort_by: the columns that order the rows within those, so that a filter on them can skip row groups.
     """
 
     name: str
@@ -45,6 +46,7 @@ class TableSpec:
     defaults: Mapping[str, str] = field(default_factory=dict)
     partition_by: str | None = None
     cluster_by: str | None = None
+    sort_by: tuple[str, ...] = ()
 
     @property
     def names(self) -> list[str]:
@@ -105,6 +107,8 @@ REPORT_COLUMNS = {
     "event_type": "string",
 }
 HIT_KEY_COLUMNS = {"rule_code": "string", "transaction_id": "string"}
+# What tells whether a file has changed since it was last seen.
+FILE_STATE_COLUMNS = {"size_bytes": "bigint", "modified_ns": "bigint"}
 
 _DELIVERY = {"file_date": "date", "file_path": "string"}
 _AUDIT = {"create_dt": "date", "update_dt": "date"}
@@ -148,6 +152,7 @@ FACT_TRANSACTIONS = TableSpec(
     key=("transaction_id",),
     defaults={"transaction_day": "transaction_date"},
     partition_by="transaction_day",
+    sort_by=("card_num",),
 )
 FACT_BLACKLIST = TableSpec(
     "dwh_fact_passport_blacklist", BLACKLIST_COLUMNS | _VALIDITY, key=("passport", "entry_dt"), defaults=_STILL_VALID
@@ -161,6 +166,11 @@ FRAUD_REPORT = TableSpec(
     cluster_by="passport",
 )
 UNREPORTABLE_HITS = TableSpec("rep_fraud_quarantine", HIT_KEY_COLUMNS | REPORT_COLUMNS | {"reason": "string"})
+REVIEW_QUEUE = TableSpec(
+    "rep_review_queue",
+    {"run_date": "date", "queue_rank": "int", "transaction_id": "string", "fraud_score": "double"},
+    key=("transaction_id",),
+)
 
 LOAD_LEDGER = TableSpec(
     "meta_load_files",
@@ -185,6 +195,7 @@ FILE_OUTCOMES = TableSpec(
         "loaded": "boolean",
         "row_count": "bigint",
         "reason": "string",
+        **FILE_STATE_COLUMNS,
     },
     cluster_by="file_path",
 )
@@ -199,6 +210,7 @@ FINDING_TABLES = (
     FILE_OUTCOMES,
     VIOLATIONS,
     UNREPORTABLE_HITS,
+    REVIEW_QUEUE,
     *(spec.quarantine for spec in INPUT_TABLES),
     *(spec.overlong for spec in INPUT_TABLES),
 )

@@ -1,7 +1,7 @@
 """Semicolon-separated transaction files, whose columns are matched by each file's own header.
 
 Spark's CSV reader binds all files of a scan to one column order and cannot tell an overfull line from a
-short one, so lines are split with expressions instead. No Python touches a data line.
+short one, so lines are split with expressions instead. Python only fetches the bytes.
 """
 
 from __future__ import annotations
@@ -10,23 +10,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillguard.schemas import TRANSACTION_COLUMNS
-from tillguard.sources import file_tasks
-from tillguard.sources.drop_folder import DropFolder, spread
+from tillguard.sources.drop_folder import DropFolder
 
 SEPARATOR = ";"
 TIME_COLUMN = "transaction_date"
 # The one accepted way to write a time: yyyy-MM-dd HH:mm:ss.
 TIME_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
+_LINE_END = r"\r?(?:\n|\z)"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"{SEPARATOR}({_QUOTED}(?={SEPARATOR}|\z)|[^{SEPARATOR}]*)"
 
 
 def read_transaction_files(folder: DropFolder, files: DataFrame) -> DataFrame:
     """One record per line: ``file_path``, ``is_header``, its ``problem`` if any, and the feed's columns."""
-    paths = spread(files.select("file_path"))
-    headers = folder.map_files(paths, file_tasks.first_line, "file_path string, header string")
-    lines = folder.lines(files).join(_layouts(headers), "file_path").withColumn("fields", split_fields("line"))
+    lines = (
+        _with_layout(folder.text_pieces(files))
+        .selectExpr("*", "is_valid_utf8(string(piece)) AS is_utf8")
+        .withColumn("line", F.explode(F.split(F.col("piece").cast("string"), _LINE_END)))
+        .where("line != ''")
+        .withColumn("fields", split_fields("line"))
+    )
     raw = lines.withColumns({name: F.expr(f"get(fields, {name}_position)") for name in TRANSACTION_COLUMNS})
     texts = raw.withColumns({name: field_text(F.col(name)) for name in TRANSACTION_COLUMNS})
     time_text = F.col(TIME_COLUMN)
@@ -54,12 +58,13 @@ def field_text(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
 
 
-def _layouts(headers: DataFrame) -> DataFrame:
-    """For each file, where its header puts each column and what is wrong with that header."""
+def _with_layout(pieces: DataFrame) -> DataFrame:
+    """Add where the file's header puts each column and what is wrong with that header."""
     known = ", ".join(f"'{name}'" for name in TRANSACTION_COLUMNS)
-    return headers.withColumn("names", F.transform(split_fields("header"), field_text)).selectExpr(
+    return pieces.withColumn("names", F.transform(split_fields("header"), field_text)).selectExpr(
         "file_path",
         "header",
+        "piece",
         "size(names) AS header_size",
         f"""CASE WHEN array_position(names, '{TIME_COLUMN}') = 0 THEN 'the header lacks {TIME_COLUMN}'
                  WHEN size(array_except(names, array({known}))) > 0 THEN 'the header names an unknown column'

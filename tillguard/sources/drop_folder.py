@@ -5,12 +5,10 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillguard.functions.text import backup_path, file_name, parent_folder
+from tillguard.functions.text import backup_path
 from tillguard.sources import file_tasks
 from tillguard.sources.folders import Folder
 
@@ -31,33 +29,27 @@ class DropFolder:
         return _escape_wildcards(self.uri)
 
     def listing(self) -> DataFrame:
-        """The ``file_path`` and ``size_bytes`` of every file. The branches' folders are walked in parallel.
+        """The ``file_path``, ``size_bytes`` and ``modified_ns`` of every file. Executors walk the folders.
 
         Spark's own file sources pass over files of no bytes, which have to be reported as failed.
         """
-        top = file_tasks.open_folder(self.uri).get_file_info(fs.FileSelector(""))
-        entries = self.spark.createDataFrame(pa.table({"entry": pa.array([info.path for info in top], pa.string())}))
-        return self.map_files(entries, file_tasks.files_under, "file_path string, size_bytes bigint")
+        if not Folder(self.spark, self.uri).exists():
+            raise FileNotFoundError(f"there is no drop folder {self.uri}")
+        entries = self.map_files(self.spark.range(1, numPartitions=1), file_tasks.top_entries, "file_path string")
+        fields = "file_path string, size_bytes bigint, modified_ns bigint"
+        return self.map_files(spread(entries), file_tasks.files_under, fields)
 
-    def unscanned_files(self) -> DataFrame:
-        """The ``file_path`` of what Spark's file sources pass over: empty files and those in hidden folders."""
-        passed_over = (F.col("size_bytes") == 0) | F.col("file_path").rlike(_HIDDEN_FROM_SCANS)
-        return self.listing().where(passed_over).select("file_path")
+    def text_pieces(self, files: DataFrame) -> DataFrame:
+        """The bytes of the listed files as ``piece``s of whole lines, each with its file's first line as ``header``.
 
-    def lines(self, files: DataFrame) -> DataFrame:
-        """Every non-empty ``line`` of the files that are named like one of ``files``, and whether it ``is_utf8``.
-
-        This is a text scan, so a large file is split across tasks. Feed files differ in name only by their
-        date, which keeps the list of names short however many branches deliver.
+        A text scan of the folder would index every file in it. This opens only the given ones, and still splits
+        a large file across tasks by ``spark.sql.files.maxPartitionBytes``.
         """
-        hidden = F.when(F.col("file_path").rlike(_HIDDEN_FROM_SCANS), parent_folder("file_path"))
-        names, named_outright = files.agg(F.collect_set(file_name("file_path")), F.collect_set(hidden)).first()
-        roots = [self.scan_root, *(_escape_wildcards(f"{self.uri}/{path}") for path in named_outright)]
-        any_name = "{" + ",".join(names) + "}"
-        scan = self.spark.read.text(roots, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=any_name)
-        line = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"
-        lines = self.with_file_path(scan).selectExpr("file_path", line, "is_valid_utf8(value) AS is_utf8")
-        return lines.where("line != '' OR NOT is_utf8")
+        length = F.lit(self.spark._jconf.filesMaxPartitionBytes())
+        starts = F.explode(F.sequence(F.lit(0), "size_bytes", length))
+        stretches = files.select("file_path", starts.alias("start"), length.alias("length"))
+        fields = "file_path string, header string, piece binary"
+        return self.map_files(spread(stretches, "start"), file_tasks.text_stretch, fields, batch_rows=64)
 
     def with_file_path(self, rows: DataFrame) -> DataFrame:
         """Add to the rows of a scan of this folder the relative ``file_path`` that each came from."""
@@ -65,26 +57,35 @@ class DropFolder:
         decoded = f"if(contains({url}, '%'), url_decode(replace({url}, '+', '%2B')), {url})"
         return rows.withColumn("file_path", F.expr(f"substring({decoded}, {len(self.uri) + 2})"))
 
-    def map_files(self, files: DataFrame, action: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    def map_files(
+        self, files: DataFrame, action: Callable[..., Iterable[tuple]], schema: str, batch_rows: int = 10_000
+    ) -> DataFrame:
         """The rows that ``action(folder, *row)`` yields on the executors for each row of ``files``."""
-        return files.mapInPandas(file_tasks.for_each_row(self.uri, action), schema)
+        return files.mapInPandas(file_tasks.for_each_row(self.uri, action, batch_rows), schema)
 
-    def archive(self, files: DataFrame, destination: str) -> int:
-        """Copy files to their backup paths under ``destination``, and return how many there were."""
+    def archive(self, files: DataFrame, destination: str) -> None:
+        """Copy files to their backup paths under ``destination``."""
         target = F.lit(Folder(self.spark, destination).uri).alias("target")
         copies = files.select("file_path", target, backup_path("file_path").alias("backup"))
-        return self.map_files(spread(copies), file_tasks.copy_file, "file_path string").count()
+        self._run(spread(copies), file_tasks.copy_file)
 
-    def unpack(self, bundle: DataFrame) -> int:
-        """Write out files that were shipped as a table of ``file_path`` and ``file_bytes``; return how many."""
+    def unpack(self, bundle: DataFrame) -> None:
+        """Write out files that were shipped as a table of ``file_path`` and ``file_bytes``."""
         Folder(self.spark, self.uri).create()
-        files = bundle.select("file_path", "file_bytes")
-        return self.map_files(files, file_tasks.write_file, "file_path string").count()
+        self._run(bundle.select("file_path", "file_bytes"), file_tasks.write_file)
+
+    def _run(self, files: DataFrame, action: Callable[..., Iterable[tuple[str]]]) -> None:
+        self.map_files(files, action, "file_path string").write.format("noop").mode("append").save()
+
+
+def is_unscanned() -> Column:
+    """Whether Spark's file sources pass over a listed file, as they do if it is empty or in a hidden folder."""
+    return (F.col("size_bytes") == 0) | F.col("file_path").rlike(_HIDDEN_FROM_SCANS)
 
 
-def spread(files: DataFrame) -> DataFrame:
+def spread(files: DataFrame, *also_by: str) -> DataFrame:
     """Deal file names out over all cores. They are too small for Spark to see the work that they stand for."""
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path")
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path", *also_by)
 
 
 def _escape_wildcards(path: str) -> str:

@@ -13,6 +13,11 @@ from tillguard import schemas
 from tillguard.schemas import TableSpec
 
 FEED_FILES = TableSpec("feed_files", {"file_path": "string", "file_bytes": "binary"}, key=("file_path",))
+FEED_ARRIVALS = TableSpec(
+    "feed_arrivals",
+    {"file_path": "string", "started_at": "timestamp_ntz", "arrived_at": "timestamp_ntz"},
+    key=("file_path",),
+)
 FRAUD_REVIEWS = TableSpec("fraud_reviews", {"transaction_id": "string", "review_dt": "date", "is_fraud": "boolean"})
 
 # What each table is called in a folder of extracts.
@@ -25,6 +30,7 @@ EXTRACT_NAMES = {
     schemas.STG_CARDS: "bank_cards",
     schemas.LOAD_LEDGER: "load_ledger",
     FEED_FILES: "feed_files",
+    FEED_ARRIVALS: "feed_arrivals",
     FRAUD_REVIEWS: "fraud_reviews",
 }
 # What the source tables are called in the bank's own database.
@@ -39,13 +45,14 @@ class Source(Protocol):
 
 @dataclass(frozen=True)
 class ParquetSource:
-    """A folder with one ``<name>.parquet`` file or directory per table, read with the declared types."""
+    """A folder with one ``<name><suffix>.parquet`` file or directory per table, read with the declared types."""
 
     spark: SparkSession
     folder: str
+    suffix: str = ""
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return self.spark.read.schema(spec.ddl).parquet(f"{self.folder}/{EXTRACT_NAMES[spec]}.parquet")
+        return self.spark.read.schema(spec.ddl).parquet(f"{self.folder}/{EXTRACT_NAMES[spec]}{self.suffix}.parquet")
 
 
 @dataclass(frozen=True)

@@ -68,7 +68,13 @@ def with_status(files: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def waiting_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """The feed files that the ledger does not mark processed."""
-    return with_status(files, ledger).where("status IN ('new', 'retry')").select("file_path", "feed", "file_date")
+    return with_status(files, ledger).where("status IN ('new', 'retry')").drop("status")
+
+
+def late_files(arrivals: DataFrame) -> DataFrame:
+    """The ``file_path`` of the feed files that were not there in full by 01:00 on the day after their date."""
+    due = "CAST(file_date AS timestamp_ntz) + INTERVAL 25 HOURS"
+    return identify(arrivals).where(f"arrived_at > {due}").select("file_path")
 
 
 def with_load_order(files: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What a task does to single files of a drop folder: list, peek at, read, write and copy them."""
+"""What a task does to single files of a drop folder: list, read, write and copy them."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ from pyspark import cloudpickle
 
 # Hadoop's names for the schemes that Arrow knows by another.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+PIECE_BYTES = 1 << 18
 
 
 def open_folder(uri: str) -> fs.FileSystem:
@@ -27,22 +28,30 @@ def open_folder(uri: str) -> fs.FileSystem:
     return fs.SubTreeFileSystem(path, files)
 
 
-def files_under(folder: fs.FileSystem, entry: str) -> Iterator[tuple[str, int]]:
-    """The path and size of every file at or below an entry."""
+def top_entries(folder: fs.FileSystem, *_: object) -> Iterator[tuple[str]]:
+    """The name of everything directly inside the folder."""
+    return ((info.path,) for info in folder.get_file_info(fs.FileSelector("")))
+
+
+def files_under(folder: fs.FileSystem, entry: str) -> Iterator[tuple[str, int, int]]:
+    """The path, size and modification time of every file at or below an entry."""
     found = [folder.get_file_info(entry)]
     if found[0].type == fs.FileType.Directory:
         found = folder.get_file_info(fs.FileSelector(entry, recursive=True))
-    return ((info.path, info.size) for info in found if info.is_file)
+    return ((info.path, info.size, info.mtime_ns) for info in found if info.is_file)
 
 
-def first_line(folder: fs.FileSystem, path: str) -> Iterator[tuple[str, str]]:
-    """The path and first non-empty line of a text file; nothing if it has none."""
+def text_stretch(folder: fs.FileSystem, path: str, start: int, length: int) -> Iterator[tuple[str, str, bytes]]:
+    """The path, the file's first non-empty line, and pieces that hold the whole lines which begin in a byte range."""
     with io.BufferedReader(folder.open_input_file(path)) as stream:
-        for number, line in enumerate(stream):
-            text = (line if number else line.removeprefix(codecs.BOM_UTF8)).removesuffix(b"\n").removesuffix(b"\r")
-            if text:
-                yield path, text.decode(errors="replace")
-                return
+        text_start = len(codecs.BOM_UTF8) if stream.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8 else 0
+        stream.seek(text_start)
+        header = next(filter(None, (line.removesuffix(b"\n").removesuffix(b"\r") for line in stream)), b"")
+        stream.seek(max(start - 1, text_start))
+        if start > text_start:
+            stream.readline()
+        while (left := start + length - stream.tell()) > 0 and (piece := stream.read(min(left, PIECE_BYTES))):
+            yield path, header.decode(errors="replace"), piece if piece.endswith(b"\n") else piece + stream.readline()
 
 
 def write_file(folder: fs.FileSystem, path: str, content: bytes) -> Iterator[tuple[str]]:
@@ -60,7 +69,7 @@ def copy_file(folder: fs.FileSystem, path: str, target_uri: str, target_path: st
     yield (path,)
 
 
-def for_each_row(uri: str, action: Callable[..., Iterable[tuple]], batch_rows: int = 10_000) -> Callable:
+def for_each_row(uri: str, action: Callable[..., Iterable[tuple]], batch_rows: int) -> Callable:
     """A ``mapInPandas`` function that calls ``action(folder, *row)`` and passes on the tuples it yields."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

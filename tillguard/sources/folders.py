@@ -23,6 +23,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._new_path(self._path, name))
+
     def create(self) -> None:
         self._files.mkdirs(self._path)
 

@@ -4,17 +4,19 @@ Spark's own overwrite deletes the old rows before it has the new ones, and its a
 Here every write goes to a folder of its own (a *part*) and counts only once a small marker names it::
 
     <warehouse>/<table>/_schema
-    <warehouse>/<table>/_commits/<number>.<part>.<label>
+    <warehouse>/<table>/_commits/<version>
     <warehouse>/<table>/part=<part>/...parquet
 
-Nothing is ever deleted or changed in place. One job at a time may write to a warehouse.
+A marker lists all parts that count, so only the latest one is read, and old parts are merged now and then so that
+the list stays short. Nothing is ever deleted or changed in place. One job at a time may write to a warehouse.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any, NamedTuple
@@ -24,11 +26,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillguard.errors import DataQualityError, SchemaMismatchError
+from tillguard.operators.keys import union_all
 from tillguard.schemas import FINDING_TABLES, MAIN_TABLES, TableSpec
 from tillguard.session import run_together
 from tillguard.sources.folders import Folder
 
 WHOLE_TABLE = "whole-table"
+# A table never has more parts. The newest quarter of them is never merged.
+MAX_PARTS = 32
 
 
 @dataclass(frozen=True)
@@ -37,9 +42,11 @@ class Write:
 
     Attributes:
         label: a write takes the place of the earlier one with the same label, which makes a repeated step
-            harmless. ``WHOLE_TABLE`` takes the place of everything. Without a label the rows are simply added.
+            harmless; this holds for a table's last eight writes at least. ``WHOLE_TABLE`` takes the place of
+            everything. Without a label the rows are simply added.
         notes: progress marks that are committed together with the rows.
         is_finding: the rows describe bad input, so a strict job stops if there are any.
+        replaces: an SQL condition. The rows stored so far that meet it no longer count.
     """
 
     spec: TableSpec
@@ -47,6 +54,7 @@ class Write:
     label: str | None = None
     notes: Mapping[str, Any] = field(default_factory=dict)
     is_finding: bool = False
+    replaces: str | None = None
 
 
 @dataclass(frozen=True)
@@ -67,29 +75,43 @@ class Batch:
         return replace(self, notes={**self.notes, **notes})
 
 
-class _Commit(NamedTuple):
-    number: int
-    part: str
-    label: str
+class Part(NamedTuple):
+    """A folder of rows.
+
+    Attributes:
+        version: that of the write. A merged part has the latest of its writes', and each row's own as ``_version``.
+        withdrawn: SQL conditions for rows that no longer count.
+    """
+
+    name: str = ""
+    rows: int = 0
+    highest_id: int = 0
+    label: str | None = None
+    version: int = 0
+    withdrawn: tuple[str, ...] = ()
 
-    @property
-    def marker(self) -> str:
-        return f"{self.number:010d}.{self.part}.{self.label}"
+
+class _Marker(NamedTuple):
+    version: int = 0
+    parts: Sequence[Part] = ()
+    notes: Mapping[str, Any] = {}
+    last_id: int = 0
 
 
 class Table:
     """One typed table of a warehouse. Until it is written, it reads as empty."""
 
-    def __init__(self, spark: SparkSession, location: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, location: str, spec: TableSpec, seen: dict[str, _Marker]):
         self.spark = spark
         self.spec = spec
         self.path = f"{location}/{spec.name}"
         self._markers = Folder(spark, f"{self.path}/_commits")
+        self._seen = seen
 
     def create(self) -> None:
         """Record the schema if the table is new; refuse a stored table of another schema."""
         folder = Folder(self.spark, self.path)
-        if "_schema" not in folder.names():
+        if not folder.has("_schema"):
             folder.write_text("_schema", self.spec.ddl)
         elif (stored := folder.read_text("_schema")) != self.spec.ddl:
             raise SchemaMismatchError(f"{self.path} holds ({stored}), not ({self.spec.ddl})")
@@ -97,66 +119,121 @@ class Table:
     @property
     def version(self) -> int:
         """The number of the last write, 0 before the first."""
-        return max((commit.number for commit in self._commits()), default=0)
+        return self._latest().version
 
     @property
-    def notes(self) -> dict[str, Any]:
+    def notes(self) -> Mapping[str, Any]:
         """The latest value of every progress mark that was committed to this table."""
-        commits = self._commits()
-        return json.loads(self._markers.read_text(commits[-1].marker)) if commits else {}
+        return self._latest().notes
+
+    @property
+    def last_id(self) -> int:
+        """The highest ``id`` that the table has ever held, and 0 at least."""
+        return self._latest().last_id
 
     def read(self, after: int = 0, until: int | None = None) -> DataFrame:
         """The table's rows, or only those written after one version and up to another."""
-        paths = [self._part_path(commit.part) for commit in self._live(until) if commit.number > after]
-        if not paths:
-            return self.empty()
-        return self.spark.read.schema(self.spec.ddl).option("basePath", self.path).parquet(*paths).drop("part")
+        parts = (self._latest() if until is None else self._marker(until)).parts
+        rows = self._scan([part for part in parts if part.version > after])
+        return (rows.where(f"_version IS NULL OR _version > {after}") if after else rows).select(*self.spec.names)
+
+    def exchanged_since(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """The rows that have gone since a version, and those that have come. A rewritten row is among both."""
+        then, now = self._marker(version).parts, self._latest().parts
+        earlier, later = ({part.name: part for part in parts} for parts in (then, now))
+        gone = [self._scan([part for part in then if part.name not in later])]
+        for part in then:
+            if conditions := later.get(part.name, part).withdrawn[len(part.withdrawn) :]:
+                gone.append(self._scan([part]).where(_any_of(conditions)))
+        come = self._scan([part for part in now if part.name not in earlier])
+        return union_all(gone).select(*self.spec.names), come.select(*self.spec.names)
 
     def empty(self) -> DataFrame:
         """No rows, in the table's columns."""
         return self.spark.range(0).selectExpr(*self._typed(dict.fromkeys(self.spec.names, "NULL"))).limit(0)
 
     def unused_paths(self) -> list[str]:
-        """Folders of replaced and unfinished writes, for a retention job to clear."""
-        live = {self._part_path(commit.part) for commit in self._live()}
+        """Folders of replaced, merged and unfinished writes, for a retention job to clear."""
+        live = {self._part_path(part.name) for part in self._latest().parts}
         parts = (f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name.startswith("part="))
         return [path for path in parts if path not in live]
 
-    def write_part(self, rows: DataFrame) -> tuple[str, int]:
-        """Store rows where no reader looks yet; return the part's name and its number of rows."""
+    def write_part(self, rows: DataFrame, *extra: str) -> Part:
+        """Store rows where no reader looks yet."""
         self.create()
         spec, present = self.spec, set(rows.columns)
-        rows = rows.selectExpr(*self._typed({name: sql for name, sql in spec.defaults.items() if name not in present}))
+        defaults = {name: sql for name, sql in spec.defaults.items() if name not in present}
+        rows = rows.selectExpr(*self._typed(defaults), *extra)
         layout = [name for name in (spec.partition_by, spec.cluster_by) if name]
         if layout:
             # Unlike repartition, the hint splits a value that is too large for one task.
             rows = rows.hint("rebalance", layout[-1])
         written = Observation()
-        rows = rows.observe(written, F.count("*").alias("rows"))
+        highest_id = F.max("id" if "id" in spec.columns else F.lit(0))
+        rows = rows.observe(written, F.count("*").alias("rows"), highest_id.alias("highest_id"))
         if layout:
-            rows = rows.sortWithinPartitions(*layout)
-        part = f"p{uuid.uuid4().hex[:15]}"
-        rows.write.parquet(self._part_path(part), partitionBy=spec.partition_by)
-        return part, written.get["rows"]
-
-    def commit(self, part: str, label: str | None, notes: Mapping[str, Any]) -> None:
-        """Make a written part visible."""
-        commit = _Commit(self.version + 1, part, quote(label or part, safe=""))
-        self._markers.write_text(commit.marker, json.dumps({**self.notes, **notes}))
-
-    def _commits(self) -> list[_Commit]:
-        fields = (name.split(".", 2) for name in self._markers.names())
-        return [_Commit(int(number), part, label) for number, part, label in fields]
-
-    def _live(self, until: int | None = None) -> list[_Commit]:
-        by_label: dict[str, _Commit] = {}
-        for commit in self._commits():
-            if until is not None and commit.number > until:
-                break
-            if commit.label == WHOLE_TABLE:
-                by_label.clear()
-            by_label[commit.label] = commit
-        return list(by_label.values())
+            rows = rows.sortWithinPartitions(*layout, *spec.sort_by)
+        name = f"p{uuid.uuid4().hex[:15]}"
+        rows.write.parquet(self._part_path(name), partitionBy=spec.partition_by)
+        return Part(name, written.get["rows"], written.get["highest_id"] or 0)
+
+    def commit(self, part: Part, label: str | None, notes: Mapping[str, Any], replaces: str | None = None) -> None:
+        """Make a written part visible; see :class:`Write`."""
+        last = self._latest()
+        parts = [old for old in last.parts if not label or label not in (old.label, WHOLE_TABLE)]
+        if replaces:
+            parts = [old._replace(withdrawn=tuple(dict.fromkeys([*old.withdrawn, replaces]))) for old in parts]
+        if part.rows:
+            parts.append(part._replace(label=label, version=last.version + 1))
+        if len(parts) > MAX_PARTS:
+            parts = self._with_old_parts_merged(parts)
+        marker = _Marker(last.version + 1, parts, {**last.notes, **notes}, max(last.last_id, part.highest_id))
+        self._markers.write_text(str(marker.version), json.dumps(marker._asdict()))
+
+    def note(self, notes: Mapping[str, Any]) -> None:
+        """Commit progress marks without any rows."""
+        self.commit(Part(), None, notes)
+
+    def withdraw(self, label: str) -> None:
+        """Take back the write with this label, if there is one."""
+        if any(part.label == label for part in self._latest().parts):
+            self.commit(Part(), label, {})
+
+    def _latest(self) -> _Marker:
+        """Versions have no gaps, so the last is found without a listing, by doubling steps from the last one seen."""
+        known = self._seen.get(self.path, _Marker())
+        version, step = known.version, 1
+        while self._markers.has(str(version + step)):
+            version, step = version + step, 2 * step
+        while step := step // 2:
+            version += step * self._markers.has(str(version + step))
+        if version != known.version:
+            known = self._seen[self.path] = self._marker(version)
+        return known
+
+    def _marker(self, version: int) -> _Marker:
+        marker = _Marker(**json.loads(self._markers.read_text(str(version)))) if version else _Marker()
+        return marker._replace(parts=[Part(*fields, tuple(withdrawn)) for *fields, withdrawn in marker.parts])
+
+    def _scan(self, parts: Sequence[Part]) -> DataFrame:
+        if not parts:
+            return self.empty().withColumn("_version", F.lit(None).cast("bigint"))
+        paths = defaultdict(list)
+        for part in parts:
+            paths[part.withdrawn].append(self._part_path(part.name))
+        reader = self.spark.read.schema(f"{self.spec.ddl}, _version bigint").option("basePath", self.path)
+        scans = (reader.parquet(*alike).where(f"{_any_of(gone)} IS NOT TRUE") for gone, alike in paths.items())
+        return union_all(scans).drop("part")
+
+    def _with_old_parts_merged(self, parts: list[Part]) -> list[Part]:
+        """A large part joins a merge only once the later ones outweigh it, so a row is seldom rewritten."""
+        end = len(parts) - MAX_PARTS // 4
+        start = end - max(2, MAX_PARTS // 4)
+        while start and parts[start - 1].rows <= sum(part.rows for part in parts[start:end]):
+            start -= 1
+        rows = union_all(self._scan([part]).fillna({"_version": part.version}) for part in parts[start:end])
+        merged = self.write_part(rows.hint("rebalance"), "_version")._replace(version=parts[end - 1].version)
+        return [*parts[:start], merged, *parts[end:]]
 
     def _part_path(self, part: str) -> str:
         return f"{self.path}/part={part}"
@@ -176,9 +253,10 @@ class Warehouse:
     spark: SparkSession
     location: str
     strict: bool = False
+    _seen: dict[str, _Marker] = field(default_factory=dict, repr=False, compare=False)
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, self.location, spec)
+        return Table(self.spark, self.location, spec, self._seen)
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
@@ -193,6 +271,10 @@ class Warehouse:
         for spec in specs:
             self.read(spec).createOrReplaceTempView(spec.name)
 
+    def as_it_is(self, specs: Iterable[TableSpec]) -> PastWarehouse:
+        """These tables at their present versions, whatever is written later."""
+        return PastWarehouse(self, {spec.name: self.table(spec).version for spec in specs})
+
     def progress(self, source: TableSpec, target: TableSpec) -> int:
         """The version of ``source`` that ``target`` has caught up with."""
         return self.table(target).notes.get(source.name, 0)
@@ -220,14 +302,14 @@ class Warehouse:
         tables = [self.table(write.spec) for write in writes]
         steps = (partial(table.write_part, write.rows) for table, write in zip(tables, writes))
         parts = run_together(self.spark, *steps)
-        findings = {write.spec.name: rows for write, (_, rows) in zip(writes, parts) if write.is_finding and rows}
+        findings = {write.spec.name: part.rows for write, part in zip(writes, parts) if write.is_finding and part.rows}
         stopping = self.strict and bool(findings)
-        for table, write, (part, _) in zip(tables, writes, parts):
+        for table, write, part in zip(tables, writes, parts):
             if write.is_finding or not stopping:
-                table.commit(part, write.label, write.notes)
+                table.commit(part, write.label, write.notes, write.replaces)
         if stopping:
             raise DataQualityError(f"stopped by offending rows, which are listed in these tables: {findings}")
-        return [rows for _, rows in parts]
+        return [part.rows for part in parts]
 
 
 @dataclass(frozen=True)
@@ -239,3 +321,7 @@ class PastWarehouse:
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.warehouse.table(spec).read(until=self.versions[spec.name])
+
+
+def _any_of(conditions: Sequence[str]) -> str:
+    return "(" + " OR ".join(["false", *(f"({condition})" for condition in conditions)]) + ")"

@@ -5,16 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillguard import schemas
+from tillguard.operators.keys import without_matches
 from tillguard.plans.loading import INPUTS, load_blacklist, load_transactions, merge_terminal_snapshots
-from tillguard.plans.staging import stage_files
+from tillguard.plans.staging import discard_stopped_attempt, stage_files
 from tillguard.schemas import TableSpec
 from tillguard.session import run_together
-from tillguard.sources.drop_folder import DropFolder
+from tillguard.sources.drop_folder import DropFolder, is_unscanned
 from tillguard.sources.feeds import TRANSACTIONS, Feed
 from tillguard.sources.tables import Batch, Warehouse
 from tillguard.streaming.inbox import Inbox, start
@@ -35,23 +36,32 @@ def watch_drop_folder(
     every: str | None = None,
     files_per_batch: int = 50_000,
 ) -> StreamingQuery:
-    """Stage, archive and record each file of a feed once, as it arrives. A failed file is listed and passed over.
+    """Stage, archive and record each file of a feed once, as it arrives.
 
-    The stream carries file names only; the lines are read by the batch job's splittable scan.
+    A failed file is listed, and is tried again once its size or modification time has changed. Spark names a file
+    only once, so such files are looked for when the stream starts and with every batch. The stream carries file
+    names only; the lines are read as in the batch job.
     """
 
-    def stage(arrived: DataFrame, _: int) -> None:
-        attempted = warehouse.read(schemas.LOAD_LEDGER).selectExpr("file_name AS file_path")
-        unattempted = folder.unscanned_files().union(arrived).subtract(attempted)
-        stage_files(warehouse, folder, [feed], listing=unattempted)
-
+    def stage(arrived: DataFrame, also: Column) -> None:
+        discard_stopped_attempt(warehouse)
+        failures = warehouse.read(schemas.FILE_OUTCOMES).where("NOT loaded")
+        named = failures.select("file_path").union(arrived).distinct().withColumn("is_named", F.lit(True))
+        due = folder.listing().join(named, "file_path", "left").where(F.col("is_named") | also).drop("is_named")
+        untried = without_matches(due, failures, ["file_path", *schemas.FILE_STATE_COLUMNS])
+        stage_files(warehouse, folder, [feed], listing=untried)
+
+    outcomes = warehouse.table(schemas.FILE_OUTCOMES)
+    if outcomes.version:
+        stage(outcomes.empty().select("file_path"), also=F.lit(False))
     files = (
         warehouse.spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("maxFilesPerTrigger", files_per_batch)
         .load(folder.scan_root, recursiveFileLookup=True, pathGlobFilter=f"{feed.name}_*.{feed.extension}")
     )
-    return start(folder.with_file_path(files).select("file_path"), warehouse, feed.name, stage, every)
+    names = folder.with_file_path(files).select("file_path")
+    return start(names, warehouse, feed.name, lambda arrived, _: stage(arrived, also=is_unscanned()), every)
 
 
 def follow_deliveries(
