@@ -26,6 +26,7 @@ from tillguard.queries import (
     rules_sql,
     streams,
     streams_sql,
+    upkeep,
     warehouse,
     warehouse_sql,
 )
@@ -102,7 +103,7 @@ STATED = {
 }
 ALL_QUERIES = [
     query
-    for module in (ingestion, warehouse, rules, desk, activity, quality, streams, networks, estimates)
+    for module in (ingestion, warehouse, rules, desk, activity, quality, streams, networks, estimates, upkeep)
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and not name.startswith("_")
 ]

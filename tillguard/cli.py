@@ -13,15 +13,17 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from tillguard.errors import TillguardError
+from tillguard.plans.corrections import apply_source_changes, back_out_delivery
 from tillguard.plans.loading import check_constraints, load_warehouse
 from tillguard.plans.nightly import run_nightly
 from tillguard.plans.presets import DOCUMENTED, PRESETS
 from tillguard.plans.reporting import update_report
+from tillguard.plans.review import QUEUED_PERCENT, queue_for_review, train_review_model
 from tillguard.plans.staging import StageResult, stage_all
 from tillguard.rules.definitions import DEFAULT_SETTINGS, RuleSettings
 from tillguard.session import build_session
 from tillguard.sources.drop_folder import DropFolder
-from tillguard.sources.extracts import CatalogSource, JdbcSource, ParquetSource, Source
+from tillguard.sources.extracts import FRAUD_REVIEWS, CatalogSource, JdbcSource, ParquetSource, Source
 from tillguard.sources.tables import Warehouse
 from tillguard.streaming.loads import watch_drop_folder
 from tillguard.streaming.report import run_live_report
@@ -84,6 +86,30 @@ def report(warehouse: Warehouse, options: argparse.Namespace) -> dict:
     return {"hits": update_report(warehouse, options.run_date, PRESETS[options.preset], _settings(options))}
 
 
+def refresh(warehouse: Warehouse, options: argparse.Namespace) -> dict:
+    """reload the source tables and report the hits that their changes bring out"""
+    source = _source(warehouse.spark, options)
+    return {"hits": apply_source_changes(warehouse, source, options.run_date, _settings(options))}
+
+
+def back_out(warehouse: Warehouse, options: argparse.Namespace) -> dict:
+    """take one day's delivery out of the facts, the terminal history and the report"""
+    return {"report_rows": back_out_delivery(warehouse, options.delivery_date, _settings(options))}
+
+
+def train(warehouse: Warehouse, options: argparse.Namespace) -> dict:
+    """learn a fraud score from the deliveries and verdicts before the run date"""
+    reviews = warehouse.spark.read.schema(FRAUD_REVIEWS.ddl).parquet(options.reviews)
+    train_review_model(warehouse, reviews, options.run_date, options.model, _settings(options))
+    return {"model": options.model}
+
+
+def review(warehouse: Warehouse, options: argparse.Namespace) -> dict:
+    """score the run date's delivery with a stored model and queue its likeliest frauds"""
+    locations = options.model, warehouse.location
+    return {"queued": queue_for_review(warehouse.spark, *locations, options.run_date, _settings(options), options.top)}
+
+
 def watch(warehouse: Warehouse, options: argparse.Namespace) -> dict:
     """stage transaction files as they arrive"""
     stream = watch_drop_folder(warehouse, DropFolder(warehouse.spark, options.drop_folder), every=options.every)
@@ -134,6 +160,18 @@ def _parser() -> argparse.ArgumentParser:
     inbox = option_group()
     inbox.add_argument("--inbox", required=True, help="where Parquet deliveries are published")
 
+    delivery = option_group()
+    delivery.add_argument("--delivery-date", type=date.fromisoformat, required=True, help="the date of its files")
+
+    model = option_group()
+    model.add_argument("--model", required=True, help="the folder of the fraud model")
+
+    verdicts = option_group()
+    verdicts.add_argument("--reviews", required=True, help="Parquet with transaction_id, review_dt and is_fraud")
+
+    share = option_group()
+    share.add_argument("--top", type=int, default=QUEUED_PERCENT, help="the percentage of unflagged facts to queue")
+
     parser = argparse.ArgumentParser(prog="tillguard", description="A bank's warehouse load and card-fraud report.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, groups in {
@@ -142,10 +180,15 @@ def _parser() -> argparse.ArgumentParser:
         check: [],
         load: [preset],
         report: [preset, dated, rules],
+        refresh: [sources, dated, rules],
+        back_out: [delivery, rules],
+        train: [model, verdicts, dated, rules],
+        review: [model, share, dated, rules],
         watch: [drop, stream],
         live: [inbox, stream, rules],
     }.items():
-        subparser = commands.add_parser(command.__name__, help=command.__doc__, parents=[common, *groups])
+        name = command.__name__.replace("_", "-")
+        subparser = commands.add_parser(name, help=command.__doc__, parents=[common, *groups])
         subparser.set_defaults(command=command)
     return parser
 
