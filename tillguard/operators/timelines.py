@@ -71,13 +71,20 @@ class Timelines:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, key: str, time: str, tie: str = "transaction_id", slice_rows: int | None = None
+        cls,
+        rows: DataFrame,
+        key: str,
+        time: str,
+        tie: str = "transaction_id",
+        slice_rows: int | None = None,
+        total: int | None = None,
     ) -> Timelines:
         """Find the busy keys and their cuts from a sample. Only one row for each of their slices is collected.
 
         ``rows`` is scanned up to three times, so it should be a stored table with the spread of those to be measured.
+        Giving their rough ``total`` saves counting them.
         """
-        total = rows.count()
+        total = rows.count() if total is None else total
         by_size = min(max(MIN_SLICE_ROWS, total // USUAL_SLICES), MAX_SLICE_ROWS)
         slice_rows = slice_rows or int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(by_size)))
         if total < BUSY_SLICES * slice_rows:
@@ -295,6 +302,6 @@ class RunningTotal:
 UNCUT_CARDS = Timelines("card_num", "transaction_date")
 
 
-def card_timelines(transactions: DataFrame) -> Timelines:
+def card_timelines(transactions: DataFrame, total: int | None = None) -> Timelines:
     """How to cut the cards' timelines, judging by a stored table of transactions."""
-    return Timelines.fit(transactions, UNCUT_CARDS.key, UNCUT_CARDS.time)
+    return Timelines.fit(transactions, UNCUT_CARDS.key, UNCUT_CARDS.time, total=total)

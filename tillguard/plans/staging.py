@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from tillguard import schemas
 from tillguard.errors import DataQualityError
 from tillguard.functions.text import backup_path, parent_folder
 from tillguard.operators.dimensions import DIMENSIONS
-from tillguard.operators.keys import lookup, union_all, with_ids
+from tillguard.operators.keys import lookup, with_ids
 from tillguard.schemas import TableSpec
 from tillguard.scratch import materialize, materialize_and_measure, step_with_scratch
 from tillguard.session import run_together
@@ -96,8 +96,8 @@ def stage_files(
         log.info("staging: no file is waiting")
         return StageResult(warehouse.table(schemas.FILE_OUTCOMES).empty(), 0, 0)
 
-    records = run_together(warehouse.spark, *(partial(_decode, feed, folder, files) for feed in feeds))
-    verdicts = file_outcomes(files, union_all(rows.select("file_path", "is_header", "problem") for rows in records))
+    records = _decode(feeds, folder, files)
+    verdicts = file_outcomes(files, records)
     if whole_snapshots:
         verdicts = _hold_back_incomplete_snapshots(verdicts)
     outcomes, tally = materialize_and_measure(verdicts, "file-outcomes", failed=F.count_if(~F.col("loaded")))
@@ -106,7 +106,7 @@ def stage_files(
         warehouse.write(Write(schemas.FILE_OUTCOMES, outcomes.where("NOT loaded"), _attempt(warehouse)))
         raise DataQualityError(f"{failed} files failed; see {schemas.FILE_OUTCOMES.name}")
 
-    _store_and_archive(warehouse, folder, dict(zip(feeds, records)), outcomes)
+    _store_and_archive(warehouse, folder, feeds, records, outcomes)
     log.log(logging.WARNING if failed else logging.INFO, "staging: %d files loaded, %d failed", loaded, failed)
     stored = warehouse.table(schemas.FILE_OUTCOMES)
     return StageResult(stored.read(after=stored.version - 1), loaded, failed)
@@ -114,27 +114,35 @@ def stage_files(
 
 def staged_workbook_rows(warehouse: Warehouse) -> DataFrame:
     """The rows of all loaded terminal workbooks, and whether each one's workbook ``is_latest`` in its folder."""
+    return _with_latest_mark(warehouse, warehouse.read(TERMINALS.staging))
+
+
+def _with_latest_mark(warehouse: Warehouse, workbook_rows: DataFrame) -> DataFrame:
     workbooks = warehouse.read(schemas.FILE_OUTCOMES).where(F.col("loaded") & (F.col("feed") == TERMINALS.name))
     branch = parent_folder("file_path").alias("branch")
     latest = workbooks.groupBy(branch).agg(F.max("file_date").alias("latest_date"))
-    rows = lookup(warehouse.read(TERMINALS.staging).select("*", branch), latest, "branch")
+    rows = lookup(workbook_rows.select("*", branch), latest, "branch")
     return rows.withColumn("is_latest", F.expr("file_date = latest_date")).drop("branch", "latest_date")
 
 
 def _store_and_archive(
-    warehouse: Warehouse, folder: DropFolder, records: Mapping[Feed, DataFrame], outcomes: DataFrame
+    warehouse: Warehouse, folder: DropFolder, feeds: Sequence[Feed], records: DataFrame, outcomes: DataFrame
 ) -> None:
     """Stage and archive the files that load, and only then enter all attempts in the ledger."""
     loaded, label, last_id = outcomes.where("loaded"), _attempt(warehouse), warehouse.table(schemas.LOAD_LEDGER).last_id
-    staged = [Write(feed.staging, _data_rows(feed, rows, loaded), label) for feed, rows in records.items()]
+    staged = [Write(feed.staging, _data_rows(feed, records, loaded), label) for feed in feeds]
     run_together(
         warehouse.spark,
         partial(warehouse.write, *staged, Write(schemas.FILE_OUTCOMES, outcomes, label)),
         partial(folder.archive, loaded, warehouse.location),
     )
     closing = []
-    if TERMINALS in records:
-        closing.append(Write(schemas.STG_TERMINALS, staged_workbook_rows(warehouse).where("is_latest"), WHOLE_TABLE))
+    if TERMINALS in feeds:
+        # A branch's latest workbook is either the one that was so far, or one of this run.
+        snapshots = warehouse.table(TERMINALS.staging)
+        contenders = warehouse.read(schemas.STG_TERMINALS).union(snapshots.read(after=snapshots.version - 1))
+        latest = _with_latest_mark(warehouse, contenders).where("is_latest")
+        closing.append(Write(schemas.STG_TERMINALS, latest, WHOLE_TABLE))
     warehouse.write(*closing, Write(schemas.LOAD_LEDGER, with_ids(_ledger_entries(outcomes), last_id)))
 
 
@@ -143,9 +151,13 @@ def _attempt(warehouse: Warehouse) -> str:
     return f"after-{warehouse.table(schemas.LOAD_LEDGER).version}"
 
 
-def _decode(feed: Feed, folder: DropFolder, files: DataFrame) -> DataFrame:
-    """Read the feed's files once; both their verdicts and their rows are taken from the stored records."""
-    return materialize(feed.decode(folder, files.where(F.col("feed") == feed.name)), f"{feed.name}-records")
+def _decode(feeds: Sequence[Feed], folder: DropFolder, files: DataFrame) -> DataFrame:
+    """Read all files once, in one job; both their verdicts and their rows are taken from the stored records."""
+    records = (
+        feed.decode(folder, files.where(F.col("feed") == feed.name)).withColumn("feed", F.lit(feed.name))
+        for feed in feeds
+    )
+    return materialize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), records), "records")
 
 
 def _hold_back_incomplete_snapshots(outcomes: DataFrame) -> DataFrame:
@@ -164,7 +176,8 @@ def _hold_back_incomplete_snapshots(outcomes: DataFrame) -> DataFrame:
 
 def _data_rows(feed: Feed, records: DataFrame, loaded: DataFrame) -> DataFrame:
     files = loaded.where(F.col("feed") == feed.name).select("file_path", "file_date")
-    return lookup(records.where("NOT is_header"), files, "file_path").withColumnsRenamed(STAGED_NAMES)
+    own = records.where((F.col("feed") == feed.name) & ~F.col("is_header"))
+    return lookup(own, files, "file_path").withColumnsRenamed(STAGED_NAMES)
 
 
 def _ledger_entries(outcomes: DataFrame) -> DataFrame:

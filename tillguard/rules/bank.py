@@ -14,7 +14,7 @@ from tillguard.operators.dimensions import card_owners
 from tillguard.operators.history import history_before
 from tillguard.operators.timelines import UNCUT_CARDS, Timelines, card_timelines
 from tillguard.rules.definitions import with_listing
-from tillguard.sources.extracts import Source
+from tillguard.sources.tables import PastWarehouse, Warehouse
 
 
 @dataclass(frozen=True)
@@ -34,19 +34,23 @@ class Bank:
     timelines: Timelines
 
     @classmethod
-    def stored(cls, warehouse: Source, cut: bool = True) -> Bank:
+    def stored(cls, warehouse: Warehouse | PastWarehouse, cut: bool = True) -> Bank:
         """What a warehouse holds.
 
-        Finding where to ``cut`` the timelines scans the facts. Leave it out if only :meth:`with_facts` is to be judged.
+        Finding where to ``cut`` the timelines scans the facts. Leave it out if only :meth:`with_facts` is to be judged,
+        and for a past state.
         """
         facts, accounts = warehouse.read(schemas.FACT_TRANSACTIONS), warehouse.read(schemas.DIM_ACCOUNTS)
+        timelines = UNCUT_CARDS
+        if cut:
+            timelines = card_timelines(facts, warehouse.table(schemas.FACT_TRANSACTIONS).written_rows)
         return cls(
             facts=facts,
             terminal_history=warehouse.read(schemas.DIM_TERMINALS),
             blacklist=warehouse.read(schemas.FACT_BLACKLIST),
             accounts=accounts,
             holders=card_owners(warehouse.read(schemas.DIM_CARDS), accounts, warehouse.read(schemas.DIM_CLIENTS)),
-            timelines=card_timelines(facts) if cut else UNCUT_CARDS,
+            timelines=timelines,
         )
 
     def with_facts(self, facts: DataFrame) -> Bank:

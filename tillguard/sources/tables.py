@@ -126,6 +126,11 @@ class Table:
         """The latest value of every progress mark that was committed to this table."""
         return self._latest().notes
 
+    @property
+    def written_rows(self) -> int:
+        """The number of rows in the table's parts, without a scan. Withdrawn ones count until their part is merged."""
+        return sum(part.rows for part in self._latest().parts)
+
     @property
     def last_id(self) -> int:
         """The highest ``id`` that the table has ever held, and 0 at least."""
