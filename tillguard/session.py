@@ -22,6 +22,8 @@ SESSION_SETTINGS = {
     # Streams and nightly steps run the same plans again; these two let them reuse the compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # By default, listing a table of more than 32 days already takes a job of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.ui.enabled": "false",
 }
 
