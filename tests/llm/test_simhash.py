@@ -12,6 +12,7 @@ from tests.llm.samples import ascii_lower, by_id, filler, table, write_corpus
 from tillguard.llm import queries, simhash
 from tillguard.llm.golay import GolayCode
 from tillguard.llm.simhash import SimHashSettings
+from tillguard.session import with_setting
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -90,6 +91,13 @@ def test_exactly_one_row_of_each_group_stays_whatever_its_key(spark):
     assert len(kept) == 5 and set(map(tuple, kept)) == {(*row, "kept") for row in expected}
 
 
+def test_the_texts_are_shuffled_once(spark, small_data):
+    kept = simhash.drop_near_duplicates(queries.read_table(spark, small_data, "documents"))
+    with with_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.partition("FileScan parquet [doc_id")[0].count("Exchange") == 1
+
+
 def test_a_distance_beyond_the_keys_reach_is_refused():
     with pytest.raises(ValueError, match="distance"):
         SimHashSettings(max_distance=3)

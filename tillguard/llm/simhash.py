@@ -88,12 +88,12 @@ def drop_near_duplicates(
     docs: DataFrame, settings: SimHashSettings = DEFAULT_SETTINGS, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Keep exactly one whole row of each group: that with the least key, nulls last, even if keys or rows repeat."""
-    member = _identity(key, text).alias("member")
-    _, leaders = _group(docs.select(member, column(text).alias("text")), settings)
-    distinct = first_per_key(docs.select(member, F.struct("*").alias("row")), ["member"], ["member"])
-    staying = leaders.where("leader = least").select(F.col("leader").alias("member"))
-    # Members are unique on both sides by now, so a plain join can reuse the shuffle that made them so.
-    return distinct.join(staying, "member", "left_semi").select("row.*")
+    member = _identity(key, text)
+    _, leaders = _group(docs.select(member.alias("member"), column(text).alias("text")), settings)
+    # Names are unique on both sides of the join, and as text they let it reuse the shuffle that made them so.
+    named = docs.select(F.to_json(member).alias("name"), F.struct("*").alias("row"))
+    staying = leaders.where("leader = least").select(F.to_json("leader").alias("name"))
+    return first_per_key(named, ["name"], ["name"]).join(staying, "name", "left_semi").select("row.*")
 
 
 def fingerprint_links(fingerprints: DataFrame, settings: SimHashSettings = DEFAULT_SETTINGS) -> DataFrame:
