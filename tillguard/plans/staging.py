@@ -136,14 +136,15 @@ def _store_and_archive(
         partial(warehouse.write, *staged, Write(schemas.FILE_OUTCOMES, outcomes, label)),
         partial(folder.archive, loaded, warehouse.location),
     )
-    closing = []
+    closing, notes = [], {}
     if TERMINALS in feeds:
-        # A branch's latest workbook is either the one that was so far, or one of this run.
-        snapshots = warehouse.table(TERMINALS.staging)
-        contenders = warehouse.read(schemas.STG_TERMINALS).union(snapshots.read(after=snapshots.version - 1))
-        latest = _with_latest_mark(warehouse, contenders).where("is_latest")
-        closing.append(Write(schemas.STG_TERMINALS, latest, WHOLE_TABLE))
-    warehouse.write(*closing, Write(schemas.LOAD_LEDGER, with_ids(_ledger_entries(outcomes), last_id)))
+        # A branch's latest workbook is one of this run, or the one that was so after the last finished run.
+        snapshots, current = warehouse.table(TERMINALS.staging), warehouse.table(schemas.STG_TERMINALS)
+        so_far = current.read(until=warehouse.progress(current.spec, schemas.LOAD_LEDGER))
+        marked = _with_latest_mark(warehouse, so_far.union(snapshots.read(after=snapshots.version - 1)))
+        closing.append(Write(current.spec, marked.where("is_latest"), WHOLE_TABLE))
+        notes[current.spec.name] = current.version + 1
+    warehouse.write(*closing, Write(schemas.LOAD_LEDGER, with_ids(_ledger_entries(outcomes), last_id), notes=notes))
 
 
 def _attempt(warehouse: Warehouse) -> str:
