@@ -8,7 +8,7 @@ the counts in turn, and its tokens are predicted from what remains.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillguard.llm.ngram_counts import COUNTED, TUNING, UNSEEN, Block, corpus_totals, counts_by_position, pack_blocks
+from tillguard.llm.ngram_counts import COUNTED, TUNING, UNSEEN, Block, Counted, corpus_totals, counted_runs, pack_blocks
 from tillguard.llm.tasks import column, whole_text
 from tillguard.operators.keys import union_all
 from tillguard.scratch import materialize
@@ -84,7 +84,7 @@ def score_documents(
     counted = F.col("role") != UNSEEN
     sums = F.col("n_tokens"), F.when(counted, F.size("lengths")), F.when(counted, F.col("n_tokens"))
     all_tokens, documents, tokens = (total or 0 for total in blocks.agg(*map(F.sum, sums)).first())
-    ranges = max(4 * all_tokens // block_tokens, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranges = max(all_tokens // block_tokens, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     # Each step's result is stored, so its shuffle files can go at once instead of piling up order by order.
     with with_setting(spark, _RELEASE_SHUFFLES, "true"):
@@ -95,11 +95,12 @@ def score_documents(
     return ScoredCorpus(scores, weights, size)
 
 
-def estimates(block: Block, counts: Sequence[np.ndarray], size: CorpusSize) -> tuple[np.ndarray, list[np.ndarray]]:
+def estimates(run: Counted, size: CorpusSize) -> tuple[np.ndarray, list[np.ndarray]]:
     """Each token's bucket, and its probability under the uniform distribution and under each order.
 
     Every word is followed by a token, so a context is as frequent as the n-gram that ended one token earlier.
     """
+    block, _, counts = run
     contexts = [np.broadcast_to(size.tokens, counts[0].shape)]
     contexts += [block.previous(count, size.documents) for count in counts[:-1]]
     buckets = np.zeros(len(block.tokens), np.int64)
@@ -110,17 +111,15 @@ def estimates(block: Block, counts: Sequence[np.ndarray], size: CorpusSize) -> t
     return buckets, probabilities
 
 
-def deleted_estimates(
-    block: Block, counted: Iterable[tuple[np.ndarray, np.ndarray]], size: CorpusSize
-) -> tuple[np.ndarray, list[np.ndarray]]:
+def deleted_estimates(run: Counted, size: CorpusSize) -> tuple[np.ndarray, list[np.ndarray]]:
     """Like :func:`estimates`, but each training document's own n-grams are first taken out of the counts."""
-    document = np.repeat(np.arange(len(block.lengths)), block.lengths)
-    remaining = []
-    for ngram, count in counted:
-        _, pair, own = np.unique(document * len(ngram) + ngram, return_inverse=True, return_counts=True)
+    lengths, remaining = run.block.lengths, []
+    document = np.repeat(np.arange(len(lengths)), lengths)
+    for ngram, count in zip(run.ngrams, run.counts):
+        _, pair, own = np.unique(document << 32 | ngram, return_inverse=True, return_counts=True)
         remaining.append(count - own[pair])
-    others = CorpusSize(size.documents - 1, size.tokens - block.lengths[document], size.types)
-    return estimates(block, remaining, others)
+    others = CorpusSize(size.documents - 1, size.tokens - lengths[document], size.types)
+    return estimates(run._replace(counts=remaining), others)
 
 
 def fit_weights(buckets: np.ndarray, probabilities: np.ndarray, counts: np.ndarray, order: int) -> np.ndarray:
@@ -145,16 +144,18 @@ def _held_out_counts(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Count all tuning tokens by bucket and by the octave of each estimate. The number of such cells is bounded."""
 
-    def tally(row: pa.Table, own_answers: pa.Table) -> pa.Table:
-        block = Block.unpack(row)
-        cells, probabilities = deleted_estimates(block, counts_by_position(block, own_answers, order), size)
+    def cells_of(run: Counted) -> np.ndarray:
+        cells, probabilities = deleted_estimates(run, size)
         for probability in probabilities[1:]:
             cells = cells * OCTAVES + np.rint(-np.log2(np.maximum(probability, 2.0 ** (1 - OCTAVES)))).astype(np.int64)
+        return cells
+
+    def tally(row: pa.Table, own_answers: pa.Table) -> pa.Table:
+        cells = np.concatenate(list(map(cells_of, counted_runs(Block.unpack(row), own_answers, order))))
         return pa.table(list(np.unique(cells, return_counts=True)), ["cell", "events"])
 
-    tuning = blocks.where(F.col("role") == TUNING)
-    tuning_answers = answers.join(tuning.select("block"), "block", "left_semi")
-    tallies = _by_block(tuning, tuning_answers, tally, "cell long, events long")
+    is_tuning = F.col("role") == TUNING
+    tallies = _by_block(blocks.where(is_tuning), answers.where(is_tuning), tally, "cell long, events long")
     table = tallies.groupBy("cell").agg(F.sum("events").alias("events")).toArrow().sort_by("cell")
     cells = table["cell"].to_numpy()
     octaves = [cells // OCTAVES**place % OCTAVES for place in reversed(range(order))]
@@ -166,20 +167,22 @@ def _scores(blocks: DataFrame, answers: DataFrame, size: CorpusSize, weights: np
     def mixed(buckets: np.ndarray, probabilities: list[np.ndarray]) -> np.ndarray:
         return np.log10(sum(weight[buckets] * probability for weight, probability in zip(weights.T, probabilities)))
 
-    def score(row: pa.Table, own_answers: pa.Table) -> pa.Table:
-        block = Block.unpack(row)
-        counted = list(counts_by_position(block, own_answers, weights.shape[1] - 1))
-        counts, is_unseen = [count for _, count in counted], row["role"][0].as_py() == UNSEEN
-        scored = mixed(*estimates(block, counts, size))
+    def totals_of(run: Counted, is_unseen: bool) -> pa.Table:
+        scored = mixed(*estimates(run, size))
         per_token = {
-            "n_known": (counts[0] > 0).astype(np.int64),
-            "base_score": np.log10((counts[0] + 1) / (size.tokens + size.types + 1)),
+            "n_known": (run.counts[0] > 0).astype(np.int64),
+            "base_score": np.log10((run.counts[0] + 1) / (size.tokens + size.types + 1)),
             "score": scored,
-            "unseen_score": scored if is_unseen else mixed(*deleted_estimates(block, counted, size)),
+            "unseen_score": scored if is_unseen else mixed(*deleted_estimates(run, size)),
         }
-        held_out = pa.repeat(is_unseen, len(block.lengths))
-        totals = {name: np.add.reduceat(values, block.starts) for name, values in per_token.items()}
-        return pa.table({"key": row["keys"][0].values, "held_out": held_out, "n_tokens": block.lengths, **totals})
+        totals = {name: np.add.reduceat(values, run.block.starts) for name, values in per_token.items()}
+        lengths = run.block.lengths
+        return pa.table({"held_out": pa.repeat(is_unseen, len(lengths)), "n_tokens": lengths, **totals})
+
+    def score(row: pa.Table, own_answers: pa.Table) -> pa.Table:
+        runs = counted_runs(Block.unpack(row), own_answers, weights.shape[1] - 1)
+        totals = pa.concat_tables(totals_of(run, row["role"][0].as_py() == UNSEEN) for run in runs)
+        return totals.combine_chunks().append_column("key", row["keys"][0].values)
 
     fields = "held_out boolean, n_tokens long, n_known long, base_score double, score double, unseen_score double"
     schema = StructType.fromDDL(fields).add("key", blocks.schema["keys"].dataType.elementType)

@@ -3,13 +3,14 @@
 Documents are packed into *blocks* of about a million tokens. A block sends its distinct n-grams, as 64-bit keys
 with their counts in the block, to the *ranges* of the key space that own them. A range adds up what it was sent
 and answers each block with the totals, in the order asked. Whatever one block has for one range travels as a
-single row. A frequent n-gram thus costs one entry per block, and no task's memory depends on the corpus.
+single row. A frequent n-gram thus costs one entry per block, and a task holds one block or one range at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from tillguard.llm.tasks import record_batch, slice_bounds
 
 # A document's role: only scored; counted; or counted and also used to tune the model.
 UNSEEN, COUNTED, TUNING = range(3)
+TOKENS_PER_RUN = 1 << 15
 
 _CHAIN = np.uint64(0x9E3779B97F4A7C15)
 _BEFORE_TEXT = np.uint64(0x2545F4914F6CDD1D)
@@ -54,15 +56,23 @@ class Block:
         shifted[self.starts] = at_start
         return shifted
 
-    def ngram_keys(self, order: int) -> list[np.ndarray]:
-        """For each length up to ``order``, the key of the n-gram that ends at each token."""
-        keys = [self.tokens]
-        for _ in range(1, order):
-            context = self.previous(keys[-1], _BEFORE_TEXT)
-            keys.append((context ^ context >> np.uint64(29)) * _CHAIN + self.tokens)
+    def ngram_keys(self, length: int) -> np.ndarray:
+        """The key of the n-gram of this length that ends at each token."""
+        keys = self.tokens
+        for _ in range(1, length):
+            context = self.previous(keys, _BEFORE_TEXT)
+            keys = (context ^ context >> np.uint64(29)) * _CHAIN + self.tokens
         return keys
 
 
+class Counted(NamedTuple):
+    """Some documents, and for each length every token's n-gram as a number and its count in the corpus."""
+
+    block: Block
+    ngrams: Sequence[np.ndarray]
+    counts: Sequence[np.ndarray]
+
+
 def pack_blocks(docs: DataFrame, block_tokens: int) -> DataFrame:
     """Pack rows of ``key``, ``role`` and ``text`` into blocks of one role each. Store them before any other use.
 
@@ -84,27 +94,30 @@ def pack_blocks(docs: DataFrame, block_tokens: int) -> DataFrame:
                 held.append((own["key"], pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended))))
                 if sum(len(words.values) for _, words in held) >= block_tokens:
                     yield record_batch([_block_row(role, waiting.pop(role))], arrow_schema)
-        for role, held in waiting.items():
-            yield record_batch([_block_row(role, held)], arrow_schema)
+        while waiting:
+            yield record_batch([_block_row(*waiting.popitem())], arrow_schema)
+        # The worker lives on, and its later steps cannot use the memory that Arrow would keep.
+        pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(pack, schema).withColumn("block", F.monotonically_increasing_id())
 
 
 def corpus_totals(blocks: DataFrame, length: int, ranges: int) -> DataFrame:
-    """The answers for the n-grams of one ``length``: per ``block`` and ``key_range`` the packed ``totals``.
+    """The answers for the n-grams of one ``length``: per ``block``, ``role`` and ``key_range`` the packed ``totals``.
 
     The column ``n_distinct`` adds up to the number of different n-grams that were counted.
     """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
-            keys, counts = np.unique(Block.unpack(row).ngram_keys(length)[-1], return_counts=True)
+            keys, counts = np.unique(Block.unpack(row).ngram_keys(length), return_counts=True)
             owners = ((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
             bounds = np.append(np.flatnonzero(np.diff(owners, prepend=-1)), len(keys))
             yield pa.record_batch(
                 {
                     "key_range": owners[bounds[:-1]],
                     "block": pa.repeat(row["block"][0], len(bounds) - 1),
+                    "role": pa.repeat(row["role"][0], len(bounds) - 1),
                     "ngrams": _binary(keys.view(np.uint8), 8 * bounds),
                     "counts": pack_counts(counts * (row["role"][0].as_py() != UNSEEN), bounds),
                 }
@@ -116,20 +129,25 @@ def corpus_totals(blocks: DataFrame, length: int, ranges: int) -> DataFrame:
         bounds = np.append(0, np.cumsum(pc.binary_length(asked["ngrams"]).to_numpy() // 8))
         n_distinct = np.zeros(len(asked), np.int64)
         n_distinct[0] = np.count_nonzero(totals)
-        answers = asked.select(["block", "key_range"]).append_column("totals", pack_counts(totals[ngram], bounds))
+        answers = asked.drop_columns(["ngrams", "counts"]).append_column("totals", pack_counts(totals[ngram], bounds))
         return answers.append_column("n_distinct", pa.array(n_distinct))
 
-    questions = blocks.drop("keys").mapInArrow(ask, "key_range long, block long, ngrams binary, counts binary")
-    fields = "block long, key_range long, totals binary, n_distinct long"
+    address = "key_range long, block long, role int"
+    questions = blocks.drop("keys").mapInArrow(ask, f"{address}, ngrams binary, counts binary")
+    fields = f"{address}, totals binary, n_distinct long"
     return questions.groupBy("key_range").applyInArrow(answer, fields).withColumn("length", F.lit(length))
 
 
-def counts_by_position(block: Block, answers: pa.Table, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, every token's n-gram as a number within the block, and its count in the corpus."""
-    for length, keys in enumerate(block.ngram_keys(order), 1):
-        own = answers.filter(pc.equal(answers["length"], length)).sort_by("key_range")
-        _, ngram = np.unique(keys, return_inverse=True)
-        yield ngram, unpack_counts(own["totals"])[ngram]
+def counted_runs(block: Block, answers: pa.Table, order: int) -> Iterator[Counted]:
+    """A block with the answers laid out by position, in short runs of whole documents that take little memory."""
+    totals, ngrams = [], []
+    for length in range(1, order + 1):
+        totals.append(unpack_counts(answers.filter(pc.equal(answers["length"], length)).sort_by("key_range")["totals"]))
+        ngrams.append(np.unique(block.ngram_keys(length), return_inverse=True)[1].astype(np.int32))
+    firsts = np.flatnonzero(np.diff(block.starts // TOKENS_PER_RUN)) + 1
+    columns = (np.split(values, block.starts[firsts]) for values in (block.tokens, *ngrams))
+    for lengths, tokens, *numbers in zip(np.split(block.lengths, firsts), *columns):
+        yield Counted(Block(tokens, lengths), numbers, [total[number] for total, number in zip(totals, numbers)])
 
 
 def pack_counts(counts: np.ndarray, bounds: np.ndarray) -> pa.Array:
