@@ -65,6 +65,15 @@ def test_a_filter_on_a_result_runs_python_once_and_shuffles_nothing(spark, small
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan and "source" not in plan
 
 
+def test_batches_are_limited_unless_the_session_has_its_own_limit(spark):
+    setting, session = "spark.sql.execution.arrow.maxBytesPerBatch", spark.newSession()
+    tasks.limit_batches(session)
+    assert session.conf.get(setting) == str(tasks.SLICE_BYTES)
+    session.conf.set(setting, "9m")
+    tasks.limit_batches(session)
+    assert session.conf.get(setting) == "9m"
+
+
 def test_a_model_over_the_size_limit_is_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr(tasks, "BROADCAST_LIMIT", 1000)
     with pytest.raises(ValueError, match="too large"):

@@ -21,6 +21,8 @@ Model = TypeVar("Model")
 BROADCAST_LIMIT = 64 << 20
 SLICE_BYTES = 1 << 21
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class Shared(Generic[Model]):
     """A model that each Python worker builds once, as ``build(*data)``, from broadcast data of a checked size."""
@@ -67,6 +69,16 @@ def whole_text(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(column(name).cast("string"), F.lit("")))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python about a slice at a time, unless the session has chosen a limit of its own.
+
+    Spark's default lets a batch of texts grow to 64 MB, which each task then holds several times over outside the
+    heap. The limit is read when a plan runs, so it has to stay set.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(SLICE_BYTES))
+
+
 def slice_bounds(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``size`` bytes of text each. A text is never cut."""
     lengths = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
@@ -79,6 +91,7 @@ def with_results(rows: DataFrame, inputs: Sequence[Column], fields: str, compute
 
     The first input is a text or binary value that is never null. Only the inputs travel to Python.
     """
+    limit_batches(rows.sparkSession)
     result_type = StructType.fromDDL(fields)
     arrow_type = to_arrow_type(result_type)
 
