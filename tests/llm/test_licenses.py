@@ -54,6 +54,12 @@ def test_the_query_equals_plain_loops(spark, tmp_path, texts):
         (f"{BSD} {NO_ENDORSEMENT}", ["bsd-3-clause"]),
         (f"{BSD} 2. All advertising materials must mention it. {NO_ENDORSEMENT}", ["bsd-4-clause"]),
         ("This is free and unencumbered software released into the public domain.", ["unlicense"]),
+        ("GNU Lesser General Public License as published by the Free Software Foundation; version 2, or", ["lgpl-2"]),
+        ("Permission is granted to make and distribute verbatim copies of this manual", ["latex2e"]),
+        ("Permission is granted to anyone to use this program as long as this comment stays.", ["custom-grant"]),
+        ('It may be copied and redistributed. Provided "as is", no warranty.', ["custom-grant", "warranty-disclaimer"]),
+        ("Apache-2.0 licensed. See the License for the specific language governing permissions.", ["apache-2"]),
+        ("Planning permission is granted for the new pier.", []),
         ("The film is not in the public domain.", []),
         ("This file is not licensed under the GNU GPL.", []),
         ("They studied at MIT, flew an Apache and lost their driver's license.", []),

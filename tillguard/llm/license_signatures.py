@@ -14,6 +14,8 @@ FALSE_FRIENDS = """
 -  artistic  (?:take|takes|taken|taking|took|with some|a bit of) artistic license
 -  license  license plates?
 -  licensed,released,available  not (?:licensed|released|available) under (?:the |an? )?(?:gnu )?[^ ]+(?: license)?
+-  licensed  licensed under (?:the terms of )?(?:this|that|such|the same|another) license
+-  governing  see the license for the specific language governing
 -  cc  [0-9]{2,4} cc by
 -  gpl  (?:carburant|bombola|impianto|voiture) (?:au |a )?gpl
 """
@@ -39,10 +41,12 @@ apache-2  reproduction  terms and conditions for use reproduction and distributi
 apache-1.1  apache  the names ~6 apache software foundation must not be used to endorse
 gpl-2  june  gnu general public license <2> june 1991
 gpl-3  june  gnu general public license <3> 29 june 2007
+gpl-1  foundation  gnu general public license as published by the free software foundation (?:either )?<1>
 gpl-2  foundation  gnu general public license as published by the free software foundation (?:either )?<2>
 gpl-3  foundation  gnu general public license as published by the free software foundation (?:either )?<3>
 gpl-3  copyleft  the gnu general public license is a free copyleft license for software and other kinds of works
 lgpl-2  foundation  gnu library general public license as published by the free software foundation (?:either )?<2>
+lgpl-2  foundation  gnu lesser general public license as published by the free software foundation (?:either )?<2>
 lgpl-2.1  foundation  gnu lesser general public license as published by the free software foundation (?:either )?<2 1>
 lgpl-3  foundation  gnu lesser general public license as published by the free software foundation (?:either )?<3>
 lgpl-3  incorporates  gnu lesser general public license incorporates the terms ~7 gnu general public license
@@ -55,6 +59,13 @@ autoconf-exception  autoconf  as part of a program that contains a configuration
 bison-exception  bison  you may create a larger work that contains part or all of the bison parser skeleton
 fsfap  royalty  this file with or without modification are permitted in any medium without royalty
 fsful  unlimited  the free software foundation gives unlimited permission to copy
+fsfullr  unlimited  unlimited permission to copy and or distribute it with or without modifications as long as
+latex2e  verbatim  permission is granted to make and distribute verbatim copies of this manual
+mit-modern-variant  royalty  permission is hereby granted without written agreement and without license or royalty fees
+dtoa  entire  without fee is hereby granted provided that this entire notice is included in all copies
+tcl  authors  the authors hereby grant permission to use copy modify distribute and license this software
+bitstream-vera  fonts  to any person obtaining a copy of the fonts accompanying this license
+ijg  promise  in plain english 1 we don t promise that this software works
 mpl-2  mozilla  this source code form is subject to the terms of the mozilla public license <2>
 mpl-2  mpl  if a copy of the mpl was not distributed with this file
 mpl-1.1  mozilla  the contents of this file are subject to the mozilla public license <1 1>
@@ -78,6 +89,8 @@ psf-2  psf  this license agreement is between the python software foundation psf
 perl  perl  under the same terms as (?:the )?perl (?:5 programming language system )?itself
 ruby  ruby  under the same terms as ruby(?: itself)?
 artistic-1  semblance  maintains some semblance of artistic control over the development of the package
+artistic-2  establishes  this license establishes the terms under which a given free software package may be copied
+public-domain  dedicate  dedicate any and all copyright interest in this [^ ]+ to the public domain
 ofl  font  this font software is licensed under the sil open font license
 ofl  font  with reserved font names?
 ms-pl  governs  this license governs use of the accompanying software if you use the software you accept this license
@@ -296,6 +309,8 @@ elastic  elastic  elastic license
 cecill  cecill  cecill
 creative-commons  creative,creativecommons  creative commons|creativecommons org
 public-domain  domain  (?:is|are|placed|released|dedicated) (?:hereby |now )?(?:in|into|to) the public domain
+public-domain  domain  (?:put|puts|place|places|placed|release|released) ~5 (?:in|into) the public domain
+public-domain  claimed  no copyright is claimed
 public-domain  gemeinfrei,domaine,dominio  gemeinfrei|dans le domaine public|(?:de|en el) dominio público
 all-rights-reserved  reserved  all rights (?:are )?reserved
 all-rights-reserved  vorbehalten  alle rechte vorbehalten
@@ -323,6 +338,14 @@ permission-required  written  without (?:the )?(?:prior|express|prior express) w
 some-rights-reserved  reserved  some rights reserved
 freeware  freeware  (?:is|as) freeware
 shareware  shareware  (?:is|as) shareware
+custom-grant  granted  (?:permission|license) to (?:use|copy|modify|(?:re)?distribute) ~20 is (?:hereby )?granted
+custom-grant  granted  (?:permission is|rights are) (?:hereby )?granted ~8 to (?:use|copy|modify|(?:re)?distribute)
+custom-grant  grant,grants  grants? ~8 (?:right|permission|license) to (?:use|copy|reproduce) ~2 (?:modify|distribute)
+custom-grant  redistribution  redistribution ~9 (?:is|are) permitted
+custom-grant  distributed,redistributed  (?:may|can) be (?:freely )?(?:used|copied|modified) ~4 (?:re)?distributed
+custom-grant  distribute,redistribute  (?:may|can|free to) (?:freely )?(?:use|copy|modify) ~4 (?:re)?distribute
+warranty-disclaimer  warranty,warranties  provided ~6 as is ~9 warrant(?:y|ies)
+warranty-disclaimer  merchantability  implied warrant(?:y|ies) of merchantability
 unknown-license  spdx  spdx license identifier [^ ]+
 unknown-license  licensed  licensed under (?:the terms of )?(?:the |an? )?[^ ]+
 unknown-license  license,copying  see (?:the )?(?:accompanying )?(?:file )?(?:license|copying) (?:file|txt|md|for)
