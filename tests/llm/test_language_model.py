@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_TEXTS, ascii_lower, by_id, documents, table
-from tillguard.llm import queries
+from tillguard.llm import ngram_counts, queries
 from tillguard.llm.language_model import OCTAVES, fit_weights, score_documents
 from tillguard.llm.ngram_counts import pack_counts, unpack_counts
 
@@ -77,6 +77,22 @@ def test_scores_over_many_blocks_equal_a_plain_model_that_beats_unigrams(spark):
     assert sum(row["score"] for row in unseen) > 0.6 * sum(row["base_score"] for row in unseen)
 
 
+def test_relays_bound_the_groups_and_change_no_score(spark, monkeypatch):
+    docs, fold = documents(spark, [*map(chained_text, range(40)), None, ""]), F.col("doc_id") % 4
+    direct = score_documents(docs, fold == 0, fold == 1, order=2, block_tokens=50)
+    answer = ngram_counts._answer
+
+    def answer_few(asked: pa.Table) -> pa.Table:
+        if len(asked) > 5:
+            raise ValueError(f"{len(asked)} questions met in one group")
+        return answer(asked)
+
+    monkeypatch.setattr(ngram_counts, "FAN_IN", 5)
+    monkeypatch.setattr(ngram_counts, "_answer", answer_few)
+    relayed = score_documents(docs, fold == 0, fold == 1, order=2, block_tokens=50)
+    assert relayed.size == direct.size and by_id(relayed.scores) == by_id(direct.scores)
+
+
 def test_expectation_maximisation_recovers_a_known_mixture():
     components = np.array([[1 / 3, 1 / 3, 1 / 3], [0.9, 0.1, 0], [0, 0.2, 0.8]])
     truth, bucket = np.array([0.2, 0.3, 0.5]), 2 * OCTAVES + 5

@@ -82,13 +82,14 @@ def score_documents(
     rows = docs.select(column(key).alias("key"), role.alias("role"), whole_text(text).alias("text"))
     blocks = materialize(pack_blocks(rows, block_tokens), "token-blocks")
     counted = F.col("role") != UNSEEN
-    sums = F.col("n_tokens"), F.when(counted, F.size("lengths")), F.when(counted, F.col("n_tokens"))
-    all_tokens, documents, tokens = (total or 0 for total in blocks.agg(*map(F.sum, sums)).first())
+    sums = F.lit(1), F.col("n_tokens"), F.when(counted, F.size("lengths")), F.when(counted, F.col("n_tokens"))
+    n_blocks, all_tokens, documents, tokens = (total or 0 for total in blocks.agg(*map(F.sum, sums)).first())
     ranges = max(all_tokens // block_tokens, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     # Each step's result is stored, so its shuffle files can go at once instead of piling up order by order.
     with with_setting(spark, _RELEASE_SHUFFLES, "true"):
-        answers = [materialize(corpus_totals(blocks, length, ranges), "totals") for length in range(1, order + 1)]
+        lengths = range(1, order + 1)
+        answers = [materialize(corpus_totals(blocks, n_blocks, length, ranges), "totals") for length in lengths]
         size = CorpusSize(documents, tokens, answers[0].agg(F.sum("n_distinct")).first()[0] or 0)
         weights = fit_weights(*_held_out_counts(blocks, union_all(answers), size, order), order)
     scores = _scores(blocks, union_all(answers), size, weights).withColumnRenamed("key", key)

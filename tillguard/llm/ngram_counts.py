@@ -4,10 +4,12 @@ Documents are packed into *blocks* of about a million tokens. A block sends its
 with their counts in the block, to the *ranges* of the key space that own them. A range adds up what it was sent
 and answers each block with the totals, in the order asked. Whatever one block has for one range travels as a
 single row. A frequent n-gram thus costs one entry per block, and a task holds one block or one range at a time.
+Where the blocks are too many for one task to hear from all, *relays* merge their questions on the way.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -26,7 +28,11 @@ from tillguard.llm.tasks import record_batch, slice_bounds
 # A document's role: only scored; counted; or counted and also used to tune the model.
 UNSEEN, COUNTED, TUNING = range(3)
 TOKENS_PER_RUN = 1 << 15
+# About the most blocks, or relays, whose questions meet in one group.
+FAN_IN = 1 << 16
 
+_QUESTION = "key_range long, block long, role int, ngrams binary, counts binary"
+_ANSWER = "key_range long, block long, role int, totals binary, n_distinct long"
 _CHAIN = np.uint64(0x9E3779B97F4A7C15)
 _BEFORE_TEXT = np.uint64(0x2545F4914F6CDD1D)
 
@@ -102,7 +108,7 @@ def pack_blocks(docs: DataFrame, block_tokens: int) -> DataFrame:
     return docs.mapInArrow(pack, schema).withColumn("block", F.monotonically_increasing_id())
 
 
-def corpus_totals(blocks: DataFrame, length: int, ranges: int) -> DataFrame:
+def corpus_totals(blocks: DataFrame, n_blocks: int, length: int, ranges: int) -> DataFrame:
     """The answers for the n-grams of one ``length``: per ``block``, ``role`` and ``key_range`` the packed ``totals``.
 
     The column ``n_distinct`` adds up to the number of different n-grams that were counted.
@@ -123,19 +129,7 @@ def corpus_totals(blocks: DataFrame, length: int, ranges: int) -> DataFrame:
                 }
             )
 
-    def answer(asked: pa.Table) -> pa.Table:
-        _, ngram = np.unique(_joined(asked["ngrams"]).view("<u8"), return_inverse=True)
-        totals = np.bincount(ngram, unpack_counts(asked["counts"])).astype(np.int64)
-        bounds = np.append(0, np.cumsum(pc.binary_length(asked["ngrams"]).to_numpy() // 8))
-        n_distinct = np.zeros(len(asked), np.int64)
-        n_distinct[0] = np.count_nonzero(totals)
-        answers = asked.drop_columns(["ngrams", "counts"]).append_column("totals", pack_counts(totals[ngram], bounds))
-        return answers.append_column("n_distinct", pa.array(n_distinct))
-
-    address = "key_range long, block long, role int"
-    questions = blocks.drop("keys").mapInArrow(ask, f"{address}, ngrams binary, counts binary")
-    fields = f"{address}, totals binary, n_distinct long"
-    return questions.groupBy("key_range").applyInArrow(answer, fields).withColumn("length", F.lit(length))
+    return _answers(blocks.drop("keys").mapInArrow(ask, _QUESTION), n_blocks).withColumn("length", F.lit(length))
 
 
 def counted_runs(block: Block, answers: pa.Table, order: int) -> Iterator[Counted]:
@@ -176,6 +170,53 @@ def unpack_counts(values: pa.ChunkedArray) -> np.ndarray:
     return counts
 
 
+def _answers(questions: DataFrame, askers: int) -> DataFrame:
+    """One answer to each question. A relay asks like a block, so relays may have relays of their own."""
+    if askers <= FAN_IN:
+        return questions.groupBy("key_range").applyInArrow(_answer, _ANSWER)
+    relays = math.ceil(askers / FAN_IN)
+    routed = questions.withColumn("relay", F.pmod(F.xxhash64("block"), F.lit(relays))).groupBy("key_range", "relay")
+    relayed = _answers(routed.applyInArrow(_merged_question, _QUESTION), relays)
+    return routed.cogroup(relayed.groupBy("key_range", "block")).applyInArrow(_pass_back, _ANSWER)
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    _, ngram = _distinct_ngrams(asked)
+    totals = _sums(asked, ngram)
+    return _replies(asked, totals[ngram], np.count_nonzero(totals))
+
+
+def _merged_question(asked: pa.Table) -> pa.Table:
+    keys, ngram = _distinct_ngrams(asked)
+    bounds = np.array([0, len(keys)])
+    address = {"key_range": asked["key_range"][:1], "block": asked["relay"][:1], "role": asked["role"][:1]}
+    ngrams, counts = _binary(keys.view(np.uint8), 8 * bounds), pack_counts(_sums(asked, ngram), bounds)
+    return pa.table({**address, "ngrams": ngrams, "counts": counts})
+
+
+def _pass_back(asked: pa.Table, answer: pa.Table) -> pa.Table:
+    _, ngram = _distinct_ngrams(asked)
+    return _replies(asked, unpack_counts(answer["totals"])[ngram], answer["n_distinct"][0].as_py())
+
+
+def _distinct_ngrams(asked: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in some questions, in order, and the place among them of each key that was asked for."""
+    return np.unique(_joined(asked["ngrams"]).view("<u8"), return_inverse=True)
+
+
+def _sums(asked: pa.Table, ngram: np.ndarray) -> np.ndarray:
+    return np.bincount(ngram, unpack_counts(asked["counts"])).astype(np.int64)
+
+
+def _replies(asked: pa.Table, totals: np.ndarray, n_distinct: int) -> pa.Table:
+    """Deal the ``totals`` out to the questions. The first reply alone carries ``n_distinct``."""
+    bounds = np.append(0, np.cumsum(pc.binary_length(asked["ngrams"]).to_numpy() // 8))
+    carried = np.zeros(len(asked), np.int64)
+    carried[0] = n_distinct
+    replies = asked.select(["key_range", "block", "role"]).append_column("totals", pack_counts(totals, bounds))
+    return replies.append_column("n_distinct", pa.array(carried))
+
+
 def _block_row(role: int, parts: Sequence[tuple[pa.Array, pa.ListArray]]) -> tuple:
     """Words are numbered within the block, and the numbers compress best one byte plane after the other."""
     keys, documents = (pa.concat_arrays(arrays) for arrays in zip(*parts))
