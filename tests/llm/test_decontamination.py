@@ -10,6 +10,7 @@ from tests.llm.samples import by_id, documents, filler, table
 from tillguard.llm import queries, queries_sql
 from tillguard.llm.decontamination import ContaminationLimits, decontaminate, find_contamination
 from tillguard.llm.suffix_automaton import SuffixAutomaton
+from tillguard.llm.window_screen import WindowScreen
 
 ITEM = "Which of the following rivers flows through both Vienna and Budapest on its way east?"
 
@@ -43,6 +44,30 @@ def test_several_automata_give_what_one_gives(spark, corpus):
     assert by_id(in_parts) == by_id(find_contamination(docs, benchmark))
 
 
+def test_the_documents_are_read_twice_however_many_automata_there_are(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    items = [filler(20, seed) for seed in range(5)]
+    texts = [*items, items[0], None, *(filler(50, seed) for seed in range(10, 30))]
+    docs = documents(spark, texts).mapInArrow(counting, "doc_id long, text string")
+    benchmark = table(spark, list(enumerate(items)), "item_id long, text string")
+    found = by_id(find_contamination(docs, benchmark, ContaminationLimits(automaton_words=1)))
+    assert [key for key in sorted(found) if found[key]["contaminated"]] == list(range(6))
+    assert reads.value == 2 * len(texts)
+
+
+@given(st.lists(st.text("abc", max_size=9), max_size=6), st.text("aabbcx", max_size=40), st.integers(1, 5))
+def test_a_nearly_empty_screen_passes_just_the_texts_with_a_window(items, text, window):
+    *item_words, words = ([letter.encode() for letter in letters] for letters in (*items, text))
+    spans, _ = SuffixAutomaton(list(enumerate(item_words)), window).search(words)
+    assert WindowScreen.of(item_words, window).may_hit(words) == bool(spans)
+
+
 def test_the_coverage_limit_drops_a_document_and_a_hit_below_it_is_cut_out(spark):
     disguised = ITEM.upper().replace(" ", ",\n")
     twelve_words = " ".join(ITEM.split()[:12])

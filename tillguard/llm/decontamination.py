@@ -2,7 +2,8 @@
 
 Both are reduced to lower-cased plain words, so case, punctuation and line breaks hide nothing. The documents are
 streamed through a suffix automaton of the items, without a shuffle. A benchmark too large for one automaton is cut
-into several; each further one costs a pass over the documents, of which only the findings are stored.
+into several. However many they are, that costs one more pass over the documents: a Bloom filter of all windows
+sets the texts aside that may hold one, and the further automata read only those.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillguard.llm.suffix_automaton import SuffixAutomaton
 from tillguard.llm.tasks import Shared, other_columns, whole_text, with_new_text, with_results
+from tillguard.llm.window_screen import WindowScreen
 from tillguard.llm.words import PLAIN_WORD, plain_words
 from tillguard.operators.keys import lookup, union_all
 from tillguard.scratch import materialize
@@ -82,7 +84,7 @@ def find_contamination(
 
     fields = ", ".join(f"{name} {kind}" for name, kind in _RESULTS.items())
     inputs = [F.col(name) for name in ("content", "found_spans", "found_items")]
-    judged = with_results(_with_findings(rows, earlier), inputs, fields, judge)
+    judged = with_results(_with_findings(rows, earlier, benchmark, limits.window), inputs, fields, judge)
     return judged.select(*other_columns(docs, _RESULTS, inside="row"), *_RESULTS)
 
 
@@ -108,39 +110,61 @@ def merged(spans: Iterable[Span]) -> list[Span]:
     return result
 
 
+def _items(benchmark: DataFrame) -> Iterator[tuple[str | None, list[bytes]]]:
+    """The id and the words of each item, fetched a partition at a time."""
+    rows = benchmark.select(F.col("item_id").cast("string"), whole_text("text")).toLocalIterator()
+    return ((name, plain_words(content)) for name, content in rows)
+
+
 def _automata(benchmark: DataFrame, limits: ContaminationLimits) -> Iterator[Shared[SuffixAutomaton]]:
-    """At least one automaton. The items are fetched a partition at a time and sent out in parts of bounded size."""
+    """At least one automaton. The items are sent out in parts of bounded size."""
     spark, items, size = benchmark.sparkSession, [], 0
-    for name, content in benchmark.select(F.col("item_id").cast("string"), whole_text("text")).toLocalIterator():
+    for name, words in _items(benchmark):
         if size >= limits.automaton_words:
             yield Shared(spark, SuffixAutomaton, items, limits.window)
             items, size = [], 0
-        items.append((name, plain_words(content)))
-        size += len(items[-1][1]) + 1
+        items.append((name, words))
+        size += len(words) + 1
     yield Shared(spark, SuffixAutomaton, items, limits.window)
 
 
-def _with_findings(rows: DataFrame, automata: list[Shared[SuffixAutomaton]]) -> DataFrame:
+def _with_findings(
+    rows: DataFrame, automata: list[Shared[SuffixAutomaton]], benchmark: DataFrame, window: int
+) -> DataFrame:
     """Add the ``found_spans`` and ``found_items`` of these automata; null where they found nothing."""
     if not automata:
         nothing = {"found_spans": "array<array<long>>", "found_items": "array<string>"}
         return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in nothing.items()})
     named = rows.withColumn("digest", F.unhex(F.sha2("content", 256)))
-    findings = union_all([_findings(named, automaton) for automaton in automata])
+    suspects = _suspects(named, WindowScreen.of((words for _, words in _items(benchmark)), window))
+    findings = union_all([_findings(suspects, automaton) for automaton in automata])
     gathered = (F.flatten(F.collect_list(name)).alias(name) for name in ("found_spans", "found_items"))
     return lookup(named, findings.groupBy("digest").agg(*gathered), "digest", "left")
 
 
-def _findings(named: DataFrame, automaton: Shared[SuffixAutomaton]) -> DataFrame:
-    """One stored row for each distinct text in which the automaton finds something."""
+def _suspects(named: DataFrame, screen: WindowScreen) -> DataFrame:
+    """The ``digest`` and ``content`` of each distinct text that passes the screen, stored."""
+    shared = Shared(named.sparkSession, WindowScreen, screen.bits, screen.sizes)
+
+    def passes(content: str) -> tuple[bool]:
+        return (shared.get().may_hit(plain_words(content)),)
+
+    screened = with_results(named.select("digest", "content"), [F.col("content")], "passes boolean", passes)
+    stored = materialize(screened.where("passes").drop("passes").distinct(), "suspect-texts")
+    shared.release()
+    return stored
+
+
+def _findings(suspects: DataFrame, automaton: Shared[SuffixAutomaton]) -> DataFrame:
+    """One stored row for each text in which the automaton finds something."""
 
     def search(content: str) -> tuple:
         spans, items = automaton.get().search(plain_words(content))
         return merged(spans), sorted(items - {None})
 
     fields = "found_spans array<array<long>>, found_items array<string>"
-    found = with_results(named.select("digest", "content"), [F.col("content")], fields, search)
-    stored = materialize(found.where("size(found_spans) > 0").drop("content").distinct(), "findings")
+    found = with_results(suspects, [F.col("content")], fields, search)
+    stored = materialize(found.where("size(found_spans) > 0").drop("content"), "findings")
     automaton.release()
     return stored
 
