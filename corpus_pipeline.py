@@ -3,11 +3,17 @@
 Each stage takes ``(spark, docs, sf_dir)``, where the folder holds the tables named in
 :mod:`tillguard.llm.queries`, and works on all that the stage before it kept. All but the last return the columns
 that they were given, extra ones included. An empty table passes through every stage.
+
+As a job, ``python corpus_pipeline.py <folder of tables> <output folder>`` keeps every stage's result and resumes
+after a stop.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import argparse
+import json
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +23,11 @@ from tillguard.llm.pii import mask_personal_data
 from tillguard.llm.quality import drop_low_quality
 from tillguard.llm.queries import encoded_with_digests, read_table
 from tillguard.llm.simhash import drop_near_duplicates
-from tillguard.scratch import materialize
+from tillguard.scratch import materialize, step_with_scratch
+from tillguard.session import build_session
+from tillguard.sources.folders import Folder
+
+SOURCE_NOTE = "_source"
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,6 +73,43 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, int]:
+    """Like :func:`run`, but keep each result in ``<output>/<stage name>``; return the rows read and those each kept.
+
+    A result gets its name only once it is whole, so a stopped job goes on with its first unfinished stage. The
+    tables must not change in between. Drafts of stopped attempts begin with ``_draft`` and may be cleared.
+
+    Raises:
+        ValueError: the output was begun from another folder of tables.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    folder, source = Folder(spark, output), Folder(spark, sf_dir).uri
+    if not folder.has(SOURCE_NOTE):
+        folder.write_text(SOURCE_NOTE, source)
+    if (begun_from := folder.read_text(SOURCE_NOTE)) != source:
+        raise ValueError(f"{output} holds results for {begun_from}, not for {source}")
+    counts = {"documents": docs.count()}
+    for name, stage in STAGES:
+        if not folder.has(name):
+            draft = f"_draft-{uuid.uuid4().hex}"
+            with step_with_scratch():
+                stage(spark, docs, sf_dir).write.parquet(f"{output}/{draft}")
+            folder.reveal(draft, name)
+        docs = spark.read.parquet(f"{output}/{name}")
+        counts[name] = docs.count()
+    return counts
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the job, and print the row counts as JSON."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for each stage's result")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    options = parser.parse_args(arguments)
+    print(json.dumps(run_into(build_session(options.master), options.tables, options.output)))
+
+
 def _rewritten(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply an operator that may change texts, and correct ``n_chars`` where it did."""
     before = F.col("before")
@@ -72,3 +119,7 @@ def _rewritten(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> Da
         values["n_chars"] = F.when(unchanged, before["n_chars"]).otherwise(F.length("text"))
     rows = rewrite(docs.select(F.struct("*").alias("before"), "text"))
     return rows.select(*(value.alias(name) for name, value in values.items()))
+
+
+if __name__ == "__main__":
+    main()
