@@ -38,6 +38,24 @@ def test_every_stages_decisions_reach_the_token_ids(spark, planted):
     assert {key: row["decoded"] for key, row in encoded.items()} == expected
 
 
+def test_a_stopped_job_resumes_with_its_unfinished_stage(spark, planted, tmp_path, monkeypatch, small_data):
+    def failing(_, docs, __):
+        return docs.withColumn("text", F.raise_error("stopped").cast("string"))
+
+    (data_dir, expected), stages, output = planted, corpus_pipeline.STAGES, str(tmp_path / "results")
+    broken = [(name, failing) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:1] + broken[1:])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_into(spark, data_dir, output)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", broken[:1] + stages[1:])
+    assert list(corpus_pipeline.run_into(spark, data_dir, output).values()) == [10, 7, 5, 4, 4, 4]
+    encoded = by_id(decode_ids(spark.read.parquet(f"{output}/bpe_encoding")))
+    assert {key: row["decoded"] for key, row in encoded.items()} == expected
+    with pytest.raises(ValueError, match="holds results for"):
+        corpus_pipeline.run_into(spark, small_data, output)
+
+
 @pytest.mark.parametrize("stage", [corpus_pipeline.remove_benchmark_text, corpus_pipeline.hide_personal_data])
 def test_a_stage_that_rewrites_a_text_corrects_its_length(spark, planted, stage):
     docs = read_table(spark, planted[0], "documents")
