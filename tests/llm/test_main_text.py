@@ -26,6 +26,7 @@ STORY_TEXT = "\n".join(
 )
 LINKS = '<ul><li><a href="/">Home</a><li><a href="/news">Local news</a><li><a href="/sea">At sea</a></ul>'
 REMARK = "I took this boat every summer as a child, and I can still remember the smell of the diesel and the apples."
+SELF_LINK = r'\1<a href="#here">\2</a>'
 LAYOUTS = {
     "semantic": f"""<header><h1>Bay Times</h1><nav>{LINKS}</nav></header><div id="cookie-banner"><p>{REMARK}</p></div>
         <main><article>{STORY}</article><section id="comments"><h2>Readers</h2><article><p>{REMARK}</p></article>
@@ -42,6 +43,8 @@ LAYOUTS = {
     "form around all": f'<form id="form1"><nav>{LINKS}</nav><div>{STORY}</div><footer>By the bay.</footer></form>',
     "teasers": f"""<div id="content">{STORY}</div><div><article><h3><a href="/1">Bridge closed</a></h3>
         <p>Drivers face a long detour.</p></article></div>""",
+    "linked headings": f"""<nav>{LINKS}</nav><div>{re.sub("(<h[12]>)([^<]*)", SELF_LINK, STORY)}</div>""",
+    "paragraphs in lists": f"<nav>{LINKS}</nav><main>{STORY.replace('<li>', '<li><p>')}</main>",
     "bare": STORY,
 }
 

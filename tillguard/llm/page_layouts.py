@@ -27,6 +27,8 @@ class _Composer:
     def __init__(self, random: Random):
         self._random = random
         self._tagging, self._naming = random.choice(STYLES)
+        # Manuals and blogs often make every heading a link to itself.
+        self._links_headings = self._chance(0.25)
         self.main_blocks: list[str] = []
 
     def page(self) -> str:
@@ -46,7 +48,7 @@ class _Composer:
         return f"<html><body>{f'<div>{body}</div>' if self._chance(0.3) else body}</body></html>"
 
     def _article(self) -> str:
-        headline = self._kept(self._random.choice(["h1"] * 5 + ["h2"]), self._words(2, 12))
+        headline = self._kept(self._random.choice(["h1"] * 5 + ["h2"]), self._words(2, 12), self._links_headings)
         if self._chance(0.2):
             headline = self._part("header", headline + self._some(0.5, self._byline))
         paragraph = "div" if self._chance(0.12) else "p"
@@ -57,7 +59,7 @@ class _Composer:
         if self._chance(0.3):
             body = self._part("article", body, tag="div")
         whole = headline + body + self._some(0.15, self._inset, self._comments)
-        return self._part("article", whole) if self._chance(0.9) else whole
+        return self._part(self._random.choice(["article"] * 4 + ["main"]), whole) if self._chance(0.9) else whole
 
     def _passage(self, paragraph: str) -> str:
         parts = []
@@ -67,16 +69,36 @@ class _Composer:
             parts.append(self._some(0.15, self._subheading))
             parts.append(self._kept(paragraph, opening + self._prose(self._random.choice([6, 30, 60, 140]))))
             parts.append(self._some(0.06, self._list, self._table, self._quotation, self._illustration))
+            parts.append(self._some(0.03, self._callout, self._references) + self._some(0.1, self._points))
         return "".join(parts)
 
     def _subheading(self) -> str:
-        return self._kept(self._random.choice(["h2", "h3", "h4"]), self._words(1, 7))
+        return self._kept(self._random.choice(["h2", "h3", "h4"]), self._words(1, 7), self._links_headings)
+
+    def _callout(self) -> str:
+        return f"<div>{self._kept('p', self._words(1, 2))}{self._kept('p', self._prose(40))}</div>"
+
+    def _references(self) -> str:
+        """Links that belong to the article, since its own prose leads up to them and goes on after them."""
+        lead = self._kept("p", self._words(3, 20) + ":")
+        outer, inner = self._random.choice([("<ul>{}</ul>", "li"), ("{}", "p"), ("{}", "div")])
+        links = "".join(self._kept(inner, self._words(1, 6), linked=True) for _ in range(self._random.randint(1, 4)))
+        return lead + outer.format(links) + self._kept("p", self._prose(60))
 
     def _list(self) -> str:
         outer, inner = self._random.choice([("ul", ["li"]), ("ol", ["li"]), ("dl", ["dt", "dd"])])
         items = (self._kept(tag, self._words(1, 14)) for tag in inner * self._random.randint(2, 5))
         return f"<{outer}>{''.join(items)}</{outer}>"
 
+    def _points(self) -> str:
+        """A list of sentences, perhaps set as paragraphs and with lists of their own."""
+        outer, is_loose, items = self._random.choice(["ul", "ol"]), self._chance(0.5), []
+        for _ in range(self._random.randint(1, 6)):
+            text = self._prose(self._random.choice([6, 20, 50]))
+            point = f"<li>{self._kept('p', text)}" if is_loose else self._kept("li", text).removesuffix("</li>")
+            items.append(f"{point}{self._some(0.1, self._points)}</li>")
+        return f"<{outer}>{''.join(items)}</{outer}>"
+
     def _table(self) -> str:
         rows = ("".join(self._kept(cell, self._words(1, 4)) for _ in range(2)) for cell in ("th", "td", "td"))
         return "<table>" + "".join(f"<tr>{row}</tr>" for row in rows) + "</table>"
@@ -160,11 +182,13 @@ class _Composer:
         name = f' class="{self._random.choice(LANDMARK_WORDS[kind].split())}"' if self._chance(self._naming) else ""
         return f"<{tag}{name}>{content}</{tag}>"
 
-    def _kept(self, tag: str, text: str) -> str:
-        """A block of the main text, now and then with a link in it."""
+    def _kept(self, tag: str, text: str, linked: bool = False) -> str:
+        """A block of the main text: ``linked`` as a whole, or else now and then with a link in it."""
         self.main_blocks.append(text)
         words = text.split()
-        if self._chance(0.2):
+        if linked:
+            words = [f'<a href="/more">{text}</a>']
+        elif self._chance(0.2):
             start = self._random.randrange(len(words))
             end = start + self._random.randint(1, 5)
             words[start:end] = [f'<a href="/more">{" ".join(words[start:end])}</a>']
