@@ -5,6 +5,7 @@ from pathlib import Path
 from unittest.mock import MagicMock
 from urllib.parse import urlparse
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -186,6 +187,22 @@ def test_a_database_is_read_in_key_ranges():
     )
 
 
+@pytest.mark.parametrize(
+    "keys, sizes",
+    [([*"aBcDeFgH", None], [3, 2, 2, 2]), ([*"aaaaaabc"], [6, 2]), ([None], [1]), ([], [0])],
+    ids=["other collation", "hot key", "null key", "empty"],
+)
+def test_a_database_finds_even_key_ranges_itself(keys, sizes):
+    # The address is made up for the test; the statements run in this process instead.
+    database, session = duckdb.connect(), MagicMock()
+    database.execute("CREATE TABLE cards (card_num VARCHAR COLLATE NOCASE)")
+    database.execute("INSERT INTO cards SELECT unnest(?::VARCHAR[])", [keys])
+    session.read.jdbc.side_effect = lambda _, table, **__: MagicMock(collect=database.sql(f"FROM {table}").fetchall)
+    JdbcSource(session, "jdbc:example:bank", connections=4).read(schemas.STG_CARDS)
+    ranges = session.read.jdbc.call_args.kwargs["predicates"]
+    assert [len(database.sql(f"FROM cards WHERE {condition}").fetchall()) for condition in ranges] == sizes
+
+
 def test_source_tables_can_come_from_the_catalog(spark):
     frame(spark, schemas.STG_CARDS, [("K1", "A1")]).createOrReplaceGlobalTempView("cards")
     assert bag(CatalogSource(spark, "global_temp").read(schemas.STG_CARDS)) == {("K1", "A1", None, None): 1}

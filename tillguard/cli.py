@@ -139,7 +139,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sources = option_group()
     sources.add_argument("--source", required=True, help="a Parquet folder, catalog:<namespace> or a JDBC URL")
-    sources.add_argument("--jdbc-config", type=Path, help='a JSON file with "properties" and "split_points"')
+    sources.add_argument("--jdbc-config", type=Path, help='a JSON file: "properties", "split_points", "connections"')
 
     preset = option_group()
     preset.add_argument("--preset", choices=PRESETS, default=DOCUMENTED.name, help="the edition of the rules")

@@ -73,19 +73,34 @@ class JdbcSource:
     Attributes:
         properties: connection properties such as ``user``, ``password`` and ``fetchsize``.
         split_points: for each table name, key values in the database's ascending order. The ranges between
-            them are read in parallel; a table without any is read over one connection.
+            them are read in parallel.
+        connections: a table that ``split_points`` does not name is cut into so many ranges of about equal size.
+            The database finds their bounds, for which it sorts the keys once.
     """
 
     spark: SparkSession
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     split_points: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    connections: int = 8
 
     def read(self, spec: TableSpec) -> DataFrame:
-        table = DATABASE_NAMES[spec]
-        ranges = key_ranges(spec.key[0], self.split_points.get(table, ()))
+        table, key = DATABASE_NAMES[spec], spec.key[0]
+        points = self.split_points[table] if table in self.split_points else self._even_split_points(table, key)
+        return self._select(table, key_ranges(key, points)).select(*spec.names)
+
+    def _even_split_points(self, table: str, key: str) -> list[str]:
+        """One row per connection is fetched. They are ordered by number, as the database may collate unlike Spark."""
+        if self.connections < 2:
+            return []
+        place = f"NTILE({self.connections}) OVER (ORDER BY {key})"
+        tiles = f"SELECT {key}, {place} AS tile FROM {table} WHERE {key} IS NOT NULL"
+        starts = self._select(f"(SELECT tile, MIN({key}) AS first_key FROM ({tiles}) tiles GROUP BY tile) starts")
+        return list(dict.fromkeys(first_key for _, first_key in sorted(starts.collect())))[1:]
+
+    def _select(self, table: str, predicates: list[str] | None = None) -> DataFrame:
         properties = {"fetchsize": "10000", **self.properties}
-        return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=properties).select(*spec.names)
+        return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=properties)
 
 
 def key_ranges(key: str, split_points: Sequence[str]) -> list[str]:
