@@ -20,11 +20,13 @@ from tests.samples import (
     at,
     bag,
     boundary_tables,
+    frame,
     march,
     operation,
     write_tables,
 )
 from tillguard import cli, schemas
+from tillguard.analytics.feedback import queue_feedback
 from tillguard.plans import corrections
 from tillguard.plans.loading import load_warehouse
 from tillguard.plans.presets import DOCUMENTED
@@ -192,6 +194,21 @@ def test_the_review_queue_holds_the_top_of_each_nights_unflagged_facts(spark, re
         assert queued[True] / (queued[True] + queued[False]) > 3 * overall[True] / (overall[True] + overall[False])
 
 
+def test_feedback_counts_each_queued_fact_once_and_beside_the_rest_of_its_delivery(spark):
+    # "g" was backed out after it had been queued.
+    queued = [(march(1), 1, "a", 0.9), (march(1), 2, "b", 0.8), (march(1), 3, "g", 0.7), (march(2), 1, "e", 0.6)]
+    deliveries = zip("abcdef", map(march, (1, 1, 1, 1, 2, 3)))
+    facts = spark.createDataFrame(list(deliveries), "transaction_id string, create_dt date")
+    given = zip([*"aaabcdef", None], [True, True, False, False, False, None, None, True, True])
+    reviews = frame(spark, FRAUD_REVIEWS, [(key, march(9), is_fraud) for key, is_fraud in given])
+    queue = spark.createDataFrame(queued, schemas.REVIEW_QUEUE.ddl)
+    assert bag(queue_feedback(queue, facts, reviews)) == {
+        (march(1), 3, 2, 1, 1, 0, 0.5, 0.0): 1,
+        (march(2), 1, 0, 0, 0, 0, None, None): 1,
+    }
+    assert queue_feedback(queue.limit(0), facts, reviews).isEmpty()
+
+
 def test_the_command_line_scores_with_a_stored_model_once_a_day(spark, warehouse, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
     reviews = [(f"{number:02d}", march(1), number > 19) for number in range(31)]

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillguard import schemas
-from tillguard.analytics import changes
+from tillguard.analytics import changes, feedback
 from tillguard.operators.keys import union_all
 from tillguard.plans import corrections, loading, review, staging
 from tillguard.plans.nightly import run_nightly
@@ -71,14 +71,28 @@ def analyst_review_queue(
     spark: SparkSession, data_dir: str, last_run: date = LAST_DELIVERY, nights: int = 3
 ) -> DataFrame:
     """The queue after several nights, each scored by the one model that was learned before the first."""
-    extracts, warehouse = Extracts(spark, data_dir), scratch_warehouse(spark)
+    return _with_review_queue(spark, Extracts(spark, data_dir), last_run, nights).read(schemas.REVIEW_QUEUE)
+
+
+def review_queue_feedback(
+    spark: SparkSession, data_dir: str, last_run: date = LAST_DELIVERY, nights: int = 3
+) -> DataFrame:
+    """For each of those nights, how many queued facts the analysts confirmed, beside the rest of the delivery."""
+    extracts = Extracts(spark, data_dir)
+    warehouse = _with_review_queue(spark, extracts, last_run, nights)
+    queue, facts = warehouse.read(schemas.REVIEW_QUEUE), warehouse.read(schemas.FACT_TRANSACTIONS)
+    return feedback.queue_feedback(queue, facts, extracts.reviews)
+
+
+def _with_review_queue(spark: SparkSession, extracts: Extracts, last_run: date, nights: int) -> Warehouse:
+    warehouse = scratch_warehouse(spark)
     run_dates = [last_run - timedelta(days=nights_before) for nights_before in reversed(range(nights))]
     loading.load_warehouse(warehouse, DOCUMENTED, extracts)
     model = scratch_path(spark, "review-model")
     review.train_review_model(warehouse, extracts.reviews, run_dates[0], model)
     for run_date in run_dates:
         review.queue_for_review(spark, model, warehouse.location, run_date)
-    return warehouse.read(schemas.REVIEW_QUEUE)
+    return warehouse
 
 
 def _first_night(warehouse: Warehouse, staged: Extracts | None, preset: Preset) -> None:
