@@ -77,10 +77,15 @@ def test_scores_over_many_blocks_equal_a_plain_model_that_beats_unigrams(spark):
     assert sum(row["score"] for row in unseen) > 0.6 * sum(row["base_score"] for row in unseen)
 
 
-def test_relays_bound_the_groups_and_change_no_score(spark, monkeypatch):
+def test_relays_bound_the_groups_and_the_rows_and_change_no_score(spark, monkeypatch):
     docs, fold = documents(spark, [*map(chained_text, range(40)), None, ""]), F.col("doc_id") % 4
     direct = score_documents(docs, fold == 0, fold == 1, order=2, block_tokens=50)
-    answer = ngram_counts._answer
+    ask, answer = ngram_counts._questions, ngram_counts._answer
+
+    def ask_few(*arguments) -> pa.RecordBatch:
+        if len(rows := ask(*arguments)) > 5:
+            raise ValueError(f"a block or relay wrote to {len(rows)} ranges")
+        return rows
 
     def answer_few(asked: pa.Table) -> pa.Table:
         if len(asked) > 5:
@@ -88,6 +93,7 @@ def test_relays_bound_the_groups_and_change_no_score(spark, monkeypatch):
         return answer(asked)
 
     monkeypatch.setattr(ngram_counts, "FAN_IN", 5)
+    monkeypatch.setattr(ngram_counts, "_questions", ask_few)
     monkeypatch.setattr(ngram_counts, "_answer", answer_few)
     relayed = score_documents(docs, fold == 0, fold == 1, order=2, block_tokens=50)
     assert relayed.size == direct.size and by_id(relayed.scores) == by_id(direct.scores)

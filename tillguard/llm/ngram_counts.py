@@ -4,7 +4,10 @@ Documents are packed into *blocks* of about a million tokens. A block sends its
 with their counts in the block, to the *ranges* of the key space that own them. A range adds up what it was sent
 and answers each block with the totals, in the order asked. Whatever one block has for one range travels as a
 single row. A frequent n-gram thus costs one entry per block, and a task holds one block or one range at a time.
-Where the blocks are too many for one task to hear from all, *relays* merge their questions on the way.
+
+If every block wrote to every range, the rows would grow with the square of the corpus. So the exchange is a nested
+butterfly (Zhao and Canny, 2014): a block writes to a bounded number of coarse ranges, where *relays* each merge the
+questions of a bounded number of blocks and pass them on to finer ranges. The answers return the same way.
 """
 
 from __future__ import annotations
@@ -28,8 +31,9 @@ from tillguard.llm.tasks import record_batch, slice_bounds
 # A document's role: only scored; counted; or counted and also used to tune the model.
 UNSEEN, COUNTED, TUNING = range(3)
 TOKENS_PER_RUN = 1 << 15
-# About the most blocks, or relays, whose questions meet in one group.
-FAN_IN = 1 << 16
+# The most ranges that a block or relay writes to, and about the most that one group hears from. With blocks of a
+# million tokens, a row stands for 64 of them, and one layer of relays serves 2 ** 48.
+FAN_IN = 1 << 14
 
 _QUESTION = "key_range long, block long, role int, ngrams binary, counts binary"
 _ANSWER = "key_range long, block long, role int, totals binary, n_distinct long"
@@ -113,23 +117,16 @@ def corpus_totals(blocks: DataFrame, n_blocks: int, length: int, ranges: int) ->
 
     The column ``n_distinct`` adds up to the number of different n-grams that were counted.
     """
+    ranges = min(ranges, FAN_IN)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
             keys, counts = np.unique(Block.unpack(row).ngram_keys(length), return_counts=True)
-            owners = ((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
-            bounds = np.append(np.flatnonzero(np.diff(owners, prepend=-1)), len(keys))
-            yield pa.record_batch(
-                {
-                    "key_range": owners[bounds[:-1]],
-                    "block": pa.repeat(row["block"][0], len(bounds) - 1),
-                    "role": pa.repeat(row["role"][0], len(bounds) - 1),
-                    "ngrams": _binary(keys.view(np.uint8), 8 * bounds),
-                    "counts": pack_counts(counts * (row["role"][0].as_py() != UNSEEN), bounds),
-                }
-            )
+            role = row["role"][0].as_py()
+            yield _questions(keys, counts * (role != UNSEEN), ranges, row["block"][0].as_py(), role)
 
-    return _answers(blocks.drop("keys").mapInArrow(ask, _QUESTION), n_blocks).withColumn("length", F.lit(length))
+    questions = blocks.drop("keys").mapInArrow(ask, _QUESTION)
+    return _answers(questions, n_blocks, ranges).withColumn("length", F.lit(length))
 
 
 def counted_runs(block: Block, answers: pa.Table, order: int) -> Iterator[Counted]:
@@ -170,14 +167,36 @@ def unpack_counts(values: pa.ChunkedArray) -> np.ndarray:
     return counts
 
 
-def _answers(questions: DataFrame, askers: int) -> DataFrame:
+def _questions(keys: np.ndarray, counts: np.ndarray, ranges: int, asker: int, role: int) -> pa.RecordBatch:
+    """Sorted keys and their counts, in one row for each of so many equal ``ranges`` that owns some of them."""
+    owners = ((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+    bounds = np.append(np.flatnonzero(np.diff(owners, prepend=-1)), len(keys))
+    return pa.record_batch(
+        {
+            "key_range": owners[bounds[:-1]],
+            "block": np.full(len(bounds) - 1, asker, np.int64),
+            "role": np.full(len(bounds) - 1, role, np.int32),
+            "ngrams": _binary(keys.view(np.uint8), 8 * bounds),
+            "counts": pack_counts(counts, bounds),
+        }
+    )
+
+
+def _answers(questions: DataFrame, askers: int, ranges: int) -> DataFrame:
     """One answer to each question. A relay asks like a block, so relays may have relays of their own."""
     if askers <= FAN_IN:
         return questions.groupBy("key_range").applyInArrow(_answer, _ANSWER)
     relays = math.ceil(askers / FAN_IN)
+    cuts = min(relays, FAN_IN)
+
+    def pass_on(asked: pa.Table) -> pa.Table:
+        keys, ngram = _distinct_ngrams(asked)
+        return pa.table(_questions(keys, _sums(asked, ngram), ranges * cuts, asked["relay"][0].as_py(), COUNTED))
+
     routed = questions.withColumn("relay", F.pmod(F.xxhash64("block"), F.lit(relays))).groupBy("key_range", "relay")
-    relayed = _answers(routed.applyInArrow(_merged_question, _QUESTION), relays)
-    return routed.cogroup(relayed.groupBy("key_range", "block")).applyInArrow(_pass_back, _ANSWER)
+    relayed = _answers(routed.applyInArrow(pass_on, _QUESTION), relays, ranges * cuts)
+    returned = relayed.withColumn("coarse_range", F.expr(f"key_range DIV {cuts}")).groupBy("coarse_range", "block")
+    return routed.cogroup(returned).applyInArrow(_pass_back, _ANSWER)
 
 
 def _answer(asked: pa.Table) -> pa.Table:
@@ -186,17 +205,10 @@ def _answer(asked: pa.Table) -> pa.Table:
     return _replies(asked, totals[ngram], np.count_nonzero(totals))
 
 
-def _merged_question(asked: pa.Table) -> pa.Table:
-    keys, ngram = _distinct_ngrams(asked)
-    bounds = np.array([0, len(keys)])
-    address = {"key_range": asked["key_range"][:1], "block": asked["relay"][:1], "role": asked["role"][:1]}
-    ngrams, counts = _binary(keys.view(np.uint8), 8 * bounds), pack_counts(_sums(asked, ngram), bounds)
-    return pa.table({**address, "ngrams": ngrams, "counts": counts})
-
-
-def _pass_back(asked: pa.Table, answer: pa.Table) -> pa.Table:
+def _pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
     _, ngram = _distinct_ngrams(asked)
-    return _replies(asked, unpack_counts(answer["totals"])[ngram], answer["n_distinct"][0].as_py())
+    totals = unpack_counts(answers.sort_by("key_range")["totals"])
+    return _replies(asked, totals[ngram], pc.sum(answers["n_distinct"]).as_py())
 
 
 def _distinct_ngrams(asked: pa.Table) -> tuple[np.ndarray, np.ndarray]:
