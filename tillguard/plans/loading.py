@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable
+from concurrent.futures import Future
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -58,7 +59,8 @@ def load_warehouse(warehouse: Warehouse, preset: Preset, staged: Source | None =
     """Refresh the dimensions, then extend the facts; return the rows written to each table.
 
     Of the warehouse's own staging tables only what was added since the last load is read. With ``staged``,
-    that source's tables are loaded instead. If a dimension fails, no fact is loaded.
+    that source's tables are loaded instead. All six tables are worked on at once, but the facts are committed
+    last: if a dimension fails, no fact is loaded.
     """
     check_way_of_loading(warehouse, preset.unique_facts)
     if staged is None:
@@ -71,16 +73,26 @@ def load_warehouse(warehouse: Warehouse, preset: Preset, staged: Source | None =
         schemas.FACT_TRANSACTIONS: partial(load_transactions, unique=preset.unique_facts),
         schemas.FACT_BLACKLIST: load_blacklist,
     }
+    refreshed: Future[dict[str, int]] = Future()
 
-    def load(target: TableSpec, loader: Loader) -> tuple[str, int]:
+    def load(into: Warehouse, target: TableSpec, loader: Loader) -> tuple[str, int]:
         source = INPUTS[target]
-        batch = batch_of(staged.read(source)) if staged else warehouse.backlog(source, target)
-        return target.name, loader(warehouse, batch) if batch else 0
+        batch = batch_of(staged.read(source)) if staged else into.backlog(source, target)
+        return target.name, loader(into, batch) if batch else 0
 
-    written: dict[str, int] = {}
-    for phase in (dimensions, facts):
-        written.update(run_together(warehouse.spark, *(partial(load, *table) for table in phase.items())))
-    return written
+    def load_all(into: Warehouse, tables: dict[TableSpec, Loader]) -> dict[str, int]:
+        return dict(run_together(into.spark, *(partial(load, into, *table) for table in tables.items())))
+
+    def refresh() -> None:
+        try:
+            refreshed.set_result(load_all(warehouse, dimensions))
+        except BaseException as error:
+            refreshed.set_exception(error)
+            raise
+
+    waiting = replace(warehouse, before_commit=refreshed.result)
+    _, added = run_together(warehouse.spark, refresh, partial(load_all, waiting, facts))
+    return refreshed.result() | added
 
 
 def batch_of(rows: DataFrame) -> Batch:
@@ -174,8 +186,8 @@ def load_transactions(warehouse: Warehouse, batch: Batch, unique: bool = True) -
     check_way_of_loading(warehouse, unique)
     stored, key = warehouse.table(schemas.FACT_TRANSACTIONS), "transaction_id"
     known = _stored_facts_of(stored, batch.rows)
-    known_ids = known.select(key).distinct()
-    occurrences = batch.rows.select(key).union(known_ids).groupBy(key).count()
+    known_ids = known.select(key) if unique else known.select(key).distinct()
+    occurrences = batch.rows.select(key).union(known.select(key)).groupBy(key).count()
     odd_ids = materialize(occurrences.where(f"count > 1 OR {key} IS NULL"), "odd-ids")
     marked = lookup(batch.rows, odd_ids.select(key, F.lit(True).alias("is_odd")), key, "left", nulls_match=True)
     suspects = materialize(marked.where(F.col("is_odd") | has_overlong_value(INPUTS[stored.spec])), "suspect-rows")

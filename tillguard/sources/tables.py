@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any, NamedTuple
@@ -252,11 +252,13 @@ class Warehouse:
 
     Attributes:
         strict: stop at the first failed file or offending row, instead of setting it aside and going on.
+        before_commit: called once the rows of a :meth:`write` are stored. If it raises, they never count.
     """
 
     spark: SparkSession
     location: str
     strict: bool = False
+    before_commit: Callable[[], Any] | None = None
     _seen: dict[str, _Marker] = field(default_factory=dict, repr=False, compare=False)
 
     def table(self, spec: TableSpec) -> Table:
@@ -306,6 +308,8 @@ class Warehouse:
         tables = [self.table(write.spec) for write in writes]
         steps = (partial(table.write_part, write.rows) for table, write in zip(tables, writes))
         parts = run_together(self.spark, *steps)
+        if self.before_commit:
+            self.before_commit()
         findings = {write.spec.name: part.rows for write, part in zip(writes, parts) if write.is_finding and part.rows}
         stopping = self.strict and bool(findings)
         for table, write, part in zip(tables, writes, parts):
