@@ -41,7 +41,7 @@ class KeySet:
         self._blocks = self.size // KEYS_PER_BLOCK + 1
         self._bloom_filter = None
         if self.size <= LISTED_KEYS:
-            self._pushed = first.isin(self.keys.select(first).toArrow()[0].to_pylist() if self.size else [])
+            self._pushed = first.isin([key for (key,) in self.keys.select(first).collect()] if self.size else [])
         elif self.size * BYTES_PER_KEY > keys.sparkSession._jconf.autoBroadcastJoinThreshold():
             words = (F.bit_or(self._bit(word)).alias(f"_word_{word}") for word in range(WORDS_PER_BLOCK))
             self._bloom_filter = materialize(self.keys.groupBy(self._block().alias("_block")).agg(*words), "bloom")
