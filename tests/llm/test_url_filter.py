@@ -9,7 +9,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tests.llm.samples import ascii_lower, by_id, supplied, table
+from tests.test_execution_plans import shuffled_rows
 from tillguard.llm import queries, url_filter
+from tillguard.session import with_setting
 
 ODD_URLS = [
     None,
@@ -96,3 +98,17 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     sites = table(spark, [("block", "example.org", "/en/1")], "verdict string, host string, path string")
     tokens = table(spark, [(token,) for token in ["example"] * 3 + ["org"] * 2 + ["en"] * 4], "token string")
     assert [row.token for row in url_filter.index_rules(url_filter.site_rules(sites), tokens).collect()] == ["org"]
+
+
+def test_a_list_too_long_to_broadcast_shuffles_only_the_tokens_that_fetch_a_rule(spark):
+    sites = spark.range(0, 30_000, 30).selectExpr("'block' AS verdict", "'site' || id || '.test' AS host", "'' AS path")
+    urls = spark.range(30_000).selectExpr("id", "'http://www.site' || id || '.test/a/b/c/d/e/f/g/h?p=' || id AS url")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "long list of sites")
+    try:
+        with with_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+            judged = url_filter.judge_urls(urls, url_filter.site_rules(sites)).select("id", "verdict").collect()
+        shuffled = shuffled_rows(spark)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(map(tuple, judged)) == [(key, "allow" if key % 30 else "block") for key in range(30_000)]
+    assert shuffled < 1.5 * len(judged)

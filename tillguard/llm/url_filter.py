@@ -2,7 +2,8 @@
 
 Every rule becomes a regular expression and is filed under one of the literal tokens that a matching URL must
 contain: the one that the fewest URLs have. A URL's tokens then fetch its few candidate rules, and only their
-expressions are run. Rules are a table like any other, so a list may hold millions.
+expressions are run. Rules are a table like any other, so a list may hold millions. Where it is too long to
+broadcast, a Bloom filter of its tokens keeps the URLs' other tokens out of the shuffle.
 
 A URL is matched as its *address*: host, path and query, without scheme and fragment.
 """
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tillguard.llm.tasks import column, other_columns
+from tillguard.operators.key_sets import KeySet
 from tillguard.operators.keys import lookup
 from tillguard.scratch import materialize
 
@@ -115,7 +117,8 @@ def judge_urls(rows: DataFrame, rules: DataFrame, url: str = "url", default: str
     # Every URL has the empty token, under which the rules without a whole literal token are filed.
     tokens = F.array_union(F.regexp_extract_all(_lower(F.col("address")), F.lit(_TOKEN), 0), F.array(F.lit("")))
     tokenised = addressed.select("address", F.explode(tokens).alias("token"))
-    candidates = lookup(tokenised, index_rules(rules, tokenised), "token")
+    index = index_rules(rules, tokenised)
+    candidates = lookup(_screened(tokenised, index), index, "token")
     fitting = candidates.where(F.rlike(F.when(F.col("host_only"), host).otherwise(F.col("address")), F.col("regex")))
     judged = lookup(addressed, fitting.groupBy("address").agg(F.max("rule").alias("best")), "address", "left")
 
@@ -136,13 +139,17 @@ def index_rules(rules: DataFrame, tokenised: DataFrame) -> DataFrame:
     The index is stored, so Spark knows its size and broadcasts it only if that is within the session's limit.
     """
     choices = rules.withColumn("token", F.explode_outer("tokens")).drop("tokens").fillna({"token": ""})
-    used = lookup(tokenised.select("token"), choices.select("token").distinct(), "token", "left_semi")
-    counted = lookup(choices, used.groupBy("token").count(), "token", "left")
+    counted = lookup(choices, _screened(tokenised.select("token"), choices).groupBy("token").count(), "token", "left")
     rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
     index = counted.groupBy("rule", "regex", "host_only").agg(F.min_by("token", rarity).alias("token"))
     return materialize(index, "rule-index")
 
 
+def _screened(tokenised: DataFrame, rules: DataFrame) -> DataFrame:
+    """All rows whose ``token`` some rule has, and hardly any others, found without shuffling them."""
+    return KeySet(rules.select("token").distinct(), ["token"]).candidates(tokenised)
+
+
 def _rule(rank: Column, name: Column, verdict: Column, is_site: bool) -> Column:
     """The greatest of these structs wins."""
     fields = {"rank": rank, "size": F.length(name), "verdict": verdict, "name": name, "is_site": F.lit(is_site)}
