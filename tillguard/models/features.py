@@ -5,23 +5,28 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillguard.analytics.measures import is_decline
 from tillguard.functions.amounts import amount_value
 from tillguard.functions.times import elapsed
-from tillguard.operators.keys import lookup
+from tillguard.operators.key_sets import KeySet
 from tillguard.operators.timelines import Predecessors, RecentCounts, Timelines, previous
 from tillguard.rules.definitions import DEFAULT_SETTINGS, RuleSettings
 from tillguard.scratch import materialize_and_measure
 
 # A card's habits start as the whole bank's, with the weight of this many operations of its own.
 PRIOR_OPERATIONS = 3
+_HABITS = ("log_amount", "log_gap")
 
 
 def with_behaviour(
-    facts: DataFrame, timelines: Timelines, keep: Sequence[str] = (), settings: RuleSettings = DEFAULT_SETTINGS
+    facts: DataFrame,
+    timelines: Timelines,
+    keep: Sequence[str] = (),
+    settings: RuleSettings = DEFAULT_SETTINGS,
+    wanted: Column | None = None,
 ) -> DataFrame:
     """Every fact's id, card, type and ``keep`` columns, with these measures, each null where it is unknown.
 
@@ -30,13 +35,16 @@ def with_behaviour(
     * ``declined``, ``after_decline``: its own result and that of the operation before.
     * ``amount_excess``, ``haste``: how much larger, and how much sooner, it is than the card's usual, in logarithms.
     * ``card_operations``: how much the card is used.
+
+    If only some facts are ``wanted``, by a condition on the kept columns, all still count towards the habits.
     """
     measures = (
         Predecessors(("transaction_date", "oper_result")),
         RecentCounts({"recent_operations": timedelta(hours=1)}),
     )
     amount = amount_value()
-    described = timelines.annotate(facts, *measures, keep_unplaced=True).select(
+    described = timelines.annotate(facts, *measures, keep_unplaced=True, keep_slice=True).select(
+        "_slice",
         "transaction_id",
         "card_num",
         "oper_type",
@@ -49,15 +57,41 @@ def with_behaviour(
         is_decline(settings).alias("declined"),
         is_decline(settings, previous("oper_result")).alias("after_decline"),
     )
-    means = {name: F.avg(name) for name in ("log_amount", "log_gap")}
-    described, bank_wide = materialize_and_measure(described, "behaviour", **means)
-    usual = (_usual(name, bank_wide[name] or 0.0) for name in means)
-    habits = described.groupBy("card_num").agg(F.count("*").alias("card_operations"), *usual)
+    described, bank_wide = _with_card_totals(described, F.lit(True) if wanted is None else wanted)
+    usual = {f"usual_{name}": _usual(name, bank_wide[name] or 0.0) for name in _HABITS}
     departures = {"amount_excess": F.expr("log_amount - usual_log_amount"), "haste": F.expr("usual_log_gap - log_gap")}
-    return lookup(described, habits, "card_num", "left").withColumns(departures)
+    sums = (f"_{kind}_{name}" for name in _HABITS for kind in ("sum", "count"))
+    return described.withColumns(usual).withColumns(departures).drop(*sums)
+
+
+def _with_card_totals(described: DataFrame, wanted: Column) -> tuple[DataFrame, dict[str, float | None]]:
+    """The wanted facts, stored, beside the totals of their card's facts; and the bank's means.
+
+    Nearly every card lies in one slice, whose totals are taken in place. Only the other cards need a join.
+    """
+    totals = {"card_operations": F.count("*")}
+    for name in _HABITS:
+        totals |= {f"_sum_{name}": F.sum(name), f"_count_{name}": F.count(name)}
+    in_slice = Window.partitionBy("card_num", "_slice")
+    own = {name: value.over(in_slice) for name, value in totals.items()}
+    rows = (
+        described.withColumn("_row", F.monotonically_increasing_id())
+        .withColumns(own | {"_opens_slice": F.col("_row") == F.min("_row").over(in_slice)})
+        .where(wanted | F.col("_opens_slice"))
+        .drop("_row", "_slice")
+    )
+    means = {
+        name: F.expr(f"try_divide(sum(if(_opens_slice, _sum_{name}, 0)), sum(if(_opens_slice, _count_{name}, 0)))")
+        for name in _HABITS
+    }
+    rows, bank_wide = materialize_and_measure(rows, "behaviour", **means)
+    whole = (F.sum(name).alias(f"_whole_{name}") for name in totals)
+    cards = rows.where("_opens_slice").groupBy("card_num").agg(F.count("*").alias("_slices"), *whole)
+    joined = KeySet(cards.where("_slices > 1"), ["card_num"]).beside(rows.where(wanted))
+    merged = {name: F.expr(f"nvl2(card_num, coalesce(_whole_{name}, {name}), NULL)") for name in totals}
+    return joined.withColumns(merged).select(*rows.columns).drop("_opens_slice"), bank_wide
 
 
 def _usual(measure: str, bank_mean: float) -> Column:
     """A card's mean of a measure, drawn towards the bank's the fewer operations it has."""
-    blended = (F.sum(measure) + PRIOR_OPERATIONS * bank_mean) / (F.count(measure) + PRIOR_OPERATIONS)
-    return blended.alias(f"usual_{measure}")
+    return (F.col(f"_sum_{measure}") + PRIOR_OPERATIONS * bank_mean) / (F.col(f"_count_{measure}") + PRIOR_OPERATIONS)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillguard.analytics.measures import fixed_rows, total, verdicts
+from tillguard.operators.key_sets import KeySet
 from tillguard.scratch import materialize
 
 # Conditions that a rule may be made of, in words and in SQL. A rule takes at most one from each group.
@@ -85,8 +86,9 @@ def rule_candidates(
     conditions = Conditions.learn(behaviour.where(f"NOT {HOLDOUT}"))
     # The search runs on counts per combination of conditions, of which there are few however many facts there are.
     tallies = (
-        behaviour.join(verdicts(reviews), "transaction_id", "left")
-        .groupBy(conditions.pattern().alias("pattern"), F.expr(HOLDOUT).alias("holdout"))
+        KeySet(verdicts(reviews), ["transaction_id"])
+        .beside(behaviour.withColumns({"pattern": conditions.pattern(), "holdout": F.expr(HOLDOUT)}))
+        .groupBy("pattern", "holdout")
         .agg(F.count("*").alias("facts"), F.count_if("is_fraud").alias("frauds"), F.count("is_fraud").alias("reviewed"))
     )
     tallies = materialize(tallies, "condition-counts")

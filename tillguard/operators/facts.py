@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillguard.operators.key_sets import KeySet, is_worth_screening
 from tillguard.operators.keys import first_per_key, lookup, without_matches
 from tillguard.schemas import OPEN_END, TRANSACTION_COLUMNS
+from tillguard.scratch import materialize
 
 TRANSACTION_DETAILS = [name for name in TRANSACTION_COLUMNS if name != "transaction_id"]
 
@@ -32,6 +36,36 @@ def first_delivery_facts(staged: DataFrame) -> DataFrame:
     return lookup(rows, redelivered, "transaction_id", "left_anti", F.expr("create_dt > first_dt"))
 
 
+class Repeats:
+    """A stored table of staged transactions, parted so that only the rows of repeated ids are sorted and shuffled.
+
+    Attributes:
+        contested: all rows of the repeated ids, and all rows of some others. A small table is taken whole.
+    """
+
+    def __init__(self, staged: DataFrame, total: int | None = None):
+        self._staged = self.contested = staged
+        self._hashes = None
+        if is_worth_screening(staged.count() if total is None else total):
+            identified = staged.where("transaction_id IS NOT NULL")
+            counts = identified.groupBy(F.xxhash64("transaction_id").alias("_id_hash")).count()
+            self._hashes = KeySet(counts.where("count > 1").drop("count"), ["_id_hash"])
+            self.contested = materialize(self._select(identified, "_is_contested"), "contested-rows")
+
+    def facts(self, choose: Callable[[DataFrame], DataFrame] = unique_facts) -> DataFrame:
+        """What ``choose``, which picks the facts among each id's rows, gives on the whole table."""
+        chosen = choose(self.contested)
+        return chosen if self._hashes is None else as_facts(self.uncontested(self._staged)).unionByName(chosen)
+
+    def uncontested(self, rows: DataFrame) -> DataFrame:
+        """Those of the table's rows or facts whose id is not contested."""
+        return rows.limit(0) if self._hashes is None else self._select(rows, "NOT _is_contested")
+
+    def _select(self, rows: DataFrame, condition: str) -> DataFrame:
+        marked = self._hashes.mark(rows.withColumn("_id_hash", F.xxhash64("transaction_id")), "_is_contested")
+        return marked.where(condition).select(*rows.columns)
+
+
 def conflicting_repeats(staged: DataFrame, facts: DataFrame) -> DataFrame:
     """The staged rows that have an id and equal none of the ``facts``."""
     return without_matches(staged.where("transaction_id IS NOT NULL"), facts, list(TRANSACTION_COLUMNS))

@@ -17,6 +17,15 @@ BYTES_PER_KEY = 32
 WORDS_PER_BLOCK = 8
 KEYS_PER_BLOCK = 20
 BLOCKS_PER_PASS = 1 << 21
+# For very many keys: a filter of a quarter of the size, which lets about 1 in 13 other rows pass.
+ROUGH_KEYS_PER_BLOCK = 80
+# Up to this many rows, shuffling them all is quicker than the further jobs that it takes to pick some out.
+FEW_ROWS = 1_000_000
+
+
+def is_worth_screening(rows: int) -> bool:
+    """Whether a table is so large that it pays to keep most of its rows out of a shuffle."""
+    return rows > FEW_ROWS
 
 
 class KeySet:
@@ -31,14 +40,14 @@ class KeySet:
         measured: the given aggregates of the keys, gathered while they were stored.
     """
 
-    def __init__(self, keys: DataFrame, on: Sequence[str], **measures: Column):
+    def __init__(self, keys: DataFrame, on: Sequence[str], keys_per_block: int = KEYS_PER_BLOCK, **measures: Column):
         self._on = list(on)
         first = F.col(on[0])
         own = {"_size": F.count("*"), "_least": F.min(first), "_greatest": F.max(first)}
         self.keys, self.measured = materialize_and_measure(keys.dropna(subset=self._on), "keys", **own, **measures)
         self.size = self.measured["_size"]
         self._pushed = first.between(self.measured["_least"], self.measured["_greatest"])
-        self._blocks = self.size // KEYS_PER_BLOCK + 1
+        self._blocks = self.size // keys_per_block + 1
         self._bloom_filter = None
         if self.size <= LISTED_KEYS:
             self._pushed = first.isin([key for (key,) in self.keys.select(first).collect()] if self.size else [])
@@ -55,13 +64,38 @@ class KeySet:
         rows = rows.where(self._pushed)
         if self._bloom_filter is None:
             return rows
+        found = [rows.join(part, self._passes(), "left_semi") for part in self._filter_parts()]
+        return found[0] if len(found) == 1 else union_all(materialize(some, "candidates") for some in found)
+
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a column that is true on all rows of the keys, and on all rows of a few others. None is shuffled."""
+        if self._bloom_filter is None:
+            keys = F.broadcast(self.keys.select(*self._on, F.lit(True).alias(name)))
+            return lookup(rows, keys, self._on, "left").withColumn(name, F.col(name).isNotNull())
+        marked = rows.withColumn(name, F.lit(False))
+        for number, part in enumerate(self._filter_parts()):
+            joined = (materialize(marked, "marked") if number else marked).join(part, self._passes(), "left")
+            marked = joined.selectExpr(*rows.columns, f"{name} OR _block IS NOT NULL AS {name}")
+        return marked
+
+    def beside(self, rows: DataFrame) -> DataFrame:
+        """Every row with its key's other columns, as in a left join. ``rows`` may be read twice."""
+        if self._bloom_filter is None:
+            return lookup(rows, F.broadcast(self.keys), self._on, "left")
+        marked = self.mark(rows, "_is_likely")
+        joined = lookup(marked.where("_is_likely"), self.keys, self._on, "left")
+        return joined.unionByName(marked.where("NOT _is_likely"), allowMissingColumns=True).drop("_is_likely")
+
+    def _filter_parts(self) -> list[DataFrame]:
+        starts = range(0, self._blocks, BLOCKS_PER_PASS)
+        ranges = (F.col("_block").between(at, at + BLOCKS_PER_PASS - 1) for at in starts)
+        return [F.broadcast(self._bloom_filter.where(blocks)) for blocks in ranges]
+
+    def _passes(self) -> Column:
         passes = F.col("_block") == self._block()
         for word in range(WORDS_PER_BLOCK):
             passes &= F.col(f"_word_{word}").bitwiseAND(self._bit(word)) != 0
-        starts = range(0, self._blocks, BLOCKS_PER_PASS)
-        parts = (self._bloom_filter.where(F.col("_block").between(at, at + BLOCKS_PER_PASS - 1)) for at in starts)
-        found = [rows.join(F.broadcast(part), passes, "left_semi") for part in parts]
-        return found[0] if len(found) == 1 else union_all(materialize(some, "candidates") for some in found)
+        return passes
 
     def _block(self) -> Column:
         return F.pmod(F.xxhash64(*self._on), F.lit(self._blocks))

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillguard.functions.times import epoch_micros, micros
+from tillguard.operators.key_sets import ROUGH_KEYS_PER_BLOCK, KeySet, is_worth_screening
 from tillguard.scratch import materialize
 
 # Slices grow with the table until there would be so many, but only between these two sizes. The setting fixes one.
@@ -32,6 +33,8 @@ SLICE_ROWS_SETTING = "spark.tillguard.sliceRows"
 SAMPLES_PER_SLICE = 20
 # A key is cut once it fills this many slices.
 BUSY_SLICES = 4
+# A task holds its rows once for each order that the windows need, so a large table is dealt out by rows, not bytes.
+TASK_ROWS = 400_000
 
 
 class Measure(Protocol):
@@ -60,6 +63,7 @@ class Timelines:
         busy_keys: the keys that are cut.
         cuts: ascending times, in microseconds, at which a new slice starts.
         tie_cuts: further cuts, each a time and a ``tie``, inside instants that hold more than a slice's rows.
+        total: roughly how many rows there are; 0 if that is not known.
     """
 
     key: str
@@ -68,6 +72,7 @@ class Timelines:
     busy_keys: tuple[str, ...] = ()
     cuts: tuple[float, ...] = ()
     tie_cuts: tuple[tuple[int, str], ...] = ()
+    total: int = 0
 
     @classmethod
     def fit(
@@ -88,13 +93,13 @@ class Timelines:
         by_size = min(max(MIN_SLICE_ROWS, total // USUAL_SLICES), MAX_SLICE_ROWS)
         slice_rows = slice_rows or int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(by_size)))
         if total < BUSY_SLICES * slice_rows:
-            return cls(key, time, tie)
+            return cls(key, time, tie, total=total)
         per_slice = min(SAMPLES_PER_SLICE, slice_rows)
         place = (key, epoch_micros(time).alias("_at"), F.coalesce(tie, F.lit("")).alias(tie))
         sample = rows.sample(per_slice / slice_rows, seed=0).select(*place).dropna()
         busy = [row[key] for row in sample.groupBy(key).count().where(f"count >= {BUSY_SLICES * per_slice}").collect()]
         if not busy:
-            return cls(key, time, tie)
+            return cls(key, time, tie, total=total)
 
         places = materialize(sample.where(F.col(key).isin(busy)).drop(key), "sample").orderBy("_at", tie)
         # The lower 33 bits of this id count the rows within each sorted range.
@@ -104,11 +109,14 @@ class Timelines:
         tie_cuts = {start for before, start in pairwise(starts) if start[0] == before[0]}
         return cls(key, time, tie, tuple(sorted(busy)), tuple(sorted(cuts)), tuple(sorted(tie_cuts)))
 
-    def annotate(self, rows: DataFrame, *measures: Measure, keep_unplaced: bool = False) -> DataFrame:
+    def annotate(
+        self, rows: DataFrame, *measures: Measure, keep_unplaced: bool = False, keep_slice: bool = False
+    ) -> DataFrame:
         """Add the measures' columns to ``rows``, with one shuffle of them for all measures together.
 
         Rows without a key or a time lie on no timeline. They are left out, or with ``keep_unplaced`` spread
-        over all tasks and given null measures.
+        over all tasks and given null measures. With ``keep_slice`` the rows keep ``_slice``; a further window
+        over it and the key needs no shuffle.
         """
         placed = F.expr(f"{self.key} IS NOT NULL AND {self.time} IS NOT NULL")
         timed = rows.withColumn("_at", epoch_micros(self.time))
@@ -116,26 +124,53 @@ class Timelines:
         if keep_unplaced:
             anywhere = -1 - F.pmod(F.hash(self.tie, self.time), F.lit(USUAL_SLICES))
             frame = frame.withColumn("_slice", F.when(F.col("_is_own") & ~placed, anywhere).otherwise(F.col("_slice")))
-        if self.busy_keys:
+        if self.busy_keys or is_worth_screening(self.total):
             # Rows that are already partitioned by the key alone would satisfy the windows, and stay together.
-            frame = frame.repartition(self.key, "_slice")
+            # Where all are in slice 0, however, Spark drops that constant from the windows.
+            frame = self._dealt(frame, self.key, *(["_slice"] if self.busy_keys or keep_unplaced else []))
 
         results = {
             name: F.when(placed, value) if keep_unplaced else value
             for number, measure in enumerate(measures)
             for name, value in measure.columns(self, F.col("_stands_in_for") == number).items()
         }
-        return frame.withColumns(results).where("_is_own").selectExpr(*rows.columns, *results)
+        kept = [*rows.columns, *results, *(["_slice"] if keep_slice else [])]
+        return frame.withColumns(results).where("_is_own").selectExpr(*kept)
+
+    def mark_close(self, rows: DataFrame, reach: timedelta) -> DataFrame:
+        """The rows that have a key, with ``is_close``: false only if no other row of the key lies within ``reach``.
+
+        Only times and hashes of keys are shuffled; a filter of the close ones then marks the rows where they lie.
+        All rows of a busy key count as close, and a few of the lone ones. A row without a time never does.
+        """
+        place = {"_key_hash": F.hash(self.key), "_at": epoch_micros(self.time)}
+        keyed, timed = rows.where(F.col(self.key).isNotNull()).withColumns(place), F.col(self.time).isNotNull()
+        is_busy = self._is_busy() if self.busy_keys else F.lit(False)
+        window, at = Window.partitionBy("_key_hash").orderBy("_at"), F.col("_at")
+        close = (
+            self._dealt(keyed.where(timed & ~is_busy).select(*place), "_key_hash")
+            .withColumns({"_before": at - F.lag(at).over(window), "_after": F.lead(at).over(window) - at})
+            .where(f"least(_before, _after) <= {micros(reach)} AND NOT _before <=> 0")
+        )
+        marked = KeySet(close.select(*place), list(place), ROUGH_KEYS_PER_BLOCK).mark(keyed, "is_close")
+        return marked.withColumn("is_close", timed & (is_busy | F.col("is_close"))).drop(*place)
+
+    def without_lone_rows(self, rows: DataFrame, reach: timedelta) -> DataFrame:
+        """At least the rows that have another of their key within ``reach``. A small table is left whole."""
+        if not is_worth_screening(self.total):
+            return rows
+        return self.mark_close(rows, reach).where("is_close").drop("is_close")
 
     def apart(self, rows: DataFrame, per_key: Callable[[DataFrame, Timelines], DataFrame]) -> DataFrame:
         """Run a calculation of several steps on the busy and the ordinary keys separately.
 
         The ordinary keys then keep one partitioning throughout, and only the busy ones are shuffled at each step.
         """
-        if not self.busy_keys:
-            return per_key(rows, self)
-        ordinary = per_key(rows.where(~self._is_busy()), Timelines(self.key, self.time, self.tie))
-        return ordinary.unionByName(per_key(rows.where(self._is_busy()), self))
+        ordinary = rows.where(~self._is_busy()) if self.busy_keys else rows
+        if is_worth_screening(self.total):
+            ordinary = self._dealt(ordinary, self.key)
+        results = per_key(ordinary, Timelines(self.key, self.time, self.tie))
+        return results.unionByName(per_key(rows.where(self._is_busy()), self)) if self.busy_keys else results
 
     def with_slice(self, rows: DataFrame, name: str, offset: timedelta | None = None) -> DataFrame:
         """Add the number of the row's own slice, or of the last one that starts by the row's time plus ``offset``."""
@@ -150,6 +185,12 @@ class Timelines:
             number += F.when(self._is_busy(), self._tie_cuts_passed(at, tie)).otherwise(0)
         return search.transform(rows.withColumn("_position", position)).withColumn(name, number).drop("_position")
 
+    def _dealt(self, rows: DataFrame, *by: str) -> DataFrame:
+        if not is_worth_screening(self.total):
+            return rows.repartition(*by)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartition(cores * math.ceil(self.total / TASK_ROWS / cores), *by)
+
     def _sliced(self, timed: DataFrame, placed: Column, measures: Sequence[Measure]) -> DataFrame:
         """Put the rows in their slices, and add to each slice the rows, not its own, that stand for those before it."""
         frame = timed.selectExpr("*", "true AS _is_own", "int(NULL) AS _stands_in_for", "bigint(NULL) AS _carried")

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tillguard import schemas
 from tillguard.analytics import sketches
+from tillguard.functions.amounts import amount_value
 from tillguard.models import forecast, rule_mining, scoring, segments
 from tillguard.models.features import with_behaviour
 from tillguard.operators.history import with_city
 from tillguard.queries.inputs import Extracts, scratch_warehouse
 from tillguard.rules import documented
-from tillguard.scratch import materialize, scratch_path
+from tillguard.scratch import scratch_path
 
 
 def approx_active_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +77,6 @@ def city_volume_forecast(
 def learned_rule_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Short, readable rules that catch confirmed fraud which the four documented rules miss."""
     extracts = Extracts(spark, data_dir)
-    judged = documented.judge(extracts.bank()).withColumn("flagged", documented.is_flagged())
-    kept = ["amount_value", "flagged"]
-    marked = materialize(judged.select(*schemas.TRANSACTION_COLUMNS, *kept), "judged")
-    behaviour = with_behaviour(marked, extracts.timelines, kept)
-    return rule_mining.rule_candidates(behaviour.where("NOT flagged"), extracts.reviews)
+    marked = documented.with_verdicts(extracts.bank()).withColumn("flagged", documented.is_flagged())
+    behaviour = with_behaviour(marked, extracts.timelines, ["amount", "flagged"], wanted=~F.col("flagged"))
+    return rule_mining.rule_candidates(behaviour.withColumn("amount_value", amount_value()), extracts.reviews)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillguard import schemas
 from tillguard.functions.times import day_of
 from tillguard.operators.dimensions import ACCOUNTS, CARDS, CLIENTS, Dimension, card_owners
-from tillguard.operators.facts import blacklist_entries, first_delivery_facts, unique_facts
+from tillguard.operators.facts import Repeats, blacklist_entries, first_delivery_facts, unique_facts
 from tillguard.operators.history import first_seen_versions, full_history
 from tillguard.operators.timelines import Timelines, card_timelines
 from tillguard.plans.presets import DOCUMENTED, Preset
@@ -46,9 +46,17 @@ class Extracts(ParquetSource):
     def reviews(self) -> DataFrame:
         return self.read(FRAUD_REVIEWS)
 
+    @cached_property
+    def transaction_count(self) -> int:
+        return self.transactions.count()
+
+    @cached_property
+    def repeats(self) -> Repeats:
+        return Repeats(self.transactions, self.transaction_count)
+
     @cached_property
     def facts(self) -> DataFrame:
-        return unique_facts(self.transactions)
+        return self.repeats.facts(unique_facts)
 
     @cached_property
     def terminal_history(self) -> DataFrame:
@@ -64,14 +72,14 @@ class Extracts(ParquetSource):
 
     @cached_property
     def timelines(self) -> Timelines:
-        return card_timelines(self.transactions)
+        return card_timelines(self.transactions, self.transaction_count)
 
     def dimension(self, dimension: Dimension) -> DataFrame:
         return dimension.accepted(self.read(dimension.staged))
 
     def bank(self, preset: Preset = DOCUMENTED) -> Bank:
         """The tables that loading the extracts under a preset would give, without storing them."""
-        facts = self.facts if preset.unique_facts else first_delivery_facts(self.transactions)
+        facts = self.facts if preset.unique_facts else self.repeats.facts(first_delivery_facts)
         history = self.terminal_history if preset.versioned_terminals else first_seen_versions(self.snapshots)
         return Bank(
             facts=facts.withColumn("transaction_day", day_of()),

@@ -69,6 +69,12 @@ def with_listing(owners: DataFrame, blacklist: DataFrame) -> DataFrame:
     return lookup(owners, first_entries, "passport", "left")
 
 
+def with_weakest_contract(owners: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add the earliest end date among the owner's accounts; null if any of them has none."""
+    weakest = F.expr("if(count(valid_to) = count(*), min(valid_to), NULL) AS weakest_valid_to")
+    return lookup(owners, accounts.groupBy(F.col("client").alias("client_id")).agg(weakest), "client_id")
+
+
 def blacklisted(day: Column) -> Column:
     """The passport is listed on the day; the listing day itself counts."""
     return F.coalesce(F.col("listed_from") <= day, F.lit(False))
