@@ -12,8 +12,10 @@ from tillguard.models.features import PRIOR_OPERATIONS, with_behaviour
 from tillguard.operators import key_sets
 from tillguard.operators.facts import as_facts
 from tillguard.operators.timelines import Timelines
+from tillguard.plans.presets import CODED
 from tillguard.queries.inputs import Extracts
-from tillguard.rules import documented
+from tillguard.rules import coded, documented
+from tillguard.rules.definitions import DEFAULT_SETTINGS
 from tillguard.session import with_setting
 
 
@@ -63,6 +65,15 @@ def test_a_row_exactly_within_reach_is_not_lone(spark, screening):
     assert sorted(row.id for row in kept.collect()) == [0, 1, 4]
 
 
+def test_screened_banks_give_the_same_reports(spark, awkward_data, monkeypatch):
+    whole = Extracts(spark, awkward_data)
+    expected = rows_of(coded.counted_rows(whole.bank(CODED))), rows_of(documented.report_rows(whole.bank()))
+    monkeypatch.setattr(key_sets, "FEW_ROWS", 0)
+    coded_bank, documented_bank = Extracts(spark, awkward_data).screened_banks(DEFAULT_SETTINGS.reach)
+    assert coded_bank.facts.count() < whole.bank(CODED).facts.count()
+    assert (rows_of(coded.counted_rows(coded_bank)), rows_of(documented.report_rows(documented_bank))) == expected
+
+
 def test_facts_that_the_screen_drops_are_given_no_hits(spark, awkward_data, screening):
     bank = Extracts(spark, awkward_data).bank()
     found = documented.with_verdicts(bank)

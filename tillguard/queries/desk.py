@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillguard.analytics import backtests, exposure, hits
-from tillguard.plans.presets import CODED
 from tillguard.plans.reporting import is_reportable
 from tillguard.queries.inputs import Extracts
 from tillguard.rules import coded, documented
+from tillguard.rules.definitions import DEFAULT_SETTINGS
 
 
 def fraud_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,10 +40,10 @@ def rule_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_set_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the coded and the documented report disagree, to be read before switching between them."""
-    extracts = Extracts(spark, data_dir)
+    coded_bank, documented_bank = Extracts(spark, data_dir).screened_banks(DEFAULT_SETTINGS.reach)
     return hits.report_difference(
-        coded.counted_rows(extracts.bank(CODED)).where(is_reportable()),
-        documented.report_rows(extracts.bank()).where(is_reportable()),
+        coded.counted_rows(coded_bank).where(is_reportable()),
+        documented.report_rows(documented_bank).where(is_reportable()),
     )
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +14,8 @@ from tillguard.operators.dimensions import ACCOUNTS, CARDS, CLIENTS, Dimension,
 from tillguard.operators.facts import Repeats, blacklist_entries, first_delivery_facts, unique_facts
 from tillguard.operators.history import first_seen_versions, full_history
 from tillguard.operators.timelines import Timelines, card_timelines
-from tillguard.plans.presets import DOCUMENTED, Preset
-from tillguard.rules.bank import Bank
+from tillguard.plans.presets import CODED, DOCUMENTED, Preset
+from tillguard.rules.bank import RULE_INPUTS, Bank
 from tillguard.rules.definitions import with_listing
 from tillguard.scratch import materialize, scratch_path
 from tillguard.session import run_together
@@ -90,6 +90,16 @@ class Extracts(ParquetSource):
             timelines=self.timelines,
         )
 
+    def screened_banks(self, reach: timedelta) -> tuple[Bank, Bank]:
+        """The coded and the documented :meth:`Bank.screened`, from one pass. Only contested ids differ between them."""
+        coded = self.bank(CODED).screened(reach)
+        if not coded.is_screened:
+            return coded, self.bank()
+        chosen = unique_facts(self.repeats.contested)
+        kept = chosen.selectExpr(*RULE_INPUTS, "true AS is_doubtful", "true AS is_close")
+        facts = self.repeats.uncontested(coded.facts).unionByName(kept)
+        return coded, replace(coded, facts=facts, terminal_history=self.terminal_history)
+
     def reusable_bank(self) -> Bank:
         """Like :meth:`bank`, with the costly tables computed once for several runs."""
         bank, costly = self.bank(), ("facts", "terminal_history", "holders")
