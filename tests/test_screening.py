@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillguard.models.features import PRIOR_OPERATIONS, with_behaviour
-from tillguard.operators import key_sets
+from tillguard.operators import key_sets, timelines
 from tillguard.operators.facts import as_facts
-from tillguard.operators.timelines import Timelines
+from tillguard.operators.timelines import Predecessors, Timelines, card_timelines
 from tillguard.plans.presets import CODED
 from tillguard.queries.inputs import Extracts
 from tillguard.rules import coded, documented
@@ -65,6 +65,11 @@ def test_a_row_exactly_within_reach_is_not_lone(spark, screening):
     assert sorted(row.id for row in kept.collect()) == [0, 1, 4]
 
 
+def test_windows_get_more_tasks_for_more_rows(staged, monkeypatch, screening):
+    monkeypatch.setattr(timelines, "TASK_ROWS", 50)
+    assert card_timelines(staged).annotate(staged, Predecessors(["amount"])).rdd.getNumPartitions() >= 40
+
+
 def test_screened_banks_give_the_same_reports(spark, awkward_data, monkeypatch):
     whole = Extracts(spark, awkward_data)
     expected = rows_of(coded.counted_rows(whole.bank(CODED))), rows_of(documented.report_rows(whole.bank()))

@@ -106,8 +106,8 @@ class Timelines:
         numbered = places.withColumn("_number", F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) + 1)
         starts = sorted(map(tuple, numbered.where(f"_number % {per_slice} = 0").drop("_number").collect()))
         cuts = {float(at) for at, _ in starts}
-        tie_cuts = {start for before, start in pairwise(starts) if start[0] == before[0]}
-        return cls(key, time, tie, tuple(sorted(busy)), tuple(sorted(cuts)), tuple(sorted(tie_cuts)))
+        tie_cuts = {cut for before, start in pairwise(starts) if start[0] == before[0] for cut in (before, start)}
+        return cls(key, time, tie, tuple(sorted(busy)), tuple(sorted(cuts)), tuple(sorted(tie_cuts)), total)
 
     def annotate(
         self, rows: DataFrame, *measures: Measure, keep_unplaced: bool = False, keep_slice: bool = False
