@@ -23,28 +23,28 @@ _HIT = ("transaction_id", "transaction_date AS event_dt", "client_id")
 def rule_blacklisted_passport(spark: SparkSession, data_dir: str, run_date: date = LAST_DELIVERY) -> DataFrame:
     """Coded rule: operations of clients whose passport was on the blacklist that day."""
     extracts = Extracts(spark, data_dir)
-    facts = first_delivery_facts(extracts.transactions)
+    facts = extracts.repeats.facts(first_delivery_facts)
     return _dated(coded.blacklisted_passport(facts, extracts.listed_owners), run_date)
 
 
 def rule_invalid_contract(spark: SparkSession, data_dir: str, run_date: date = LAST_DELIVERY) -> DataFrame:
     """Coded rule: operations of clients who hold any account whose contract is not valid."""
     extracts = Extracts(spark, data_dir)
-    facts = first_delivery_facts(extracts.transactions)
+    facts = extracts.repeats.facts(first_delivery_facts)
     return _dated(coded.invalid_contract(facts, extracts.owners, extracts.dimension(ACCOUNTS)), run_date)
 
 
 def rule_different_cities(spark: SparkSession, data_dir: str, run_date: date = LAST_DELIVERY) -> DataFrame:
     """Coded rule: an operation, once for each use of its card in another city during the hour before."""
     extracts = Extracts(spark, data_dir)
-    facts, terminals = first_delivery_facts(extracts.transactions), first_seen_versions(extracts.snapshots)
+    facts, terminals = extracts.repeats.facts(first_delivery_facts), first_seen_versions(extracts.snapshots)
     return _dated(coded.different_cities(facts, extracts.owners, terminals, extracts.timelines), run_date)
 
 
 def rule_amount_probing(spark: SparkSession, data_dir: str, run_date: date = LAST_DELIVERY) -> DataFrame:
     """Coded rule: a success that directly follows a decline for a larger amount within 20 minutes."""
     extracts = Extracts(spark, data_dir)
-    facts = first_delivery_facts(extracts.transactions)
+    facts = extracts.repeats.facts(first_delivery_facts)
     return _dated(coded.amount_probing(facts, extracts.owners, extracts.timelines), run_date)
 
 
