@@ -13,6 +13,7 @@ from tillguard.operators import key_sets, timelines
 from tillguard.operators.facts import as_facts
 from tillguard.operators.timelines import Predecessors, Timelines, card_timelines
 from tillguard.plans.presets import CODED
+from tillguard.queries.activity import city_change_pairs
 from tillguard.queries.inputs import Extracts
 from tillguard.rules import coded, documented
 from tillguard.rules.definitions import DEFAULT_SETTINGS
@@ -58,6 +59,12 @@ def test_a_key_set_joins_like_a_left_join_in_several_passes(spark, monkeypatch,
     assert rows_of(key_sets.KeySet(keys, ["id"]).beside(rows)) == rows_of(rows.join(keys, "id", "left"))
 
 
+def test_city_pairs_are_found_without_the_lone_facts(spark, awkward_data, monkeypatch):
+    expected = rows_of(city_change_pairs(spark, awkward_data))
+    monkeypatch.setattr(key_sets, "FEW_ROWS", 0)
+    assert expected and rows_of(city_change_pairs(spark, awkward_data)) == expected
+
+
 def test_a_row_exactly_within_reach_is_not_lone(spark, screening):
     time = "TIMESTAMP_NTZ'2024-03-10 01:30:00' + INTERVAL 1 SECOND * array(0, 3600, 7201, NULL, 0)[id] AS time"
     rows = spark.range(5).selectExpr("id", "if(id < 4, 'calm', 'busy') AS key", time)

@@ -58,7 +58,8 @@ def decline_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_change_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evidence behind the city rule: every pair of uses of one card in two cities within an hour."""
     extracts = Extracts(spark, data_dir)
-    located = with_city(extracts.facts, extracts.terminal_history)
+    close = extracts.timelines.without_lone_rows(extracts.facts, DEFAULT_SETTINGS.city_window)
+    located = with_city(close, extracts.terminal_history)
     uses = materialize(located.select("transaction_id", "transaction_date", "card_num", "city"), "uses")
     return activity.city_pairs(uses, DEFAULT_SETTINGS.city_window)
 
