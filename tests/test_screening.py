@@ -8,6 +8,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from tillguard.analytics.deliveries import arrival_profile
 from tillguard.models.features import PRIOR_OPERATIONS, with_behaviour
 from tillguard.operators import key_sets, timelines
 from tillguard.operators.facts import as_facts
@@ -59,6 +60,13 @@ def test_a_key_set_joins_like_a_left_join_in_several_passes(spark, monkeypatch,
     assert rows_of(key_sets.KeySet(keys, ["id"]).beside(rows)) == rows_of(rows.join(keys, "id", "left"))
 
 
+def test_arrivals_are_counted_without_grouping_all_rows_by_id(staged, monkeypatch):
+    expected = rows_of(arrival_profile(staged))
+    monkeypatch.setattr(key_sets, "FEW_ROWS", 0)
+    profile = arrival_profile(staged)
+    assert rows_of(profile) == expected and any("contested-rows" in path for path in profile.inputFiles())
+
+
 def test_city_pairs_are_found_without_the_lone_facts(spark, awkward_data, monkeypatch):
     expected = rows_of(city_change_pairs(spark, awkward_data))
     monkeypatch.setattr(key_sets, "FEW_ROWS", 0)

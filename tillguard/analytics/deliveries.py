@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillguard.analytics.measures import fixed_rows, operations, success_amount
 from tillguard.functions.amounts import amount_value
 from tillguard.functions.times import day_of
-from tillguard.operators.facts import TRANSACTION_DETAILS, blacklist_entries
+from tillguard.operators.facts import TRANSACTION_DETAILS, Repeats, blacklist_entries
 from tillguard.operators.history import full_history, with_city
 from tillguard.operators.keys import lookup, repeated_rows
 from tillguard.rules.definitions import DEFAULT_SETTINGS, RuleSettings
@@ -115,14 +115,11 @@ def redeliveries(transactions: DataFrame) -> DataFrame:
 
 def arrival_profile(transactions: DataFrame) -> DataFrame:
     """How many of each day's facts came how many days late, and how complete the day was by then."""
-    # Of a fact only the delivery and the time matter here, and two plain aggregates find those.
-    deliveries = transactions.where("transaction_id IS NOT NULL").groupBy("transaction_id", "file_date")
+    facts = Repeats(transactions).facts()
     arrivals = (
-        deliveries.agg(F.min(day_of()).alias("event_day"))
-        .groupBy("transaction_id")
-        .agg(F.min("file_date").alias("file_date"), F.min_by("event_day", "file_date").alias("event_day"))
+        facts.withColumn("event_day", day_of())
         .where("event_day IS NOT NULL")
-        .groupBy("event_day", F.datediff("file_date", "event_day").alias("days_late"))
+        .groupBy("event_day", F.datediff("create_dt", "event_day").alias("days_late"))
         .agg(operations())
     )
     day = Window.partitionBy("event_day")
