@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillguard.analytics.deliveries import arrival_profile
 from tillguard.models.features import PRIOR_OPERATIONS, with_behaviour
 from tillguard.operators import key_sets, timelines
-from tillguard.operators.facts import as_facts
+from tillguard.operators.facts import Repeats, as_facts, first_delivery_facts, unique_facts
 from tillguard.operators.timelines import Predecessors, Timelines, card_timelines
 from tillguard.plans.presets import CODED
 from tillguard.queries.activity import city_change_pairs
@@ -60,6 +60,13 @@ def test_a_key_set_joins_like_a_left_join_in_several_passes(spark, monkeypatch,
     assert rows_of(key_sets.KeySet(keys, ["id"]).beside(rows)) == rows_of(rows.join(keys, "id", "left"))
 
 
+def test_only_the_rows_of_repeated_ids_are_ranked(staged, screening, bloom_filters):
+    repeats = Repeats(staged)
+    assert 200 <= repeats.contested.count() < 210
+    for choose in (unique_facts, first_delivery_facts):
+        assert rows_of(repeats.facts(choose)) == rows_of(choose(staged))
+
+
 def test_arrivals_are_counted_without_grouping_all_rows_by_id(staged, monkeypatch):
     expected = rows_of(arrival_profile(staged))
     monkeypatch.setattr(key_sets, "FEW_ROWS", 0)
