@@ -34,8 +34,10 @@ def train_review_model(
 ) -> None:
     """Learn from the facts delivered and the verdicts given ``before`` a day, and store the model in a new folder."""
     facts = warehouse.read(FACT_TRANSACTIONS).where(F.col("create_dt") < F.lit(before))
-    behaviour = with_behaviour(facts, card_timelines(facts), settings=settings)
-    train_fraud_model(behaviour, reviews.where(F.col("review_dt") < F.lit(before))).save(location)
+    given = reviews.where(F.col("review_dt") < F.lit(before))
+    marked = KeySet(given.select("transaction_id").distinct(), ["transaction_id"]).mark(facts, "is_reviewed")
+    behaviour = with_behaviour(marked, card_timelines(facts), ["is_reviewed"], settings, F.col("is_reviewed"))
+    train_fraud_model(behaviour, given).save(location)
 
 
 @step_with_scratch()
@@ -61,7 +63,7 @@ def queue_for_review(
     def describe() -> DataFrame:
         cards = KeySet(new_facts.select("card_num").distinct(), ["card_num"])
         histories = cards.matches(bank.facts).union(new_facts.where("card_num IS NULL"))
-        return with_behaviour(histories, card_timelines(bank.facts), ["create_dt"], settings).where(is_new)
+        return with_behaviour(histories, card_timelines(bank.facts), ["create_dt"], settings, is_new)
 
     def flag() -> DataFrame:
         return hits_in(Scope(new_facts, settings.reach), bank, settings)
