@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,12 +14,15 @@ from tillguard.models.features import PRIOR_OPERATIONS, with_behaviour
 from tillguard.operators import key_sets, timelines
 from tillguard.operators.facts import Repeats, as_facts, first_delivery_facts, unique_facts
 from tillguard.operators.timelines import Predecessors, Timelines, card_timelines
+from tillguard.plans.loading import load_transactions
 from tillguard.plans.presets import CODED
 from tillguard.queries.activity import city_change_pairs
 from tillguard.queries.inputs import Extracts
 from tillguard.rules import coded, documented
 from tillguard.rules.definitions import DEFAULT_SETTINGS
+from tillguard.schemas import FACT_TRANSACTIONS
 from tillguard.session import with_setting
+from tillguard.sources.tables import Batch
 
 
 @pytest.fixture
@@ -74,6 +78,13 @@ def test_arrivals_are_counted_without_grouping_all_rows_by_id(staged, monkeypatc
     assert rows_of(profile) == expected and any("contested-rows" in path for path in profile.inputFiles())
 
 
+def test_a_load_finds_repeated_ids_through_a_filter(staged, warehouse, bloom_filters):
+    load_transactions(warehouse, Batch(staged, "all"))
+    assert rows_of(warehouse.read(FACT_TRANSACTIONS).drop("transaction_day")) == rows_of(unique_facts(staged))
+    file = warehouse.read(FACT_TRANSACTIONS).inputFiles()[0]
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
 def test_city_pairs_are_found_without_the_lone_facts(spark, awkward_data, monkeypatch):
     expected = rows_of(city_change_pairs(spark, awkward_data))
     monkeypatch.setattr(key_sets, "FEW_ROWS", 0)

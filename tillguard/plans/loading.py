@@ -188,8 +188,8 @@ def load_transactions(warehouse: Warehouse, batch: Batch, unique: bool = True) -
     known = _stored_facts_of(stored, batch.rows)
     known_ids = known.select(key) if unique else known.select(key).distinct()
     occurrences = batch.rows.select(key).union(known.select(key)).groupBy(key).count()
-    odd_ids = materialize(occurrences.where(f"count > 1 OR {key} IS NULL"), "odd-ids")
-    marked = lookup(batch.rows, odd_ids.select(key, F.lit(True).alias("is_odd")), key, "left", nulls_match=True)
+    marked = KeySet(occurrences.where("count > 1").select(key), [key]).mark(batch.rows, "is_odd")
+    marked = marked.withColumn("is_odd", F.expr(f"is_odd OR {key} IS NULL"))
     suspects = materialize(marked.where(F.col("is_odd") | has_overlong_value(INPUTS[stored.spec])), "suspect-rows")
     odd = suspects.where("is_odd").drop("is_odd")
 
@@ -199,7 +199,7 @@ def load_transactions(warehouse: Warehouse, batch: Batch, unique: bool = True) -
     if unique:
         conflicts = conflicting_repeats(odd, chosen.unionByName(known))
         rejected = rejected.unionByName(conflicts.withColumn("reason", F.lit("conflicting_repeat")))
-    new = as_facts(lookup(batch.rows, odd_ids, key, "left_anti")).unionByName(chosen)
+    new = as_facts(marked.where("NOT is_odd")).unionByName(chosen)
     return _store(warehouse, stored.spec, new, rejected, replace(batch, rows=suspects).noting({_UNIQUE_FACTS: unique}))
 
 

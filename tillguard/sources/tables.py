@@ -178,7 +178,7 @@ class Table:
         if layout:
             rows = rows.sortWithinPartitions(*layout, *spec.sort_by)
         name = f"p{uuid.uuid4().hex[:15]}"
-        rows.write.parquet(self._part_path(name), partitionBy=spec.partition_by)
+        rows.write.parquet(self._part_path(name), partitionBy=spec.partition_by, compression="zstd")
         return Part(name, written.get["rows"], written.get["highest_id"] or 0)
 
     def commit(self, part: Part, label: str | None, notes: Mapping[str, Any], replaces: str | None = None) -> None:
