@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tillguard.analytics.activity import busy_periods
 from tillguard.analytics.deliveries import arrival_profile
 from tillguard.models.features import PRIOR_OPERATIONS, with_behaviour
 from tillguard.operators import key_sets, timelines
@@ -22,7 +23,9 @@ from tillguard.rules import coded, documented
 from tillguard.rules.definitions import DEFAULT_SETTINGS
 from tillguard.schemas import FACT_TRANSACTIONS
 from tillguard.session import with_setting
+from tillguard.sources.keyed import KeyedTable
 from tillguard.sources.tables import Batch
+from tillguard.streaming import monitors
 
 
 @pytest.fixture
@@ -85,6 +88,14 @@ def test_a_load_finds_repeated_ids_through_a_filter(staged, warehouse, bloom_fil
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
 
 
+def test_bursts_are_found_without_the_lone_facts(staged, warehouse, screening):
+    warehouse.append(FACT_TRANSACTIONS, as_facts(staged))
+    with with_setting(warehouse.spark, timelines.SLICE_ROWS_SETTING, "50"):
+        monitors.count_bursts(warehouse)
+    expected = rows_of(busy_periods(as_facts(staged)))
+    assert expected and rows_of(KeyedTable(warehouse, monitors.CARD_BURSTS).read()) == expected
+
+
 def test_city_pairs_are_found_without_the_lone_facts(spark, awkward_data, monkeypatch):
     expected = rows_of(city_change_pairs(spark, awkward_data))
     monkeypatch.setattr(key_sets, "FEW_ROWS", 0)

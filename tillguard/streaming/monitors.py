@@ -127,7 +127,9 @@ def count_bursts(warehouse: Warehouse, settings: RuleSettings = DEFAULT_SETTINGS
         last_instant = F.col("window_start") + interval(BURST_WINDOW - timedelta.resolution)
         periods = scope.covered(periods.withColumn("event_dt", last_instant))
     else:
-        periods = busy_periods(batch.rows, settings=settings)
+        timelines = card_timelines(batch.rows)
+        close = timelines.without_lone_rows(batch.rows, BURST_WINDOW)
+        periods = timelines.apart(close, lambda facts, _: busy_periods(facts, settings=settings))
     KeyedTable(warehouse, CARD_BURSTS).merge(periods, batch.notes)
 
 
