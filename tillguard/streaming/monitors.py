@@ -110,7 +110,7 @@ def update_live_report(warehouse: Warehouse, bank: Bank, settings: RuleSettings
     """Keep the live report equal to what the documented rules give on all facts. ``bank``'s own facts are not used."""
 
     def find(facts: DataFrame) -> DataFrame:
-        judged = documented.judge(bank.with_facts(facts), settings)
+        judged = documented.judge(bank.with_facts(facts).screened(settings.reach), settings)
         return documented.hits(judged).withColumn("event_type", rule.event_type())
 
     _rejudge(warehouse, LIVE_REPORT, find, settings.reach, partial(_quarantine_unreportable, warehouse))
