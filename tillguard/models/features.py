@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from tillguard.analytics.measures import is_decline
 from tillguard.functions.amounts import amount_value
 from tillguard.functions.times import elapsed
-from tillguard.operators.key_sets import KeySet
-from tillguard.operators.timelines import Predecessors, RecentCounts, Timelines, previous
+from tillguard.models.habits import HABITS, LAST_USE, MEASURES, TOTALS, summed_slices
+from tillguard.operators.key_sets import KeySet, is_worth_screening
+from tillguard.operators.keys import lookup
+from tillguard.operators.timelines import Timelines, previous
 from tillguard.rules.definitions import DEFAULT_SETTINGS, RuleSettings
 from tillguard.scratch import materialize_and_measure
 
 # A card's habits start as the whole bank's, with the weight of this many operations of its own.
 PRIOR_OPERATIONS = 3
-_HABITS = ("log_amount", "log_gap")
 
 
 def with_behaviour(
@@ -27,6 +28,7 @@ def with_behaviour(
     keep: Sequence[str] = (),
     settings: RuleSettings = DEFAULT_SETTINGS,
     wanted: Column | None = None,
+    cards: DataFrame | None = None,
 ) -> DataFrame:
     """Every fact's id, card, type and ``keep`` columns, with these measures, each null where it is unknown.
 
@@ -37,58 +39,67 @@ def with_behaviour(
     * ``card_operations``: how much the card is used.
 
     If only some facts are ``wanted``, by a condition on the kept columns, all still count towards the habits.
+    Given some distinct ``cards``, the facts of any other card are ignored altogether.
     """
-    measures = (
-        Predecessors(("transaction_date", "oper_result")),
-        RecentCounts({"recent_operations": timedelta(hours=1)}),
-    )
-    amount = amount_value()
-    described = timelines.annotate(facts, *measures, keep_unplaced=True, keep_slice=True).select(
-        "_slice",
-        "transaction_id",
-        "card_num",
-        "oper_type",
-        *keep,
+    wanted, amount = F.lit(True) if wanted is None else wanted, amount_value()
+    named, log_amount = ("transaction_id", "card_num", "oper_type", *keep), F.log1p(F.abs(amount)).alias("log_amount")
+    description = (
+        *named,
         "recent_operations",
-        F.log1p(F.abs(amount)).alias("log_amount"),
+        log_amount,
         (amount % 100 == 0).alias("is_even_amount"),
         F.hour("transaction_date").alias("hour"),
         F.log1p(elapsed(previous("transaction_date"), "transaction_date", timedelta(seconds=1))).alias("log_gap"),
         is_decline(settings).alias("declined"),
         is_decline(settings, previous("oper_result")).alias("after_decline"),
     )
-    described, bank_wide = _with_card_totals(described, F.lit(True) if wanted is None else wanted)
-    usual = {f"usual_{name}": _usual(name, bank_wide[name] or 0.0) for name in _HABITS}
+    if is_worth_screening(timelines.total):
+        needed = {name: F.col(name) for name in (*named, *LAST_USE.values)}
+        needed.setdefault("amount", F.when(wanted, F.col("amount")).alias("amount"))
+        summed = summed_slices(facts.select(*needed.values(), log_amount, wanted.alias("_is_wanted")), timelines)
+        rows = summed.select(*description, *TOTALS, "_opens_slice")
+    else:
+        measured = timelines.annotate(facts, *MEASURES, keep_unplaced=True, keep_slice=True)
+        rows = _with_slice_totals(measured.select("_slice", *description), wanted)
+    if cards is not None:
+        marked = lookup(rows, cards.select("card_num", F.lit(True).alias("_is_given")), "card_num", "left")
+        rows = marked.where("_is_given OR card_num IS NULL").drop("_is_given")
+    described, bank_wide = _with_card_totals(rows, wanted)
+    usual = {f"usual_{name}": _usual(name, bank_wide[name] or 0.0) for name in HABITS}
     departures = {"amount_excess": F.expr("log_amount - usual_log_amount"), "haste": F.expr("usual_log_gap - log_gap")}
-    sums = (f"_{kind}_{name}" for name in _HABITS for kind in ("sum", "count"))
+    sums = (f"_{kind}_{name}" for name in HABITS for kind in ("sum", "count"))
     return described.withColumns(usual).withColumns(departures).drop(*sums)
 
 
-def _with_card_totals(described: DataFrame, wanted: Column) -> tuple[DataFrame, dict[str, float | None]]:
-    """The wanted facts, stored, beside the totals of their card's facts; and the bank's means.
-
-    Nearly every card lies in one slice, whose totals are taken in place. Only the other cards need a join.
-    """
+def _with_slice_totals(described: DataFrame, wanted: Column) -> DataFrame:
+    """The wanted facts, and one that ``_opens_slice``, beside the totals of their slice."""
     totals = {"card_operations": F.count("*")}
-    for name in _HABITS:
+    for name in HABITS:
         totals |= {f"_sum_{name}": F.sum(name), f"_count_{name}": F.count(name)}
     in_slice = Window.partitionBy("card_num", "_slice")
     own = {name: value.over(in_slice) for name, value in totals.items()}
-    rows = (
+    return (
         described.withColumn("_row", F.monotonically_increasing_id())
         .withColumns(own | {"_opens_slice": F.col("_row") == F.min("_row").over(in_slice)})
         .where(wanted | F.col("_opens_slice"))
         .drop("_row", "_slice")
     )
+
+
+def _with_card_totals(rows: DataFrame, wanted: Column) -> tuple[DataFrame, dict[str, float | None]]:
+    """The wanted facts, stored, with their card's totals in the place of their slice's; and the bank's means.
+
+    Nearly every card lies in one slice. Only the other cards need a join.
+    """
     means = {
         name: F.expr(f"try_divide(sum(if(_opens_slice, _sum_{name}, 0)), sum(if(_opens_slice, _count_{name}, 0)))")
-        for name in _HABITS
+        for name in HABITS
     }
     rows, bank_wide = materialize_and_measure(rows, "behaviour", **means)
-    whole = (F.sum(name).alias(f"_whole_{name}") for name in totals)
+    whole = (F.sum(name).alias(f"_whole_{name}") for name in TOTALS)
     cards = rows.where("_opens_slice").groupBy("card_num").agg(F.count("*").alias("_slices"), *whole)
     joined = KeySet(cards.where("_slices > 1"), ["card_num"]).beside(rows.where(wanted))
-    merged = {name: F.expr(f"nvl2(card_num, coalesce(_whole_{name}, {name}), NULL)") for name in totals}
+    merged = {name: F.expr(f"nvl2(card_num, coalesce(_whole_{name}, {name}), NULL)") for name in TOTALS}
     return joined.withColumns(merged).select(*rows.columns).drop("_opens_slice"), bank_wide
 
 

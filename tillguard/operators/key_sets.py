@@ -59,6 +59,10 @@ class KeySet:
         """Exactly the rows that have one of the keys; ``where`` may ask more of a row and its key's other columns."""
         return lookup(self.candidates(rows), self.keys, self._on, "left_semi", where)
 
+    def likely_matches(self, rows: DataFrame) -> DataFrame:
+        """All rows of the keys, and all rows of a few others where it would take a shuffle to tell them apart."""
+        return self.matches(rows) if self._bloom_filter is None else self.candidates(rows)
+
     def candidates(self, rows: DataFrame) -> DataFrame:
         """The rows that reach the exact join: all that match, and some others. None is shuffled on the way."""
         rows = rows.where(self._pushed)

@@ -96,7 +96,7 @@ class Timelines:
             return cls(key, time, tie, total=total)
         per_slice = min(SAMPLES_PER_SLICE, slice_rows)
         place = (key, epoch_micros(time).alias("_at"), F.coalesce(tie, F.lit("")).alias(tie))
-        sample = rows.sample(per_slice / slice_rows, seed=0).select(*place).dropna()
+        sample = rows.sample(per_slice / slice_rows, seed=0).select(*place).dropna(subset=[key, "_at"])
         busy = [row[key] for row in sample.groupBy(key).count().where(f"count >= {BUSY_SLICES * per_slice}").collect()]
         if not busy:
             return cls(key, time, tie, total=total)
@@ -118,7 +118,21 @@ class Timelines:
         over all tasks and given null measures. With ``keep_slice`` the rows keep ``_slice``; a further window
         over it and the key needs no shuffle.
         """
-        placed = F.expr(f"{self.key} IS NOT NULL AND {self.time} IS NOT NULL")
+        frame = self.slices(rows, *measures, keep_unplaced=keep_unplaced)
+        results = {
+            name: F.when(self._is_placed(), value) if keep_unplaced else value
+            for number, measure in enumerate(measures)
+            for name, value in measure.columns(self, F.col("_stands_in_for") == number).items()
+        }
+        kept = [*rows.columns, *results, *(["_slice"] if keep_slice else [])]
+        return frame.withColumns(results).where("_is_own").selectExpr(*kept)
+
+    def slices(self, rows: DataFrame, *measures: Measure, keep_unplaced: bool = False) -> DataFrame:
+        """What :meth:`annotate` measures: the rows in their slices, each of which lies in one task if they are many.
+
+        A stand-in row has the number of the measure that it ``_stands_in_for``. Unplaced rows lie in negative slices.
+        """
+        placed = self._is_placed()
         timed = rows.withColumn("_at", epoch_micros(self.time))
         frame = self._sliced(timed if keep_unplaced else timed.where(placed), placed, measures)
         if keep_unplaced:
@@ -128,14 +142,7 @@ class Timelines:
             # Rows that are already partitioned by the key alone would satisfy the windows, and stay together.
             # Where all are in slice 0, however, Spark drops that constant from the windows.
             frame = self._dealt(frame, self.key, *(["_slice"] if self.busy_keys or keep_unplaced else []))
-
-        results = {
-            name: F.when(placed, value) if keep_unplaced else value
-            for number, measure in enumerate(measures)
-            for name, value in measure.columns(self, F.col("_stands_in_for") == number).items()
-        }
-        kept = [*rows.columns, *results, *(["_slice"] if keep_slice else [])]
-        return frame.withColumns(results).where("_is_own").selectExpr(*kept)
+        return frame
 
     def mark_close(self, rows: DataFrame, reach: timedelta) -> DataFrame:
         """The rows that have a key, with ``is_close``: false only if no other row of the key lies within ``reach``.
@@ -219,6 +226,9 @@ class Timelines:
         cuts = F.from_json(F.lit(listed), "array<struct<at: bigint, tie: string>>")
         return F.size(F.filter(cuts, lambda cut: (cut.at < at) | ((cut.at == at) & (tie.isNull() | (cut.tie <= tie)))))
 
+    def _is_placed(self) -> Column:
+        return F.expr(f"{self.key} IS NOT NULL AND {self.time} IS NOT NULL")
+
     def _is_busy(self) -> Column:
         return F.col(self.key).isin(*self.busy_keys)
 

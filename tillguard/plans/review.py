@@ -62,8 +62,8 @@ def queue_for_review(
 
     def describe() -> DataFrame:
         cards = KeySet(new_facts.select("card_num").distinct(), ["card_num"])
-        histories = cards.matches(bank.facts).union(new_facts.where("card_num IS NULL"))
-        return with_behaviour(histories, card_timelines(bank.facts), ["create_dt"], settings, is_new)
+        histories = cards.likely_matches(bank.facts).union(new_facts.where("card_num IS NULL"))
+        return with_behaviour(histories, card_timelines(bank.facts), ["create_dt"], settings, is_new, cards.keys)
 
     def flag() -> DataFrame:
         return hits_in(Scope(new_facts, settings.reach), bank, settings)
