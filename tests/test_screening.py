@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -15,11 +16,12 @@ from tillguard.models.features import PRIOR_OPERATIONS, with_behaviour
 from tillguard.operators import key_sets, timelines
 from tillguard.operators.facts import Repeats, as_facts, first_delivery_facts, unique_facts
 from tillguard.operators.timelines import Predecessors, Timelines, card_timelines
-from tillguard.plans.loading import load_transactions
-from tillguard.plans.presets import CODED
+from tillguard.plans.loading import load_transactions, load_warehouse
+from tillguard.plans.presets import CODED, DOCUMENTED
 from tillguard.queries.activity import city_change_pairs
 from tillguard.queries.inputs import Extracts
-from tillguard.rules import coded, documented
+from tillguard.rules import coded, documented, rescoring
+from tillguard.rules.bank import Bank
 from tillguard.rules.definitions import DEFAULT_SETTINGS
 from tillguard.schemas import FACT_TRANSACTIONS
 from tillguard.session import with_setting
@@ -140,3 +142,16 @@ def test_unwanted_facts_and_other_slices_count_towards_a_cards_habits(staged, bl
         own = [size for card, size in sizes if card == row.card_num]
         habits = len(own), pytest.approx((sum(own) + prior) / (len(own) + PRIOR_OPERATIONS))
         assert (row.card_operations, row.usual_log_amount) == (habits if row.card_num else (None, None))
+
+
+def test_a_withdrawn_entry_has_only_its_own_cards_compared(spark, small_data, warehouse):
+    load_warehouse(warehouse, DOCUMENTED, Extracts(spark, small_data))
+    then, now = Bank.stored(warehouse, cut=False), Bank.stored(warehouse, cut=False)
+    listed = now.facts.join(now.owners, "card_num").where("transaction_day >= listed_from")
+    is_cleared = F.col("passport") == listed.agg(F.min("passport")).first()[0]
+    now = replace(now, blacklist=now.blacklist.where(~is_cleared))
+    last_run, now = rescoring.LastRun(then, then.facts.limit(0)).sharing_holders(now)
+    assert last_run.bank.holders is now.holders
+    assert all(owners.where(~is_cleared).isEmpty() for owners in rescoring._owners_to_compare(last_run.bank, now))
+    expected = listed.where(is_cleared).select("card_num", "transaction_date")
+    assert rows_of(last_run.touched_facts(now)) == rows_of(expected)

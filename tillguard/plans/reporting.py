@@ -118,6 +118,7 @@ def correct_report(
     if _LAST_RUN not in report.notes:
         report.note(notes)
         return {"removed": 0, "added": 0}
+    before, bank = before.sharing_holders(bank)
     scope = Scope(before.touched_facts(bank), settings.reach)
     hits = materialize(_report_rows(hits_in(scope, bank, settings)), "hits")
     events = bank.facts.where(scope.includes("transaction_day")).withColumnRenamed("transaction_date", "event_dt")

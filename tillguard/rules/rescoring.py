@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from functools import partial
 
@@ -15,7 +15,7 @@ from tillguard.operators.key_sets import KeySet
 from tillguard.operators.keys import union_all
 from tillguard.rules import documented
 from tillguard.rules.bank import Bank
-from tillguard.rules.definitions import RuleSettings
+from tillguard.rules.definitions import RuleSettings, with_listing
 from tillguard.scratch import materialize
 from tillguard.session import run_together
 
@@ -36,13 +36,20 @@ class LastRun:
         """A run that saw those of the bank's deliveries that are dated up to a day."""
         return cls(bank.as_of(day), bank.facts.where(F.col("create_dt") > F.lit(day)))
 
+    def sharing_holders(self, now: Bank) -> tuple[LastRun, Bank]:
+        """This run and the present bank, with the cards joined to their holders only once if both have the same."""
+        if not self.bank.holders.sameSemantics(now.holders):
+            return self, now
+        holders = materialize(now.holders, "holders")
+        return replace(self, bank=replace(self.bank, holders=holders)), replace(now, holders=holders)
+
     def touched_facts(self, now: Bank) -> DataFrame:
         """The facts that are new, and those on which a change of their card's owner or their terminal's place bears.
 
         Old facts are read only if there is such a change, and only from the first day that one can affect.
         """
         changes = {
-            "card_num": _changed_cards(self.bank.owners, now.owners),
+            "card_num": _changed_cards(*_owners_to_compare(self.bank, now)),
             "terminal": _moved_terminals(self.bank.terminal_history, now.terminal_history),
         }
         since = F.min("changed_from").cast("string")
@@ -105,6 +112,16 @@ def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame
     return changed.selectExpr("row.*", "now IS NULL AS withdrawn")
 
 
+def _owners_to_compare(before: Bank, after: Bank) -> tuple[DataFrame, DataFrame]:
+    """Both banks' owners. If the holders are the same, only those whose passport gained or lost an entry can differ."""
+    if not before.holders.sameSemantics(after.holders):
+        return before.owners, after.owners
+    entries = union_all(bank.blacklist.select("passport", "entry_dt").distinct() for bank in (before, after))
+    unshared = entries.groupBy("passport", "entry_dt").count().where("count = 1").select("passport").distinct()
+    holders = KeySet(unshared, ["passport"]).matches(after.holders)
+    return with_listing(holders, before.blacklist), with_listing(holders, after.blacklist)
+
+
 def _changed_cards(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each card that the rules see differently now, with the first day on which a verdict can differ."""
     # A contract without an end is never valid, whereas a passport without one of its dates is always good.
