@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillguard.analytics.activity import busy_periods
 from tillguard.analytics.deliveries import arrival_profile
 from tillguard.models.features import PRIOR_OPERATIONS, with_behaviour
-from tillguard.operators import key_sets, timelines
+from tillguard.operators import history, key_sets, timelines
 from tillguard.operators.facts import Repeats, as_facts, first_delivery_facts, unique_facts
 from tillguard.operators.timelines import Predecessors, Timelines, card_timelines
 from tillguard.plans.loading import load_transactions, load_warehouse
@@ -155,3 +155,25 @@ def test_a_withdrawn_entry_has_only_its_own_cards_compared(spark, small_data, wa
     assert all(owners.where(~is_cleared).isEmpty() for owners in rescoring._owners_to_compare(last_run.bank, now))
     expected = listed.where(is_cleared).select("card_num", "transaction_date")
     assert rows_of(last_run.touched_facts(now)) == rows_of(expected)
+
+
+def test_only_rows_near_an_unlike_one_are_close(spark, screening):
+    time = "TIMESTAMP_NTZ'2024-03-10 00:00:00' + INTERVAL 10 MINUTES * pmod(hash(id), 120) AS time"
+    trait = "CASE WHEN id % 53 = 0 THEN NULL WHEN id % 23 = 0 THEN 'rare' ELSE 'usual' END AS trait"
+    rows, reach = spark.range(800).selectExpr("string(id % 10) AS key", time, trait), timedelta(hours=1)
+    marked = Timelines("key", "time", total=800).mark_close(rows, reach, rows).collect()
+    assert 100 < sum(row.is_close for row in marked) < 500
+    for row in marked:
+        near = [other for other in marked if other.key == row.key and abs(other.time - row.time) <= reach]
+        assert row.is_close == any(not row.trait or other.trait != row.trait for other in near if other is not row)
+
+
+@pytest.mark.parametrize("most, coded_terminals", [(10, ["a", "b", "c"]), (2, [])])
+def test_only_terminals_that_stay_in_one_city_share_its_code(spark, monkeypatch, most, coded_terminals):
+    monkeypatch.setattr(history, "CODED_TERMINALS", most)
+    places = "('a', 'X'), ('a', NULL), ('b', 'X'), ('c', 'Y'), ('moved', 'X'), ('moved', 'Y')"
+    versions = spark.sql(f"VALUES {places} AS versions(terminal_id, terminal_city)")
+    facts = spark.sql("SELECT explode(array('a', 'b', 'c', 'moved', 'unknown', NULL)) AS terminal")
+    codes = dict(history.with_city_code(facts, versions).collect())
+    assert len(codes) == 6 and sorted(name for name, code in codes.items() if code is not None) == coded_terminals
+    assert not coded_terminals or codes["a"] == codes["b"] != codes["c"]

@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 from tillguard.functions.times import day_of
 from tillguard.operators.keys import first_per_key, lookup, repeated_rows
 from tillguard.schemas import DIM_TERMINALS, OPEN_END, TERMINAL_COLUMNS
+from tillguard.scratch import materialize, materialize_and_measure
 
 ATTRIBUTES = ("terminal_type", "terminal_city", "terminal_address")
 # Decides between rows that give one terminal twice in a snapshot.
 PREFERENCE = ("terminal_city", "terminal_type", "terminal_address")
+# The city codes of no more terminals than these are broadcast.
+CODED_TERMINALS = 2_000_000
 
 
 def is_open() -> Column:
@@ -147,6 +150,21 @@ def with_city(facts: DataFrame, history: DataFrame) -> DataFrame:
     return with_terminal(facts, history, ["terminal_city"], "left").withColumnRenamed("terminal_city", "city")
 
 
+def with_city_code(facts: DataFrame, history: DataFrame) -> DataFrame:
+    """Add a ``city_code`` without shuffling the facts. Two facts with the same code never lie in two cities.
+
+    It is null for a terminal that is unknown or has ever moved, and for all if there are very many terminals.
+    """
+    cities = history.select("terminal_city").distinct().withColumn("city_code", F.monotonically_increasing_id())
+    versions = lookup(history, materialize(cities, "cities"), "terminal_city")
+    only_code = F.expr("if(min(city_code) = max(city_code), min(city_code), NULL) AS city_code")
+    codes = versions.groupBy(F.hash("terminal_id").alias("_terminal_hash")).agg(only_code).dropna()
+    codes, seen = materialize_and_measure(codes, "city-codes", terminals=F.count("*"))
+    if seen["terminals"] > CODED_TERMINALS:
+        return facts.withColumn("city_code", F.lit(None).cast("bigint"))
+    return facts.join(F.broadcast(codes), F.hash("terminal") == F.col("_terminal_hash"), "left").drop("_terminal_hash")
+
+
 def _identified(snapshots: DataFrame) -> DataFrame:
     return snapshots.where("terminal_id IS NOT NULL").select(*TERMINAL_COLUMNS, "file_date")
 

@@ -144,22 +144,28 @@ class Timelines:
             frame = self._dealt(frame, self.key, *(["_slice"] if self.busy_keys or keep_unplaced else []))
         return frame
 
-    def mark_close(self, rows: DataFrame, reach: timedelta) -> DataFrame:
+    def mark_close(self, rows: DataFrame, reach: timedelta, traits: DataFrame | None = None) -> DataFrame:
         """The rows that have a key, with ``is_close``: false only if no other row of the key lies within ``reach``.
 
         Only times and hashes of keys are shuffled; a filter of the close ones then marks the rows where they lie.
         All rows of a busy key count as close, and a few of the lone ones. A row without a time never does.
+
+        Args:
+            traits: the rows' key and time, and a few small columns more. Rows that are equal in all of those do not
+                make each other close. A null equals nothing.
         """
         place = {"_key_hash": F.hash(self.key), "_at": epoch_micros(self.time)}
         keyed, timed = rows.where(F.col(self.key).isNotNull()).withColumns(place), F.col(self.time).isNotNull()
         is_busy = self._is_busy() if self.busy_keys else F.lit(False)
-        window, at = Window.partitionBy("_key_hash").orderBy("_at"), F.col("_at")
-        close = (
-            self._dealt(keyed.where(timed & ~is_busy).select(*place), "_key_hash")
-            .withColumns({"_before": at - F.lag(at).over(window), "_after": F.lead(at).over(window) - at})
-            .where(f"least(_before, _after) <= {micros(reach)} AND NOT _before <=> 0")
+        traits = rows.select(self.key, self.time) if traits is None else traits
+        compared = [name for name in traits.columns if name not in (self.key, self.time)]
+        narrow = traits.where(self._is_placed() & ~is_busy).withColumns(place).select(*place, *compared)
+        close = _with_unlike_neighbours(self._dealt(narrow, "_key_hash"), compared).where(
+            f"least(_at - _before, _after - _at) <= {micros(reach)} AND _opens_instant"
         )
-        marked = KeySet(close.select(*place), list(place), ROUGH_KEYS_PER_BLOCK).mark(keyed, "is_close")
+        # Traits leave fewer close rows, so a finer filter is no larger.
+        keys_per_block = ROUGH_KEYS_PER_BLOCK // 2 if compared else ROUGH_KEYS_PER_BLOCK
+        marked = KeySet(close.select(*place), list(place), keys_per_block).mark(keyed, "is_close")
         return marked.withColumn("is_close", timed & (is_busy | F.col("is_close"))).drop(*place)
 
     def without_lone_rows(self, rows: DataFrame, reach: timedelta) -> DataFrame:
@@ -233,6 +239,23 @@ class Timelines:
         return F.col(self.key).isin(*self.busy_keys)
 
 
+def _with_unlike_neighbours(rows: DataFrame, compared: Sequence[str]) -> DataFrame:
+    """Add the times of the nearest rows ``_before`` and ``_after`` that differ in any ``compared`` column, if given."""
+    window, at = Window.partitionBy("_key_hash").orderBy("_at"), F.col("_at")
+    adjacent = {"_opens_instant": ~F.lag(at).over(window).eqNullSafe(at)}
+    for name, step in (("_before", F.lag), ("_after", F.lead)):
+        is_alike = F.lit(bool(compared))
+        for trait in compared:
+            is_alike &= step(trait).over(window) == F.col(trait)
+        adjacent[name] = F.when(is_alike, None).otherwise(step(at).over(window))
+    # Inside a run of like rows, the nearest unlike ones are those next to its ends.
+    beyond_run = {
+        "_before": F.max("_before").over(window.rowsBetween(Window.unboundedPreceding, 0)),
+        "_after": F.expr("coalesce(_after, lead(_after) IGNORE NULLS OVER (PARTITION BY _key_hash ORDER BY _at))"),
+    }
+    return rows.withColumns(adjacent).withColumns(beyond_run) if compared else rows.withColumns(adjacent)
+
+
 def previous(column: str, steps: int = 1) -> str:
     """The name under which :class:`Predecessors` gives a column's value ``steps`` rows back."""
     return f"{column}_back_{steps}" if steps else column

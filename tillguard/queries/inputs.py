@@ -91,14 +91,18 @@ class Extracts(ParquetSource):
         )
 
     def screened_banks(self, reach: timedelta) -> tuple[Bank, Bank]:
-        """The coded and the documented :meth:`Bank.screened`, from one pass. Only contested ids differ between them."""
-        coded = self.bank(CODED).screened(reach)
-        if not coded.is_screened:
+        """The coded and the documented :meth:`Bank.screened`, from one pass.
+
+        The coded facts include the documented ones, and the full history has every city that the coded one has.
+        """
+        coded = self.bank(CODED)
+        both = replace(coded, terminal_history=self.terminal_history).screened(reach)
+        if not both.is_screened:
             return coded, self.bank()
         chosen = unique_facts(self.repeats.contested)
         kept = chosen.selectExpr(*RULE_INPUTS, "true AS is_doubtful", "true AS is_close")
-        facts = self.repeats.uncontested(coded.facts).unionByName(kept)
-        return coded, replace(coded, facts=facts, terminal_history=self.terminal_history)
+        facts = self.repeats.uncontested(both.facts).unionByName(kept)
+        return replace(both, terminal_history=coded.terminal_history), replace(both, facts=facts)
 
     def reusable_bank(self) -> Bank:
         """Like :meth:`bank`, with the costly tables computed once for several runs."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillguard import schemas
 from tillguard.functions.times import day_of
 from tillguard.operators.dimensions import card_owners
-from tillguard.operators.history import history_before
+from tillguard.operators.history import history_before, with_city_code
 from tillguard.operators.key_sets import KeySet, is_worth_screening
 from tillguard.operators.timelines import UNCUT_CARDS, Timelines, card_timelines
 from tillguard.rules import definitions as rule
@@ -69,17 +69,20 @@ class Bank:
     def screened(self, reach: timedelta) -> Bank:
         """A bank that gives the same hits under rules of this ``reach``, from fewer facts. A small one stays as it is.
 
-        A fact is kept if it ``is_close`` to another on its card, or ``is_doubtful`` because its owner's passport
-        or one of their contracts may be bad that day. No other fact can be flagged, or bear on a verdict.
+        A fact is kept if it ``is_close`` to another on its card that may differ in city or result, or ``is_doubtful``
+        because its owner's passport or one of their contracts may be bad that day. No other fact can be flagged, or
+        bear on a verdict.
         """
         if self.is_screened or not is_worth_screening(self.timelines.total):
             return self
-        bank = replace(self, holders=materialize(self.holders, "holders"))
+        holders, history = materialize(self.holders, "holders"), materialize(self.terminal_history, "terminals")
+        bank = replace(self, holders=holders, terminal_history=history)
         last_day = F.date_from_unix_date(F.lit(self.facts.agg(F.max(F.unix_date(day_of()))).first()[0] or 0))
         bad_passport = rule.blacklisted(last_day) | rule.passport_expired(last_day)
         bad_contract = rule.contract_invalid(last_day) | rule.contract_invalid(last_day, "weakest_valid_to")
         doubtful = rule.with_weakest_contract(bank.owners, self.accounts).where(bad_passport | bad_contract)
-        facts = self.timelines.mark_close(self.facts.select(*RULE_INPUTS), reach)
+        traits = with_city_code(self.facts, history).select("card_num", "transaction_date", "city_code", "oper_result")
+        facts = self.timelines.mark_close(self.facts.select(*RULE_INPUTS), reach, traits)
         facts = KeySet(doubtful.select("card_num"), ["card_num"]).mark(facts, "is_doubtful")
         facts = facts.withColumn("is_doubtful", F.expr("is_doubtful OR transaction_date IS NULL"))
         return replace(bank, facts=facts.where("is_close OR is_doubtful"), is_screened=True)

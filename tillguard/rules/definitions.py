@@ -48,6 +48,8 @@ class RuleSettings:
             raise ValueError("a probing chain needs at least one decline and the success")
         if min(self.city_window, self.probing_window) < timedelta(0):
             raise ValueError("a time limit cannot be negative")
+        if self.success == self.failure:
+            raise ValueError("a success and a decline need different result codes")
 
     @property
     def reach(self) -> timedelta:
