@@ -177,3 +177,11 @@ def test_only_terminals_that_stay_in_one_city_share_its_code(spark, monkeypatch,
     codes = dict(history.with_city_code(facts, versions).collect())
     assert len(codes) == 6 and sorted(name for name, code in codes.items() if code is not None) == coded_terminals
     assert not coded_terminals or codes["a"] == codes["b"] != codes["c"]
+
+
+def test_a_reusable_bank_stores_only_the_facts_of_repeated_ids(spark, small_data, screening):
+    extracts = Extracts(spark, small_data)
+    facts = extracts.reusable_bank().facts
+    assert rows_of(facts) == rows_of(extracts.bank().facts)
+    stored = sum(pq.read_metadata(path).num_rows for path in facts.inputFiles() if "/facts/" in path)
+    assert 0 < stored < facts.count() / 10

@@ -105,10 +105,12 @@ class Extracts(ParquetSource):
         return replace(both, terminal_history=coded.terminal_history), replace(both, facts=facts)
 
     def reusable_bank(self) -> Bank:
-        """Like :meth:`bank`, with the costly tables computed once for several runs."""
-        bank, costly = self.bank(), ("facts", "terminal_history", "holders")
-        stored = run_together(self.spark, *(partial(materialize, getattr(bank, name), name) for name in costly))
-        return replace(bank, **dict(zip(costly, stored)))
+        """Like :meth:`bank`, with the costly parts computed once for several runs. Uncontested facts are not copied."""
+        bank, costly = self.bank(), ("terminal_history", "holders")
+        settle = partial(self.repeats.facts, lambda contested: materialize(unique_facts(contested), "facts"))
+        store = (partial(materialize, getattr(bank, name), name) for name in costly)
+        facts, *stored = run_together(self.spark, settle, *store)
+        return replace(bank, facts=facts.withColumn("transaction_day", day_of()), **dict(zip(costly, stored)))
 
     def later_source(self) -> ParquetSource:
         """The clients, accounts and cards as they stood at the next run."""
