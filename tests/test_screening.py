@@ -185,3 +185,19 @@ def test_a_reusable_bank_stores_only_the_facts_of_repeated_ids(spark, small_data
     assert rows_of(facts) == rows_of(extracts.bank().facts)
     stored = sum(pq.read_metadata(path).num_rows for path in facts.inputFiles() if "/facts/" in path)
     assert 0 < stored < facts.count() / 10
+
+
+def test_only_competing_snapshot_rows_are_ranked(spark, awkward_data, monkeypatch, bloom_filters):
+    snapshots, preferred, ranked = Extracts(spark, awkward_data).snapshots, history._preferred, []
+    steps = history.snapshot_rows, history.rejected_snapshot_rows, history.full_history
+    expected = [rows_of(step(snapshots)) for step in steps]
+    monkeypatch.setattr(key_sets, "FEW_ROWS", 0)
+    monkeypatch.setattr(history, "_preferred", lambda rows: ranked.append(rows.count()) or preferred(rows))
+    assert all(expected) and [rows_of(step(snapshots)) for step in steps] == expected
+    assert 0 < max(ranked) < snapshots.count() / 2
+
+
+def test_repeated_keys_are_found_once_however_common(spark, monkeypatch, screening):
+    monkeypatch.setattr(key_sets, "COUNTED_KEYS", 100)
+    rows = spark.range(3000).selectExpr("CASE WHEN id < 1005 THEN id % 1000 WHEN id < 2500 THEN -1 END AS key")
+    assert sorted(key for (key,) in key_sets.repeated_keys(rows, ["key"], 3000).collect()) == [-1, 0, 1, 2, 3, 4]

@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillguard.functions.times import day_of
+from tillguard.operators.key_sets import KeySet, is_worth_screening, repeated_keys, task_count
 from tillguard.operators.keys import first_per_key, lookup, repeated_rows
+from tillguard.operators.timelines import TASK_ROWS
 from tillguard.schemas import DIM_TERMINALS, OPEN_END, TERMINAL_COLUMNS
 from tillguard.scratch import materialize, materialize_and_measure
 
@@ -24,6 +26,7 @@ ATTRIBUTES = ("terminal_type", "terminal_city", "terminal_address")
 PREFERENCE = ("terminal_city", "terminal_type", "terminal_address")
 # The city codes of no more terminals than these are broadcast.
 CODED_TERMINALS = 2_000_000
+_SNAPSHOT_KEY = ("terminal_id", "file_date")
 
 
 def is_open() -> Column:
@@ -37,15 +40,27 @@ def in_service_on(day: Column) -> Column:
 
 
 def snapshot_rows(snapshots: DataFrame) -> DataFrame:
-    """One row per terminal and snapshot."""
-    return first_per_key(_identified(snapshots), ["terminal_id", "file_date"], PREFERENCE)
+    """One row per terminal and snapshot.
+
+    Of a large table only the rows that compete are ranked. A description is shuffled once for all its days that a
+    task has read, and a further window over each terminal needs no shuffle.
+    """
+    rows, total = _identified(snapshots), snapshots.count()
+    if not is_worth_screening(total):
+        return _preferred(rows)
+    marked = _repeats(rows, total).mark(rows, "_is_contested")
+    is_contested = F.expr("_is_contested OR file_date IS NULL")
+    single = marked.where(~is_contested).groupBy(*TERMINAL_COLUMNS).agg(F.collect_list("file_date").alias("days"))
+    chosen = _preferred(marked.where(is_contested)).select(*TERMINAL_COLUMNS, F.array("file_date").alias("days"))
+    dealt = single.union(chosen).repartition(task_count(rows, total, TASK_ROWS), "terminal_id")
+    return dealt.select(*TERMINAL_COLUMNS, F.explode("days").alias("file_date"))
 
 
 def rejected_snapshot_rows(snapshots: DataFrame) -> DataFrame:
     """The rows that :func:`snapshot_rows` leaves out, each with its ``reason``."""
-    rows = _identified(snapshots)
-    contested = repeated_rows(rows, ["terminal_id", "file_date"])
-    losers = contested.exceptAll(snapshot_rows(contested)).withColumn("reason", F.lit("repeated_key"))
+    rows, total = _identified(snapshots), snapshots.count()
+    contested = _repeats(rows, total).matches(rows) if is_worth_screening(total) else repeated_rows(rows, _SNAPSHOT_KEY)
+    losers = contested.exceptAll(_preferred(contested)).withColumn("reason", F.lit("repeated_key"))
     keyless = snapshots.where("terminal_id IS NULL").select(*rows.columns, F.lit("null_key").alias("reason"))
     return losers.unionByName(keyless)
 
@@ -169,6 +184,14 @@ def _identified(snapshots: DataFrame) -> DataFrame:
     return snapshots.where("terminal_id IS NOT NULL").select(*TERMINAL_COLUMNS, "file_date")
 
 
+def _preferred(rows: DataFrame) -> DataFrame:
+    return first_per_key(rows, _SNAPSHOT_KEY, PREFERENCE)
+
+
+def _repeats(rows: DataFrame, total: int) -> KeySet:
+    return KeySet(repeated_keys(rows, _SNAPSHOT_KEY, total), _SNAPSHOT_KEY)
+
+
 def _snapshots_in(history: DataFrame, days: Sequence[date]) -> DataFrame:
     """The rows that the snapshots of some merged days had."""
     on_each_day = history.withColumn("file_date", F.explode(_dates(days)))

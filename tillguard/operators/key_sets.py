@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,9 @@ BLOCKS_PER_PASS = 1 << 21
 ROUGH_KEYS_PER_BLOCK = 80
 # Up to this many rows, shuffling them all is quicker than the further jobs that it takes to pick some out.
 FEW_ROWS = 1_000_000
+# A task counts about so many keys, of which a sample holds these few.
+COUNTED_KEYS = 500_000
+SAMPLED_KEYS = 40
 
 
 def is_worth_screening(rows: int) -> bool:
@@ -28,6 +32,12 @@ def is_worth_screening(rows: int) -> bool:
     return rows > FEW_ROWS
 
 
+def task_count(rows: DataFrame, total: int, task_rows: int) -> int:
+    """Enough tasks to give each ``task_rows`` of ``total`` rows at most, in whole waves of the cluster's cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores * math.ceil(total / task_rows / cores)
+
+
 class KeySet:
     """A stored table with one row per key, which picks the matching rows out of other tables.
 
@@ -106,3 +116,19 @@ class KeySet:
 
     def _bit(self, word: int) -> Column:
         return F.expr(f"shiftleft(1L, int(shiftright(xxhash64(0, {', '.join(self._on)}), {6 * word}) & 63))")
+
+
+def repeated_keys(rows: DataFrame, on: Sequence[str], total: int) -> DataFrame:
+    """The keys without a null that occur more than once among roughly ``total`` rows.
+
+    A plain grouping has every scan task hold all keys that it reads, which saves nothing where few repeat. So a large
+    table's keys are dealt out first. Only those that a sample shows to be very common are counted where they lie.
+    """
+    keys, hashed = rows.select(*on).dropna(), F.xxhash64(*on)
+    parts = [keys]
+    if is_worth_screening(total):
+        sampled = keys.sample(SAMPLED_KEYS / COUNTED_KEYS, seed=0).groupBy(hashed).count()
+        common = [value for value, _ in sampled.where(f"4 * count >= {SAMPLED_KEYS}").collect()]
+        is_common = hashed.isin(common) if common else F.lit(False)
+        parts = [keys.where(~is_common).repartition(task_count(keys, total, COUNTED_KEYS), *on), keys.where(is_common)]
+    return union_all(part.groupBy(*on).count().where("count > 1").drop("count") for part in parts)

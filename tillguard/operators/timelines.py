@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillguard.functions.times import epoch_micros, micros
-from tillguard.operators.key_sets import ROUGH_KEYS_PER_BLOCK, KeySet, is_worth_screening
+from tillguard.operators.key_sets import ROUGH_KEYS_PER_BLOCK, KeySet, is_worth_screening, task_count
 from tillguard.scratch import materialize
 
 # Slices grow with the table until there would be so many, but only between these two sizes. The setting fixes one.
@@ -201,8 +201,7 @@ class Timelines:
     def _dealt(self, rows: DataFrame, *by: str) -> DataFrame:
         if not is_worth_screening(self.total):
             return rows.repartition(*by)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        return rows.repartition(cores * math.ceil(self.total / TASK_ROWS / cores), *by)
+        return rows.repartition(task_count(rows, self.total, TASK_ROWS), *by)
 
     def _sliced(self, timed: DataFrame, placed: Column, measures: Sequence[Measure]) -> DataFrame:
         """Put the rows in their slices, and add to each slice the rows, not its own, that stand for those before it."""
