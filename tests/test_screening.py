@@ -10,12 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.test_execution_plans import shuffled_rows
 from tillguard.analytics.activity import busy_periods
 from tillguard.analytics.deliveries import arrival_profile
 from tillguard.models.features import PRIOR_OPERATIONS, with_behaviour
 from tillguard.operators import history, key_sets, timelines
 from tillguard.operators.facts import Repeats, as_facts, first_delivery_facts, unique_facts
 from tillguard.operators.timelines import Predecessors, Timelines, card_timelines
+from tillguard.plans import loading
 from tillguard.plans.loading import load_transactions, load_warehouse
 from tillguard.plans.presets import CODED, DOCUMENTED
 from tillguard.queries.activity import city_change_pairs
@@ -201,3 +203,20 @@ def test_repeated_keys_are_found_once_however_common(spark, monkeypatch, screeni
     monkeypatch.setattr(key_sets, "COUNTED_KEYS", 100)
     rows = spark.range(3000).selectExpr("CASE WHEN id < 1005 THEN id % 1000 WHEN id < 2500 THEN -1 END AS key")
     assert sorted(key for (key,) in key_sets.repeated_keys(rows, ["key"], 3000).collect()) == [-1, 0, 1, 2, 3, 4]
+
+
+@pytest.mark.parametrize("file_rows, is_shuffled", [(100, False), (5000, True)], ids=["day by day", "scattered"])
+def test_facts_that_lie_day_by_day_are_stored_without_a_shuffle(
+    spark, staged, warehouse, monkeypatch, screening, file_rows, is_shuffled
+):
+    monkeypatch.setattr(loading, "FILE_ROWS", file_rows)
+    delivery = F.expr("coalesce(date(transaction_date), file_date) + int(amount = '7')")
+    staged = staged.withColumn("file_date", delivery)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", warehouse.location)
+    try:
+        load_transactions(warehouse, Batch(staged, "all"), unique=False)
+        assert (shuffled_rows(spark) > 1.6 * 2000) == is_shuffled
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert rows_of(warehouse.read(FACT_TRANSACTIONS).drop("transaction_day")) == rows_of(first_delivery_facts(staged))
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None

@@ -7,17 +7,19 @@ are stored unchanged, in ``<staging table>_overlong``. Both are committed before
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillguard import schemas
 from tillguard.errors import PresetMismatchError, StaleSnapshotError
+from tillguard.functions.times import day_of
 from tillguard.operators import history
 from tillguard.operators.constraints import has_overlong_value, overlong_values, violations
 from tillguard.operators.dimensions import DIMENSIONS, Dimension
@@ -28,13 +30,13 @@ from tillguard.operators.facts import (
     first_delivery_facts,
     unique_facts,
 )
-from tillguard.operators.key_sets import KeySet
+from tillguard.operators.key_sets import KeySet, is_worth_screening, repeated_keys, task_count
 from tillguard.operators.keys import lookup, union_all, without_matches
 from tillguard.plans.presets import Preset
 from tillguard.plans.staging import discard_stopped_attempt
 from tillguard.schemas import TableSpec
 from tillguard.scratch import materialize, step_with_scratch
-from tillguard.session import run_together
+from tillguard.session import run_together, with_setting
 from tillguard.sources.extracts import EXTRACT_NAMES, Source
 from tillguard.sources.tables import WHOLE_TABLE, Batch, Table, Warehouse, Write
 
@@ -51,6 +53,12 @@ INPUTS = {
     schemas.FACT_BLACKLIST: schemas.STG_BLACKLIST,
 }
 
+# A large batch is read by tasks of about SCAN_ROWS rows. They store the punctual rows themselves if that is most
+# rows, and gives files of FILE_ROWS rows on average.
+SCAN_ROWS = 1_000_000
+PUNCTUAL_SHARE = 0.8
+FILE_ROWS = 10_000
+
 _SNAPSHOT_DAYS = "snapshot_days"
 _UNIQUE_FACTS = "unique_facts"
 
@@ -176,7 +184,8 @@ def load_transactions(warehouse: Warehouse, batch: Batch, unique: bool = True) -
     """Add the transactions whose id the fact table does not hold yet, and return how many rows that made.
 
     Nearly every row is the only one of a new id, and goes straight to the table. Only the others are stored
-    aside, ranked and compared. The same pass finds the over-long values.
+    aside, ranked and compared. The same pass finds the over-long values. Where a large batch already lies day by
+    day, only its stragglers are shuffled into the table's days.
 
     Args:
         batch: whole deliveries. A stored fact stays even if an older delivery of its id is loaded later.
@@ -187,20 +196,27 @@ def load_transactions(warehouse: Warehouse, batch: Batch, unique: bool = True) -
     stored, key = warehouse.table(schemas.FACT_TRANSACTIONS), "transaction_id"
     known = _stored_facts_of(stored, batch.rows)
     known_ids = known.select(key) if unique else known.select(key).distinct()
-    occurrences = batch.rows.select(key).union(known.select(key)).groupBy(key).count()
-    marked = KeySet(occurrences.where("count > 1").select(key), [key]).mark(batch.rows, "is_odd")
-    marked = marked.withColumn("is_odd", F.expr(f"is_odd OR {key} IS NULL"))
-    suspects = materialize(marked.where(F.col("is_odd") | has_overlong_value(INPUTS[stored.spec])), "suspect-rows")
-    odd = suspects.where("is_odd").drop("is_odd")
-
-    choose = unique_facts if unique else first_delivery_facts
-    chosen = choose(lookup(odd, known_ids, key, "left_anti"))
-    rejected = _keyless(odd, key)
-    if unique:
-        conflicts = conflicting_repeats(odd, chosen.unionByName(known))
-        rejected = rejected.unionByName(conflicts.withColumn("reason", F.lit("conflicting_repeat")))
-    new = as_facts(marked.where("NOT is_odd")).unionByName(chosen)
-    return _store(warehouse, stored.spec, new, rejected, replace(batch, rows=suspects).noting({_UNIQUE_FACTS: unique}))
+    total = batch.rows.count()
+    repeated = repeated_keys(batch.rows.select(key).union(known.select(key)), [key], total)
+    marked = KeySet(repeated, [key]).mark(batch.rows, "is_odd").withColumn("is_odd", F.expr(f"is_odd OR {key} IS NULL"))
+    with _scanned_by_day(batch.rows, total) as is_punctual:
+        is_grouped = is_punctual is not None
+        is_plain = ~F.col("is_odd") & (is_punctual if is_grouped else True)
+        suspects = materialize(marked.where(~is_plain | has_overlong_value(INPUTS[stored.spec])), "suspect-rows")
+        odd = suspects.where("is_odd").drop("is_odd")
+
+        choose = unique_facts if unique else first_delivery_facts
+        chosen = choose(lookup(odd, known_ids, key, "left_anti"))
+        rejected = _keyless(odd, key)
+        if unique:
+            conflicts = conflicting_repeats(odd, chosen.unionByName(known))
+            rejected = rejected.unionByName(conflicts.withColumn("reason", F.lit("conflicting_repeat")))
+        if is_grouped:
+            stragglers = chosen.unionByName(as_facts(suspects.where(~F.col("is_odd") & ~is_punctual)))
+            chosen = stragglers.withColumn("_day", day_of()).hint("rebalance", "_day").drop("_day")
+        new = as_facts(marked.where(is_plain)).unionByName(chosen)
+        noted = replace(batch, rows=suspects).noting({_UNIQUE_FACTS: unique})
+        return _store(warehouse, stored.spec, new, rejected, noted, is_grouped=is_grouped)
 
 
 def load_blacklist(warehouse: Warehouse, batch: Batch) -> int:
@@ -231,6 +247,28 @@ def check_way_of_loading(warehouse: Warehouse, unique: bool) -> None:
         raise PresetMismatchError(f"{warehouse.location} was loaded under the other preset")
 
 
+@contextmanager
+def _scanned_by_day(staged: DataFrame, total: int) -> Iterator[Column | None]:
+    """Within the block, a large batch is read in splits that a task can sort in memory, however well they compress.
+
+    It gives the condition for the punctual rows, those with the most usual delay, if each split holds them in few
+    days. Otherwise it gives None, and all rows have to be shuffled into their days.
+    """
+    if not is_worth_screening(total):
+        yield None
+        return
+    splits = task_count(staged, total, SCAN_ROWS)
+    with with_setting(staged.sparkSession, "spark.sql.files.minPartitionNum", str(splits)):
+        delay = F.datediff("file_date", day_of())
+        cells = staged.select(F.spark_partition_id().alias("split"), day_of().alias("day"), delay.alias("delay"))
+        cells = materialize(cells.groupBy(*cells.columns).count(), "days-of-splits")
+        largest = cells.groupBy("split").agg(F.sum("count").alias("rows")).agg(F.max("rows")).first()[0]
+        delays = cells.groupBy("delay").agg(F.sum("count").alias("rows"), F.count("*"))
+        usual, rows, files = delays.orderBy(F.desc("rows")).first()
+        is_grouped = largest <= 2 * SCAN_ROWS and rows >= max(PUNCTUAL_SHARE * total, FILE_ROWS * files)
+        yield delay.eqNullSafe(usual) if is_grouped else None
+
+
 def _stored_facts_of(stored: Table, staged: DataFrame) -> DataFrame:
     """The stored facts whose id is delivered again.
 
@@ -265,13 +303,19 @@ def _keyless(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _store(
-    warehouse: Warehouse, spec: TableSpec, rows: DataFrame, rejected: DataFrame, batch: Batch, label: str | None = None
+    warehouse: Warehouse,
+    spec: TableSpec,
+    rows: DataFrame,
+    rejected: DataFrame,
+    batch: Batch,
+    label: str | None = None,
+    is_grouped: bool = False,
 ) -> int:
     staging = INPUTS[spec]
     set_aside, too_long, written = warehouse.write(
         Write(staging.quarantine, rejected, batch.label, is_finding=True),
         Write(staging.overlong, overlong_values(batch.rows, staging), batch.label, is_finding=True),
-        Write(spec, rows, label, batch.notes),
+        Write(spec, rows, label, batch.notes, is_grouped=is_grouped),
     )
     log.info("%s: %d rows written, %d rejected, %d values too long", spec.name, written, set_aside, too_long)
     return written

@@ -33,6 +33,8 @@ from tillguard.sources.folders import Folder
 WHOLE_TABLE = "whole-table"
 # A table never has more parts. The newest quarter of them is never merged.
 MAX_PARTS = 32
+# A reader cannot split a row group, so this bounds the rows that one of its tasks must take.
+ROW_GROUP_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -46,6 +48,7 @@ class Write:
         notes: progress marks that are committed together with the rows.
         is_finding: the rows describe bad input, so a strict job stops if there are any.
         replaces: an SQL condition. The rows stored so far that meet it no longer count.
+        is_grouped: each task already holds its rows in few of the table's partitions, so they need no shuffle.
     """
 
     spec: TableSpec
@@ -54,6 +57,7 @@ class Write:
     notes: Mapping[str, Any] = field(default_factory=dict)
     is_finding: bool = False
     replaces: str | None = None
+    is_grouped: bool = False
 
 
 @dataclass(frozen=True)
@@ -162,14 +166,14 @@ class Table:
         parts = (f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name.startswith("part="))
         return [path for path in parts if path not in live]
 
-    def write_part(self, rows: DataFrame, *extra: str) -> Part:
+    def write_part(self, rows: DataFrame, *extra: str, is_grouped: bool = False) -> Part:
         """Store rows where no reader looks yet."""
         self.create()
         spec, present = self.spec, set(rows.columns)
         defaults = {name: sql for name, sql in spec.defaults.items() if name not in present}
         rows = rows.selectExpr(*self._typed(defaults), *extra)
         layout = [name for name in (spec.partition_by, spec.cluster_by) if name]
-        if layout:
+        if layout and not is_grouped:
             # Unlike repartition, the hint splits a value that is too large for one task.
             rows = rows.hint("rebalance", layout[-1])
         written = Observation()
@@ -178,7 +182,8 @@ class Table:
         if layout:
             rows = rows.sortWithinPartitions(*layout, *spec.sort_by)
         name = f"p{uuid.uuid4().hex[:15]}"
-        rows.write.parquet(self._part_path(name), partitionBy=spec.partition_by, compression="zstd")
+        writer = rows.write.option("parquet.block.size", ROW_GROUP_BYTES)
+        writer.parquet(self._part_path(name), partitionBy=spec.partition_by, compression="zstd")
         return Part(name, written.get["rows"], written.get["highest_id"] or 0)
 
     def commit(self, part: Part, label: str | None, notes: Mapping[str, Any], replaces: str | None = None) -> None:
@@ -306,7 +311,9 @@ class Warehouse:
         warehouse any finding stops the job: the findings are committed, the other writes are not.
         """
         tables = [self.table(write.spec) for write in writes]
-        steps = (partial(table.write_part, write.rows) for table, write in zip(tables, writes))
+        steps = (
+            partial(table.write_part, write.rows, is_grouped=write.is_grouped) for table, write in zip(tables, writes)
+        )
         parts = run_together(self.spark, *steps)
         if self.before_commit:
             self.before_commit()
