@@ -220,3 +220,8 @@ def test_facts_that_lie_day_by_day_are_stored_without_a_shuffle(
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert rows_of(warehouse.read(FACT_TRANSACTIONS).drop("transaction_day")) == rows_of(first_delivery_facts(staged))
     assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_more_ids_are_counted_by_more_tasks(spark, staged, monkeypatch, screening):
+    monkeypatch.setattr(key_sets, "COUNTED_KEYS", 50)
+    assert sum("/keys/" in path for path in Repeats(staged).facts().inputFiles()) > 25

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillguard.operators.key_sets import KeySet, is_worth_screening
+from tillguard.operators.key_sets import KeySet, is_worth_screening, repeated_keys
 from tillguard.operators.keys import first_per_key, lookup, without_matches
 from tillguard.schemas import OPEN_END, TRANSACTION_COLUMNS
 from tillguard.scratch import materialize
@@ -46,10 +46,11 @@ class Repeats:
     def __init__(self, staged: DataFrame, total: int | None = None):
         self._staged = self.contested = staged
         self._hashes = None
-        if is_worth_screening(staged.count() if total is None else total):
+        total = staged.count() if total is None else total
+        if is_worth_screening(total):
             identified = staged.where("transaction_id IS NOT NULL")
-            counts = identified.groupBy(F.xxhash64("transaction_id").alias("_id_hash")).count()
-            self._hashes = KeySet(counts.where("count > 1").drop("count"), ["_id_hash"])
+            hashes = identified.select(F.xxhash64("transaction_id").alias("_id_hash"))
+            self._hashes = KeySet(repeated_keys(hashes, ["_id_hash"], total), ["_id_hash"])
             self.contested = materialize(self._select(identified, "_is_contested"), "contested-rows")
 
     def facts(self, choose: Callable[[DataFrame], DataFrame] = unique_facts) -> DataFrame:
