@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.test_execution_plans import shuffled_rows
 from tillguard.analytics.activity import busy_periods
 from tillguard.analytics.deliveries import arrival_profile
+from tillguard.models import forecast
 from tillguard.models.features import PRIOR_OPERATIONS, with_behaviour
 from tillguard.operators import history, key_sets, timelines
 from tillguard.operators.facts import Repeats, as_facts, first_delivery_facts, unique_facts
@@ -225,3 +226,14 @@ def test_facts_that_lie_day_by_day_are_stored_without_a_shuffle(
 def test_more_ids_are_counted_by_more_tasks(spark, staged, monkeypatch, screening):
     monkeypatch.setattr(key_sets, "COUNTED_KEYS", 50)
     assert sum("/keys/" in path for path in Repeats(staged).facts().inputFiles()) > 25
+
+
+def test_a_forecast_needs_the_cities_of_terminal_days_only(spark, small_data):
+    extracts, days = Extracts(spark, small_data), (date(2024, 2, 24), date(2024, 3, 22))
+    volumes = forecast.terminal_days(extracts.facts, *days)
+    found, expected = (
+        sorted(forecast.city_forecast(history.with_city(rows, extracts.terminal_history), *days).collect())
+        for rows in (volumes, extracts.facts)
+    )
+    assert volumes.count() < extracts.facts.count() / 2
+    assert expected and list(map(tuple, found)) == [(city, day, pytest.approx(value)) for city, day, value in expected]

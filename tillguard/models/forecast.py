@@ -21,16 +21,23 @@ PRIOR_OPERATIONS = 400
 MAX_DAILY_GROWTH = 0.02
 
 
+def terminal_days(facts: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The ``operations`` of each terminal and day, which can be given a city in the place of every single fact."""
+    known = facts.where(day_of().between(first_day, last_day))
+    return known.groupBy("terminal", day_of().alias("transaction_date")).agg(operations())
+
+
 def city_forecast(located: DataFrame, first_day: date, last_day: date, horizon: int = WEEK) -> DataFrame:
     """Learn from the facts between two days, and give each city's ``expected_operations`` on the days after.
 
     The bank as a whole gives the weekly pattern and the trend. A city's forecast is its recent share of that,
-    corrected for its own weekdays as far as it has the volume to tell.
+    corrected for its own weekdays as far as it has the volume to tell. A row with ``operations`` stands for that many.
     """
     days = (last_day - first_day).days + 1
     known = located.where(F.col("city").isNotNull() & day_of().between(first_day, last_day))
     day_number = F.datediff(day_of(), F.lit(first_day)).alias("day")
-    daily = materialize(known.groupBy("city", day_number).agg(operations()), "city-days")
+    counted = F.sum("operations").alias("operations") if "operations" in located.columns else operations()
+    daily = materialize(known.groupBy("city", day_number).agg(counted), "city-days")
     totals = np.zeros(days)
     for day, volume in daily.groupBy("day").sum("operations").collect():
         totals[day] = volume

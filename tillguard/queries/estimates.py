@@ -71,7 +71,8 @@ def city_volume_forecast(
 ) -> DataFrame:
     """Each city's expected daily transactions in the week after the days that are learned from."""
     extracts = Extracts(spark, data_dir)
-    return forecast.city_forecast(with_city(extracts.facts, extracts.terminal_history), first_day, last_day)
+    volumes = forecast.terminal_days(extracts.facts, first_day, last_day)
+    return forecast.city_forecast(with_city(volumes, extracts.terminal_history), first_day, last_day)
 
 
 def learned_rule_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
